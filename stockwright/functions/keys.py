@@ -7,6 +7,7 @@ SERIES_DAY = [*SERIES, "balance_date"]
 DEMAND_KEY = [*SERIES, "demand_type"]
 CELL = [*DEMAND_KEY, "bucket"]
 ITEM = ["order_id", "item_no"]
+RESERVATION = ["reservation_id"]
 
 # Demand can be planned only for a named material at a known location.
 IS_PLANNABLE = "location IS NOT NULL AND material <> ''"

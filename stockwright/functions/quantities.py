@@ -11,6 +11,11 @@ def qty(expression: str) -> str:
     return f"CAST({expression} AS {QTY})"
 
 
+def wide_qty(expression: str) -> str:
+    """A quantity with room to grow."""
+    return f"CAST({expression} AS {WIDE_QTY})"
+
+
 def money(expression: str) -> str:
     """A quantity times a unit cost, unrounded."""
     return f"CAST({expression} AS {MONEY})"

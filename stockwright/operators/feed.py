@@ -9,7 +9,7 @@ from stockwright.functions.keys import SERIES, SERIES_DAY
 from stockwright.functions.quantities import QTY
 from stockwright.functions.stock import FIGURES
 from stockwright.operators.balance import projection
-from stockwright.operators.joins import having, lookup, pile
+from stockwright.operators.joins import lookup, pile
 
 # Layout of a line: these fields, separated by semicolons, without quoting.
 FIELDS = [*SERIES_DAY, *FIGURES]
@@ -87,6 +87,8 @@ def revise(daily_balance: DataFrame, revisions: DataFrame) -> DataFrame:
     return pile([lookup(daily_balance, revisions, SERIES_DAY, "anti"), revisions])
 
 
-def revised_projection(daily_balance: DataFrame, revisions: DataFrame, as_of: date) -> DataFrame:
-    """The ``projection`` of just the series that have a revision, with the revisions applied."""
-    return projection(revise(having(daily_balance, revisions, SERIES), revisions), as_of)
+def revised_projection(
+    daily_balance: DataFrame, revisions: DataFrame, touched: DataFrame, as_of: date
+) -> DataFrame:
+    """The ``projection`` of just the ``touched`` series, with their revisions applied."""
+    return projection(revise(lookup(daily_balance, touched, SERIES, "semi"), revisions), as_of)

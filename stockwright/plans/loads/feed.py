@@ -34,7 +34,7 @@ def load_lines(feed: DataFrame, accepted: Table, quarantine: Table) -> DataFrame
     parsed = stage(parse_lines(feed))
 
     def add(table: Table, lines: DataFrame) -> DataFrame:
-        table.append(lookup(lines, table.read(), ["line_id"], "anti") if table.exists() else lines)
+        table.append_unseen(lines, ["line_id"])
         return table.read()
 
     good, bad = side_by_side(
@@ -114,5 +114,5 @@ def balance_net_change(
         partial(_revisions, extract.balance_feed),
     )
     touched = revisions.selectExpr(*SERIES).distinct()
-    new = table.replace(revised_projection(extract.daily_balance, revisions, as_of), touched)
-    return changed_days(lookup(old, touched, SERIES, "semi"), new)
+    new = revised_projection(extract.daily_balance, revisions, touched, as_of)
+    return changed_days(lookup(old, touched, SERIES, "semi"), table.replace(new, touched))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.functions.keys import RESERVATION
 from stockwright.operators.changes import IS_DELETE, latest_changes
 from stockwright.operators.joins import having, lacking, pile
 from stockwright.operators.ordered import following, in_order, previous, running_sum
@@ -9,9 +10,8 @@ from stockwright.sources.extract import read_extract
 from stockwright.sources.schemas import RESERVATION_COLUMNS
 from stockwright.sources.tables import Table
 
-ID = ["reservation_id"]
-MERGED_COLUMNS = [*ID, *RESERVATION_COLUMNS, "line_text", "last_change_id"]
-HISTORY_COLUMNS = [*ID, "version", *RESERVATION_COLUMNS, "valid_from", "valid_to"]
+MERGED_COLUMNS = [*RESERVATION, *RESERVATION_COLUMNS, "line_text", "last_change_id"]
+HISTORY_COLUMNS = [*RESERVATION, "version", *RESERVATION_COLUMNS, "valid_from", "valid_to"]
 
 
 def merge_changes(table: Table, reservations: DataFrame, changes: DataFrame) -> DataFrame:
@@ -27,13 +27,13 @@ def merge_changes(table: Table, reservations: DataFrame, changes: DataFrame) ->
         current = reservations.selectExpr("*", "bigint(NULL) AS last_change_id", "false AS removed")
     latest = latest_changes(changes).withColumnRenamed("change_id", "last_change_id")
     changing = [*RESERVATION_COLUMNS, "last_change_id", "removed"]
-    offered = latest.selectExpr(*ID, f"struct({', '.join(changing)}) AS offer")
+    offered = latest.selectExpr(*RESERVATION, f"struct({', '.join(changing)}) AS offer")
     wins = "offer IS NOT NULL AND coalesce(offer.last_change_id > last_change_id, true)"
     # Unlike a full outer join, this leaves the wide stored rows unshuffled when the log is small.
-    known = current.join(offered, ID, "left").selectExpr(
-        *ID, "line_text", *(f"IF({wins}, offer.{name}, {name}) AS {name}" for name in changing)
+    known = current.join(offered, RESERVATION, "left").selectExpr(
+        *RESERVATION, "line_text", *(f"IF({wins}, offer.{name}, {name}) AS {name}" for name in changing)
     )
-    added = latest.join(current, ID, "anti")
+    added = latest.join(current, RESERVATION, "anti")
     written = table.publish(pile([known, added]).selectExpr(*MERGED_COLUMNS, "removed"))
     return written.where("NOT removed").drop("removed")
 
@@ -46,26 +46,26 @@ def versions(reservations: DataFrame, changes: DataFrame) -> DataFrame:
     Only reservations that have changes are sorted; the others pass straight through.
     """
     state = f"struct({', '.join(RESERVATION_COLUMNS)})"
-    initial = having(reservations, changes, ID).selectExpr(*ID, f"{state} AS state")
+    initial = having(reservations, changes, RESERVATION).selectExpr(*RESERVATION, f"{state} AS state")
     logged = changes.distinct().selectExpr(
-        *ID, "change_id", "changed_at AS valid_from", f"IF({IS_DELETE}, NULL, {state}) AS state"
+        *RESERVATION, "change_id", "changed_at AS valid_from", f"IF({IS_DELETE}, NULL, {state}) AS state"
     )
     effective = (
-        in_order(pile([initial, logged]), ID, ["change_id"], before=previous("state"))
+        in_order(pile([initial, logged]), RESERVATION, ["change_id"], before=previous("state"))
         .where("NOT state <=> before")
         .drop("before")
     )
     numbered = in_order(
         effective,
-        ID,
+        RESERVATION,
         ["change_id"],
         version=running_sum("int(state IS NOT NULL)"),
         valid_to=following("valid_from"),
     )
     changed = numbered.where("state IS NOT NULL").selectExpr(
-        *ID, "int(version) AS version", "state.*", "valid_from", "valid_to"
+        *RESERVATION, "int(version) AS version", "state.*", "valid_from", "valid_to"
     )
-    unchanged = lacking(reservations, changes, ID).selectExpr("*", "1 AS version")
+    unchanged = lacking(reservations, changes, RESERVATION).selectExpr("*", "1 AS version")
     return pile([changed, unchanged]).selectExpr(*HISTORY_COLUMNS)
 
 

@@ -93,6 +93,10 @@ class Table:
         """Add rows and return them as written."""
         return self._write(rows, INCREMENT, label)
 
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
+        """Add the rows, one per key, whose key the table does not hold yet."""
+        return self.append(lookup(rows, self.read(), key, "anti") if self.exists() else rows, label)
+
     def publish_files(self, writer: DataFrameWriter) -> str:
         """Replace the whole table by files of the writer's format, and return their folder."""
         return self._save(writer, FULL, "", self.versions()).path
