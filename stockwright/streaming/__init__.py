@@ -1 +1,5 @@
-"""Jobs that keep stored tables current while their input arrives as a stream."""
+"""Jobs that keep stored tables current while their input arrives as a stream.
+
+None of them sets a watermark: a planning figure must be right however late a row comes. Batch
+sizes, arrival order and restarts do not change any result.
+"""
