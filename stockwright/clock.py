@@ -21,3 +21,8 @@ def today(spark: SparkSession) -> date:
 def now() -> datetime:
     """The current instant, in UTC."""
     return datetime.now(timezone.utc)
+
+
+def start_of(day: date) -> datetime:
+    """Midnight UTC at the start of a day."""
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)

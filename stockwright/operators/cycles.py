@@ -14,13 +14,14 @@ from stockwright.sources.workspace import stage
 STEPS_PER_ROUND = 4
 
 
-def cycle_members(links: DataFrame) -> DataFrame:
-    """Each ``material`` on a cycle of two or more, with a ``leader`` that its group shares.
+def mutual_groups(links: DataFrame) -> DataFrame:
+    """``material`` and ``leader``, which is the same for materials that all reach each other.
 
-    A group is a set of materials that all reach each other. Every material learns the first,
-    in a hashed order, of the materials above it and of those below it. Where the two are the
-    same, that one leads its group. Members of a group always learn the same two, so all links
-    whose ends differ can go, and what is left is searched again.
+    Every group of two or more is listed in full. A material on its own may or may not appear.
+
+    Every material learns the first, in a hashed order, of the materials above it and of those
+    below it. Where the two are the same, that one leads its group. Members of a group always
+    learn the same two, so all links whose ends differ can go, and the rest is searched again.
     """
     found = [links.selectExpr("parent AS material", "parent AS leader").where("false")]
     links = links.where("parent <> component").selectExpr("parent", "component")

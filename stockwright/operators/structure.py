@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.functions import named
 from stockwright.functions.quantities import total
-from stockwright.operators.cycles import STEPS_PER_ROUND, cycle_members
+from stockwright.operators.cycles import STEPS_PER_ROUND, mutual_groups
 from stockwright.operators.joins import lookup, pile
 from stockwright.session import side_by_side
 from stockwright.sources.tables import Table
@@ -26,7 +26,7 @@ def valid_links(bom_links: DataFrame) -> DataFrame:
 def acyclic_links(bom_links: DataFrame) -> DataFrame:
     """The valid links, summed per pair, without those whose component is or reaches its parent."""
     links = valid_links(bom_links).where("parent <> component")
-    members = cycle_members(links)
+    members = mutual_groups(links)
     marked = lookup(links, members.withColumnRenamed("material", "parent"), ["parent"])
     components = members.withColumnRenamed("material", "component")
     return stage(

@@ -1 +1,22 @@
 """Checks that explain what the two main jobs drop, multiply or turn into nulls."""
+
+from stockwright.plans.audits.balance import (
+    balance_chain_breaks,
+    stock_count_variance,
+    stored_balance_audit,
+)
+from stockwright.plans.audits.forecast import forecast_netting_bridge, unplanned_sales_demand
+from stockwright.plans.audits.reservations import reservation_exclusions, reservation_outliers
+from stockwright.plans.audits.sales import item_status_mismatch, sales_link_audit
+
+__all__ = [
+    "balance_chain_breaks",
+    "forecast_netting_bridge",
+    "item_status_mismatch",
+    "reservation_exclusions",
+    "reservation_outliers",
+    "sales_link_audit",
+    "stock_count_variance",
+    "stored_balance_audit",
+    "unplanned_sales_demand",
+]

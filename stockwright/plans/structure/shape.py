@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions import named
-from stockwright.operators.cycles import cycle_members
+from stockwright.operators.cycles import mutual_groups
 from stockwright.operators.joins import lookup, pile
 from stockwright.operators.structure import (
     acyclic_links,
@@ -20,16 +20,19 @@ from stockwright.sources.extract import read_table
 
 def cycle_groups(links: DataFrame) -> DataFrame:
     """Each material that reaches itself, with its group's smallest material and its size."""
-    self_linked = links.where("parent = component").selectExpr("parent AS material")
+    self_linked = links.where("parent = component").selectExpr("parent AS material", "1 AS loops")
     members = (
-        pile([cycle_members(links), self_linked])
+        pile([mutual_groups(links), self_linked])
         .groupBy("material")
-        .agg(*named(leader="coalesce(min(leader), material)"))
+        .agg(*named(leader="coalesce(min(leader), material)", loops="count(loops)"))
     )
-    groups = members.groupBy("leader").agg(
-        *named(cycle_group="min(material)", group_size="count(*)")
+    groups = (
+        members.groupBy("leader")
+        .agg(*named(cycle_group="min(material)", group_size="count(*)", group_loops="sum(loops)"))
+        .where("group_size > 1 OR group_loops > 0")
     )
-    return lookup(members, groups, ["leader"], "inner").drop("leader")
+    grouped = lookup(members, groups, ["leader"], "inner")
+    return grouped.selectExpr("material", "cycle_group", "group_size")
 
 
 def positions(links: DataFrame) -> DataFrame:

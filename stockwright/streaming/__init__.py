@@ -3,3 +3,19 @@
 None of them sets a watermark: a planning figure must be right however late a row comes. Batch
 sizes, arrival order and restarts do not change any result.
 """
+
+from stockwright.streaming.activity import stream_change_activity
+from stockwright.streaming.balance import stream_line_of_balance
+from stockwright.streaming.deliveries import stream_unmatched_deliveries
+from stockwright.streaming.forecast import stream_demand_forecast
+from stockwright.streaming.production import stream_production_demand
+from stockwright.streaming.reschedules import stream_reschedule_alerts
+
+__all__ = [
+    "stream_change_activity",
+    "stream_demand_forecast",
+    "stream_line_of_balance",
+    "stream_production_demand",
+    "stream_reschedule_alerts",
+    "stream_unmatched_deliveries",
+]
