@@ -15,10 +15,10 @@ WITH RECURSIVE flows AS (
 )
 SELECT location, material, balance_date,
        opening_actual, in_transit, forecasted, requirement_a, requirement_b,
-       CASE WHEN rivals > 1 THEN error('Conflicting end balances')
-            WHEN balance_date > DATE '2024-01-15' THEN new_start
+       CASE WHEN balance_date > DATE '2024-01-15' THEN new_start
             ELSE start_balance END AS start_balance,
        CASE WHEN balance_date = DATE '2024-01-15' THEN opening_actual + net
             WHEN balance_date > DATE '2024-01-15' THEN new_start + net
             ELSE end_balance END::DECIMAL(18,3) AS end_balance
 FROM flows LEFT JOIN starts USING (location, material, balance_date)
+WHERE CASE WHEN rivals > 1 THEN error('Conflicting end balances') ELSE true END

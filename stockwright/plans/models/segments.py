@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import named
@@ -38,10 +37,11 @@ def seasonal_profiles(reservations: DataFrame, as_of: date) -> DataFrame:
 
 def assign_segments(profiles: DataFrame) -> DataFrame:
     """Add the ``segment`` that k-means finds for each profile."""
-    if profiles.isEmpty():
+    k = profiles.selectExpr("profile").distinct().limit(SEGMENTS).count()
+    if k < 2:
         return profiles.selectExpr("*", "0 AS segment")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=SEGMENTS, predictionCol="segment", tol=1e-3, seed=1)
+    kmeans = KMeans(k=k, predictionCol="segment", tol=1e-3, seed=1)
     return kmeans.fit(points).transform(points).drop("features")
 
 
@@ -61,8 +61,8 @@ def consumption_segments(
     profiles = stage(seasonal_profiles(read_table(spark, data_dir, "reservations"), as_of))
     assigned = assign_segments(profiles)
     means = Table(spark, output_dir, "segment_profiles").publish(segment_means(assigned))
-    squares = " + ".join(f"pow(profile[{at}] - mean_profile[{at}], 2)" for at in CALENDAR_MONTHS)
-    # The means have one row per segment.
-    return assigned.join(F.broadcast(means), "segment").selectExpr(
+    by_segment = means.selectExpr("map_from_entries(collect_list(struct(segment, mean_profile)))")
+    squares = " + ".join(f"pow(profile[{at}] - means[segment][{at}], 2)" for at in CALENDAR_MONTHS)
+    return assigned.withColumn("means", by_segment.scalar()).selectExpr(
         *SERIES, "segment", f"sqrt({squares}) AS distance"
     )

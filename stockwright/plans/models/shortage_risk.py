@@ -55,7 +55,9 @@ def learned_walks(days: DataFrame, differences: DataFrame, swings: DataFrame) ->
     """Per series of ``filled_days``: its ``balances``, and the drift and spread of its walk.
 
     ``differences`` are its ``count_differences`` and ``swings`` its consumption ``variability``.
-    Where either is thin, the location's typical value, relative to requirements, stands in.
+    Where either is thin, the location's typical value, relative to requirements, stands in. A
+    mean difference is carried on as drift only as far as the location's differences lean one
+    way more than chance would make them.
     """
     projected = days.groupBy(SERIES).agg(
         *named(
@@ -75,6 +77,7 @@ def learned_walks(days: DataFrame, differences: DataFrame, swings: DataFrame) ->
     typical = evidence.groupBy("location").agg(
         *named(
             usual_error="nvl(try_divide(sum(sqrt(squares * counts)), sum(daily_need * counts)), 0)",
+            leaning="greatest(avg(try_divide(errors * errors, squares)), 1)",
             usual_swing="nvl(try_divide(sum(variation * active_months), sum(active_months)), 0)",
         )
     )
@@ -90,7 +93,7 @@ def learned_walks(days: DataFrame, differences: DataFrame, swings: DataFrame) ->
         *SERIES,
         *OUTLOOK,
         "balances",
-        f"errors / (counts + {PRIOR_DAYS}) AS daily_drift",
+        "(1 - 1 / leaning) * errors / greatest(counts, 1) AS daily_drift",
         f"sqrt({count_variance} + {demand_variance}) AS daily_sd",
     )
 

@@ -50,3 +50,8 @@ def assert_matches(result: DataFrame | pa.Table, data_dir: str, name: str) -> No
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).replace("Etc/", "")) for field in table.schema]
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. After an action on the frame, it is the plan that actually ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
