@@ -13,6 +13,7 @@ from stockwright.plans.forecast import forecast_backfill
 from stockwright.plans.nightly import run_nightly
 from stockwright.session import open_session
 from stockwright.sources.tables import Table
+from stockwright.sources.workspace import scratch_space
 
 PREVIEW_ROWS = 40
 
@@ -23,8 +24,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name:30} {summary(query)}")
-    else:
-        arguments.action(open_session(), arguments).show(PREVIEW_ROWS)
+        return
+    spark = open_session()
+    with scratch_space(spark):
+        arguments.action(spark, arguments).show(PREVIEW_ROWS)
 
 
 def _parser() -> argparse.ArgumentParser:

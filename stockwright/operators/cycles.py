@@ -7,11 +7,13 @@ reach each other, so a single cycle may hold any share of the graph.
 from pyspark.sql import DataFrame
 
 from stockwright.functions import named
-from stockwright.operators.joins import having, lookup, pile
+from stockwright.operators.joins import lookup, pile
 from stockwright.sources.workspace import stage
 
 # Steps taken in one Spark action before the result is stored and tested for convergence.
-STEPS_PER_ROUND = 4
+STEPS_PER_ROUND = 6
+# Layers that are peeled off the top and the bottom of a graph before cycles are looked for.
+OUTER_LAYERS = 4
 
 
 def mutual_groups(links: DataFrame) -> DataFrame:
@@ -41,12 +43,16 @@ def mutual_groups(links: DataFrame) -> DataFrame:
 
 def _inner_links(links: DataFrame) -> DataFrame:
     """Drop the links near the top or bottom of the structure, which is nearly all of them."""
-    fed = feeding = links
-    for _ in range(STEPS_PER_ROUND - 1):
-        fed = having(links, fed.selectExpr("component AS parent"), ["parent"])
-        feeding = having(links, feeding.selectExpr("parent AS component"), ["component"])
-    fed = having(links, fed.selectExpr("component AS parent"), ["parent"])
-    return having(fed, feeding.selectExpr("parent AS component"), ["component"])
+
+    def far_ends(start: str, end: str) -> DataFrame:
+        """As ``start``, the materials at the ``end`` of a chain through all outer layers."""
+        ends = links.selectExpr(f"{end} AS {start}").distinct()
+        for _ in range(OUTER_LAYERS - 1):
+            ends = lookup(links, ends, [start], "inner").selectExpr(f"{end} AS {start}").distinct()
+        return ends
+
+    fed = lookup(links, far_ends("parent", "component"), ["parent"], "semi")
+    return lookup(fed, far_ends("component", "parent"), ["component"], "semi")
 
 
 def _first_relatives(links: DataFrame) -> DataFrame:

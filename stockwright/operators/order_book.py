@@ -6,7 +6,7 @@ from stockwright.functions import named
 from stockwright.functions.keys import DEMAND_KEY, ITEM, SERIES
 from stockwright.functions.quantities import at_least_zero, qty, total
 from stockwright.operators.production import outstanding_lines
-from stockwright.operators.sales import delivered_once, unfinished_lines
+from stockwright.operators.sales import counted_once, items_with_header, lines_to_deliver
 from stockwright.sources.extract import Extract
 
 # Aggregates that total ``demand_lines`` separately for each source.
@@ -24,15 +24,16 @@ def order_book(extract: Extract) -> DataFrame:
     """
     key = f"struct({', '.join(DEMAND_KEY)})"
     placed = (
-        extract.sales_items.groupBy(ITEM)
+        items_with_header(extract)
+        .groupBy(ITEM)
         .agg(*named(lowest=f"min({key})", highest=f"max({key})"))
         .where("lowest = highest")
         .selectExpr(*ITEM, "lowest.*")
     )
     dates = (
-        unfinished_lines(extract)
+        lines_to_deliver(extract, counted_once(extract.delivery_items, extract.deliveries))
         .where("scheduled_qty > 0 AND schedule_date IS NOT NULL")
-        .groupBy(*ITEM, "schedule_date")
+        .groupBy(*ITEM, "schedule_date", "delivered_qty")
         .agg(*named(scheduled_qty=total("scheduled_qty")))
     )
     due_so_far = (
@@ -42,7 +43,6 @@ def order_book(extract: Extract) -> DataFrame:
     unfilled = f"least(scheduled_qty, {due_so_far} - {at_least_zero('delivered_qty')})"
     return (
         dates.join(placed, ITEM)
-        .join(delivered_once(extract.delivery_items, extract.deliveries), ITEM, "left")
         .selectExpr(
             *ITEM, "schedule_date", *DEMAND_KEY, "scheduled_qty", f"{qty(unfilled)} AS open_qty"
         )

@@ -8,12 +8,15 @@ one summary row per part carries the result across the cuts.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import named
 from stockwright.sources.workspace import stage
 
+# Whole-group frames are ordered like the running ones, so that one sort serves them all.
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 class Measure(NamedTuple):
     """A window function that can be evaluated in parts, as four expression templates."""
@@ -37,9 +40,9 @@ def running_sum(value: str) -> Measure:
 def group_sum(value: str) -> Measure:
     """Sum of a non-null value over all of the group's rows."""
     return Measure(
-        within=f"sum({value}) OVER ({{part}})",
+        within=f"sum({value}) OVER ({{part}} ORDER BY {{order}} {_WHOLE})",
         summary=f"sum({value})",
-        across="sum({summary}) OVER ({group}) - {summary}",
+        across=f"sum({{summary}}) OVER ({{group}} ORDER BY _part {_WHOLE}) - {{summary}}",
         combined="{within} + coalesce({across}, 0)",
     )
 
@@ -65,48 +68,54 @@ def _neighbour(value: str, shift: str, edge: str) -> Measure:
     )
 
 
-def in_order(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
-) -> DataFrame:
-    """Add the named measures to ``rows``.
+def cut(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows' ``_part``, which rises along each group's order.
 
     ``group`` columns must not be null. ``order`` columns sort ascending with nulls first; they
     should tell a group's rows apart, since rows that tie cannot be cut into different parts.
+    The cuts come from a sample, so they are stored before anything relies on them.
     """
-    # The cuts come from a sample, so they are stored before two branches rely on them.
-    parts = stage(
-        rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _part")
-    )
+    ranged = rows.repartitionByRange(*group, *order)
+    return stage(ranged.selectExpr("*", "spark_partition_id() AS _part"))
+
+
+def measured(
+    parts: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Add the named measures to rows that were ``cut`` by the same group and order."""
     whole_group = f"PARTITION BY {', '.join(group)}"
 
-    def fill(template: str, name: str) -> str:
-        return template.format(
-            group=whole_group,
-            part=f"{whole_group}, _part",
-            order=", ".join(order),
-            within=f"_within_{name}",
-            summary=f"_summary_{name}",
-            across=f"_across_{name}",
-        )
-
-    def step(field: str) -> list[F.Column]:
-        return named(
-            **{
-                f"_{field}_{name}": fill(getattr(measure, field), name)
-                for name, measure in measures.items()
-            }
-        )
+    def columns(template: str, prefix: str) -> list[Column]:
+        filled = {
+            prefix + name: getattr(measure, template).format(
+                group=whole_group,
+                part=f"{whole_group}, _part",
+                order=", ".join(order),
+                within=f"_within_{name}",
+                summary=f"_summary_{name}",
+                across=f"_across_{name}",
+            )
+            for name, measure in measures.items()
+        }
+        return named(**filled)
 
     # Only groups that a cut runs through need a carry: at most two rows per shuffle partition.
+    part_count = named(_parts=f"count(*) OVER ({whole_group} ORDER BY _part {_WHOLE})")
     carries = (
         parts.groupBy(*group, "_part")
-        .agg(*step("summary"))
-        .select(*group, "_part", *step("across"), *named(_parts=f"count(*) OVER ({whole_group})"))
+        .agg(*columns("summary", "_summary_"))
+        .select(*group, "_part", *columns("across", "_across_"), *part_count)
         .where("_parts > 1")
     )
-    results = [f"{fill(measure.combined, name)} AS {name}" for name, measure in measures.items()]
     return (
-        parts.select("*", *step("within"))
+        parts.select("*", *columns("within", "_within_"))
         .join(F.broadcast(carries), [*group, "_part"], "left")
-        .selectExpr(*rows.columns, *results)
+        .select(*parts.columns, *columns("combined", ""))
     )
+
+
+def in_order(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Add the named measures to ``rows``; ``cut`` and ``measured`` in one step."""
+    return measured(cut(rows, group, order), group, order, **measures).drop("_part")

@@ -14,16 +14,19 @@ from stockwright.functions.demand import IS_UNFINISHED
 from stockwright.functions.horizon import in_horizon, month_bucket
 from stockwright.functions.keys import CELL, DEMAND_KEY, ITEM, complete
 from stockwright.functions.quantities import qty, total
-from stockwright.operators.joins import having, lookup
+from stockwright.operators.joins import having, lookup, pile
 from stockwright.sources.extract import Extract
 
 
 class OpenSales(NamedTuple):
-    """What the forecast needs of the sales tables. None of it depends on the planning date."""
+    """What the forecast needs of the sales tables. None of it depends on the planning date.
+
+    ``item_keys`` has each item's distinct demand keys. ``lines`` are the schedule lines of
+    unfinished items, each with its item's all-time ``delivered_qty``.
+    """
 
     item_keys: DataFrame
     lines: DataFrame
-    delivered: DataFrame
 
 
 def unfinished_items(extract: Extract) -> DataFrame:
@@ -42,28 +45,44 @@ def item_keys(sales_items: DataFrame) -> DataFrame:
     return sales_items.where(complete(ITEM)).selectExpr(*ITEM, *DEMAND_KEY).distinct()
 
 
-def with_header_count(delivery_items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The delivery items that have a header, with the number of their ``headers``."""
-    headers = deliveries.groupBy("delivery_id").agg(*named(headers="count(*)"))
-    return lookup(delivery_items, headers, ["delivery_id"], "inner")
+def header_counts(deliveries: DataFrame) -> DataFrame:
+    """The number of ``headers`` per delivery."""
+    return deliveries.groupBy("delivery_id").agg(*named(headers="count(*)"))
 
 
-def delivered_per_header(delivery_items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """All-time ``delivered_qty`` per item, a row counting once for each of its headers."""
-    return (
-        with_header_count(delivery_items.where(complete(ITEM)), deliveries)
-        .groupBy(ITEM)
-        .agg(*named(delivered_qty=total("delivered_qty * headers")))
-    )
+def counted_per_header(delivery_items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Item and ``delivered_qty`` of each delivery row, times its ``header_counts``."""
+    rows = lookup(delivery_items.where(complete(ITEM)), headers, ["delivery_id"], "inner")
+    return rows.selectExpr(*ITEM, f"{qty('delivered_qty * headers')} AS delivered_qty")
 
 
-def delivered_once(delivery_items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """All-time ``delivered_qty`` per item, a row counting once if it has any header."""
-    return (
-        having(delivery_items.where(complete(ITEM)), deliveries, ["delivery_id"])
+def counted_once(delivery_items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Item and ``delivered_qty`` of each delivery row that has any header."""
+    rows = having(delivery_items.where(complete(ITEM)), deliveries, ["delivery_id"])
+    return rows.selectExpr(*ITEM, "delivered_qty")
+
+
+def delivered_totals(counted: DataFrame) -> DataFrame:
+    """All-time ``delivered_qty`` per item that has a counted delivery row."""
+    return counted.groupBy(ITEM).agg(*named(delivered_qty=total("delivered_qty")))
+
+
+def lines_to_deliver(extract: Extract, counted: DataFrame) -> DataFrame:
+    """The schedule lines of items with an unfinished status, and their ``delivered_qty`` or 0."""
+    statuses = extract.sales_item_status.where(IS_UNFINISHED).selectExpr(*ITEM, "true AS unfinished")
+    items = (
+        pile([statuses, counted])
         .groupBy(ITEM)
-        .agg(*named(delivered_qty=total("delivered_qty")))
+        .agg(*named(unfinished="bool_or(unfinished)", delivered_qty=total("delivered_qty")))
+        .where("unfinished")
+        .drop("unfinished")
     )
+    return lookup(extract.schedule_lines, items, ITEM, "inner")
+
+
+def items_with_header(extract: Extract) -> DataFrame:
+    """The rows of ``sales_items`` whose order has a header."""
+    return having(extract.sales_items, extract.sales_orders, ["order_id"])
 
 
 def shipments(delivery_items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -86,19 +105,16 @@ def order_headers(sales_orders: DataFrame) -> DataFrame:
 
 
 def bucketed(schedule_lines: DataFrame, as_of: date) -> DataFrame:
-    """Item, ``bucket`` and quantity of the schedule lines inside the horizon."""
+    """The schedule lines inside the horizon, with a ``bucket`` in place of their date."""
     return schedule_lines.where(in_horizon("schedule_date", as_of)).selectExpr(
-        *ITEM, f"{month_bucket('schedule_date', as_of)} AS bucket", "scheduled_qty"
+        "* EXCEPT (schedule_date)", f"{month_bucket('schedule_date', as_of)} AS bucket"
     )
 
 
 def open_sales(extract: Extract) -> OpenSales:
     """Reduce the six sales tables to the forecast's inputs."""
-    return OpenSales(
-        item_keys(extract.sales_items),
-        unfinished_lines(extract),
-        delivered_per_header(extract.delivery_items, extract.deliveries),
-    )
+    counted = counted_per_header(extract.delivery_items, header_counts(extract.deliveries))
+    return OpenSales(item_keys(items_with_header(extract)), lines_to_deliver(extract, counted))
 
 
 def item_months(sales: OpenSales, as_of: date) -> DataFrame:
@@ -109,12 +125,10 @@ def item_months(sales: OpenSales, as_of: date) -> DataFrame:
     """
     months = (
         bucketed(sales.lines.where("scheduled_qty IS NOT NULL"), as_of)
-        .groupBy(*ITEM, "bucket")
+        .groupBy(*ITEM, "bucket", "delivered_qty")
         .agg(
             *named(gross_qty=total("scheduled_qty"), scheduled_qty=total("DISTINCT scheduled_qty"))
         )
-        .join(sales.delivered, ITEM, "left")
-        .fillna(0, "delivered_qty")
     )
     return lookup(sales.item_keys.where(complete(DEMAND_KEY)), months, ITEM, "inner")
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from stockwright.functions import named
+from stockwright.functions.keys import complete
 from stockwright.functions.quantities import total
 from stockwright.operators.cycles import STEPS_PER_ROUND, mutual_groups
 from stockwright.operators.joins import lookup, pile
@@ -47,6 +48,8 @@ def to_parents(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _move(rows: DataFrame, links: DataFrame, start: str, end: str) -> DataFrame:
+    # Spark would infer this test for some steps of a walk only, and then not share their work.
+    links = links.where(complete([start, end]))
     moved = lookup(links, rows.withColumnRenamed("material", start), [start], "inner")
     return moved.selectExpr(f"* EXCEPT ({start}, {end})", f"{end} AS material")
 
@@ -56,15 +59,14 @@ def waves(seed: DataFrame, advance: Transform) -> DataFrame:
 
     The walk ends when a wave is empty, so it must follow links that hold no cycle.
     """
-    found = [seed.selectExpr("*", "0 AS wave")]
+    found, steps = [], [seed.selectExpr("*", "0 AS wave")]
     front, wave = seed, 0
     while True:
-        steps = []
         for _ in range(STEPS_PER_ROUND):
             front, wave = advance(front), wave + 1
             steps.append(front.selectExpr("*", f"{wave} AS wave"))
         found.append(stage(pile(steps)))
-        front = found[-1].where(f"wave = {wave}").drop("wave")
+        front, steps = found[-1].where(f"wave = {wave}").drop("wave"), []
         if front.isEmpty():
             return pile(found)
 
@@ -101,9 +103,15 @@ def plan_by_level(
     """
     spark = own.sparkSession
     own, (links, levels) = side_by_side(spark, partial(stage, own), partial(_levelled, bom_links))
-    depth = levels.selectExpr("coalesce(max(level), 0)").first()[0]
-    rows = own = stage(lookup(own, levels.selectExpr("material", "level"), ["material"]))
-    passed = Table(spark, None, "dependent_demand")
+    parents = levels.selectExpr("material AS parent", "level AS parent_level")
+    components = levels.selectExpr("material AS component", "level")
+    own, links, (depth,) = side_by_side(
+        spark,
+        partial(stage, lookup(own, levels.selectExpr("material", "level"), ["material"])),
+        partial(stage, lookup(lookup(links, parents, ["parent"]), components, ["component"])),
+        levels.selectExpr("coalesce(max(level), 0)").first,
+    )
+    rows, passed = own, Table(spark, None, "dependent_demand")
     for level in range(depth):
         planned = plan(rows.where(f"level = {level}"))
         passed.append(pass_down(to_components(planned, links.where(f"parent_level = {level}"))))
@@ -112,9 +120,5 @@ def plan_by_level(
 
 
 def _levelled(bom_links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The acyclic links with the levels of both their ends, and the levels themselves."""
     links = acyclic_links(bom_links)
-    levels = stage(planning_levels(links))
-    parents = levels.selectExpr("material AS parent", "level AS parent_level")
-    components = levels.selectExpr("material AS component", "level")
-    return stage(lookup(lookup(links, parents, ["parent"]), components, ["component"])), levels
+    return links, stage(planning_levels(links))

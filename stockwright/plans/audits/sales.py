@@ -8,7 +8,7 @@ from stockwright.functions import named
 from stockwright.functions.keys import ITEM, complete
 from stockwright.functions.quantities import total
 from stockwright.operators.joins import lookup, pile
-from stockwright.operators.sales import delivered_once
+from stockwright.operators.sales import counted_once, delivered_totals
 from stockwright.sources.extract import DELIVERY_TABLES, SALES_TABLES, Extract, read_extract
 from stockwright.sources.tables import Table
 
@@ -87,11 +87,12 @@ def contradicted_statuses(extract: Extract) -> DataFrame:
 
     Only items with a positive scheduled total are judged.
     """
+    delivered = delivered_totals(counted_once(extract.delivery_items, extract.deliveries))
     judged = (
         extract.schedule_lines.groupBy(ITEM)
         .agg(*named(scheduled_qty=total("scheduled_qty")))
         .where("scheduled_qty > 0")
-        .join(delivered_once(extract.delivery_items, extract.deliveries), ITEM, "left")
+        .join(delivered, ITEM, "left")
         .fillna(0, "delivered_qty")
     )
     expected = """CASE

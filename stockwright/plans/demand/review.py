@@ -121,7 +121,8 @@ def over_working_days(cells: DataFrame, as_of: date) -> DataFrame:
             f"{qty('floor(qty / day_count, 3)')} AS share",
             f"{qty('qty - share * (day_count - 1)')} AS last_share",
         )
-        .selectExpr("*", "posexplode(days) AS (at, demand_date)")
+        # The outer form keeps Spark from pushing a test for "any days" down to the schedule lines.
+        .selectExpr("*", "posexplode_outer(days) AS (at, demand_date)")
         .selectExpr(*DEMAND_KEY, "demand_date", "IF(at = day_count - 1, last_share, share) AS qty")
     )
 

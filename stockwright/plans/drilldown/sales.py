@@ -41,14 +41,16 @@ def delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def counted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivery items that have a header, and how far repeated headers multiply them."""
     extract = read_extract(spark, data_dir, *DELIVERY_TABLES)
-    joined = sales.with_header_count(extract.delivery_items, extract.deliveries)
+    headers = sales.header_counts(extract.deliveries)
+    joined = lookup(extract.delivery_items, headers, ["delivery_id"], "inner")
     return joined.selectExpr("*", f"{qty('delivered_qty * headers')} AS counted_qty")
 
 
 def item_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every sales item with the delivered total that the forecast nets, 0 if it has none."""
     extract = read_extract(spark, data_dir, "sales_items", *DELIVERY_TABLES)
-    delivered = sales.delivered_per_header(extract.delivery_items, extract.deliveries)
+    headers = sales.header_counts(extract.deliveries)
+    delivered = sales.delivered_totals(sales.counted_per_header(extract.delivery_items, headers))
     return lookup(extract.sales_items, delivered, ITEM).fillna(0, "delivered_qty")
 
 

@@ -11,7 +11,9 @@ from stockwright.operators.joins import lookup
 from stockwright.operators.production import forecast_keys, open_lines, production_cells
 from stockwright.operators.sales import (
     bucketed,
-    delivered_per_header,
+    counted_per_header,
+    delivered_totals,
+    header_counts,
     item_keys,
     open_sales,
     sales_cells,
@@ -46,7 +48,8 @@ def production_demand(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 def delivered_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total all deliveries per order item as the forecast does, once per delivery header."""
     extract = read_extract(spark, data_dir, *DELIVERY_TABLES)
-    return delivered_per_header(extract.delivery_items, extract.deliveries)
+    headers = header_counts(extract.deliveries)
+    return delivered_totals(counted_per_header(extract.delivery_items, headers))
 
 
 def open_schedule_lines(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.keys import RESERVATION
 from stockwright.operators.changes import IS_DELETE, latest_changes
 from stockwright.operators.joins import having, lacking, pile
-from stockwright.operators.ordered import following, in_order, previous, running_sum
+from stockwright.operators.ordered import cut, following, measured, previous, running_sum
 from stockwright.sources.extract import read_extract
 from stockwright.sources.schemas import RESERVATION_COLUMNS
 from stockwright.sources.tables import Table
@@ -50,15 +50,13 @@ def versions(reservations: DataFrame, changes: DataFrame) -> DataFrame:
     logged = changes.distinct().selectExpr(
         *RESERVATION, "change_id", "changed_at AS valid_from", f"IF({IS_DELETE}, NULL, {state}) AS state"
     )
-    effective = (
-        in_order(pile([initial, logged]), RESERVATION, ["change_id"], before=previous("state"))
-        .where("NOT state <=> before")
-        .drop("before")
-    )
-    numbered = in_order(
-        effective,
+    order = ["change_id"]
+    timeline = cut(pile([initial, logged]), RESERVATION, order)
+    compared = measured(timeline, RESERVATION, order, before=previous("state"))
+    numbered = measured(
+        compared.where("NOT state <=> before"),
         RESERVATION,
-        ["change_id"],
+        order,
         version=running_sum("int(state IS NOT NULL)"),
         valid_to=following("valid_from"),
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skip the sort of a join whenever every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,5 +38,5 @@ def side_by_side(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        futures = [pool.submit(inherit(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, inherit(call)) for call in calls]
         return [future.result() for future in futures]

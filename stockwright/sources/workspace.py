@@ -1,12 +1,18 @@
 """Working folders on the storage that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``stage`` has made inside the innermost ``scratch_space``, if there is one.
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,11 +40,34 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark)
     rows.write.parquet(folder)
+    _staged.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the intermediate results that were staged inside it.
+
+    A lazy result may still read them, so write or collect it inside the block. Outside any such
+    block they stay in the shared folder, as Spark's own checkpoints do.
+    """
+    made_here: list[str] = []
+    outer = _staged.set(made_here)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in made_here:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,14 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
-from stockwright.functions import named
 from stockwright.functions.horizon import in_horizon
 from stockwright.functions.keys import DEMAND_KEY, ITEM
-from stockwright.functions.quantities import qty, total
+from stockwright.operators import sales
 from stockwright.operators.forecast import forecast_for, skeleton
 from stockwright.operators.joins import having, lookup, pile
 from stockwright.operators.production import forecast_keys
-from stockwright.operators.sales import OpenSales, item_keys, unfinished_items, with_header_count
 from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
 from stockwright.sources.streams import DEFAULT_BATCHES, replay
@@ -35,15 +33,16 @@ class ForecastStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None, static: Extract, as_of: date):
         super().__init__(spark, output_dir)
         self.as_of = as_of
-        self.deliveries = static.deliveries
         self.movements = Table(spark, self.folder, "movements")
         self.forecast = KeyedTable(spark, self.folder, "demand_forecast", DEMAND_KEY)
         keys = forecast_keys(static.reservations, as_of)
-        unfinished = lookup(static.sales_items, unfinished_items(static), ITEM, "semi")
-        counted = item_keys(lookup(unfinished, keys, DEMAND_KEY, "semi"))
-        self.items, _ = side_by_side(
+        unfinished = lookup(static.sales_items, sales.unfinished_items(static), ITEM, "semi")
+        items = sales.item_keys(lookup(unfinished, keys, DEMAND_KEY, "semi"))
+        headers = sales.header_counts(static.deliveries)
+        self.items, self.headers, _ = side_by_side(
             spark,
-            partial(Table(spark, self.folder, "counted_items").publish, counted, INITIAL),
+            partial(Table(spark, self.folder, "counted_items").publish, items, INITIAL),
+            partial(Table(spark, self.folder, "header_counts").publish, headers, INITIAL),
             partial(self.forecast.publish, skeleton(keys, fill="0"), INITIAL),
         )
 
@@ -54,15 +53,14 @@ class ForecastStream(StreamJob):
         lines = batch.where(in_horizon("schedule_date", self.as_of)).selectExpr(
             *ITEM, "schedule_date", "scheduled_qty"
         )
-        shipped = with_header_count(batch, self.deliveries).selectExpr(
-            *ITEM, f"{qty('delivered_qty * headers')} AS delivered_qty"
-        )
+        shipped = sales.counted_per_header(batch.where("delivered_qty <> 0"), self.headers)
         new = self.movements.append(having(pile([lines, shipped]), self.items, ITEM), label)
         keys = having(self.items, new, ITEM).selectExpr(*DEMAND_KEY).distinct()
         items = lookup(self.items, keys, DEMAND_KEY, "semi")
         known = having(self.movements.read(), items, ITEM)
-        delivered = known.groupBy(ITEM).agg(*named(delivered_qty=total("delivered_qty")))
-        rows = forecast_for(keys, OpenSales(items, known, delivered), self.as_of)
+        delivered = sales.delivered_totals(known.where("delivered_qty IS NOT NULL"))
+        lines = lookup(known.drop("delivered_qty"), delivered, ITEM).fillna(0, "delivered_qty")
+        rows = forecast_for(keys, sales.OpenSales(items, lines), self.as_of)
         self.forecast.replace(rows, label=label)
 
     def result(self) -> DataFrame:

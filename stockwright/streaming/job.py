@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwright.sources.workspace import fresh_folder
+from stockwright.sources.workspace import fresh_folder, scratch_space
 
 # Label of what a job stores before its first batch.
 INITIAL = "initial"
@@ -46,7 +46,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(self._on_batch)
             .start()
         )
 
@@ -54,3 +54,7 @@ class StreamJob(ABC):
         """Process all input that has arrived and return the result."""
         self.start(*streams).awaitTermination()
         return self.result()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_space(self.spark):
+            self.apply(batch, f"batch-{number}")

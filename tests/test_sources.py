@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from stockwright.session import side_by_side
 from stockwright.sources import tables
 from stockwright.sources.extract import read_table, table_path
 from stockwright.sources.schemas import SchemaError
 from stockwright.sources.tables import KeyedTable, Table
-from stockwright.sources.workspace import shared_folder, stage
+from stockwright.sources.workspace import scratch_space, shared_folder, stage
 from tests.comparison import bag, tuples
 
 
@@ -87,6 +88,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_space_removes_only_what_was_staged_inside_it(spark):
+    def on_disk(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = stage(spark.range(3))
+    with scratch_space(spark):
+        staged = [stage(earlier), *side_by_side(spark, lambda: stage(earlier))]
+        published = Table(spark, None, "numbers").publish(staged[0])
+        assert all(map(on_disk, staged))
+    assert on_disk(earlier) and on_disk(published) and not any(map(on_disk, staged))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
