@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,6 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:30} {summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stockwright").setLevel(logging.INFO)
     spark = open_session()
     with scratch_space(spark):
         arguments.action(spark, arguments).show(PREVIEW_ROWS)

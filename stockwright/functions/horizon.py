@@ -43,7 +43,7 @@ def month_bucket(column: str, as_of: date) -> str:
     return f"IF({in_horizon(column, as_of)}, greatest({months_after(column, as_of)}, 0), NULL)"
 
 
-def bucket_start(bucket: str, as_of: date) -> str:
+def bucket_start(bucket: str | int, as_of: date) -> str:
     """The first day of a bucket's calendar month."""
     return f"add_months({day(as_of.replace(day=1))}, {bucket})"
 

@@ -19,11 +19,12 @@ def monthly_consumption(reservations: DataFrame, as_of: date) -> DataFrame:
 
     A withdrawal belongs to the month of its required date. Months without any have no row.
     """
-    since, until = bucket_start(str(-HISTORY_MONTHS), as_of), bucket_start("0", as_of)
+    since, until = bucket_start(-HISTORY_MONTHS, as_of), bucket_start(0, as_of)
+    month = f"{months_after('required_date', as_of)} + {HISTORY_MONTHS}"
     return (
         reservations.where(f"{IS_PLANNABLE} AND withdrawn_qty > 0")
         .where(f"required_date >= {since} AND required_date < {until}")
-        .groupBy(*SERIES, *named(month=f"{months_after('required_date', as_of)} + {HISTORY_MONTHS}"))
+        .groupBy(*SERIES, *named(month=month))
         .agg(*named(qty=total("withdrawn_qty")))
     )
 

@@ -69,9 +69,9 @@ def delivered_totals(counted: DataFrame) -> DataFrame:
 
 def lines_to_deliver(extract: Extract, counted: DataFrame) -> DataFrame:
     """The schedule lines of items with an unfinished status, and their ``delivered_qty`` or 0."""
-    statuses = extract.sales_item_status.where(IS_UNFINISHED).selectExpr(*ITEM, "true AS unfinished")
+    statuses = extract.sales_item_status.where(IS_UNFINISHED)
     items = (
-        pile([statuses, counted])
+        pile([statuses.selectExpr(*ITEM, "true AS unfinished"), counted])
         .groupBy(ITEM)
         .agg(*named(unfinished="bool_or(unfinished)", delivered_qty=total("delivered_qty")))
         .where("unfinished")

@@ -21,7 +21,7 @@ Transform = Callable[[DataFrame], DataFrame]
 def valid_links(bom_links: DataFrame) -> DataFrame:
     """The rows with a non-empty ``parent`` and ``component`` and a positive ``qty_per``."""
     rows = bom_links.where("parent_material <> '' AND component_material <> '' AND qty_per > 0")
-    return rows.selectExpr("parent_material AS parent", "component_material AS component", "qty_per")
+    return rows.withColumnsRenamed({"parent_material": "parent", "component_material": "component"})
 
 
 def acyclic_links(bom_links: DataFrame) -> DataFrame:

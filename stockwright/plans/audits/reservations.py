@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import demand, named
 from stockwright.functions.horizon import day, in_key_window
+from stockwright.functions.keys import SERIES
 from stockwright.functions.quantities import qty, total
 from stockwright.operators.joins import lookup
 from stockwright.operators.ordered import group_sum, in_order, running_sum
 from stockwright.sources.extract import read_table
+from stockwright.sources.schemas import RESERVATION_COLUMNS
 
 
 def exclusion_counts(reservations: DataFrame, as_of: date) -> DataFrame:
@@ -79,6 +81,26 @@ def oversized_lines(reservations: DataFrame, usual: DataFrame, spreads: int) ->
     )
 
 
+def repeated_lines(reservations: DataFrame) -> DataFrame:
+    """Open lines that equal one with a lower id in every business column, nulls included."""
+    lines = reservations.where(demand.IS_OPEN)
+    originals = (
+        lines.groupBy(RESERVATION_COLUMNS)
+        .agg(*named(original_id="min(reservation_id)", copies="count(*)"))
+        .where("copies > 1")
+    )
+    return (
+        lookup(lines, originals, RESERVATION_COLUMNS, "inner", nulls_match=True)
+        .where("reservation_id > original_id")
+        .selectExpr("reservation_id", "original_id", *SERIES, f"{demand.OPEN_QTY} AS open_qty")
+    )
+
+
+def duplicate_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find open reservations that look posted twice, and so inflate production demand."""
+    return repeated_lines(read_table(spark, data_dir, "reservations"))
+
+
 def reservation_exclusions(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -5,7 +5,8 @@ WITH judged AS (
             WHERE p.location = t.location AND p.material = t.material
               AND p.balance_date = t.balance_date - 1) AS bad_start,
            end_balance IS DISTINCT FROM (
-               CASE WHEN balance_date <= DATE '2024-01-15' THEN opening_actual ELSE start_balance END
+               CASE WHEN balance_date <= DATE '2024-01-15'
+                    THEN opening_actual ELSE start_balance END
                + in_transit + forecasted - requirement_a - requirement_b) AS bad_end
     FROM daily_balance t
     WHERE location IS NOT NULL AND material IS NOT NULL AND balance_date IS NOT NULL

@@ -1,7 +1,8 @@
 -- uses: overlay_demand, counted_stock
 WITH months AS (
     SELECT location, material,
-           sum(sum(greatest(qty, 0))) OVER (PARTITION BY location, material ORDER BY bucket) AS so_far
+           sum(sum(greatest(qty, 0))) OVER (PARTITION BY location, material ORDER BY bucket)
+               AS so_far
     FROM overlay_demand GROUP BY location, material, bucket
 )
 SELECT location, material, coalesce(counted, 0) AS stock_qty,

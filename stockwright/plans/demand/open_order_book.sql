@@ -15,7 +15,8 @@ WITH items AS (
     FROM dates d
 )
 SELECT order_id, item_no, schedule_date, location, material, demand_type, scheduled_qty,
-       (scheduled_qty - greatest(coalesce(delivered, 0) - earlier_qty, 0))::DECIMAL(18,3) AS open_qty
+       (scheduled_qty - greatest(coalesce(delivered, 0) - earlier_qty, 0))::DECIMAL(18,3)
+           AS open_qty
 FROM queued
 JOIN items USING (order_id, item_no)
 LEFT JOIN delivered_with_header USING (order_id, item_no)

@@ -43,7 +43,8 @@ def ending_balance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 
 
 def _ends_for_next_day(daily_balance: DataFrame) -> DataFrame:
-    return daily_balance.selectExpr(*SERIES, "date_add(balance_date, 1) balance_date", "end_balance")
+    next_day = "date_add(balance_date, 1) AS balance_date"
+    return daily_balance.selectExpr(*SERIES, next_day, "end_balance")
 
 
 def prior_day_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def key_expiry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count schedule lines per year, month and day, which makes placeholder dates stand out."""
-    parts = named(year="year(schedule_date)", month="month(schedule_date)", day="day(schedule_date)")
+    parts = named(**{part: f"{part}(schedule_date)" for part in ("year", "month", "day")})
     grouped = read_table(spark, data_dir, "schedule_lines").groupBy(*parts)
     return grouped.agg(*named(line_count="count(*)"))
 

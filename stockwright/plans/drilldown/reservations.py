@@ -62,7 +62,7 @@ def reservations_of_month(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, months_ahead: int = 1
 ) -> DataFrame:
     """List the lines due in one calendar month, by default the next."""
-    first = bucket_start(str(months_ahead), as_of)
+    first = bucket_start(months_ahead, as_of)
     return _passing(spark, data_dir, f"required_date BETWEEN {first} AND last_day({first})")
 
 

@@ -1,6 +1,7 @@
 """The demand forecast: publishing it, keeping it current, and the steps it is made of."""
 
 from stockwright.plans.forecast.backfill import forecast_backfill
+from stockwright.plans.forecast.drift import forecast_drift
 from stockwright.plans.forecast.export import forecast_export
 from stockwright.plans.forecast.incremental import demand_forecast_incremental
 from stockwright.plans.forecast.publish import demand_forecast, production_forecast
@@ -20,6 +21,7 @@ __all__ = [
     "demand_forecast_incremental",
     "demand_keys",
     "forecast_backfill",
+    "forecast_drift",
     "forecast_export",
     "open_reservations",
     "open_schedule_lines",

@@ -29,9 +29,10 @@ def merge_changes(table: Table, reservations: DataFrame, changes: DataFrame) ->
     changing = [*RESERVATION_COLUMNS, "last_change_id", "removed"]
     offered = latest.selectExpr(*RESERVATION, f"struct({', '.join(changing)}) AS offer")
     wins = "offer IS NOT NULL AND coalesce(offer.last_change_id > last_change_id, true)"
+    newest = [f"IF({wins}, offer.{name}, {name}) AS {name}" for name in changing]
     # Unlike a full outer join, this leaves the wide stored rows unshuffled when the log is small.
     known = current.join(offered, RESERVATION, "left").selectExpr(
-        *RESERVATION, "line_text", *(f"IF({wins}, offer.{name}, {name}) AS {name}" for name in changing)
+        *RESERVATION, "line_text", *newest
     )
     added = latest.join(current, RESERVATION, "anti")
     written = table.publish(pile([known, added]).selectExpr(*MERGED_COLUMNS, "removed"))
@@ -46,9 +47,13 @@ def versions(reservations: DataFrame, changes: DataFrame) -> DataFrame:
     Only reservations that have changes are sorted; the others pass straight through.
     """
     state = f"struct({', '.join(RESERVATION_COLUMNS)})"
-    initial = having(reservations, changes, RESERVATION).selectExpr(*RESERVATION, f"{state} AS state")
+    touched = having(reservations, changes, RESERVATION)
+    initial = touched.selectExpr(*RESERVATION, f"{state} AS state")
     logged = changes.distinct().selectExpr(
-        *RESERVATION, "change_id", "changed_at AS valid_from", f"IF({IS_DELETE}, NULL, {state}) AS state"
+        *RESERVATION,
+        "change_id",
+        "changed_at AS valid_from",
+        f"IF({IS_DELETE}, NULL, {state}) AS state",
     )
     order = ["change_id"]
     timeline = cut(pile([initial, logged]), RESERVATION, order)

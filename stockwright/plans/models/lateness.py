@@ -78,7 +78,7 @@ def late_delivery_risk(
     """
     tables = ("sales_orders", "sales_items", "schedule_lines", *DELIVERY_TABLES)
     outcomes = stage(item_outcomes(read_extract(spark, data_dir, *tables), as_of))
-    is_recent = f"due_date >= {bucket_start(str(-HELD_OUT_MONTHS), as_of)}"
+    is_recent = f"due_date >= {bucket_start(-HELD_OUT_MONTHS, as_of)}"
     trained = fit_lateness(outcomes.where(f"NOT {is_recent}"))
     model = store_model(spark, trained, output_dir, "lateness_model")
     risk = vector_to_array("probability")[1].alias("risk")

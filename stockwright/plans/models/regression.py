@@ -95,14 +95,15 @@ def fit_consumption(training: DataFrame) -> LinearRegressionModel:
 
     The first fit weights each series by its scale, so that the largest do not drown the others.
     The second weights each example by its error in the first, which moves predictions from the
-    mean towards the median. Each fit is one pass over the data.
+    mean towards the median. Each fit is one pass over the data. One unit example per feature
+    states the prior, which keeps the fit solvable when there is little or no history.
     """
-    features = ", ".join(PRIOR)
+    columns = ", ".join(["actual_qty", "scale", *PRIOR])
     prior_rows = ", ".join(
         f"({weight}, 1D, {', '.join(str(float(other == name)) for other in PRIOR)})"
         for name, weight in PRIOR.items()
     )
-    prior = training.sparkSession.sql(f"VALUES {prior_rows} AS prior(actual_qty, scale, {features})")
+    prior = training.sparkSession.sql(f"VALUES {prior_rows} AS prior({columns})")
     rows = _assembled(pile([stage(training), prior]))
     regression = LinearRegression(
         labelCol="actual_qty", weightCol="weight", fitIntercept=False, solver="normal"

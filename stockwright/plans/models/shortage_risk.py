@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -99,11 +99,14 @@ def learned_walks(days: DataFrame, differences: DataFrame, swings: DataFrame) ->
 
 
 def shortage_chances(walks: DataFrame, material_sites: DataFrame) -> DataFrame:
-    """The chances of going below 0, of doing so before a new order can arrive, and of going
-    below safety stock, on any day of the ``learned_walks``."""
+    """Three chances for each of the ``learned_walks``.
 
-    def chances(floor: str) -> F.Column:
-        margins = f"transform(balances, (balance, at) -> balance - {floor} + daily_drift * (at + 1))"
+    They are of going below 0 on any day, of doing so before an order placed now can arrive, and
+    of going below safety stock on any day.
+    """
+
+    def chances(floor: str) -> Column:
+        margins = f"transform(balances, (stock, at) -> stock - {floor} + daily_drift * (at + 1))"
         return chance_by_day(F.expr(margins), "daily_sd")
 
     waiting_days = f"least({at_least_zero('lead_time_days')}, projected_days)"

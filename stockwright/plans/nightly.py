@@ -1,6 +1,5 @@
 """The nightly run: forecast and balance for one planning date, with control totals."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,74 +10,70 @@ from stockwright.functions.horizon import MONTH_COLUMNS, day
 from stockwright.functions.quantities import total
 from stockwright.operators.balance import roll_forward
 from stockwright.operators.forecast import build_forecast, stamped
-from stockwright.operators.joins import pile
 from stockwright.plans.balance.publish import BALANCE_TABLE
 from stockwright.plans.forecast.publish import FORECAST_TABLE
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
 from stockwright.sources.tables import Table
 from stockwright.sources.workspace import fresh_folder
 
-NIGHTLY_TABLES = (FORECAST_TABLE, BALANCE_TABLE)
+INPUTS = (*DEMAND_TABLES, "daily_balance")
 
 
-def run_nightly(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str,
-    as_of: date | None = None,
-    tables: Sequence[str] = NIGHTLY_TABLES,
-) -> DataFrame:
-    """Publish the tables for a planning date, today by default, and return their control totals.
-
-    All inputs are checked before anything is written. Each publication is labelled with the
-    planning date, so publishing and recording it are one step, and a restart does only what is
-    missing.
-    """
-    as_of = as_of or today(spark)
-    label = as_of.isoformat()
-    extract = read_extract(spark, data_dir, *DEMAND_TABLES, "daily_balance")
-    reports = []
-    for name in tables:
-        build, totals = _JOBS[name]
-        table = Table(spark, output_dir, name)
-        if not table.has(label):
-            table.publish(build(extract, as_of), label)
-        per_location = table.written(label).groupBy("location")
-        report = per_location.agg(*named(row_count="count(*)", **totals(as_of)))
-        reports.append(report.selectExpr(f"'{name}' AS table_name", "*"))
-    return pile(reports)
-
+def publish_forecast_once(extract: Extract, output_dir: str, as_of: date) -> DataFrame:
+    """The planning date's forecast as stored, computed only if it has not been published yet."""
+    table = Table(extract.reservations.sparkSession, output_dir, FORECAST_TABLE)
+    return table.publish_once(str(as_of), lambda: stamped(build_forecast(extract, as_of), now()))
 
-def _forecast(extract: Extract, as_of: date) -> DataFrame:
-    return stamped(build_forecast(extract, as_of), now())
 
+def publish_balance_once(extract: Extract, output_dir: str, as_of: date) -> DataFrame:
+    """The planning date's balance as stored, computed only if it has not been published yet."""
+    table = Table(extract.daily_balance.sparkSession, output_dir, BALANCE_TABLE)
+    return table.publish_once(str(as_of), lambda: roll_forward(extract.daily_balance, as_of))
 
-def _forecast_totals(as_of: date) -> dict[str, str]:
-    return {"total_qty": total(" + ".join(MONTH_COLUMNS)), "unresolved_rows": "0L"}
 
+def control_totals(forecast: DataFrame, daily_balance: DataFrame, as_of: date) -> DataFrame:
+    """Per table and location: all rows, the quantity planned, and projected days without an end."""
 
-def _balance(extract: Extract, as_of: date) -> DataFrame:
-    return roll_forward(extract.daily_balance, as_of)
+    def per_location(name: str, rows: DataFrame, amount: str, unresolved: str) -> DataFrame:
+        totals = named(
+            row_count="count(*)", total_qty=total(amount), unresolved_rows=f"count_if({unresolved})"
+        )
+        return rows.groupBy("location").agg(*totals).selectExpr(f"'{name}' AS table_name", "*")
 
-
-def _balance_totals(as_of: date) -> dict[str, str]:
     projected = f"balance_date >= {day(as_of)}"
-    return {
-        "total_qty": total(f"IF({projected}, end_balance, NULL)"),
-        "unresolved_rows": f"count_if({projected} AND end_balance IS NULL)",
-    }
+    demand = per_location(FORECAST_TABLE, forecast, " + ".join(MONTH_COLUMNS), unresolved="false")
+    stock = per_location(
+        BALANCE_TABLE,
+        daily_balance,
+        f"IF({projected}, end_balance, NULL)",
+        unresolved=f"{projected} AND end_balance IS NULL",
+    )
+    return demand.unionByName(stock)
+
 
+def run_nightly(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Publish both tables for a planning date, today by default, and return control totals.
 
-_JOBS = {FORECAST_TABLE: (_forecast, _forecast_totals), BALANCE_TABLE: (_balance, _balance_totals)}
+    All inputs are checked before anything is written. Each publication is labelled with the
+    planning date, so publishing a table and recording that its job has finished are one step,
+    and a restart does only what is missing.
+    """
+    as_of = as_of or today(spark)
+    extract = read_extract(spark, data_dir, *INPUTS)
+    forecast = publish_forecast_once(extract, output_dir, as_of)
+    daily_balance = publish_balance_once(extract, output_dir, as_of)
+    return control_totals(forecast, daily_balance, as_of)
 
 
 def planning_run(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish forecast and balance with a stop and restart between them, and report totals.
+    """Rehearse a nightly run that stops after the forecast and is started again.
 
-    The totals, per table and location, equal those of an uninterrupted ``run_nightly``.
+    The restart publishes only the balance, and its totals equal those of an unbroken run.
     """
     output_dir = output_dir or fresh_folder(spark)
-    run_nightly(spark, data_dir, output_dir, as_of, tables=[FORECAST_TABLE])
+    publish_forecast_once(read_extract(spark, data_dir, *INPUTS), output_dir, as_of)
     return run_nightly(spark, data_dir, output_dir, as_of)

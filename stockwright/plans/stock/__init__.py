@@ -1,6 +1,11 @@
 """Reports on projected stock: shortages, cover, and the network of locations."""
 
-from stockwright.plans.stock.cover import available_to_promise, days_of_supply, excess_stock
+from stockwright.plans.stock.cover import (
+    available_to_promise,
+    days_of_supply,
+    excess_stock,
+    slow_moving_stock,
+)
 from stockwright.plans.stock.network import stock_transfers, weekly_network_balance
 from stockwright.plans.stock.shortages import (
     expedite_list,
@@ -17,6 +22,7 @@ __all__ = [
     "late_supply_impact",
     "shortage_episodes",
     "shortage_history",
+    "slow_moving_stock",
     "stock_transfers",
     "weekly_network_balance",
 ]

@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
+from stockwright.functions import named
+from stockwright.functions.horizon import bucket_start
 from stockwright.functions.keys import SERIES, SERIES_DAY
-from stockwright.functions.quantities import at_least_zero, money, qty
+from stockwright.functions.quantities import at_least_zero, money, qty, total
 from stockwright.functions.stock import ALL_DAYS, BACKWARDS, FROM_HERE_ON, REQUIREMENT, SO_FAR
-from stockwright.operators.balance import filled_days, outlook, projection
+from stockwright.operators.balance import counted_stock, filled_days, outlook, projection
+from stockwright.operators.consumption import HISTORY_MONTHS, monthly_consumption
 from stockwright.sources.extract import read_extract, read_table
 
 
@@ -70,6 +73,39 @@ def above_safety_stock(projected: DataFrame, material_sites: DataFrame) -> DataF
     )
 
 
+def outlasting_a_year(
+    stock: DataFrame, monthly: DataFrame, material_sites: DataFrame, as_of: date
+) -> DataFrame:
+    """Series whose ``counted_stock`` exceeds the last twelve of their ``monthly_consumption``."""
+    used = monthly.groupBy(SERIES).agg(
+        *named(
+            yearly_qty=total(f"IF(month >= {HISTORY_MONTHS - 12}, qty, NULL)"),
+            last_used_month=bucket_start(f"max(month) - {HISTORY_MONTHS}", as_of),
+        )
+    )
+    return (
+        stock.join(used, SERIES, "left")
+        .fillna(0, "yearly_qty")
+        .where("stock_qty > yearly_qty")
+        .join(material_sites, SERIES, "left")
+        .selectExpr(
+            *SERIES,
+            "stock_qty",
+            "yearly_qty",
+            "last_used_month",
+            f"{money('(stock_qty - yearly_qty) * unit_cost')} AS surplus_value",
+        )
+    )
+
+
+def slow_moving_stock(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Find stock beyond a year's consumption in production, with its last use and its value."""
+    extract = read_extract(spark, data_dir, "daily_balance", "reservations", "material_sites")
+    stock = counted_stock(extract.daily_balance, as_of)
+    monthly = monthly_consumption(extract.reservations, as_of)
+    return outlasting_a_year(stock, monthly, extract.material_sites, as_of)
+
+
 def days_of_supply(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Tell for every projected day how many further days its stock lasts if nothing arrives."""
     return cover_days(filled_days(read_table(spark, data_dir, "daily_balance"), as_of))

@@ -14,7 +14,7 @@ from stockwright.sources.extract import read_table
 
 
 def weekly_totals(days: DataFrame) -> DataFrame:
-    """``filled_days`` per material and week from Monday: opening + supply - requirement = closing."""
+    """``filled_days`` per material and ISO week: opening + supply - requirement = closing."""
     figures = {
         "opening_qty": "min_by(start_balance, balance_date)",
         "supply_qty": total(SUPPLY),

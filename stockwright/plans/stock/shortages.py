@@ -109,7 +109,7 @@ def delay_effects(days: DataFrame, delays: Sequence[int]) -> DataFrame:
     ]
     scenarios = ", ".join(f"{delay}, end_{delay}" for delay in delays)
     return (
-        days.selectExpr(*SERIES_DAY, "end_balance", f"{qty(f'sum(in_transit) {SO_FAR}')} arrived")
+        days.selectExpr("*", f"{qty(f'sum(in_transit) {SO_FAR}')} AS arrived")
         .selectExpr(*SERIES_DAY, "end_balance < 0 AS short_anyway", *delayed)
         .selectExpr("*", f"stack({len(delays)}, {scenarios}) AS (delay_days, end_balance)")
         .groupBy(*SERIES, "delay_days")

@@ -1,6 +1,7 @@
 """Jobs that follow the bill of materials or chains of successors to any depth."""
 
 from stockwright.plans.structure.explosion import bom_demand_explosion, shortage_where_used
+from stockwright.plans.structure.lead_times import cumulative_lead_time
 from stockwright.plans.structure.shape import bom_cycles, bom_levels
 from stockwright.plans.structure.successors import successor_demand
 
@@ -8,6 +9,7 @@ __all__ = [
     "bom_cycles",
     "bom_demand_explosion",
     "bom_levels",
+    "cumulative_lead_time",
     "shortage_where_used",
     "successor_demand",
 ]

@@ -1,13 +1,19 @@
 """Matching supply to demand, and planning the orders that close the gap."""
 
-from stockwright.plans.supply.pegging import order_readiness, reservation_pegging
-from stockwright.plans.supply.replenishment import replenishment_plan
+from stockwright.plans.supply.pegging import (
+    order_readiness,
+    reservation_pegging,
+    sales_order_promises,
+)
+from stockwright.plans.supply.replenishment import receipt_reschedules, replenishment_plan
 from stockwright.plans.supply.requirements import multilevel_netting, time_phased_material_plan
 
 __all__ = [
     "multilevel_netting",
     "order_readiness",
+    "receipt_reschedules",
     "replenishment_plan",
     "reservation_pegging",
+    "sales_order_promises",
     "time_phased_material_plan",
 ]

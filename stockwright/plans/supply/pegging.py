@@ -1,4 +1,4 @@
-"""Which supply covers which reservation, and what that means for its order."""
+"""Which supply covers which demand, and what that means for production and sales orders."""
 
 from datetime import date
 
@@ -8,14 +8,18 @@ from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import named
 from stockwright.functions.demand import ORDER_KIND, ORDER_NO
 from stockwright.functions.horizon import day
-from stockwright.functions.keys import SERIES, SERIES_DAY, complete
+from stockwright.functions.keys import ITEM, RESERVATION, SERIES, SERIES_DAY, complete
 from stockwright.functions.quantities import at_least_zero, qty
 from stockwright.functions.stock import SO_FAR, SUPPLY
 from stockwright.operators.balance import merged_days
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, pile
+from stockwright.operators.order_book import order_book
 from stockwright.operators.ordered import in_order, running_sum
 from stockwright.operators.production import outstanding_lines
-from stockwright.sources.extract import read_extract
+from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
+
+# The day on which one of the ``covered_lines`` gets the last of its supply; null if it never does.
+COMPLETE_DATE = "element_at(lots, -1).supply_date"
 
 
 def supply_lots(daily_balance: DataFrame, as_of: date) -> DataFrame:
@@ -25,7 +29,8 @@ def supply_lots(daily_balance: DataFrame, as_of: date) -> DataFrame:
     array at one lot per day.
     """
     supply = qty(f"{SUPPLY} + IF(balance_date = {day(as_of)}, opening_actual, 0)")
-    lot = f"struct(balance_date AS supply_date, {qty('supplied - supply')} AS low, supplied AS high)"
+    low = qty("supplied - supply")
+    lot = f"struct(balance_date AS supply_date, {low} AS low, supplied AS high)"
     uncovered = f"struct(date(NULL) AS supply_date, max(supplied) AS low, {qty('NULL')} AS high)"
     dated = f"sort_array(collect_list(IF(supply > 0, {lot}, NULL)))"
     return (
@@ -37,20 +42,20 @@ def supply_lots(daily_balance: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def covered_lines(lines: DataFrame, lots: DataFrame) -> DataFrame:
+def covered_lines(lines: DataFrame, ids: list[str], lots: DataFrame) -> DataFrame:
     """The dated ``lines`` of series that have ``supply_lots``, each with the ``lots`` it draws on.
 
-    Lines queue by required date and id, and each is filled before the next, even from supply
+    Lines queue by required date and ``ids``, and each is filled before the next, even from supply
     that comes too late. A line therefore takes the stretch from ``queue_start`` to ``queue_end``
     of its series' supply. A hot series' queue is summed in parts and joined in parts.
     """
     queued = in_order(
         lines.where(complete([*SERIES, "required_date"])),
         SERIES,
-        ["required_date", "reservation_id"],
+        ["required_date", *ids],
         queued=running_sum("open_qty"),
     ).selectExpr(
-        *lines.columns, f"{qty('queued - open_qty')} AS queue_start", f"{qty('queued')} queue_end"
+        *lines.columns, f"{qty('queued - open_qty')} AS queue_start", f"{qty('queued')} AS queue_end"
     )
     overlapping = "filter(lots, lot -> lot.low < queue_end AND nvl(lot.high > queue_start, true))"
     supplied = lookup(queued, lots, SERIES, "inner")
@@ -64,7 +69,7 @@ def pegs(reservations: DataFrame, daily_balance: DataFrame, as_of: date) -> Data
     )
     lateness = at_least_zero("datediff(supply_date, required_date)")
     return (
-        covered_lines(lines, supply_lots(daily_balance, as_of))
+        covered_lines(lines, RESERVATION, supply_lots(daily_balance, as_of))
         .selectExpr("*", "inline_outer(lots)")
         .selectExpr(
             "reservation_id",
@@ -87,8 +92,8 @@ def readiness(reservations: DataFrame, daily_balance: DataFrame, as_of: date) ->
         f"{ORDER_NO} AS order_no",
     )
     return (
-        covered_lines(lines, supply_lots(daily_balance, as_of))
-        .selectExpr("*", "element_at(lots, -1).supply_date AS complete_date")
+        covered_lines(lines, RESERVATION, supply_lots(daily_balance, as_of))
+        .selectExpr("*", f"{COMPLETE_DATE} AS complete_date")
         .groupBy("order_kind", "order_no")
         .agg(
             *named(
@@ -102,6 +107,40 @@ def readiness(reservations: DataFrame, daily_balance: DataFrame, as_of: date) ->
     )
 
 
+def promises(extract: Extract, as_of: date) -> DataFrame:
+    """The day on which each order book line can ship in full, or null if supply runs out first.
+
+    Sales lines share one queue with the reservations, and go first among lines of the same day.
+    """
+    sales = order_book(extract).selectExpr(
+        *ITEM, *SERIES, "schedule_date AS required_date", "open_qty"
+    )
+    production = outstanding_lines(extract.reservations).selectExpr(
+        *RESERVATION, *SERIES, "required_date", "open_qty"
+    )
+    lots = supply_lots(extract.daily_balance, as_of)
+    return (
+        covered_lines(pile([sales, production]), [*RESERVATION, *ITEM], lots)
+        .where("order_id IS NOT NULL")
+        .selectExpr("*", f"{COMPLETE_DATE} AS complete_date")
+        .selectExpr(
+            *ITEM,
+            "required_date AS schedule_date",
+            *SERIES,
+            "open_qty",
+            "IF(complete_date < required_date, required_date, complete_date) AS promised_date",
+            "datediff(promised_date, required_date) AS days_late",
+        )
+    )
+
+
+def sales_order_promises(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Tell when each open sales line can really ship, given what production takes before it."""
+    return promises(read_extract(spark, data_dir, *DEMAND_TABLES, "daily_balance"), as_of)
+
+
 def reservation_pegging(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -4,7 +4,8 @@ WITH supply AS (
     FROM (
         SELECT location, material, balance_date AS supply_date,
                in_transit + forecasted
-                   + CASE WHEN balance_date = DATE '2024-01-15' THEN start_balance ELSE 0 END AS amount
+                   + CASE WHEN balance_date = DATE '2024-01-15' THEN start_balance ELSE 0 END
+                   AS amount
         FROM line_of_balance_filled
     )
     WHERE amount > 0

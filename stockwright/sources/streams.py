@@ -40,7 +40,8 @@ def replay(
         portions = Table(spark, output_dir, f"replayed/{table}")
         if files < max(batches, 2) and not portions.exists():
             per_file = math.ceil(rows.count() / batches)
-            portions.publish_files(rows.write.format("parquet").option("maxRecordsPerFile", per_file))
+            writer = rows.write.format("parquet").option("maxRecordsPerFile", per_file)
+            portions.publish_files(writer)
         if portions.exists():
             folder = portions.current()[0].path
             files = len(matching_paths(spark, f"{folder}/*.parquet"))

@@ -7,7 +7,8 @@ write under the same label is skipped, which is what makes restarts safe. Each t
 writer at a time. Nothing is deleted here: ``Table.superseded`` tells housekeeping what can go.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ from stockwright.functions import named
 from stockwright.operators.joins import lookup
 from stockwright.sources.workspace import fresh_folder, matching_paths
 
+log = logging.getLogger(__name__)
+
 FULL = "full"
 INCREMENT = "increment"
 
@@ -58,10 +61,6 @@ class Table:
         """Whether any write has finished."""
         return bool(self.versions())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
-
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open."""
         versions = self.versions()
@@ -78,20 +77,17 @@ class Table:
         """The table as it stands now; later writes do not change the returned frame."""
         return self._scan(self.current())
 
-    def written(self, label: str) -> DataFrame:
-        """What the write with this label stored, whatever has been written since."""
-        for version in self.versions():
-            if version.label == label:
-                return self._scan([version])
-        raise FileNotFoundError(f"Nothing labelled {label} has been published in {self.folder}")
-
-    def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, even by no rows, and return it as written."""
-        return self._write(rows, FULL, label)
+        return self._write(FULL, "", lambda: rows)
+
+    def publish_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """What was published under this label. ``build`` is called only if nothing was."""
+        return self._write(FULL, label, build)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as written."""
-        return self._write(rows, INCREMENT, label)
+        return self._write(INCREMENT, label, lambda: rows)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
         """Add the rows, one per key, whose key the table does not hold yet."""
@@ -101,12 +97,13 @@ class Table:
         """Replace the whole table by files of the writer's format, and return their folder."""
         return self._save(writer, FULL, "", self.versions()).path
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        self._schemas[kind] = rows.schema
+    def _write(self, kind: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         versions = self.versions()
-        done = [version for version in versions if label and version.label == label]
-        if done:
+        if done := [version for version in versions if label and version.label == label]:
+            log.info("Skipping %s, which has already been written", done[-1].path)
             return self._scan(done[-1:])
+        rows = build()
+        self._schemas[kind] = rows.schema
         written = self._save(rows.write.format("parquet"), kind, label, versions)
         if kind == INCREMENT and len(versions) - _last_full(versions) >= MAX_INCREMENTS:
             self.publish(self.read())
@@ -118,6 +115,7 @@ class Table:
         number = versions[-1].number + 1 if versions else 1
         path = f"{self.folder}/{number:08d}_{kind}_{uuid4().hex[:8]}_{label}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        log.info("Wrote %s", path)
         return Version(number, kind, label, path)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
@@ -149,7 +147,7 @@ class KeyedTable(Table):
         if cleared is not None:
             removals = cleared.selectExpr(*self.key, "false AS _present")
             patch = patch.unionByName(removals, allowMissingColumns=True)
-        return self._write(patch, INCREMENT, label).where("_present").drop("_present")
+        return self._write(INCREMENT, label, lambda: patch).where("_present").drop("_present")
 
     def read(self) -> DataFrame:
         """For every key, the rows of the last write that mentions it."""

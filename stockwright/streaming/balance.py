@@ -20,7 +20,7 @@ from stockwright.session import side_by_side
 from stockwright.sources.extract import read_table
 from stockwright.sources.streams import DEFAULT_BATCHES, replay
 from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import INITIAL, StreamJob
+from stockwright.streaming.job import StreamJob, initialise
 
 
 class BalanceStream(StreamJob):
@@ -41,7 +41,7 @@ class BalanceStream(StreamJob):
         self.accepted = Table(spark, self.folder, "feed_accepted")
         self.quarantine = Table(spark, self.folder, "feed_quarantine")
         self.projection = KeyedTable(spark, self.folder, "running_balance", SERIES)
-        self.projection.publish(projection(daily_balance, as_of), INITIAL)
+        initialise(self.projection, projection(daily_balance, as_of))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         parsed = parse_lines(batch)

@@ -16,9 +16,10 @@ from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
 from stockwright.sources.streams import DEFAULT_BATCHES, replay
 from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import INITIAL, StreamJob
+from stockwright.streaming.job import StreamJob, initialise
 
 STREAMED = ("schedule_lines", "delivery_items")
+STATIC = [table for table in DEMAND_TABLES if table not in STREAMED]
 
 
 class ForecastStream(StreamJob):
@@ -41,9 +42,9 @@ class ForecastStream(StreamJob):
         headers = sales.header_counts(static.deliveries)
         self.items, self.headers, _ = side_by_side(
             spark,
-            partial(Table(spark, self.folder, "counted_items").publish, items, INITIAL),
-            partial(Table(spark, self.folder, "header_counts").publish, headers, INITIAL),
-            partial(self.forecast.publish, skeleton(keys, fill="0"), INITIAL),
+            partial(initialise, Table(spark, self.folder, "counted_items"), items),
+            partial(initialise, Table(spark, self.folder, "header_counts"), headers),
+            partial(initialise, self.forecast, skeleton(keys, fill="0")),
         )
 
     def events(self, *streams: DataFrame) -> DataFrame:
@@ -75,6 +76,5 @@ def stream_demand_forecast(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep the forecast current while schedule lines and delivery items arrive as streams."""
-    static = read_extract(spark, data_dir, *(name for name in DEMAND_TABLES if name not in STREAMED))
-    job = ForecastStream(spark, output_dir, static, as_of)
+    job = ForecastStream(spark, output_dir, read_extract(spark, data_dir, *STATIC), as_of)
     return job.catch_up(*replay(spark, data_dir, STREAMED, job.folder, batches))

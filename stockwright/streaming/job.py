@@ -5,10 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwright.sources.tables import Table
 from stockwright.sources.workspace import fresh_folder, scratch_space
 
-# Label of what a job stores before its first batch.
-INITIAL = "initial"
+
+def initialise(table: Table, rows: DataFrame) -> DataFrame:
+    """Store what a job starts from. A restarted job gets back what its first start stored."""
+    return table.publish_once("initial", lambda: rows)
 
 
 class StreamJob(ABC):

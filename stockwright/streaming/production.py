@@ -15,7 +15,7 @@ from stockwright.operators.joins import having, lookup, pile
 from stockwright.sources.extract import read_table
 from stockwright.sources.streams import DEFAULT_BATCHES, replay
 from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import INITIAL, StreamJob
+from stockwright.streaming.job import StreamJob, initialise
 
 
 class ProductionStream(StreamJob):
@@ -39,14 +39,15 @@ class ProductionStream(StreamJob):
         self.initial = reservations.where(counts).selectExpr("reservation_id", f"{line} AS line")
         self.ledger = Table(spark, self.folder, "ledger")
         self.demand = KeyedTable(spark, self.folder, "production_demand", CELL)
-        self.demand.publish(_totals(self.initial.selectExpr("line.*", "1L AS line_count")), INITIAL)
+        initialise(self.demand, _totals(self.initial.selectExpr("line.*", "1L AS line_count")))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         entries = self.ledger.append(self._newest(batch), label)
         moves = (
             entries.selectExpr("stack(2, line, 1L, line_before, -1L) AS (line, line_count)")
             .where("line IS NOT NULL")
-            .selectExpr(*(f"line.{name}" for name in CELL), "line_count", "line.qty * line_count qty")
+            .selectExpr("line.*", "line_count")
+            .selectExpr(*CELL, "line_count", "qty * line_count AS qty")
         )
         touched = moves.selectExpr(*CELL).distinct()
         stored = lookup(self.demand.read(), touched, CELL, "semi", nulls_match=True)

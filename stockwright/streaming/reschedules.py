@@ -37,7 +37,8 @@ class RescheduleStream(StreamJob):
         states = lookup(pile([self.log.read(), self.initial]), touched, RESERVATION, "semi")
         alerts = (
             in_order(states.distinct(), RESERVATION, ["change_id"], old_date=previous("new_date"))
-            .selectExpr(*CHANGE, "old_date", "new_date", "datediff(old_date, new_date) days_earlier")
+            .selectExpr(*CHANGE, "old_date", "new_date")
+            .selectExpr("*", "datediff(old_date, new_date) AS days_earlier")
             .where(f"days_earlier >= {ALERT_DAYS}")
         )
         self.alerts.replace(alerts, touched, label)

@@ -162,8 +162,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return {**make.delivery(), **make.item(), "delivered_qty": make.pick(QUANTITIES)}
 
     past = [{**make.reservation(), "required_date": on(-age)} for age in range(366, 1100)]
-    reservations = numbered([make.reservation() for _ in range(900)] + past)
-    cycles = [("C", "C", 1), ("D", "E", 2), ("E", "F", 1), ("F", "D", 1), ("I", "J", 1), ("J", "I", 1)]
+    reservations = numbered(many(800, make.reservation) + past)
+    cycles = [(*ends, 1) for ends in ("CC", "DE", "EF", "FD", "IJ", "JI")]
     statuses = ["A", "A", "B", "C", "a", ""]
     feed = [{"line_id": n, "sent_at": MIDNIGHT, "raw_line": make.feed_line()} for n in range(400)]
     return {

@@ -50,7 +50,7 @@ def test_worked_example(spark, extract_of):
 
 
 @pytest.mark.parametrize("rival_flow", [2, None])
-def test_a_conflict_that_the_next_day_needs_fails_the_job(spark, extract_of, output_dir, rival_flow):
+def test_a_conflict_that_the_next_day_needs_fails(spark, extract_of, output_dir, rival_flow):
     rows = [balance("G", 0, 10), balance("G", 1, 0, 1), balance("G", 1, 0, rival_flow)]
     data_dir = extract_of(daily_balance=[*rows, balance("G", 2)])
     with pytest.raises(PySparkException, match="location P1, material G on 2024-01-16"):

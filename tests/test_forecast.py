@@ -7,8 +7,6 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
-import pytest
-
 from stockwright.clock import now, today
 from stockwright.functions.horizon import MONTH_COLUMNS
 from stockwright.functions.keys import DEMAND_KEY
@@ -259,3 +257,14 @@ def test_spread_keeps_a_month_that_has_no_working_day_left(spark, extract_of):
     saturday = date(2024, 3, 30)
     days = forecast_daily_spread(spark, extract_of(**WORKED_EXAMPLE), saturday)
     assert tuples(days.where("material = 'A'")) == [("P1", "A", "T", saturday, 105)]
+
+
+def test_drift_compares_calendar_months(spark, extract_of):
+    dates = [date(2023, 12, 31), AS_OF, date(2024, 2, 1)]
+    drift = forecast.forecast_drift(spark, extract_of(**WORKED_EXAMPLE), planning_dates=dates)
+    # As months merge into the backlog, the delivered 20 is netted once instead of in each. The
+    # 11 of July 2025 lies beyond December's horizon, so only the second comparison sees it.
+    assert sorted(tuples(drift)) == [
+        (dates[1], "P1", 1, 60, 20, 0, 80),
+        (dates[2], "P1", 1, 91, 20, 0, 111),
+    ]

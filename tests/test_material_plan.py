@@ -13,10 +13,11 @@ from tests.comparison import bag, run_sql, tuples
 
 def test_a_release_becomes_the_components_requirement(spark, extract_of):
     needs = [reservation("BIKE", 12, 0, on(10)), reservation("BIKE", 9, 0, on(20))]
+    sites = rows_of("material_sites", ("BIKE", "P1", 3, 0, 10), ("WHEEL", "P1", 8, 2, 0))
     data_dir = extract_of(
         reservations=numbered(needs),
         daily_balance=[balance("BIKE", 0, 5), balance("WHEEL", 0, 4), balance("WHEEL", 12, 0, 6)],
-        material_sites=rows_of("material_sites", ("BIKE", "P1", 3, 0, 10), ("WHEEL", "P1", 8, 2, 0)),
+        material_sites=sites,
         bom_links=rows_of("bom_links", ("BIKE", "WHEEL", 2), ("WHEEL", "SPOKE", 30)),
     )
     assert sorted(tuples(time_phased_material_plan(spark, data_dir).drop("location"))) == [
@@ -40,7 +41,8 @@ def brute_force_plan(data_dir: str) -> list[tuple]:
         changes[row["material"]][row["location"]][row["balance_date"]] += supply
     for row in rows("dated_demand"):
         if row["location"] is not None and (row["due_date"] or date.max) <= date(2025, 7, 31):
-            changes[row["material"]][row["location"]][max(row["due_date"], AS_OF)] -= row["open_qty"]
+            due = max(row["due_date"], AS_OF)
+            changes[row["material"]][row["location"]][due] -= row["open_qty"]
 
     links = tuples(run_sql(data_dir, statement("bom_acyclic_links")))
     parents = {material: set() for material in changes if material}
@@ -50,7 +52,7 @@ def brute_force_plan(data_dir: str) -> list[tuple]:
 
     orders, levels = [], {}
     for material in TopologicalSorter(parents).static_order():
-        levels[material] = max((levels[above] + 1 for above in parents.get(material, [])), default=0)
+        levels[material] = 1 + max(map(levels.get, parents.get(material, [])), default=-1)
         uses = [(component, per) for parent, component, per in links if parent == material]
         for location, days in changes[material].items():
             site, stock = sites.get((location, material), {}), 0

@@ -131,7 +131,7 @@ def test_segments_are_tight_and_their_profiles_stored(spark, sample_dir, output_
 
 
 def test_fewer_profiles_than_segments(spark, extract_of):
-    lines = [reservation(name, 1, 1, date(2022, month, 1)) for name in "AB" for month in range(1, 13)]
+    lines = [reservation(name, 1, 1, date(2022, n, 1)) for name in "AB" for n in range(1, 13)]
     rows = tuples(models.consumption_segments(spark, extract_of(reservations=numbered(lines))))
     assert [row[2:] for row in rows] == [(0, 0), (0, 0)]
 
@@ -156,7 +156,8 @@ def test_late_labels_and_independence_from_the_scored_deliveries(spark, messy_di
         lines = [row for row in tables["schedule_lines"] if item(row) == known]
         dates = [row["schedule_date"] for row in lines if (row["scheduled_qty"] or 0) > 0]
         due = min(filter(None, dates), default=date.min)
-        in_time = {h["delivery_id"] for h in tables["deliveries"] if (h["shipped_date"] or date.max) <= due}
+        dated = [row for row in tables["deliveries"] if row["shipped_date"]]
+        in_time = {row["delivery_id"] for row in dated if row["shipped_date"] <= due}
         shipped = {
             row["delivery_id"]
             for row in tables["delivery_items"]
@@ -167,7 +168,8 @@ def test_late_labels_and_independence_from_the_scored_deliveries(spark, messy_di
 
     rows = tuples(models.late_delivery_risk(spark, messy_dir))
     assert {row[:2]: row[2:4] for row in rows} == expected
-    tables["delivery_items"] = [row for row in tables["delivery_items"] if item(row) not in expected]
+    deliveries = tables["delivery_items"]
+    tables["delivery_items"] = [row for row in deliveries if item(row) not in expected]
     blind = tuples(models.late_delivery_risk(spark, extract_of(**tables)))
     assert {row[:2]: row[4] for row in blind} == pytest.approx({row[:2]: row[4] for row in rows})
 

@@ -8,13 +8,14 @@ from pyspark.errors import PySparkException
 
 from stockwright.catalog import all_queries
 from stockwright.cli import main
-from stockwright.plans.nightly import NIGHTLY_TABLES, run_nightly
+from stockwright.plans.nightly import run_nightly
 from stockwright.sources.extract import table_path
 from stockwright.sources.schemas import SchemaError
 from stockwright.sources.tables import Table
 from tests.builders import AS_OF, arrow_table, balance, numbered, on, reservation
 from tests.comparison import tuples
 
+NIGHTLY_TABLES = ["demand_forecast", "daily_balance"]
 RESERVATIONS = numbered([reservation("A", 5, 0, AS_OF)])
 DAYS = [balance("A", -1), balance("A", 0, 10), balance("A", 1, 0, 5), balance("A", 3)]
 

@@ -87,7 +87,8 @@ def test_an_update_from_a_lookup(spark):
     )
 
     def updated(*condition, **options):
-        return dict(tuples(update_from_lookup(rows, source, ["key"], "value", *condition, **options)))
+        result = update_from_lookup(rows, source, ["key"], "value", *condition, **options)
+        return dict(tuples(result))
 
     assert updated("key <> 'disputed'") == {"agreed": 1, "absent": None, "disputed": 0}
     assert updated(strict=False, default="9") == {"agreed": 1, "absent": 9, "disputed": 9}

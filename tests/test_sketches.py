@@ -43,7 +43,7 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, messy_dir, l
         for mode, month, size, *estimates in found:
             assert size == len(exact[mode, month])
             for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-                ranks = [rank for rank, days in enumerate(exact[mode, month], 1) if days == estimate]
+                ranks = [at for at, days in enumerate(exact[mode, month], 1) if days == estimate]
                 assert min(abs(rank - share * size) for rank in ranks) <= 0.005 * size + 1
 
 

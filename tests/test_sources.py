@@ -25,7 +25,8 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
 
 
 def test_columns_are_matched_by_name_and_extras_dropped(spark, tmp_path):
-    columns = {"STATUS": ["A"], "note": ["x"], "item_no": pa.array([10], "int32"), "order_id": ["1"]}
+    item_no = pa.array([10], "int32")
+    columns = {"STATUS": ["A"], "note": ["x"], "item_no": item_no, "order_id": ["1"]}
     pq.write_table(pa.table(columns), table_path(str(tmp_path), "sales_item_status"))
     assert tuples(read_table(spark, str(tmp_path), "sales_item_status")) == [("1", 10, "A")]
 
@@ -44,10 +45,10 @@ def test_unfinished_writes_stay_invisible(spark, output_dir):
     table.publish(spark.range(1))
     with pytest.raises(PySparkException):
         table.publish(spark.range(9).selectExpr("IF(id = 8, raise_error('stop'), id) AS id"))
-    table.publish(spark.range(5), label="cut-off")
+    table.publish_once("cut-off", lambda: spark.range(5))
     (Path(table.versions()[-1].path) / "_SUCCESS").unlink()
-    assert tuples(table.read()) == [(0,)] and not table.has("cut-off")
-    table.publish(spark.range(3), label="cut-off")
+    assert tuples(table.read()) == [(0,)]
+    table.publish_once("cut-off", lambda: spark.range(3))
     assert table.read().count() == 3
 
 
