@@ -37,21 +37,17 @@ def acyclic_links(bom_links: DataFrame) -> DataFrame:
     )
 
 
-def to_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Each row once per component of its ``material``, which the component replaces."""
-    return _move(rows, links, "parent", "component")
-
+def upside_down(links: DataFrame) -> DataFrame:
+    """The links reversed, so that a walk down them climbs the structure."""
+    return links.selectExpr("component AS parent", "parent AS component")
 
-def to_parents(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Each row once per parent of its ``material``, which the parent replaces."""
-    return _move(rows, links, "component", "parent")
 
-
-def _move(rows: DataFrame, links: DataFrame, start: str, end: str) -> DataFrame:
+def to_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row once per component of its ``material``, which the component replaces."""
     # Spark would infer this test for some steps of a walk only, and then not share their work.
-    links = links.where(complete([start, end]))
-    moved = lookup(links, rows.withColumnRenamed("material", start), [start], "inner")
-    return moved.selectExpr(f"* EXCEPT ({start}, {end})", f"{end} AS material")
+    links = links.where(complete(["parent", "component"]))
+    moved = lookup(links, rows.withColumnRenamed("material", "parent"), ["parent"], "inner")
+    return moved.selectExpr("* EXCEPT (parent, component)", "component AS material")
 
 
 def waves(seed: DataFrame, advance: Transform) -> DataFrame:
@@ -71,16 +67,12 @@ def waves(seed: DataFrame, advance: Transform) -> DataFrame:
             return pile(found)
 
 
-def reachable(
-    seed: DataFrame, links: DataFrame, move: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """The seed's rows at every material that they reach in ``wave`` moves, once per wave."""
-    return waves(seed, lambda front: move(front, links).selectExpr(*seed.columns).distinct())
-
-
 def planning_levels(links: DataFrame) -> DataFrame:
     """``level`` per material: the number of links on the longest chain leading down to it."""
-    walked = reachable(links.selectExpr("parent AS material").distinct(), links, to_components)
+    walked = waves(
+        links.selectExpr("parent AS material").distinct(),
+        lambda front: to_components(front, links).selectExpr("material").distinct(),
+    )
     return walked.groupBy("material").agg(*named(level="max(wave)", has_components="min(wave) = 0"))
 
 

@@ -55,14 +55,16 @@ def item_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each unfinished item's schedule per date, under every demand key that it has."""
+    """Sum up the schedule of each unfinished item with a header, under each of its demand keys."""
     extract = read_extract(spark, data_dir, *ORDER_TABLES)
-    dates = (
-        sales.unfinished_lines(extract)
-        .groupBy(*ITEM, "schedule_date")
-        .agg(*named(line_count="count(*)", scheduled_qty=total("scheduled_qty")))
+    summary = named(
+        line_count="count(*)",
+        scheduled_qty=total("scheduled_qty"),
+        first_date="min(schedule_date)",
+        last_date="max(schedule_date)",
     )
-    return lookup(sales.item_keys(extract.sales_items), dates, ITEM, "inner")
+    schedules = sales.unfinished_lines(extract).groupBy(ITEM).agg(*summary)
+    return lookup(sales.item_keys(extract.sales_items), schedules, ITEM, "inner")
 
 
 def collapsed_quantities(

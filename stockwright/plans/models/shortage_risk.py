@@ -25,9 +25,8 @@ from stockwright.operators.joins import lookup
 from stockwright.sources.extract import read_extract
 from stockwright.sources.workspace import stage
 
-# A series' own record is blended with this much evidence from its location as a whole.
+# A series' own counts are blended with this many days' worth of its location's.
 PRIOR_DAYS = 7
-PRIOR_MONTHS = 3
 DAYS_PER_MONTH = 30
 # Sampled walks; the standard error of a probability is below 0.008.
 WALKS = 4096
@@ -55,7 +54,7 @@ def learned_walks(days: DataFrame, differences: DataFrame, swings: DataFrame) ->
     """Per series of ``filled_days``: its ``balances``, and the drift and spread of its walk.
 
     ``differences`` are its ``count_differences`` and ``swings`` its consumption ``variability``.
-    Where either is thin, the location's typical value, relative to requirements, stands in. A
+    Where counts are few, the location's typical error, relative to requirements, stands in. A
     mean difference is carried on as drift only as far as the location's differences lean one
     way more than chance would make them.
     """
@@ -71,24 +70,19 @@ def learned_walks(days: DataFrame, differences: DataFrame, swings: DataFrame) ->
     )
     evidence = stage(
         projected.join(counted, SERIES, "left")
-        .join(swings.selectExpr(*SERIES, "active_months", "variation"), SERIES, "left")
-        .fillna(0, ["counts", "errors", "squares", "active_months", "variation"])
+        .join(swings.selectExpr(*SERIES, "sd_qty"), SERIES, "left")
+        .fillna(0, ["counts", "errors", "squares", "sd_qty"])
     )
     typical = evidence.groupBy("location").agg(
         *named(
             usual_error="nvl(try_divide(sum(sqrt(squares * counts)), sum(daily_need * counts)), 0)",
             leaning="greatest(avg(try_divide(errors * errors, squares)), 1)",
-            usual_swing="nvl(try_divide(sum(variation * active_months), sum(active_months)), 0)",
         )
     )
     count_variance = (
         f"(squares + {PRIOR_DAYS} * pow(usual_error * daily_need, 2)) / (counts + {PRIOR_DAYS})"
     )
-    swing = (
-        f"(variation * active_months + usual_swing * {PRIOR_MONTHS})"
-        f" / (active_months + {PRIOR_MONTHS})"
-    )
-    demand_variance = f"pow({swing} * daily_need, 2) * {DAYS_PER_MONTH}"
+    demand_variance = f"pow(sd_qty, 2) / {DAYS_PER_MONTH}"
     return lookup(evidence, typical, ["location"]).selectExpr(
         *SERIES,
         *OUTLOOK,

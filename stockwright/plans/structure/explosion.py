@@ -11,14 +11,9 @@ from stockwright.functions.keys import SERIES
 from stockwright.functions.quantities import total
 from stockwright.operators.balance import outlook, projection
 from stockwright.operators.forecast import positive_cells
-from stockwright.operators.joins import lookup, pile
-from stockwright.operators.structure import (
-    acyclic_links,
-    reachable,
-    to_components,
-    to_parents,
-    waves,
-)
+from stockwright.operators.joins import pile
+from stockwright.operators.reach import Reach
+from stockwright.operators.structure import acyclic_links, to_components, upside_down, waves
 from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, read_extract
 from stockwright.sources.workspace import stage
@@ -47,20 +42,17 @@ def blocked_assemblies(shortages: DataFrame, links: DataFrame) -> DataFrame:
 
     The structure is the same everywhere, so it is climbed once per material, not per location.
     """
-    short = shortages.selectExpr("material", "material AS short_material").distinct()
-    users = reachable(short, links, to_parents).where("wave > 0").drop("wave").distinct()
-    dated = shortages.selectExpr("location", "material AS short_material", "first_short_date")
-    return (
-        lookup(users, dated, ["short_material"], "inner")
-        .groupBy(SERIES)
-        .agg(
-            *named(
-                short_components="count(*)",
-                first_short_date="min(first_short_date)",
-                blocking_material="min(struct(first_short_date, short_material)).short_material",
-            )
-        )
+    reach = Reach(shortages.selectExpr("material").distinct(), upside_down(links))
+    facts = shortages.selectExpr(
+        "location",
+        "material AS source",
+        "1L AS short_components",
+        "struct(first_short_date, material AS blocking_material) AS earliest",
     )
+    blocked = reach.gather(
+        facts, ["location"], short_components="sum(short_components)", earliest="min(earliest)"
+    )
+    return blocked.selectExpr(*SERIES, "short_components", "earliest.*")
 
 
 def bom_demand_explosion(

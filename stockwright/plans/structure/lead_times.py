@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions import named
 from stockwright.functions.keys import SERIES
 from stockwright.functions.quantities import at_least_zero
-from stockwright.operators.structure import acyclic_links, to_parents, waves
+from stockwright.operators.structure import acyclic_links, to_components, upside_down, waves
 from stockwright.sources.extract import read_extract
 
 
@@ -18,8 +18,8 @@ def longest_paths(material_sites: DataFrame, links: DataFrame) -> DataFrame:
     own = material_sites.selectExpr(*SERIES, f"{at_least_zero('lead_time_days')} AS lead_time_days")
 
     def advance(front: DataFrame) -> DataFrame:
-        below = to_parents(front, links).groupBy(SERIES).agg(*named(days="max(days)"))
-        timed = below.join(own, SERIES, "left")
+        parents = to_components(front, upside_down(links))
+        timed = parents.groupBy(SERIES).agg(*named(days="max(days)")).join(own, SERIES, "left")
         return timed.selectExpr(*SERIES, "days + coalesce(lead_time_days, 0) AS days")
 
     paths = waves(own.withColumnRenamed("lead_time_days", "days"), advance)

@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions import named
 from stockwright.operators.cycles import mutual_groups
 from stockwright.operators.joins import lookup, pile
-from stockwright.operators.structure import (
-    acyclic_links,
-    reachable,
-    to_components,
-    to_parents,
-    valid_links,
-)
+from stockwright.operators.reach import Reach
+from stockwright.operators.structure import acyclic_links, planning_levels, upside_down, valid_links
 from stockwright.session import side_by_side
 from stockwright.sources.extract import read_table
 
@@ -36,28 +31,22 @@ def cycle_groups(links: DataFrame) -> DataFrame:
 
 
 def positions(links: DataFrame) -> DataFrame:
-    """Per material, the longest chains down to it and down from it, and its end products.
-
-    Walks keep one row per starting point, material and length, however many paths there are.
-    """
+    """Per material, the longest chains down to it and down from it, and its end products."""
     parents = links.selectExpr("parent AS material").distinct()
     components = links.selectExpr("component AS material").distinct()
-    tops = parents.join(components, "material", "anti").selectExpr("*", "material AS end_product")
-    down, up = side_by_side(
+    reach, heights = side_by_side(
         links.sparkSession,
-        partial(reachable, tops, links, to_components),
-        partial(reachable, components, links, to_parents),
+        partial(Reach, parents.join(components, "material", "anti"), links),
+        partial(planning_levels, upside_down(links)),
+    )
+    tops = reach.distances().where("wave = 0").selectExpr("material", "1L AS end_products")
+    below = reach.gather(
+        tops.withColumnRenamed("material", "source"), [], end_products="sum(end_products)"
     )
     return (
-        pile([down.withColumnRenamed("wave", "level"), up.withColumnRenamed("wave", "height")])
+        pile([reach.distances(), heights.selectExpr("material", "level AS height"), tops, below])
         .groupBy("material")
-        .agg(
-            *named(
-                level="max(level)",
-                height="max(height)",
-                end_products="count(DISTINCT end_product)",
-            )
-        )
+        .agg(*named(level="max(wave)", height="max(height)", end_products="sum(end_products)"))
     )
 
 

@@ -55,7 +55,9 @@ def covered_lines(lines: DataFrame, ids: list[str], lots: DataFrame) -> DataFram
         ["required_date", *ids],
         queued=running_sum("open_qty"),
     ).selectExpr(
-        *lines.columns, f"{qty('queued - open_qty')} AS queue_start", f"{qty('queued')} AS queue_end"
+        *lines.columns,
+        f"{qty('queued - open_qty')} AS queue_start",
+        f"{qty('queued')} AS queue_end",
     )
     overlapping = "filter(lots, lot -> lot.low < queue_end AND nvl(lot.high > queue_start, true))"
     supplied = lookup(queued, lots, SERIES, "inner")

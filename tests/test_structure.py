@@ -2,8 +2,10 @@
 
 import random
 
+from stockwright.operators import reach
 from stockwright.plans import structure
-from tests.builders import rows_of
+from stockwright.plans.structure.shape import positions
+from tests.builders import balance, rows_of
 from tests.comparison import assert_matches, bag, tuples
 
 
@@ -23,6 +25,29 @@ def test_tangled_random_graphs(spark, extract_of):
     assert_matches(structure.bom_levels(spark, data_dir), data_dir, "bom_levels")
 
 
+def test_hubs_do_not_change_any_count(spark, extract_of, monkeypatch):
+    monkeypatch.setattr(reach, "MIN_HUB_PAIRS", 1)
+    draw = random.Random(9)
+    pairs = [sorted(draw.sample(range(70), 2)) for _ in range(130)]
+    short = [
+        balance(str(material), day, opening=draw.randrange(3), need=1, location=location)
+        for location in ("P1", "P2")
+        for material in draw.sample(range(70), 40)
+        for day in range(3)
+    ]
+    data_dir = extract_of(bom_links=links(pairs), daily_balance=short)
+    assert_matches(structure.bom_levels(spark, data_dir), data_dir, "bom_levels")
+    assert_matches(structure.shortage_where_used(spark, data_dir), data_dir, "shortage_where_used")
+
+
+def test_a_shared_assembly_does_not_pair_all_its_users_with_all_its_parts(spark):
+    size = 50_000
+    both_sides = "stack(2, concat('top', id), 'hub', 'hub', concat('low', id))"
+    bow_tie = spark.range(size).selectExpr(f"{both_sides} AS (parent, component)")
+    found = bag(positions(bow_tie).drop("material"))
+    assert found == {(0, 2, 1): size, (1, 1, size): 1, (2, 0, size): size}
+
+
 def test_a_material_between_two_cycles_is_in_neither(spark, extract_of):
     shape = ["ab", "ba", "bx", "xc", "cd", "dc"]
     pairs = [(f"{upper}{copy}", f"{lower}{copy}") for copy in range(30) for upper, lower in shape]
