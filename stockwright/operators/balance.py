@@ -174,6 +174,25 @@ def filled_days(daily_balance: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def count_days_within(days: DataFrame, level: str, limit: str, name: str) -> DataFrame:
+    """Add to each day that has a ``limit`` how many days of its series have no higher ``level``.
+
+    Levels and limits are sorted onto one scale, where a running count gives the answer without
+    pairing each day with every other. Days whose limit is null are left out of the result.
+    """
+    levels_passed = (
+        "count_if(NOT _is_limit) OVER"
+        " (PARTITION BY location, material ORDER BY _mark, _is_limit ROWS UNBOUNDED PRECEDING)"
+    )
+    return (
+        days.selectExpr("*", f"stack(2, {level}, false, {qty(limit)}, true) AS (_mark, _is_limit)")
+        .where("_mark IS NOT NULL")
+        .selectExpr("*", f"int({levels_passed}) AS {name}")
+        .where("_is_limit")
+        .drop("_mark", "_is_limit")
+    )
+
+
 def counted_stock(daily_balance: DataFrame, as_of: date) -> DataFrame:
     """``stock_qty`` per series: its greatest count on the planning date, at least 0."""
     return (

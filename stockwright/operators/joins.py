@@ -56,3 +56,13 @@ def pile(frames: Iterable[DataFrame]) -> DataFrame:
     shuffle, with hot keys reduced before it.
     """
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def in_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of ``table`` that can match ``batch``, judging by the range of a key column.
+
+    The range reaches the scan. Ids grow with time and a batch concerns recent ones, so most files
+    of a large table are skipped before it is joined to a small batch.
+    """
+    low, high = batch.selectExpr(f"min({column})", f"max({column})").first()
+    return table.where(F.col(column).between(F.lit(low), F.lit(high)))

@@ -12,8 +12,8 @@ from stockwright.functions.quantities import total
 from stockwright.operators.cycles import STEPS_PER_ROUND, mutual_groups
 from stockwright.operators.joins import lookup, pile
 from stockwright.session import side_by_side
-from stockwright.sources.tables import Table
-from stockwright.sources.workspace import stage
+from stockwright.sources.tables import Log
+from stockwright.sources.workspace import fresh_scratch_folder, stage
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -89,26 +89,46 @@ def plan_by_level(
     """Plan parents before their components, for plans that cannot be split into parts and added.
 
     ``own`` holds the materials' own stock and demand. ``plan`` turns such rows into a result per
-    material. ``pass_down`` gets that result moved to each component, with ``qty_per`` and the
-    component's ``level``, and turns it into further rows like ``own`` that keep that level. Each
-    pass shuffles only the rows and links of its level.
+    material. ``pass_down`` gets that result moved to each component, with ``qty_per``, and turns
+    it into further rows like ``own``.
+
+    Each material is planned once: an assembly in the turn of its level, and all the others
+    together at the end. A turn shuffles only its own rows and links.
     """
     spark = own.sparkSession
     own, (links, levels) = side_by_side(spark, partial(stage, own), partial(_levelled, bom_links))
-    parents = levels.selectExpr("material AS parent", "level AS parent_level")
-    components = levels.selectExpr("material AS component", "level")
-    own, links, (depth,) = side_by_side(
+    turns = levels.where("has_components").selectExpr("material", "level AS turn")
+    own, routes, (turn_count,) = side_by_side(
         spark,
-        partial(stage, lookup(own, levels.selectExpr("material", "level"), ["material"])),
-        partial(stage, lookup(lookup(links, parents, ["parent"]), components, ["component"])),
-        levels.selectExpr("coalesce(max(level), 0)").first,
+        partial(stage, lookup(own, turns, ["material"])),
+        partial(stage, _routes(links, turns)),
+        turns.selectExpr("coalesce(max(turn) + 1, 0)").first,
     )
-    rows, passed = own, Table(spark, None, "dependent_demand")
-    for level in range(depth):
-        planned = plan(rows.where(f"level = {level}"))
-        passed.append(pass_down(to_components(planned, links.where(f"parent_level = {level}"))))
-        rows = pile([own, passed.read()])
-    return LevelPlan(plan(rows), levels)
+    log = Log(spark, fresh_scratch_folder(spark), "assembly_plans")
+    sent: list[DataFrame] = []
+
+    def planned(is_due: str) -> DataFrame:
+        passed = [pass_down(rows.where(f"qty_per IS NOT NULL AND {is_due}")) for rows in sent]
+        return plan(pile([own.where(is_due), *passed]))
+
+    for turn in range(turn_count):
+        log.append(to_components(planned(f"turn = {turn}"), routes.where(f"parent_turn = {turn}")))
+        sent = [log.read()]
+    others = planned("turn IS NULL")
+    assemblies = [rows.where("qty_per IS NULL").selectExpr(*others.columns) for rows in sent]
+    return LevelPlan(pile([others, *assemblies]), levels)
+
+
+def _routes(links: DataFrame, turns: DataFrame) -> DataFrame:
+    """The links with the turns of both their ends.
+
+    Each assembly also gets a link to itself, without ``qty_per``, so that a single write per turn
+    both keeps its plan and passes it on.
+    """
+    parents = turns.selectExpr("material AS parent", "turn AS parent_turn")
+    components = turns.withColumnRenamed("material", "component")
+    downwards = lookup(lookup(links, parents, ["parent"]), components, ["component"])
+    return pile([downwards, parents.selectExpr("*", "parent AS component")])
 
 
 def _levelled(bom_links: DataFrame) -> tuple[DataFrame, DataFrame]:

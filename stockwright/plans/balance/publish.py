@@ -19,8 +19,9 @@ def run_balance(
 
     If a day's rows conflict and the next day needs them, the job fails and publishes nothing.
     """
-    updated = roll_forward(read_table(spark, data_dir, "daily_balance"), as_of or today(spark))
-    return Table(spark, output_dir, BALANCE_TABLE).publish(updated)
+    as_of = as_of or today(spark)
+    updated = roll_forward(read_table(spark, data_dir, "daily_balance"), as_of)
+    return Table(spark, output_dir, BALANCE_TABLE).publish(updated, label=str(as_of))
 
 
 def line_of_balance(

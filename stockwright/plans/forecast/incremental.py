@@ -104,12 +104,14 @@ def demand_forecast_incremental(
     """Update a stored forecast for new deliveries and changed reservations, and report each key.
 
     The stored forecast lacks the change log and the deliveries posted in the ``days_behind``
-    UTC days before the planning date or later. If none is stored yet, that one is built first.
+    UTC days before the planning date or later. Unless the stored one is of this planning date,
+    that forecast is built and stored first.
     """
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "reservation_changes")
     is_new = f"posted_at >= TIMESTAMP '{as_of - timedelta(days_behind)} 00:00:00Z'"
     table = KeyedTable(spark, output_dir, FORECAST_TABLE, DEMAND_KEY)
-    if not table.exists():
+    if table.last_label() != str(as_of):
         known = extract.delivery_items.where(f"posted_at IS NULL OR NOT {is_new}")
-        table.publish(stamped(build_forecast(replace(extract, delivery_items=known), as_of), now()))
+        old = build_forecast(replace(extract, delivery_items=known), as_of)
+        table.publish(stamped(old, now()), label=str(as_of))
     return update_forecast(table, extract, extract.delivery_items.where(is_new), as_of, now())

@@ -22,9 +22,10 @@ def run_forecast(
     loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Replace the stored forecast and return it as written. Both dates default to the clock."""
-    extract = read_extract(spark, data_dir, *DEMAND_TABLES)
-    forecast = build_forecast(extract, as_of or today(spark))
-    return Table(spark, output_dir, FORECAST_TABLE).publish(stamped(forecast, loaded_at or now()))
+    as_of, loaded_at = as_of or today(spark), loaded_at or now()
+    forecast = build_forecast(read_extract(spark, data_dir, *DEMAND_TABLES), as_of)
+    table = Table(spark, output_dir, FORECAST_TABLE)
+    return table.publish(stamped(forecast, loaded_at), label=str(as_of))
 
 
 def demand_forecast(

@@ -21,7 +21,7 @@ from stockwright.operators.feed import (
 from stockwright.operators.joins import having, lookup, pile
 from stockwright.session import side_by_side
 from stockwright.sources.extract import read_extract, read_table
-from stockwright.sources.tables import KeyedTable, Table
+from stockwright.sources.tables import KeyedTable, Log, Table
 from stockwright.sources.workspace import stage
 
 
@@ -29,11 +29,11 @@ class ControlTotalError(RuntimeError):
     """The lines stored for a feed do not add up to the lines read."""
 
 
-def load_lines(feed: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:
+def load_lines(feed: DataFrame, accepted: Log, quarantine: Log) -> DataFrame:
     """Append the lines that the two tables do not hold yet, and return the feed's as stored."""
     parsed = stage(parse_lines(feed))
 
-    def add(table: Table, lines: DataFrame) -> DataFrame:
+    def add(table: Log, lines: DataFrame) -> DataFrame:
         table.append_unseen(lines, ["line_id"])
         return table.read()
 
@@ -86,8 +86,8 @@ def balance_feed_load(
     """Parse the feed's raw lines into a typed table, and quarantine bad lines with a reason."""
     return load_lines(
         read_table(spark, data_dir, "balance_feed"),
-        Table(spark, output_dir, "feed_accepted"),
-        Table(spark, output_dir, "feed_quarantine"),
+        Log(spark, output_dir, "feed_accepted"),
+        Log(spark, output_dir, "feed_quarantine"),
     )
 
 

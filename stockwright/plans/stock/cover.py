@@ -10,7 +10,13 @@ from stockwright.functions.horizon import bucket_start
 from stockwright.functions.keys import SERIES, SERIES_DAY
 from stockwright.functions.quantities import at_least_zero, money, qty, total
 from stockwright.functions.stock import ALL_DAYS, BACKWARDS, FROM_HERE_ON, REQUIREMENT, SO_FAR
-from stockwright.operators.balance import counted_stock, filled_days, outlook, projection
+from stockwright.operators.balance import (
+    count_days_within,
+    counted_stock,
+    filled_days,
+    outlook,
+    projection,
+)
 from stockwright.operators.consumption import HISTORY_MONTHS, monthly_consumption
 from stockwright.sources.extract import read_extract, read_table
 
@@ -18,32 +24,21 @@ from stockwright.sources.extract import read_extract, read_table
 def cover_days(days: DataFrame) -> DataFrame:
     """For each of the ``filled_days``, how many later days' needs its end balance meets.
 
-    Every day puts two marks on its series' scale of cumulative need: where the need stands that
-    day, and how far that day's stock reaches. Counting the first kind up to the second gives the
-    answer in one sort, without pairing days with later days.
+    A day's need is its requirement, or 0 if that is negative. Receipts are ignored.
     """
-    needs_passed = (
-        "count_if(NOT is_reach) OVER"
-        " (PARTITION BY location, material ORDER BY mark, is_reach ROWS UNBOUNDED PRECEDING)"
+    cumulated = days.selectExpr(
+        *SERIES_DAY,
+        "end_balance",
+        f"{qty(f'sum({at_least_zero(REQUIREMENT)}) {SO_FAR}')} AS needed",
+        f"count(*) {SO_FAR} AS day_number",
+        f"count(*) {ALL_DAYS} AS day_count",
     )
-    reach = qty("needed + end_balance")
-    return (
-        days.selectExpr(
-            *SERIES_DAY,
-            "end_balance",
-            f"{qty(f'sum({at_least_zero(REQUIREMENT)}) {SO_FAR}')} AS needed",
-            f"count(*) {SO_FAR} AS day_number",
-            f"count(*) {ALL_DAYS} AS day_count",
-        )
-        .selectExpr("*", f"stack(2, needed, false, {reach}, true) AS (mark, is_reach)")
-        .selectExpr("*", f"{needs_passed} AS last_covered")
-        .where("is_reach")
-        .selectExpr(
-            *SERIES_DAY,
-            "end_balance",
-            f"int({at_least_zero('last_covered - day_number')}) AS cover_days",
-            "last_covered = day_count AS lasts_to_end",
-        )
+    covered = count_days_within(cumulated, "needed", "needed + end_balance", "last_covered")
+    return covered.selectExpr(
+        *SERIES_DAY,
+        "end_balance",
+        f"int({at_least_zero('last_covered - day_number')}) AS cover_days",
+        "last_covered = day_count AS lasts_to_end",
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions.horizon import day
-from stockwright.functions.keys import SERIES, SERIES_DAY
+from stockwright.functions.keys import SERIES
 from stockwright.functions.quantities import at_least_zero, qty
 from stockwright.functions.stock import ALL_DAYS, SO_FAR
-from stockwright.operators.balance import filled_days
+from stockwright.operators.balance import count_days_within, filled_days
 from stockwright.operators.lot_sizing import planned_orders
 from stockwright.sources.extract import read_extract
 
@@ -18,33 +18,27 @@ def mistimed_receipts(days: DataFrame, material_sites: DataFrame, as_of: date) -
     """The in-transit receipts of ``filled_days`` that are not due on the day they are needed.
 
     A receipt is needed on the first day that ends below safety stock without it and all later
-    ones. The worst such shortfall so far never shrinks, so sorting shortfalls and receipts on one
-    scale counts the days that the earlier receipts carry, without pairing receipts with days.
+    ones. That is the first day on which the shortfall outgrows the receipts before it.
     """
     shortfall = qty(f"{at_least_zero('safety_stock')} - end_balance + arrived")
-    marks = f"stack(2, worst_shortfall, false, {qty('arrived - in_transit')}, true)"
-    days_carried = (
-        "count_if(NOT is_receipt) OVER"
-        " (PARTITION BY location, material ORDER BY mark, is_receipt ROWS UNBOUNDED PRECEDING)"
-    )
-    return (
+    cumulated = (
         days.selectExpr("*", f"{qty(f'sum(in_transit) {SO_FAR}')} AS arrived")
         .join(material_sites, SERIES, "left")
         .selectExpr(
-            *SERIES_DAY,
-            "in_transit",
-            "arrived",
+            *SERIES,
+            "balance_date AS due_date",
+            "in_transit AS qty",
+            "IF(in_transit > 0, arrived - in_transit, NULL) AS earlier_receipts",
             f"max({shortfall}) {SO_FAR} AS worst_shortfall",
             f"count(*) {ALL_DAYS} AS day_count",
         )
-        .selectExpr("*", f"{marks} AS (mark, is_receipt)")
-        .where("in_transit > 0 OR NOT is_receipt")
-        .selectExpr("*", f"int({days_carried}) AS carried")
-        .where("is_receipt")
+    )
+    return (
+        count_days_within(cumulated, "worst_shortfall", "earlier_receipts", "carried")
         .selectExpr(
             *SERIES,
-            "balance_date AS due_date",
-            "in_transit AS qty",
+            "due_date",
+            "qty",
             f"IF(carried < day_count, date_add({day(as_of)}, carried), NULL) AS need_date",
             """CASE
                 WHEN need_date IS NULL THEN 'cancel'

@@ -36,7 +36,7 @@ def net_requirements(cells: DataFrame, stock: DataFrame, bom_links: DataFrame) -
 
     def pass_down(uses: DataFrame) -> DataFrame:
         share = wide_qty("round(net_qty * qty_per, 3)")
-        return uses.where("net_qty > 0").selectExpr(*SERIES, "level", f"{share} AS need")
+        return uses.where("net_qty > 0").selectExpr(*SERIES, f"{share} AS need")
 
     own = pile([cells.selectExpr(*SERIES, f"{wide_qty('qty')} AS need"), stock])
     return plan_by_level(own, bom_links, net, pass_down).planned
@@ -66,7 +66,7 @@ def dated_orders(
 
     def pass_down(uses: DataFrame) -> DataFrame:
         needs = requirement("release_date", "round(order_qty * qty_per, 3)")
-        return uses.selectExpr(*SERIES, "level", *needs)
+        return uses.selectExpr(*SERIES, *needs)
 
     is_first_day = f"balance_date = {day(as_of)}"
     receipt = wide_qty(f"{SUPPLY} + IF({is_first_day}, start_balance, 0)")

@@ -1,50 +1,49 @@
 """The extract's tables as file streams."""
 
 import math
-from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.session import side_by_side
 from stockwright.sources.extract import read_table, table_path
-from stockwright.sources.schemas import SCHEMAS
+from stockwright.sources.schemas import SCHEMAS, check_schema
 from stockwright.sources.tables import Table
 from stockwright.sources.workspace import matching_paths
 
-DEFAULT_BATCHES = 3
-
 
 def follow(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, by the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Stream the Parquet files that land in a folder, by the table's declared schema.
+
+    If files have landed already, their schema is checked first.
+    """
+    if matching_paths(spark, f"{folder}/*.parquet"):
+        check_schema(table, spark.read.parquet(folder).schema)
+    return _stream(spark, folder, table, files_per_batch)
 
 
 def replay(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], output_dir: str, batches: int
-) -> list[DataFrame]:
-    """Stream whole tables of an extract in about ``batches`` portions, to catch a job up on them.
+    spark: SparkSession, data_dir: str, table: str, output_dir: str, batches: int
+) -> DataFrame:
+    """Stream a whole table of an extract in about ``batches`` portions, to catch a job up on it.
 
     A table of many files is read where it lies. One with too few is first cut into files under
     ``output_dir``, once, so that a restart finds the same files again.
     """
-
-    def stream(table: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table)
-        folder, files = table_path(data_dir, table), len(rows.inputFiles())
-        portions = Table(spark, output_dir, f"replayed/{table}")
-        if files < max(batches, 2) and not portions.exists():
-            per_file = math.ceil(rows.count() / batches)
-            writer = rows.write.format("parquet").option("maxRecordsPerFile", per_file)
-            portions.publish_files(writer)
-        if portions.exists():
-            folder = portions.current()[0].path
-            files = len(matching_paths(spark, f"{folder}/*.parquet"))
-        return follow(spark, folder, table, max(1, round(files / batches)))
-
-    return side_by_side(spark, *(partial(stream, table) for table in tables))
+    rows = read_table(spark, data_dir, table)
+    folder, files = table_path(data_dir, table), len(rows.inputFiles())
+    portions = Table(spark, output_dir, f"replayed/{table}")
+    if files < max(batches, 2) and not portions.exists():
+        per_file = math.ceil(rows.count() / batches)
+        portions.publish_files(rows.write.format("parquet").option("maxRecordsPerFile", per_file))
+    if portions.exists():
+        folder = portions.current()[0].path
+        files = len(matching_paths(spark, f"{folder}/*.parquet"))
+    return _stream(spark, folder, table, max(1, round(files / batches)))
+
+
+def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -2,9 +2,9 @@
 
 Every write goes to a new numbered subfolder and counts once Spark has marked it ``_SUCCESS``.
 A stopped job therefore leaves the old table or the new one, and a job may read the table that
-it is replacing. A write may carry a label, such as a planning date or a batch number; a second
-write under the same label is skipped, which is what makes restarts safe. Each table has one
-writer at a time. Nothing is deleted here: ``Table.superseded`` tells housekeeping what can go.
+it is replacing. A write may carry a label, such as a planning date or a batch number, by which a
+restarted job recognises and skips it. Each table has one writer at a time. Nothing is deleted
+here: ``Table.superseded`` tells housekeeping what can go.
 """
 
 import logging
@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from stockwright.functions import named
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, pile
 from stockwright.sources.workspace import fresh_folder, matching_paths
 
 log = logging.getLogger(__name__)
 
-FULL = "full"
-INCREMENT = "increment"
+# Kinds of write: the whole table, further rows, and new rows for some keys.
+FULL, APPEND, PATCH = "full", "append", "patch"
 
-# After this many increments the table is written in full again, to keep reads cheap.
+# After this many appends or patches the table is written in full again, to keep reads cheap.
 MAX_INCREMENTS = 50
 
 
@@ -38,10 +38,7 @@ class Version(NamedTuple):
 
 
 class Table:
-    """A stored table that is replaced as a whole or appended to.
-
-    Without an ``output_dir`` it lives in a fresh folder under ``spark.checkpoint.dir``.
-    """
+    """A stored table. Without an ``output_dir`` it lives under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
         self.spark = spark
@@ -51,23 +48,27 @@ class Table:
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
         found = []
-        for marker in matching_paths(self.spark, f"{self.folder}/[0-9]*_*_*_*/_SUCCESS"):
+        for marker in matching_paths(self.spark, f"{self.folder}/[0-9]*_*_*/_SUCCESS"):
             name = marker.split("/")[-2]
-            number, kind, _attempt, label = name.split("_", 3)
-            found.append(Version(int(number), kind, label, f"{self.folder}/{name}"))
+            number, kind, _attempt, *label = name.split("_", 3)
+            found.append(Version(int(number), kind, "".join(label), f"{self.folder}/{name}"))
         return sorted(found)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.versions())
 
+    def last_label(self) -> str | None:
+        """The label of the latest write that has one."""
+        return next((version.label for version in self.versions()[::-1] if version.label), None)
+
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open."""
         versions = self.versions()
         return [version.path for version in versions[: _last_full(versions)]]
 
     def current(self) -> list[Version]:
-        """The latest full write and the increments after it."""
+        """The latest full write and the writes after it."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been published in {self.folder}")
@@ -75,55 +76,65 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not change the returned frame."""
-        return self._scan(self.current())
+        versions = self.current()
+        plain = [version for version in versions if version.kind != PATCH]
+        patches = [version for version in versions if version.kind == PATCH]
+        rows = self._scan(plain) if plain else None
+        return _patched(rows, self._scan(patches)) if patches else rows
 
-    def publish(self, rows: DataFrame) -> DataFrame:
+    def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the whole table, even by no rows, and return it as written."""
-        return self._write(FULL, "", lambda: rows)
+        return self._write(rows, FULL, label, self.versions())
 
     def publish_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """What was published under this label. ``build`` is called only if nothing was."""
-        return self._write(FULL, label, build)
-
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows and return them as written."""
-        return self._write(INCREMENT, label, lambda: rows)
-
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
-        """Add the rows, one per key, whose key the table does not hold yet."""
-        return self.append(lookup(rows, self.read(), key, "anti") if self.exists() else rows, label)
+        return self._write_once(build, FULL, label)
 
     def publish_files(self, writer: DataFrameWriter) -> str:
         """Replace the whole table by files of the writer's format, and return their folder."""
         return self._save(writer, FULL, "", self.versions()).path
 
-    def _write(self, kind: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _write_once(self, build: Callable[[], DataFrame], kind: str, label: str) -> DataFrame:
         versions = self.versions()
         if done := [version for version in versions if label and version.label == label]:
-            log.info("Skipping %s, which has already been written", done[-1].path)
+            log.info("Keeping %s, which is already written", done[-1].path)
             return self._scan(done[-1:])
-        rows = build()
-        self._schemas[kind] = rows.schema
-        written = self._save(rows.write.format("parquet"), kind, label, versions)
-        if kind == INCREMENT and len(versions) - _last_full(versions) >= MAX_INCREMENTS:
+        # Compacting before the write, not after, keeps the latest label out of ``superseded``.
+        if kind != FULL and len(versions) - _last_full(versions) > MAX_INCREMENTS:
             self.publish(self.read())
-        return self._scan([written])
+            versions = self.versions()
+        return self._write(build(), kind, label, versions)
+
+    def _write(self, rows: DataFrame, kind: str, label: str, earlier: list[Version]) -> DataFrame:
+        version = self._save(rows.write.format("parquet"), kind, label, earlier)
+        self._schemas[version.path] = rows.schema
+        return self._scan([version])
 
     def _save(
-        self, writer: DataFrameWriter, kind: str, label: str, versions: list[Version]
+        self, writer: DataFrameWriter, kind: str, label: str, earlier: list[Version]
     ) -> Version:
-        number = versions[-1].number + 1 if versions else 1
-        path = f"{self.folder}/{number:08d}_{kind}_{uuid4().hex[:8]}_{label}"
+        number = earlier[-1].number + 1 if earlier else 1
+        name = "_".join(filter(None, [f"{number:08d}", kind, uuid4().hex[:8], label]))
+        path = f"{self.folder}/{name}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         log.info("Wrote %s", path)
         return Version(number, kind, label, path)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        kind = versions[-1].kind
         paths = [version.path for version in versions]
-        rows = self.spark.read.load(paths, "parquet", self._schemas.get(kind))
-        self._schemas[kind] = rows.schema
-        return rows
+        return self.spark.read.load(paths, "parquet", self._schemas.get(paths[-1]))
+
+
+class Log(Table):
+    """A table that grows by appending. An append whose label is already there is skipped."""
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows and return them as written."""
+        return self._write_once(lambda: rows, APPEND, label)
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
+        """Add the rows, one per key, whose key the log does not hold yet."""
+        return self.append(lookup(rows, self.read(), key, "anti") if self.exists() else rows, label)
 
 
 class KeyedTable(Table):
@@ -141,31 +152,26 @@ class KeyedTable(Table):
     ) -> DataFrame:
         """Put ``rows`` in place of those stored for their keys or for the keys in ``cleared``.
 
-        Returns ``rows`` as written.
+        Returns ``rows`` as written. A patch whose label is already there is skipped.
         """
-        patch = rows.selectExpr("*", "true AS _present")
+        parts = [rows.selectExpr("*", "true AS _present")]
         if cleared is not None:
-            removals = cleared.selectExpr(*self.key, "false AS _present")
-            patch = patch.unionByName(removals, allowMissingColumns=True)
-        return self._write(INCREMENT, label, lambda: patch).where("_present").drop("_present")
-
-    def read(self) -> DataFrame:
-        """For every key, the rows of the last write that mentions it."""
-        versions = self.current()
-        increments = [version for version in versions if version.kind == INCREMENT]
-        if not increments:
-            return self._scan(versions)
-        patches = self._scan(increments)
-        columns = [column for column in patches.columns if column != "_present"]
-        patches = patches.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _version")
-        latest = patches.groupBy(self.key).agg(*named(_version="max(_version)"))
-        rows = lookup(
-            patches.where("_present"), latest, [*self.key, "_version"], "semi", nulls_match=True
-        ).selectExpr(*columns)
-        if versions[0].kind != FULL:
-            return rows
-        untouched = lookup(self._scan(versions[:1]), latest, self.key, "anti", nulls_match=True)
-        return rows.unionByName(untouched)
+            parts.append(cleared.selectExpr(*self.key, "false AS _present"))
+        # The patch names its own key, so that readers need not know it.
+        patch = pile(parts).withMetadata("_present", {"key": self.key})
+        return self._write_once(lambda: patch, PATCH, label).where("_present").drop("_present")
+
+
+def _patched(base: DataFrame | None, patches: DataFrame) -> DataFrame:
+    """For every key, the rows of the last write that mentions it."""
+    key = patches.schema["_present"].metadata["key"]
+    patches = patches.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _version")
+    latest = patches.groupBy(key).agg(*named(_version="max(_version)"))
+    rows = lookup(patches.where("_present"), latest, [*key, "_version"], "semi", nulls_match=True)
+    rows = rows.drop("_present", "_version")
+    if base is None:
+        return rows
+    return rows.unionByName(lookup(base, latest, key, "anti", nulls_match=True))
 
 
 def _last_full(versions: list[Version]) -> int:

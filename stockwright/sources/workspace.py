@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``stage`` has made inside the innermost ``scratch_space``, if there is one.
+# The scratch folders made inside the innermost ``scratch_space``, if there is one.
 _staged: ContextVar[list[str]] = ContextVar("staged")
 
 
@@ -31,6 +31,13 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/stockwright/{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
+def fresh_scratch_folder(spark: SparkSession) -> str:
+    """A ``fresh_folder`` for an intermediate result, which a ``scratch_space`` will remove."""
+    folder = fresh_folder(spark)
+    _staged.get([]).append(folder)
+    return folder
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
@@ -38,9 +45,8 @@ def stage(rows: DataFrame) -> DataFrame:
     it also gives the optimizer the true size, where estimates would compound through a loop.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark)
+    folder = fresh_scratch_folder(spark)
     rows.write.parquet(folder)
-    _staged.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

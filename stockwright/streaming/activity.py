@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions import named
 from stockwright.operators.changes import IS_DELETE, IS_INSERT
-from stockwright.sources.streams import DEFAULT_BATCHES, replay
 from stockwright.sources.tables import KeyedTable
-from stockwright.streaming.job import StreamJob
+from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 HOUR = ["hour_start", "location"]
 MICROS_PER_HOUR = 3_600_000_000
@@ -20,6 +19,7 @@ class ActivityStream(StreamJob):
     """
 
     name = "stream_change_activity"
+    inputs = ("reservation_changes",)
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         super().__init__(spark, output_dir)
@@ -61,5 +61,4 @@ def stream_change_activity(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Monitor per UTC hour and location how many changes come in, and to how many reservations."""
-    job = ActivityStream(spark, output_dir)
-    return job.catch_up(*replay(spark, data_dir, ["reservation_changes"], job.folder, batches))
+    return ActivityStream(spark, output_dir).replay(data_dir, batches)

@@ -18,9 +18,8 @@ from stockwright.operators.feed import (
 from stockwright.operators.joins import lookup
 from stockwright.session import side_by_side
 from stockwright.sources.extract import read_table
-from stockwright.sources.streams import DEFAULT_BATCHES, replay
-from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import StreamJob, initialise
+from stockwright.sources.tables import KeyedTable, Log
+from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 
 class BalanceStream(StreamJob):
@@ -31,6 +30,7 @@ class BalanceStream(StreamJob):
     """
 
     name = "stream_line_of_balance"
+    inputs = ("balance_feed",)
 
     def __init__(
         self, spark: SparkSession, output_dir: str | None, daily_balance: DataFrame, as_of: date
@@ -38,10 +38,10 @@ class BalanceStream(StreamJob):
         super().__init__(spark, output_dir)
         self.as_of = as_of
         self.daily_balance = daily_balance
-        self.accepted = Table(spark, self.folder, "feed_accepted")
-        self.quarantine = Table(spark, self.folder, "feed_quarantine")
+        self.accepted = Log(spark, self.folder, "feed_accepted")
+        self.quarantine = Log(spark, self.folder, "feed_quarantine")
         self.projection = KeyedTable(spark, self.folder, "running_balance", SERIES)
-        initialise(self.projection, projection(daily_balance, as_of))
+        self.initial_rows = {self.projection: projection(daily_balance, as_of)}
 
     def apply(self, batch: DataFrame, label: str) -> None:
         parsed = parse_lines(batch)
@@ -70,4 +70,4 @@ def stream_line_of_balance(
 ) -> DataFrame:
     """Keep projected stock current while raw revisions of daily figures arrive as a stream."""
     job = BalanceStream(spark, output_dir, read_table(spark, data_dir, "daily_balance"), as_of)
-    return job.catch_up(*replay(spark, data_dir, ["balance_feed"], job.folder, batches))
+    return job.replay(data_dir, batches)

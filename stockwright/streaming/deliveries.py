@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions import named
 from stockwright.functions.keys import complete
-from stockwright.operators.joins import having, lookup, pile
-from stockwright.sources.extract import DELIVERY_TABLES
+from stockwright.operators.joins import having, in_range_of, lookup, pile
 from stockwright.sources.schemas import SCHEMAS
-from stockwright.sources.streams import DEFAULT_BATCHES, replay
-from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import StreamJob
+from stockwright.sources.tables import KeyedTable, Log
+from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 POSTING = ["delivery_id", "posted_at"]
 TOLERANCE_MICROS = 24 * 3_600_000_000
@@ -47,10 +45,11 @@ class UnmatchedStream(StreamJob):
     """
 
     name = "stream_unmatched_deliveries"
+    inputs = ("delivery_items", "deliveries")
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         super().__init__(spark, output_dir)
-        self.headers = Table(spark, self.folder, "headers")
+        self.headers = Log(spark, self.folder, "headers")
         self.unmatched = KeyedTable(spark, self.folder, "unmatched_items", ["batch", *POSTING])
 
     def events(self, *streams: DataFrame) -> DataFrame:
@@ -67,7 +66,8 @@ class UnmatchedStream(StreamJob):
         items = batch.where("NOT is_header").selectExpr(
             *SCHEMAS["delivery_items"].names, f"'{label}' AS batch"
         )
-        judged = with_match(items, having(self.headers.read(), items, ["delivery_id"]))
+        headers = in_range_of(self.headers.read(), items, "delivery_id")
+        judged = with_match(items, having(headers, items, ["delivery_id"]))
         withdrawn = None
         if self.unmatched.exists():
             withdrawn = with_match(self.unmatched.read(), new_headers).where("matched")
@@ -84,5 +84,4 @@ def stream_unmatched_deliveries(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Watch the delivery streams for items whose header was not posted within a day of them."""
-    job = UnmatchedStream(spark, output_dir)
-    return job.catch_up(*replay(spark, data_dir, DELIVERY_TABLES, job.folder, batches))
+    return UnmatchedStream(spark, output_dir).replay(data_dir, batches)

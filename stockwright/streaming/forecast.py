@@ -1,7 +1,7 @@
 """The forecast, kept current from streams of schedule lines and delivery items."""
 
 from datetime import date
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +12,9 @@ from stockwright.operators import sales
 from stockwright.operators.forecast import forecast_for, skeleton
 from stockwright.operators.joins import having, lookup, pile
 from stockwright.operators.production import forecast_keys
-from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
-from stockwright.sources.streams import DEFAULT_BATCHES, replay
-from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import StreamJob, initialise
+from stockwright.sources.tables import KeyedTable, Log, Table
+from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 STREAMED = ("schedule_lines", "delivery_items")
 STATIC = [table for table in DEMAND_TABLES if table not in STREAMED]
@@ -30,39 +28,44 @@ class ForecastStream(StreamJob):
     """
 
     name = "stream_demand_forecast"
+    inputs = STREAMED
 
     def __init__(self, spark: SparkSession, output_dir: str | None, static: Extract, as_of: date):
         super().__init__(spark, output_dir)
         self.as_of = as_of
-        self.movements = Table(spark, self.folder, "movements")
+        self.counted_items = Table(spark, self.folder, "counted_items")
+        self.header_counts = Table(spark, self.folder, "header_counts")
+        self.movements = Log(spark, self.folder, "movements")
         self.forecast = KeyedTable(spark, self.folder, "demand_forecast", DEMAND_KEY)
         keys = forecast_keys(static.reservations, as_of)
         unfinished = lookup(static.sales_items, sales.unfinished_items(static), ITEM, "semi")
-        items = sales.item_keys(lookup(unfinished, keys, DEMAND_KEY, "semi"))
-        headers = sales.header_counts(static.deliveries)
-        self.items, self.headers, _ = side_by_side(
-            spark,
-            partial(initialise, Table(spark, self.folder, "counted_items"), items),
-            partial(initialise, Table(spark, self.folder, "header_counts"), headers),
-            partial(initialise, self.forecast, skeleton(keys, fill="0")),
-        )
-
-    def events(self, *streams: DataFrame) -> DataFrame:
-        return pile(streams)
+        self.initial_rows = {
+            self.counted_items: sales.item_keys(lookup(unfinished, keys, DEMAND_KEY, "semi")),
+            self.header_counts: sales.header_counts(static.deliveries),
+            self.forecast: skeleton(keys, fill="0"),
+        }
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        lines = batch.where(in_horizon("schedule_date", self.as_of)).selectExpr(
+        counted, headers = self._static
+        scheduled = batch.where(in_horizon("schedule_date", self.as_of)).selectExpr(
             *ITEM, "schedule_date", "scheduled_qty"
         )
-        shipped = sales.counted_per_header(batch.where("delivered_qty <> 0"), self.headers)
-        new = self.movements.append(having(pile([lines, shipped]), self.items, ITEM), label)
-        keys = having(self.items, new, ITEM).selectExpr(*DEMAND_KEY).distinct()
-        items = lookup(self.items, keys, DEMAND_KEY, "semi")
+        shipped = sales.counted_per_header(batch.where("delivered_qty <> 0"), headers)
+        new = self.movements.append(having(pile([scheduled, shipped]), counted, ITEM), label)
+        keys = having(counted, new, ITEM).selectExpr(*DEMAND_KEY).distinct()
+        items = lookup(counted, keys, DEMAND_KEY, "semi")
+        self.forecast.replace(forecast_for(keys, self._sales_of(items), self.as_of), label=label)
+
+    @cached_property
+    def _static(self) -> tuple[DataFrame, DataFrame]:
+        return self.counted_items.read(), self.header_counts.read()
+
+    def _sales_of(self, items: DataFrame) -> sales.OpenSales:
+        """All that has been logged for the items, as the forecast takes it."""
         known = having(self.movements.read(), items, ITEM)
         delivered = sales.delivered_totals(known.where("delivered_qty IS NOT NULL"))
         lines = lookup(known.drop("delivered_qty"), delivered, ITEM).fillna(0, "delivered_qty")
-        rows = forecast_for(keys, sales.OpenSales(items, lines), self.as_of)
-        self.forecast.replace(rows, label=label)
+        return sales.OpenSales(items, lines)
 
     def result(self) -> DataFrame:
         return self.forecast.read()
@@ -77,4 +80,4 @@ def stream_demand_forecast(
 ) -> DataFrame:
     """Keep the forecast current while schedule lines and delivery items arrive as streams."""
     job = ForecastStream(spark, output_dir, read_extract(spark, data_dir, *STATIC), as_of)
-    return job.catch_up(*replay(spark, data_dir, STREAMED, job.folder, batches))
+    return job.replay(data_dir, batches)

@@ -1,32 +1,37 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwright.operators.joins import pile
+from stockwright.session import side_by_side
+from stockwright.sources.streams import replay
 from stockwright.sources.tables import Table
 from stockwright.sources.workspace import fresh_folder, scratch_space
 
-
-def initialise(table: Table, rows: DataFrame) -> DataFrame:
-    """Store what a job starts from. A restarted job gets back what its first start stored."""
-    return table.publish_once("initial", lambda: rows)
+DEFAULT_BATCHES = 3
 
 
 class StreamJob(ABC):
-    """Applies each micro-batch to the tables in its own folder under ``output_dir``.
+    """Applies each micro-batch of its ``inputs`` to tables in its own folder under ``output_dir``.
 
-    Spark hands a batch over again if the job stopped before recording it. Every write is
-    labelled with its batch, so those that had already finished are skipped and no row counts
-    twice. Writes are increments, whose size follows the batch and not the table.
+    Spark hands a batch over again if the job stopped before recording it. Writes are labelled
+    with their batch, so those that had already finished are skipped and no row counts twice.
+    They are appends and patches, whose size follows the batch and not the table.
     """
 
     name: str
+    inputs: Sequence[str]
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self.spark = spark
         self.folder = f"{output_dir or fresh_folder(spark)}/{self.name}"
+        # What some of the job's tables must hold before the first batch.
+        self.initial_rows: dict[Table, DataFrame] = {}
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -37,12 +42,12 @@ class StreamJob(ABC):
         """The job's table as it stands."""
 
     def events(self, *streams: DataFrame) -> DataFrame:
-        """Combine the input streams into the one whose batches are applied."""
-        (stream,) = streams
-        return stream
+        """Combine the streams, one for each of the ``inputs``, into the one that is applied."""
+        return pile(streams)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Without an ``interval``, stop once the input is used up."""
+        self._initialise()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.events(*streams)
@@ -55,9 +60,26 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived and return the result."""
-        self.start(*streams).awaitTermination()
+        query = self.start(*streams)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
+    def replay(self, data_dir: str, batches: int) -> DataFrame:
+        """Stream the ``inputs`` of an extract through the job and return the result."""
+        reads = [
+            partial(replay, self.spark, data_dir, table, self.folder, batches)
+            for table in self.inputs
+        ]
+        _, *streams = side_by_side(self.spark, self._initialise, *reads)
+        return self.catch_up(*streams)
+
+    def _initialise(self) -> None:
+        missing = [(table, rows) for table, rows in self.initial_rows.items() if not table.exists()]
+        side_by_side(self.spark, *(partial(table.publish, rows) for table, rows in missing))
+
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_space(self.spark):
             self.apply(batch, f"batch-{number}")

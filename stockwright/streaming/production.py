@@ -8,14 +8,13 @@ from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import named
 from stockwright.functions.demand import IS_OPEN, OPEN_QTY
 from stockwright.functions.horizon import in_horizon, month_bucket
-from stockwright.functions.keys import CELL, DEMAND_KEY
+from stockwright.functions.keys import CELL, DEMAND_KEY, RESERVATION
 from stockwright.functions.quantities import total
 from stockwright.operators.changes import IS_DELETE
-from stockwright.operators.joins import having, lookup, pile
+from stockwright.operators.joins import having, in_range_of, lookup, pile
 from stockwright.sources.extract import read_table
-from stockwright.sources.streams import DEFAULT_BATCHES, replay
-from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import StreamJob, initialise
+from stockwright.sources.tables import KeyedTable, Log
+from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 
 class ProductionStream(StreamJob):
@@ -27,6 +26,7 @@ class ProductionStream(StreamJob):
     """
 
     name = "stream_production_demand"
+    inputs = ("reservation_changes",)
 
     def __init__(
         self, spark: SparkSession, output_dir: str | None, reservations: DataFrame, as_of: date
@@ -36,10 +36,11 @@ class ProductionStream(StreamJob):
         counts = f"{IS_OPEN} AND {in_horizon('required_date', as_of)}"
         line = f"struct({cell}, {OPEN_QTY} AS qty)"
         self.changed_line = f"IF({counts} AND NOT {IS_DELETE}, {line}, NULL)"
-        self.initial = reservations.where(counts).selectExpr("reservation_id", f"{line} AS line")
-        self.ledger = Table(spark, self.folder, "ledger")
+        self.extracted = reservations.where(counts).selectExpr("reservation_id", f"{line} AS line")
+        self.ledger = Log(spark, self.folder, "ledger")
         self.demand = KeyedTable(spark, self.folder, "production_demand", CELL)
-        initialise(self.demand, _totals(self.initial.selectExpr("line.*", "1L AS line_count")))
+        opening = _totals(self.extracted.selectExpr("line.*", "1L AS line_count"))
+        self.initial_rows = {self.demand: opening}
 
     def apply(self, batch: DataFrame, label: str) -> None:
         entries = self.ledger.append(self._newest(batch), label)
@@ -58,11 +59,12 @@ class ProductionStream(StreamJob):
         offered = batch.selectExpr(
             "reservation_id", "change_id", f"{self.changed_line} AS line", "true AS is_new"
         )
-        known = pile([self.initial, self.ledger.read()] if self.ledger.exists() else [self.initial])
+        applied = [self.ledger.read()] if self.ledger.exists() else []
+        known = in_range_of(pile([self.extracted, *applied]), batch, "reservation_id")
         # The extract's own row has no change id and so sorts before every change.
         last = "max(struct(change_id, line))"
         return (
-            pile([offered, having(known, batch, ["reservation_id"])])
+            pile([offered, having(known, batch, RESERVATION)])
             .groupBy("reservation_id")
             .agg(*named(new=last, old=f"{last} FILTER (WHERE is_new IS NULL)"))
             .where("NOT new.change_id <=> old.change_id")
@@ -86,4 +88,4 @@ def stream_production_demand(
 ) -> DataFrame:
     """Keep monthly production demand current as changes add, move, close or delete reservations."""
     job = ProductionStream(spark, output_dir, read_table(spark, data_dir, "reservations"), as_of)
-    return job.catch_up(*replay(spark, data_dir, ["reservation_changes"], job.folder, batches))
+    return job.replay(data_dir, batches)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.keys import RESERVATION, SERIES
 from stockwright.operators.changes import IS_DELETE
-from stockwright.operators.joins import lookup, pile
+from stockwright.operators.joins import in_range_of, lookup, pile
 from stockwright.operators.ordered import in_order, previous
 from stockwright.sources.extract import read_table
-from stockwright.sources.streams import DEFAULT_BATCHES, replay
-from stockwright.sources.tables import KeyedTable, Table
-from stockwright.streaming.job import StreamJob
+from stockwright.sources.tables import KeyedTable, Log
+from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 ALERT_DAYS = 7
 CHANGE = ["change_id", *RESERVATION, *SERIES, "changed_at"]
@@ -23,18 +22,20 @@ class RescheduleStream(StreamJob):
     """
 
     name = "stream_reschedule_alerts"
+    inputs = ("reservation_changes",)
 
     def __init__(self, spark: SparkSession, output_dir: str | None, reservations: DataFrame):
         super().__init__(spark, output_dir)
-        self.initial = reservations.selectExpr(*RESERVATION, "required_date AS new_date")
-        self.log = Table(spark, self.folder, "dated_changes")
+        self.extracted = reservations.selectExpr(*RESERVATION, "required_date AS new_date")
+        self.log = Log(spark, self.folder, "dated_changes")
         self.alerts = KeyedTable(spark, self.folder, "alerts", RESERVATION)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # A delete has no date, so it neither raises an alert nor lets the next change raise one.
         dated = batch.selectExpr(*CHANGE, f"IF({IS_DELETE}, NULL, required_date) AS new_date")
         touched = self.log.append(dated, label).selectExpr(*RESERVATION).distinct()
-        states = lookup(pile([self.log.read(), self.initial]), touched, RESERVATION, "semi")
+        known = in_range_of(pile([self.log.read(), self.extracted]), batch, "reservation_id")
+        states = lookup(known, touched, RESERVATION, "semi")
         alerts = (
             in_order(states.distinct(), RESERVATION, ["change_id"], old_date=previous("new_date"))
             .selectExpr(*CHANGE, "old_date", "new_date")
@@ -55,4 +56,4 @@ def stream_reschedule_alerts(
 ) -> DataFrame:
     """Alert planners when a change pulls a requirement forward by a week or more."""
     job = RescheduleStream(spark, output_dir, read_table(spark, data_dir, "reservations"))
-    return job.catch_up(*replay(spark, data_dir, ["reservation_changes"], job.folder, batches))
+    return job.replay(data_dir, batches)

@@ -20,6 +20,14 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# On tiny inputs the time goes into compiling code and clearing memory pages, not into the rows.
+MANY_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
@@ -40,11 +48,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            **MANY_TINY_JOBS,
         }
     )
     session.sparkContext.setLogLevel("OFF")

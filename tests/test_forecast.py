@@ -16,9 +16,9 @@ from stockwright.plans.demand import forecast_daily_spread
 from stockwright.plans.forecast.backfill import snapshot
 from stockwright.plans.forecast.publish import run_forecast
 from stockwright.sources.extract import DEMAND_TABLES, read_extract
-from stockwright.sources.tables import KeyedTable, Table
+from stockwright.sources.tables import Table
 from tests.builders import AS_OF, numbered, reservation, rows_of, stored_rows
-from tests.comparison import bag, physical_plan, tuples
+from tests.comparison import assert_matches, bag, physical_plan, tuples
 
 WORKED_EXAMPLE = {
     "reservations": numbered(
@@ -211,7 +211,7 @@ def test_incremental_update_writes_only_what_changed(spark, messy_dir, output_di
     report = tuples(forecast.demand_forecast_incremental(spark, messy_dir, output_dir=output_dir))
     actions = {row[:3]: row[3] for row in report}
     assert set(actions.values()) == {"inserted", "updated", "deleted", "kept"}
-    table = KeyedTable(spark, output_dir, "demand_forecast", DEMAND_KEY)
+    table = Table(spark, output_dir, "demand_forecast")
     stored = tuples(table.read())
     surviving = [row[:3] + row[4:] for row in report if row[3] != "deleted"]
     assert bag([row[:-1] for row in stored]) == bag(surviving)
@@ -223,6 +223,14 @@ def test_incremental_update_writes_only_what_changed(spark, messy_dir, output_di
     assert len(table.versions()) == 2
 
 
+def test_a_forecast_of_another_date_is_rebuilt_and_not_patched(spark, extract_of, output_dir):
+    data_dir = extract_of(**WORKED_EXAMPLE)
+    run_forecast(spark, data_dir, output_dir, date(2023, 12, 31))
+    forecast.demand_forecast_incremental(spark, data_dir, AS_OF, output_dir)
+    stored = Table(spark, output_dir, "demand_forecast").read()
+    assert_matches(stored.drop("loaded_at"), data_dir, "forecast_months")
+
+
 # Made-up keys with every character that delimited text tends to lose.
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", "a,b", "a;b", "\t", '"', '""', 'say "hi"', '"a",', "'"),

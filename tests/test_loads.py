@@ -6,13 +6,12 @@ from decimal import Decimal
 
 import pytest
 
-from stockwright.functions.keys import SERIES
 from stockwright.operators.feed import parse_lines
 from stockwright.plans import loads
 from stockwright.plans.loads.feed import ControlTotalError
 from stockwright.plans.loads.reservations import merge_changes
 from stockwright.sources.extract import read_table
-from stockwright.sources.tables import KeyedTable, Table
+from stockwright.sources.tables import Log, Table
 from tests.builders import AS_OF, change, frame, numbered, reservation, stored_rows
 from tests.comparison import assert_matches, bag, tuples
 
@@ -63,7 +62,7 @@ def test_overlapping_feeds_store_each_line_once(spark, extract_of, output_dir):
 def test_a_line_stored_twice_fails_the_control_total(spark, extract_of, output_dir):
     data_dir = extract_of(balance_feed=FEED)
     loads.balance_feed_load(spark, data_dir, output_dir)
-    accepted = Table(spark, output_dir, "feed_accepted")
+    accepted = Log(spark, output_dir, "feed_accepted")
     accepted.append(accepted.read())
     with pytest.raises(ControlTotalError):
         loads.balance_feed_load(spark, data_dir, output_dir)
@@ -78,7 +77,7 @@ def test_merging_a_feed_again_changes_nothing(spark, messy_dir, output_dir):
 
 def test_the_patched_projection_equals_a_full_one(spark, messy_dir, output_dir):
     loads.balance_net_change(spark, messy_dir, output_dir=output_dir)
-    stored = KeyedTable(spark, output_dir, "running_balance", SERIES).read()
+    stored = Table(spark, output_dir, "running_balance").read()
     assert_matches(stored, messy_dir, "revised_running_balance")
 
 

@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from stockwright.operators import ordered
-from stockwright.operators.joins import having, lacking, lookup
+from stockwright.operators.joins import having, in_range_of, lacking, lookup
 from stockwright.operators.updates import clamp_negative, update_from_lookup, update_where
 from stockwright.plans.stock import expedite_list
+from stockwright.sources.extract import read_table
 from tests.comparison import bag, physical_plan, tuples
 from tests.conftest import settings
 
@@ -69,6 +70,15 @@ def test_null_keys_match_only_on_request(spark):
     assert bag(lacking(rows, other, ["key"])) == {(2,): 1, (None,): 1}
 
 
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, sample_dir, capsys):
+    reservations = read_table(spark, sample_dir, "reservations")
+    batch = spark.range(2000, 2010).toDF("reservation_id")
+    nearby = in_range_of(reservations, batch, "reservation_id")
+    nearby.explain("formatted")
+    assert "GreaterThanOrEqual(reservation_id,2000)" in capsys.readouterr().out
+    assert bag(nearby) == bag(reservations.join(batch, "reservation_id"))
+
+
 def test_the_expedite_list_is_cut_before_its_shuffle(spark, sample_dir):
     plan = physical_plan(expedite_list(spark, sample_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

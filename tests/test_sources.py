@@ -12,7 +12,8 @@ from stockwright.session import side_by_side
 from stockwright.sources import tables
 from stockwright.sources.extract import read_table, table_path
 from stockwright.sources.schemas import SchemaError
-from stockwright.sources.tables import KeyedTable, Table
+from stockwright.sources.streams import follow
+from stockwright.sources.tables import KeyedTable, Log, Table
 from stockwright.sources.workspace import scratch_space, shared_folder, stage
 from tests.comparison import bag, tuples
 
@@ -22,6 +23,8 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(rows, table_path(str(tmp_path), "sales_item_status"))
     with pytest.raises(SchemaError, match="item_no is string, not int; status is missing"):
         read_table(spark, str(tmp_path), "sales_item_status")
+    with pytest.raises(SchemaError, match="status is missing"):
+        follow(spark, str(tmp_path), "sales_item_status")
 
 
 def test_columns_are_matched_by_name_and_extras_dropped(spark, tmp_path):
@@ -53,7 +56,7 @@ def test_unfinished_writes_stay_invisible(spark, output_dir):
 
 
 def test_a_label_is_written_once(spark, output_dir):
-    table = Table(spark, output_dir, "log")
+    table = Log(spark, output_dir, "log")
     table.append(spark.range(1), "batch-1")
     assert tuples(table.append(spark.range(5), "batch-1")) == [(0,)]
     table.append(spark.range(1), "batch-10")
@@ -65,7 +68,7 @@ def test_reading_before_any_write_fails(spark, output_dir):
         Table(spark, output_dir, "nothing").read()
 
 
-@pytest.mark.parametrize("max_increments", [50, 2])
+@pytest.mark.parametrize("max_increments", [50, 1])
 def test_replacing_keys(spark, output_dir, monkeypatch, max_increments):
     monkeypatch.setattr(tables, "MAX_INCREMENTS", max_increments)
 
@@ -80,8 +83,9 @@ def test_replacing_keys(spark, output_dir, monkeypatch, max_increments):
     assert bag(table().read()) == {("a", 6): 1, (None, 7): 1, ("c", 8): 1, ("kept", 5): 2}
     table().replace(rows("('b', 9), ('b', 9)"), cleared=rows("(NULL, 0), ('c', 0)"), label="last")
     table().replace(rows("('b', 0)"), label="last")
-    assert bag(table().read()) == {("a", 6): 1, ("b", 9): 2, ("kept", 5): 2}
-    assert len(table().current()) == (3 if max_increments == 50 else 1)
+    reader = Table(spark, output_dir, "keyed")
+    assert bag(reader.read()) == {("a", 6): 1, ("b", 9): 2, ("kept", 5): 2}
+    assert len(table().current()) == (3 if max_increments == 50 else 2)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

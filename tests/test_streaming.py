@@ -59,7 +59,7 @@ def test_restarts_do_not_change_the_result(spark, messy_dir, tmp_path, monkeypat
 
     def die_after_the_second_batch(table, *args, **kwargs):
         replace(table, *args, **kwargs)
-        if sum(version.kind == "increment" for version in table.versions()) == 2:
+        if sum(version.kind == "patch" for version in table.versions()) == 2:
             raise RuntimeError("killed")
 
     for third, fault in enumerate([die_before_the_last_write, die_after_the_second_batch]):
