@@ -6,17 +6,22 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.catalog import all_queries, summary
 from stockwright.clock import today
 from stockwright.plans.forecast import forecast_backfill
+from stockwright.plans.loads.feed import ControlTotalError
 from stockwright.plans.nightly import run_nightly
 from stockwright.session import open_session
+from stockwright.sources.schemas import SchemaError
 from stockwright.sources.tables import Table
 from stockwright.sources.workspace import scratch_space
 
 PREVIEW_ROWS = 40
+# Failures that the data causes. Their message says what to repair, and a traceback would bury it.
+BAD_INPUT = (SchemaError, ControlTotalError, SparkRuntimeException)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,8 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockwright").setLevel(logging.INFO)
     spark = open_session()
-    with scratch_space(spark):
-        arguments.action(spark, arguments).show(PREVIEW_ROWS)
+    try:
+        with scratch_space(spark):
+            arguments.action(spark, arguments).show(PREVIEW_ROWS)
+    except BAD_INPUT as error:
+        raise SystemExit(f"stockwright: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

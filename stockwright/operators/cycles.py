@@ -11,7 +11,7 @@ from stockwright.operators.joins import lookup, pile
 from stockwright.sources.workspace import stage
 
 # Steps taken in one Spark action before the result is stored and tested for convergence.
-STEPS_PER_ROUND = 6
+STEPS_PER_PASS = 6
 # Layers that are peeled off the top and the bottom of a graph before cycles are looked for.
 OUTER_LAYERS = 4
 
@@ -75,7 +75,7 @@ def _first_relatives(links: DataFrame) -> DataFrame:
             "downwards", "material AS listener", "explode(array(material, mark.material)) AS source"
         )
         routes = pile([arcs, extra.withColumnRenamed("source", "material")])
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_PASS):
             marks = (
                 lookup(routes, marks, ["downwards", "material"], "inner")
                 .groupBy("downwards", "listener")

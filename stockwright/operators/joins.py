@@ -21,9 +21,10 @@ def lookup(
     only if both sides come straight out of a shuffle and nothing afterwards relies on the join's
     partitioning. A ``table`` that was just aggregated by the join key fails that test, and the
     whole key lands in one task. Joining on the key's hash as well gives the join a shuffle of
-    its own, so the split always applies. Spark still broadcasts a side that it measures as small.
+    its own, so that the split applies. Spark still broadcasts a side that it measures as small.
     """
-    route = f"hash({', '.join(on)})"
+    # With the join type in the hash, a filter by a key and a lookup by it also shuffle apart.
+    route = f"hash({', '.join(on)}, '{how}')"
     theirs = {key: f"_their_{key}" for key in on}
     others = [column for column in table.columns if column not in theirs]
     renamed = table.selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stockwright.functions import named
 from stockwright.functions.keys import complete
 from stockwright.functions.quantities import total
-from stockwright.operators.cycles import STEPS_PER_ROUND, mutual_groups
+from stockwright.operators.cycles import STEPS_PER_PASS, mutual_groups
 from stockwright.operators.joins import lookup, pile
 from stockwright.session import side_by_side
 from stockwright.sources.tables import Log
@@ -58,7 +58,7 @@ def waves(seed: DataFrame, advance: Transform) -> DataFrame:
     found, steps = [], [seed.selectExpr("*", "0 AS wave")]
     front, wave = seed, 0
     while True:
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_PASS):
             front, wave = advance(front), wave + 1
             steps.append(front.selectExpr("*", f"{wave} AS wave"))
         found.append(stage(pile(steps)))

@@ -34,7 +34,7 @@ def load_lines(feed: DataFrame, accepted: Log, quarantine: Log) -> DataFrame:
     parsed = stage(parse_lines(feed))
 
     def add(table: Log, lines: DataFrame) -> DataFrame:
-        table.append_unseen(lines, ["line_id"])
+        table.append_unseen(lines, "line_id")
         return table.read()
 
     good, bad = side_by_side(

@@ -64,7 +64,7 @@ def fit_lateness(outcomes: DataFrame) -> PipelineModel:
     prior = outcomes.sparkSession.sql("VALUES (0D, 1L), (1D, 1L) AS prior(label, count)")
     stages = [
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**13),
-        LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
+        LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(pile([counted, prior]))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from stockwright.functions import named
-from stockwright.operators.joins import lookup, pile
+from stockwright.operators.joins import in_range_of, lookup, pile
 from stockwright.sources.workspace import fresh_folder, matching_paths
 
 log = logging.getLogger(__name__)
@@ -132,9 +132,11 @@ class Log(Table):
         """Add rows and return them as written."""
         return self._write_once(lambda: rows, APPEND, label)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
-        """Add the rows, one per key, whose key the log does not hold yet."""
-        return self.append(lookup(rows, self.read(), key, "anti") if self.exists() else rows, label)
+    def append_unseen(self, rows: DataFrame, id_column: str, label: str = "") -> DataFrame:
+        """Add the rows, one per id, whose id the log does not hold yet."""
+        if self.exists():
+            rows = lookup(rows, in_range_of(self.read(), rows, id_column), [id_column], "anti")
+        return self.append(rows, label)
 
 
 class KeyedTable(Table):

@@ -47,7 +47,7 @@ class BalanceStream(StreamJob):
         parsed = parse_lines(batch)
         side_by_side(
             self.spark,
-            partial(self.quarantine.append_unseen, rejected_lines(parsed), ["line_id"], label),
+            partial(self.quarantine.append_unseen, rejected_lines(parsed), "line_id", label),
             partial(self._reproject, accepted_lines(parsed), label),
         )
 

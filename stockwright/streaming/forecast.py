@@ -10,7 +10,7 @@ from stockwright.functions.horizon import in_horizon
 from stockwright.functions.keys import DEMAND_KEY, ITEM
 from stockwright.operators import sales
 from stockwright.operators.forecast import forecast_for, skeleton
-from stockwright.operators.joins import having, lookup, pile
+from stockwright.operators.joins import having, in_range_of, lookup, pile
 from stockwright.operators.production import forecast_keys
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
 from stockwright.sources.tables import KeyedTable, Log, Table
@@ -50,7 +50,7 @@ class ForecastStream(StreamJob):
         scheduled = batch.where(in_horizon("schedule_date", self.as_of)).selectExpr(
             *ITEM, "schedule_date", "scheduled_qty"
         )
-        shipped = sales.counted_per_header(batch.where("delivered_qty <> 0"), headers)
+        shipped = sales.counted_per_header(batch, in_range_of(headers, batch, "delivery_id"))
         new = self.movements.append(having(pile([scheduled, shipped]), counted, ITEM), label)
         keys = having(counted, new, ITEM).selectExpr(*DEMAND_KEY).distinct()
         items = lookup(counted, keys, DEMAND_KEY, "semi")

@@ -235,7 +235,7 @@ def test_a_forecast_of_another_date_is_rebuilt_and_not_patched(spark, extract_of
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", "a,b", "a;b", "\t", '"', '""', 'say "hi"', '"a",', "'"),
     *("\\", '\\"', "\\N", "null", "#note", "one\ntwo", "one\r\ntwo", "one\rtwo", "end\r", "\n"),
-    *("﻿mark", "部品🔩", " ", "nul\x00byte", "\x00"),
+    *("\ufeffmark", "部品🔩", "\u2028", "nul\x00byte", "\x00"),
 ]
 
 

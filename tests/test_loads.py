@@ -37,7 +37,7 @@ LINES = {
     "P;M;20240115;-;1;1;1;1": "bad_number",
     "P;M;20240115;1;1.0000;1;1;1": "bad_number",
     "P;M;20240115;1;1;1000000000000000;1;1": "bad_number",
-    "P;M;20240115;1;1;1; 1;1": "bad_number",
+    "P;M;20240115;1;1;1;\u00a01;1": "bad_number",
 }
 FEED = [{"line_id": number, "raw_line": line} for number, line in enumerate(LINES)]
 

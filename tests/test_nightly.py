@@ -61,3 +61,9 @@ def test_command_line(spark, extract_of, output_dir, capsys):
     assert "2024-02-29" in capsys.readouterr().out
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
+
+
+def test_the_command_line_reports_bad_input_briefly(spark, extract_of):
+    data_dir = extract_of(daily_balance=[*DAYS, balance("A", 0, 11)])
+    with pytest.raises(SystemExit, match="location P1, material A on 2024-01-15"):
+        main(["run", "line_of_balance", "--data", data_dir, "--as-of", "2024-01-15"])

@@ -53,6 +53,7 @@ def test_a_hot_key_is_split_between_two_aggregates_by_that_key(spark, spread_out
     result = lookup(rows, counts, ["key"], how).groupBy("key").max()
     small_thresholds = {
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }

@@ -23,14 +23,14 @@ from tests.builders import AS_OF, arrow_table, stored_rows
 from tests.comparison import assert_matches, bag, run_sql
 from tests.conftest import settings
 
-# Each job with the tables that it streams and the further arguments that it takes.
+# Each job with the further arguments that it takes.
 JOBS = {
-    ForecastStream: (["schedule_lines", "delivery_items"], lambda static: (static, AS_OF)),
-    BalanceStream: (["balance_feed"], lambda static: (static.daily_balance, AS_OF)),
-    ProductionStream: (["reservation_changes"], lambda static: (static.reservations, AS_OF)),
-    ActivityStream: (["reservation_changes"], lambda static: ()),
-    RescheduleStream: (["reservation_changes"], lambda static: (static.reservations,)),
-    UnmatchedStream: (["delivery_items", "deliveries"], lambda static: ()),
+    ForecastStream: lambda static: (static, AS_OF),
+    BalanceStream: lambda static: (static.daily_balance, AS_OF),
+    ProductionStream: lambda static: (static.reservations, AS_OF),
+    ActivityStream: lambda static: (),
+    RescheduleStream: lambda static: (static.reservations,),
+    UnmatchedStream: lambda static: (),
 }
 
 
@@ -44,7 +44,7 @@ def land(folder: Path, data_dir: str, table: str, third: int) -> None:
 
 @pytest.mark.parametrize("job_type", JOBS, ids=lambda job_type: job_type.name)
 def test_restarts_do_not_change_the_result(spark, messy_dir, tmp_path, monkeypatch, job_type):
-    tables, arguments = JOBS[job_type]
+    tables, arguments = job_type.inputs, JOBS[job_type]
     static = read_extract(spark, messy_dir, *SCHEMAS)
     replace = KeyedTable.replace
 
@@ -86,3 +86,26 @@ def test_a_table_of_many_files_is_replayed_in_place_in_utc_hours(spark, messy_di
         activity = stream_change_activity(spark, str(tmp_path), str(output))
     assert_matches(activity, messy_dir, "stream_change_activity")
     assert not list(output.glob("*/replayed"))
+
+
+def test_a_running_job_withdraws_an_item_when_its_header_comes(spark, tmp_path):
+    def arrive(table, *postings):
+        rows = [{"delivery_id": name, "posted_at": posted_at} for name, posted_at in postings]
+        pq.write_table(arrow_table(table, rows), tmp_path / "incoming")
+        (tmp_path / "incoming").rename(tmp_path / table / "part.parquet")
+        query.processAllAvailable()
+        return bag(job.result().select("delivery_id"))
+
+    job = UnmatchedStream(spark, str(tmp_path / "output"))
+    for table in job.inputs:
+        (tmp_path / table).mkdir()
+    streams = [follow(spark, str(tmp_path / table), table) for table in job.inputs]
+    query = job.start(*streams, interval="1 second")
+    try:
+        query.processAllAvailable()
+        items = [(name, "2024-01-10T12:00:00Z") for name in ("D1", "D2", "D2")]
+        assert arrive("delivery_items", *items) == {("D1",): 1, ("D2",): 2}
+        headers = [("D1", "2024-01-11T12:00:00Z"), ("D2", "2024-01-09T11:59:59Z")]
+        assert arrive("deliveries", *headers) == {("D2",): 2}
+    finally:
+        query.stop()
