@@ -74,10 +74,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def latest_revisions(accepted: DataFrame) -> DataFrame:
-    """Per series and day, the figures of the highest ``line_id``, whatever the arrival order."""
+    """Per series and day, the line with the highest ``line_id``, whatever the arrival order."""
     return (
         accepted.groupBy(SERIES_DAY)
-        .agg(*named(winner=f"max_by(struct({', '.join(FIGURES)}), line_id)"))
+        .agg(*named(winner=f"max_by(struct({', '.join(FIGURES)}, line_id), line_id)"))
         .selectExpr(*SERIES_DAY, "winner.*")
     )
 

@@ -19,7 +19,12 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 class Measure(NamedTuple):
-    """A window function that can be evaluated in parts, as four expression templates."""
+    """A window function that can be evaluated in parts, as four expression templates.
+
+    ``within`` is the function over one part's rows and ``summary`` reduces a part to one value.
+    ``across`` turns the summaries of a group into what each part lacks, and ``combined`` adds
+    that to the result within the part.
+    """
 
     within: str
     summary: str

@@ -10,9 +10,10 @@ from stockwright.functions.horizon import day, in_key_window
 from stockwright.functions.keys import SERIES
 from stockwright.functions.quantities import qty, total
 from stockwright.operators.joins import lookup
-from stockwright.operators.ordered import group_sum, in_order, running_sum
+from stockwright.operators.ordered import cut, group_sum, measured, running_sum
 from stockwright.sources.extract import read_table
 from stockwright.sources.schemas import RESERVATION_COLUMNS
+from stockwright.sources.workspace import stage
 
 
 def exclusion_counts(reservations: DataFrame, as_of: date) -> DataFrame:
@@ -45,22 +46,23 @@ def usual_quantities(reservations: DataFrame, as_of: date, min_history: int) ->
         .groupBy("material", "required_qty")
         .agg(*named(lines="count(*)"))
     )
+    by_quantity = cut(counts, ["material"], ["required_qty"])
     typical = (
-        _middle_rows(counts, ["required_qty"])
+        _middle_rows(by_quantity, "required_qty")
         .where(f"all_lines >= {min_history}")
         .selectExpr("material", "required_qty AS typical_qty")
     )
-    distances = lookup(counts, typical, ["material"], "inner").selectExpr(
-        "*", f"{qty('abs(required_qty - typical_qty)')} AS spread_qty"
+    distances = lookup(by_quantity, typical, ["material"], "inner").selectExpr(
+        "material", "typical_qty", "lines", f"{qty('abs(required_qty - typical_qty)')} AS distance"
     )
-    spread = _middle_rows(distances, ["spread_qty"])
-    return spread.selectExpr("material", "typical_qty", "spread_qty")
+    spread = _middle_rows(cut(distances, ["material"], ["distance"]), "distance")
+    return spread.selectExpr("material", "typical_qty", "distance AS spread_qty")
 
 
-def _middle_rows(counts: DataFrame, order: list[str]) -> DataFrame:
+def _middle_rows(parts: DataFrame, value: str) -> DataFrame:
     """For each material, the one row at which its running count of ``lines`` reaches half."""
-    return in_order(
-        counts, ["material"], order, so_far=running_sum("lines"), all_lines=group_sum("lines")
+    return measured(
+        parts, ["material"], [value], so_far=running_sum("lines"), all_lines=group_sum("lines")
     ).where("2 * so_far >= all_lines AND 2 * (so_far - lines) < all_lines")
 
 
@@ -117,5 +119,5 @@ def reservation_outliers(
 ) -> DataFrame:
     """Flag open reservations far above their material's usual quantity, such as unit mix-ups."""
     reservations = read_table(spark, data_dir, "reservations")
-    usual = usual_quantities(reservations, as_of, min_history)
+    usual = stage(usual_quantities(reservations, as_of, min_history))
     return oversized_lines(reservations, usual, spreads)

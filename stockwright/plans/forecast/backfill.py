@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.functions import named
+from stockwright.functions.demand import IS_OPEN, makes_key
 from stockwright.functions.horizon import day
+from stockwright.functions.keys import DEMAND_KEY
 from stockwright.operators.forecast import forecast_for
-from stockwright.operators.production import forecast_keys
 from stockwright.operators.sales import OpenSales, open_sales
 from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
@@ -25,14 +27,16 @@ def snapshot(spark: SparkSession, output_dir: str, planning_date: date) -> Table
 
 
 def write_snapshots(extract: Extract, output_dir: str, planning_dates: Sequence[date]) -> None:
-    """Write or replace the dates' snapshots. The sales tables are joined once for all of them."""
+    """Write or replace the dates' snapshots. The inputs are read once for all of them."""
     spark = extract.reservations.sparkSession
-    sales = open_sales(extract)
-    if len(planning_dates) > 1:
-        sales = OpenSales(*side_by_side(spark, *(partial(stage, part) for part in sales)))
+    covered = {f"on_{as_of:%Y%m%d}": f"bool_or({makes_key(as_of)})" for as_of in planning_dates}
+    coverage = extract.reservations.where(IS_OPEN).groupBy(DEMAND_KEY).agg(*named(**covered))
+    shared = [coverage, *open_sales(extract)]
+    coverage, *sales = side_by_side(spark, *(partial(stage, rows) for rows in shared))
 
     def write(as_of: date) -> None:
-        forecast = forecast_for(forecast_keys(extract.reservations, as_of), sales, as_of)
+        keys = coverage.where(f"on_{as_of:%Y%m%d}").selectExpr(*DEMAND_KEY)
+        forecast = forecast_for(keys, OpenSales(*sales), as_of)
         rows = forecast.selectExpr(f"{day(as_of)} AS planning_date", "*")
         snapshot(spark, output_dir, as_of).publish(rows)
 
@@ -62,5 +66,6 @@ def forecast_backfill(
     extract = read_extract(spark, data_dir, *DEMAND_TABLES)
     wanted = sorted(set(planning_dates))
     due = [as_of for as_of in wanted if rerun or not snapshot(spark, output_dir, as_of).exists()]
-    write_snapshots(extract, output_dir, due)
+    if due:
+        write_snapshots(extract, output_dir, due)
     return read_history(spark, output_dir)

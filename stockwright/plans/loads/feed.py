@@ -21,7 +21,7 @@ from stockwright.operators.feed import (
 from stockwright.operators.joins import having, lookup, pile
 from stockwright.session import side_by_side
 from stockwright.sources.extract import read_extract, read_table
-from stockwright.sources.tables import KeyedTable, Log, Table
+from stockwright.sources.tables import KeyedTable, Log
 from stockwright.sources.workspace import stage
 
 
@@ -94,12 +94,20 @@ def balance_feed_load(
 def balance_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's revised and new days into a stored copy of the daily balance.
 
-    The first merge starts from the extract's table, and later ones from the stored copy.
+    The first merge makes the copy from the extract. Later ones write only the days they revise,
+    and skip a line if the stored day already comes from a higher ``line_id``.
     """
     extract = read_extract(spark, data_dir, "daily_balance", "balance_feed")
-    table = Table(spark, output_dir, "revised_balance")
-    current = table.read().drop("action") if table.exists() else extract.daily_balance
-    return table.publish(upsert_days(current, _revisions(extract.balance_feed)))
+    table = KeyedTable(spark, output_dir, "revised_balance", SERIES_DAY)
+    revisions = _revisions(extract.balance_feed)
+    if not table.exists():
+        return table.publish(upsert_days(extract.daily_balance, revisions)).drop("line_id")
+    stored = table.read().drop("action")
+    earlier = stored.where("line_id IS NOT NULL").selectExpr(*SERIES_DAY, "line_id AS stored_id")
+    newer = revisions.join(earlier, SERIES_DAY, "left").where("(line_id < stored_id) IS NOT TRUE")
+    merged = upsert_days(stored, newer.drop("stored_id"))
+    table.replace(merged.where("action <> 'kept'"))
+    return merged.drop("line_id")
 
 
 def balance_net_change(

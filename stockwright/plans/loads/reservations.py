@@ -8,23 +8,19 @@ from stockwright.operators.joins import having, lacking, pile
 from stockwright.operators.ordered import cut, following, measured, previous, running_sum
 from stockwright.sources.extract import read_extract
 from stockwright.sources.schemas import RESERVATION_COLUMNS
-from stockwright.sources.tables import Table
+from stockwright.sources.tables import KeyedTable, Table
 
 MERGED_COLUMNS = [*RESERVATION, *RESERVATION_COLUMNS, "line_text", "last_change_id"]
 HISTORY_COLUMNS = [*RESERVATION, "version", *RESERVATION_COLUMNS, "valid_from", "valid_to"]
 
 
-def merge_changes(table: Table, reservations: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge changes into the stored copy, which starts from ``reservations``; return its rows.
+def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``current`` after the changes that are newer than their ``last_change_id``.
 
-    A deleted reservation stays in the stored table, marked ``removed``, with the id of its
-    delete. An older change that comes later therefore cannot revive it, and the log may be
-    applied in portions, in any order, or twice.
+    A deleted reservation stays, marked ``removed``, with the id of its delete. An older change
+    that comes later therefore cannot revive it, and the log may be applied in portions, in any
+    order, or twice.
     """
-    if table.exists():
-        current = table.read()
-    else:
-        current = reservations.selectExpr("*", "bigint(NULL) AS last_change_id", "false AS removed")
     latest = latest_changes(changes).withColumnRenamed("change_id", "last_change_id")
     changing = [*RESERVATION_COLUMNS, "last_change_id", "removed"]
     offered = latest.selectExpr(*RESERVATION, f"struct({', '.join(changing)}) AS offer")
@@ -35,8 +31,20 @@ def merge_changes(table: Table, reservations: DataFrame, changes: DataFrame) ->
         *RESERVATION, "line_text", *newest
     )
     added = latest.join(current, RESERVATION, "anti")
-    written = table.publish(pile([known, added]).selectExpr(*MERGED_COLUMNS, "removed"))
-    return written.where("NOT removed").drop("removed")
+    return pile([known, added]).selectExpr(*MERGED_COLUMNS, "removed")
+
+
+def merge_changes(table: KeyedTable, reservations: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge changes into the stored copy and return its reservations.
+
+    The first merge makes the copy from ``reservations``. Later ones write only the rows they touch.
+    """
+    if table.exists():
+        table.replace(apply_changes(having(table.read(), changes, RESERVATION), changes))
+    else:
+        copy = reservations.selectExpr("*", "bigint(NULL) AS last_change_id", "false AS removed")
+        table.publish(apply_changes(copy, changes))
+    return table.read().where("NOT removed").drop("removed")
 
 
 def versions(reservations: DataFrame, changes: DataFrame) -> DataFrame:
@@ -77,7 +85,7 @@ def reservation_merge(
 ) -> DataFrame:
     """Bring a stored copy of the reservations up to date from their change log."""
     extract = read_extract(spark, data_dir, "reservations", "reservation_changes")
-    table = Table(spark, output_dir, "reservations")
+    table = KeyedTable(spark, output_dir, "reservations", RESERVATION)
     return merge_changes(table, extract.reservations, extract.reservation_changes)
 
 

@@ -11,8 +11,8 @@ from stockwright.plans import loads
 from stockwright.plans.loads.feed import ControlTotalError
 from stockwright.plans.loads.reservations import merge_changes
 from stockwright.sources.extract import read_table
-from stockwright.sources.tables import Log, Table
-from tests.builders import AS_OF, change, frame, numbered, reservation, stored_rows
+from stockwright.sources.tables import KeyedTable, Log, Table
+from tests.builders import AS_OF, balance, change, frame, numbered, reservation, stored_rows
 from tests.comparison import assert_matches, bag, tuples
 
 # Made-up feed lines, most of them broken on purpose, with the status that each must get.
@@ -75,6 +75,22 @@ def test_merging_a_feed_again_changes_nothing(spark, messy_dir, output_dir):
     assert second.where("action = 'inserted'").isEmpty()
 
 
+def test_a_line_in_a_later_feed_does_not_beat_a_higher_one(spark, extract_of, output_dir):
+    def merge(**line_ids):
+        feed = [
+            {"line_id": number, "raw_line": f"P1;{material};20240115;{number};0;0;0;0"}
+            for material, number in line_ids.items()
+        ]
+        data_dir = extract_of(balance_feed=feed, daily_balance=[balance("A", 0)] * 2)
+        merged = loads.balance_upsert(spark, data_dir, output_dir)
+        return sorted(tuples(merged.select("material", "opening_actual", "action")))
+
+    assert merge(A=5, B=6) == [("A", 5, "updated"), ("B", 6, "inserted")]
+    assert merge(A=4, B=7, C=1) == [("A", 5, "kept"), ("B", 7, "updated"), ("C", 1, "inserted")]
+    stored = Table(spark, output_dir, "revised_balance").read()
+    assert bag(stored.select("material", "opening_actual")) == bag([("A", 5), ("B", 7), ("C", 1)])
+
+
 def test_the_patched_projection_equals_a_full_one(spark, messy_dir, output_dir):
     loads.balance_net_change(spark, messy_dir, output_dir=output_dir)
     stored = Table(spark, output_dir, "running_balance").read()
@@ -84,7 +100,7 @@ def test_the_patched_projection_equals_a_full_one(spark, messy_dir, output_dir):
 def test_the_log_may_be_merged_in_any_order_and_twice(spark, messy_dir, output_dir):
     log = stored_rows(messy_dir, "reservation_changes")
     random.Random(3).shuffle(log)
-    table = Table(spark, output_dir, "reservations")
+    table = KeyedTable(spark, output_dir, "reservations", ["reservation_id"])
     reservations = read_table(spark, messy_dir, "reservations")
     for portion in (log[0::3], log[1::3], log[2::3], log[0::3]):
         merged = merge_changes(table, reservations, frame(spark, "reservation_changes", portion))
