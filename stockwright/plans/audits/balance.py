@@ -84,19 +84,22 @@ def variance_summary(differences: DataFrame) -> DataFrame:
 def balance_chain_breaks(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Find where and why each series' projection breaks, before the balance job runs into it."""
+    """Name the first day to repair in each series whose balances would otherwise become null.
+
+    Reasons are no_anchor (no row on the planning date), gap, null_value and conflict.
+    """
     return first_breaks(read_table(spark, data_dir, "daily_balance"), as_of)
 
 
 def stored_balance_audit(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Check stored balances against the rules, to find days that are stale or half-updated."""
+    """Count per date the stored starts and ends that do not follow from the table's own figures."""
     return stale_balances(read_table(spark, data_dir, "daily_balance"), as_of)
 
 
 def stock_count_variance(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Compare each morning's count with the previous day's end, to find unreliable series."""
+    """Score each series by how far its physical counts have strayed from the stock expected."""
     return variance_summary(count_differences(read_table(spark, data_dir, "daily_balance"), as_of))

@@ -40,7 +40,7 @@ def netting_bridge(cells: DataFrame) -> DataFrame:
 def unplanned_sales_demand(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Report open sales demand that the forecast drops because no reservation makes its key."""
+    """Show the sales that never reach the forecast, since nothing is reserved under their key."""
     extract = read_extract(spark, data_dir, *DEMAND_TABLES)
     keys = forecast_keys(extract.reservations, as_of)
     return dropped_sales(sales_cells(open_sales(extract), as_of), keys)
@@ -49,5 +49,8 @@ def unplanned_sales_demand(
 def forecast_netting_bridge(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Reconcile each key's gross scheduled quantity to its published forecast, step by step."""
+    """Explain, per key, the distance between all that is scheduled and what the forecast shows.
+
+    Equal quantities collapse, deliveries are netted, and negative months are floored.
+    """
     return netting_bridge(planned_sales(read_extract(spark, data_dir, *DEMAND_TABLES), as_of))

@@ -106,7 +106,7 @@ def duplicate_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reservation_exclusions(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Explain per location how many reservations the forecast's key filter rejects, and why."""
+    """Account for every reservation: included in the forecast's scope, or which rule kept it out."""
     return exclusion_counts(read_table(spark, data_dir, "reservations"), as_of)
 
 
@@ -117,7 +117,11 @@ def reservation_outliers(
     min_history: int = 20,
     spreads: int = 20,
 ) -> DataFrame:
-    """Flag open reservations far above their material's usual quantity, such as unit mix-ups."""
+    """Catch likely keying errors: open lines many times larger than their material's past ones.
+
+    A line's ``score`` is its distance above the median, in median absolute deviations. Materials
+    with fewer than ``min_history`` past lines, or without any spread, are not judged.
+    """
     reservations = read_table(spark, data_dir, "reservations")
     usual = stage(usual_quantities(reservations, as_of, min_history))
     return oversized_lines(reservations, usual, spreads)

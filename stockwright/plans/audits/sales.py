@@ -112,13 +112,19 @@ def contradicted_statuses(extract: Extract) -> DataFrame:
 def sales_link_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count broken links and repeated keys in the sales tables, and store the offending keys."""
+    """Run ten integrity checks on the sales tables, and store the keys that fail them.
+
+    A missing partner makes demand vanish from the forecast, and a repeated key can multiply it.
+    """
     extract = read_extract(spark, data_dir, *SALES_TABLES)
     findings = Table(spark, output_dir, "sales_link_findings").publish(link_findings(extract))
     return link_summary(extract, findings)
 
 
 def item_status_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find items whose status contradicts their deliveries, so that the forecast misjudges them."""
+    """List item statuses that the shipped quantities do not bear out, with the right status.
+
+    The forecast trusts the status, so each of these keeps finished demand in or open demand out.
+    """
     tables = ("sales_item_status", "schedule_lines", *DELIVERY_TABLES)
     return contradicted_statuses(read_extract(spark, data_dir, *tables))

@@ -27,5 +27,8 @@ def run_balance(
 def line_of_balance(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Roll the counted stock forward and publish start and end stock per series and day."""
+    """Publish the daily balance table with fresh start and end balances from the count onwards.
+
+    Past and undated rows come back as they were, and no row is added or removed.
+    """
     return run_balance(spark, data_dir, output_dir, as_of)

@@ -13,19 +13,23 @@ from stockwright.sources.extract import read_table
 
 
 def opening_balance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Compute the planning date's closing stock for each of its rows, from count and flows."""
+    """Show where each row of the planning date ends, which is what all later days build on."""
     rows = read_table(spark, data_dir, "daily_balance").where(f"balance_date = {day(as_of)}")
     closed = close_planning_day(rows, as_of)
     return closed.selectExpr(*SERIES, "opening_actual", "start_balance", "end_balance")
 
 
 def running_balance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Project end stock with one row per series and day, as far as the chain of days holds."""
+    """Give one end balance per series and day, stopping quietly where the data gives out.
+
+    Unlike the published table it has no repeats or nulls and never fails, so the shortage reports
+    start from it.
+    """
     return projection(read_table(spark, data_dir, "daily_balance"), as_of)
 
 
 def future_dates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """List the days that the balance job will process, in order, with their rows and series.
+    """Show how far the balance data reaches: rows and series per coming date, in date order.
 
     Only the one row per calendar day is numbered in a single task.
     """

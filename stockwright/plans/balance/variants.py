@@ -72,21 +72,24 @@ def with_order_requirements(days: DataFrame, lines: DataFrame, as_of: date) -> D
 def line_of_balance_filled(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Project stock across missing days and null flows, so that every series gets a balance."""
+    """Give every series a balance for every day, by reading gaps and nulls as no movement.
+
+    Repeated days are merged by their greatest values, and ``filled`` marks days that had no row.
+    """
     return filled_days(read_table(spark, data_dir, "daily_balance"), as_of)
 
 
 def lost_demand_balance(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Project stock when unmet requirements are lost instead of carried as negative stock."""
+    """Show the balance for materials whose customers do not wait, and what is lost each day."""
     return without_backorders(line_of_balance_filled(spark, data_dir, as_of))
 
 
 def balance_from_orders(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Project stock with requirements taken from open reservations and open sales orders."""
+    """Show how stock develops if the real open orders draw on it, not the stored requirements."""
     extract = read_extract(spark, data_dir, "daily_balance", *DEMAND_TABLES)
     days = filled_days(extract.daily_balance, as_of)
     return with_order_requirements(days, demand_lines(extract), as_of)

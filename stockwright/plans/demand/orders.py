@@ -88,23 +88,23 @@ def on_time_in_full(extract: Extract, as_of: date) -> DataFrame:
 
 
 def open_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what is still to ship per item and date, using each delivery once, oldest date first."""
+    """List the quantities that customers are still owed, per item and schedule date."""
     return order_book(read_extract(spark, data_dir, *SALES_TABLES))
 
 
 def total_demand(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Add production and sales demand per month, including materials that are only sold."""
+    """Give the monthly picture that the forecast lacks: reserved plus sold, for all materials."""
     return monthly_totals(demand_lines(read_extract(spark, data_dir, *DEMAND_TABLES)), as_of)
 
 
 def backlog_aging(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Split the overdue demand that the forecast lumps into this month by age and source."""
+    """Tell recent delays from long-forgotten lines among the demand that is already past due."""
     return overdue_by_age(demand_lines(read_extract(spark, data_dir, *DEMAND_TABLES)), as_of)
 
 
 def delivery_performance(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Measure the share of scheduled dates met on time and in full, per customer and month."""
+    """Rate how each customer was served month by month: dates kept in full out of dates given."""
     extract = read_extract(spark, data_dir, "sales_orders", "schedule_lines", *DELIVERY_TABLES)
     return on_time_in_full(extract, as_of)

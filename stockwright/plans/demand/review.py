@@ -128,13 +128,16 @@ def over_working_days(cells: DataFrame, as_of: date) -> DataFrame:
 
 
 def demand_rollup(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Total forecast quantity and value per quarter, location and demand type, with subtotals."""
+    """Condense the forecast into quarters, in quantity and at cost, from detail to grand total."""
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "material_sites")
     return quarterly_subtotals(positive_cells(extract, as_of), extract.material_sites, as_of)
 
 
 def material_abc(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Rank each location's materials by the value of their forecast, and class them A, B or C."""
+    """Sort materials into A, B and C by forecast value, so that attention goes where money is.
+
+    At each location, class A fills the first 80% of the value and class B the next 15%.
+    """
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "material_sites")
     return value_classes(positive_cells(extract, as_of), extract.material_sites)
 
@@ -142,7 +145,7 @@ def material_abc(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 def forecast_stock_cover(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Set the counted stock against the forecast, to see how many months each material lasts."""
+    """Count the forecast months that present stock alone can serve, and what remains after it."""
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "daily_balance")
     stock = counted_stock(extract.daily_balance, as_of)
     return months_of_cover(positive_cells(extract, as_of), stock)
@@ -151,6 +154,6 @@ def forecast_stock_cover(
 def forecast_daily_spread(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Break the monthly forecast into working-day quantities, the grain of the line of balance."""
+    """Turn forecast months into an even load per working day, for use in daily planning."""
     extract = read_extract(spark, data_dir, *DEMAND_TABLES)
     return over_working_days(positive_cells(extract, as_of), as_of)

@@ -94,15 +94,15 @@ def frequent_materials(reservations: DataFrame) -> DataFrame:
 def approx_demand_breadth(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Estimate how many materials and orders have open production demand, by location and month."""
+    """Gauge how varied the open production work is: distinct materials and orders, within 5%."""
     return distinct_counts(read_table(spark, data_dir, "reservations"), as_of)
 
 
 def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of order-to-shipment time per ship mode and month."""
+    """Gauge how long customers wait for shipment, typically and at worst, by mode and month."""
     return lead_time_percentiles(read_extract(spark, data_dir, "sales_orders", *DELIVERY_TABLES))
 
 
 def approx_busy_materials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the materials behind at least one percent of a location's reservation lines."""
+    """Spot each location's heavy hitters: materials on about 1% or more of its lines."""
     return frequent_materials(read_table(spark, data_dir, "reservations"))

@@ -57,7 +57,7 @@ def forecast_backfill(
     planning_dates: Sequence[date] = DEFAULT_DATES,
     rerun: bool = False,
 ) -> DataFrame:
-    """Run the forecast for several planning dates and keep each result in one history table.
+    """Build up a history of forecasts, one snapshot per planning date, and return all of it.
 
     Dates that already have a snapshot are skipped, so a stopped backfill resumes where it was.
     With ``rerun`` their snapshots are replaced; those of other dates are never touched.

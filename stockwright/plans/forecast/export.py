@@ -39,7 +39,10 @@ def read_export(table: Table) -> DataFrame:
 def forecast_export(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the forecast as CSV files, one line per key and month, and read them back."""
+    """Write the forecast as CSV in long form for downstream systems, and return what they get.
+
+    The result is read back from the files, so it shows that nothing was lost in them.
+    """
     table = Table(spark, output_dir, "forecast_export")
     write_export(build_forecast(read_extract(spark, data_dir, *DEMAND_TABLES), as_of), table, as_of)
     return read_export(table)

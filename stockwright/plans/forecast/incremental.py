@@ -101,11 +101,11 @@ def demand_forecast_incremental(
     output_dir: str | None = None,
     days_behind: int = 7,
 ) -> DataFrame:
-    """Update a stored forecast for new deliveries and changed reservations, and report each key.
+    """Patch the stored forecast between nightly runs, and tell what happened to each key.
 
-    The stored forecast lacks the change log and the deliveries posted in the ``days_behind``
-    UTC days before the planning date or later. Unless the stored one is of this planning date,
-    that forecast is built and stored first.
+    The stored forecast lacks the change log and the deliveries posted in the ``days_behind`` UTC
+    days before the planning date or later. Unless the stored one is of this planning date, that
+    forecast is built and stored first.
     """
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "reservation_changes")
     is_new = f"posted_at >= TIMESTAMP '{as_of - timedelta(days_behind)} 00:00:00Z'"

@@ -31,16 +31,20 @@ def run_forecast(
 def demand_forecast(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish open demand per location, material and demand type for this month and 18 more."""
+    """Publish the forecast: a row per demand key, with nineteen month columns and a load time.
+
+    Reservations decide which keys appear, and unfinished sales orders fill the cells.
+    """
     return run_forecast(spark, data_dir, output_dir, as_of)
 
 
 def production_forecast(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish production demand in the forecast's layout, to show what sales figures overwrite.
+    """Publish a twin of the forecast whose cells hold reserved instead of sold quantities.
 
-    A negative month is raised to 0, and its remainder is not carried on.
+    The forecast itself never shows them. A negative month is raised to 0, and its remainder is not
+    carried on.
     """
     cells = production_cells(read_table(spark, data_dir, "reservations"), as_of)
     forecast = pivot_horizon(clamp_negative(cells, "qty"))

@@ -29,24 +29,34 @@ from stockwright.sources.extract import (
 
 
 def open_reservations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """List the reservation lines that still count as demand, with open quantity and month."""
+    """Show which reservations planning still has to serve, by how much, and in which bucket.
+
+    Over-withdrawn lines have a negative ``open_qty``; undated and very distant ones have no
+    bucket.
+    """
     lines = open_lines(read_table(spark, data_dir, "reservations"), as_of)
     return lines.selectExpr("reservation_id", *DEMAND_KEY, "required_date", "open_qty", "bucket")
 
 
 def demand_keys(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Find the combinations of location, material and demand type that the forecast covers."""
+    """Show the forecast's scope: every demand key that gets a row in it.
+
+    A key needs an open, non-zero reservation between a year ago and 18 months ahead.
+    """
     return forecast_keys(read_table(spark, data_dir, "reservations"), as_of)
 
 
 def production_demand(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Total the open reservations per forecast key and month."""
+    """Total the open reservations per forecast key and bucket, negative results included."""
     cells = production_cells(read_table(spark, data_dir, "reservations"), as_of)
     return cells.where(complete(DEMAND_KEY))
 
 
 def delivered_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total all deliveries per order item as the forecast does, once per delivery header."""
+    """Show how much each order item has shipped so far in the forecast's eyes.
+
+    A delivery row counts once for each of its headers, so not at all if it has none.
+    """
     extract = read_extract(spark, data_dir, *DELIVERY_TABLES)
     headers = header_counts(extract.deliveries)
     return delivered_totals(counted_per_header(extract.delivery_items, headers))
@@ -55,7 +65,7 @@ def delivered_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_schedule_lines(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List the scheduled quantities of unfinished items per demand key and month.
+    """Show the individual quantities from which the forecast's sales cells are added up.
 
     Equal quantities of one item in one month count once, as they do in the forecast.
     """
@@ -66,13 +76,13 @@ def open_schedule_lines(
 
 
 def sales_demand(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Net deliveries against schedules per forecast key and month, before the floor at zero."""
+    """Show what is scheduled and netted in each forecast cell; the difference may be negative."""
     cells = planned_sales(read_extract(spark, data_dir, *DEMAND_TABLES), as_of)
     return cells.selectExpr(*CELL, "scheduled_qty", "netted_qty", "qty")
 
 
 def overlay_demand(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Show production and sales demand side by side for every cell, with the surviving value."""
+    """Lay out all nineteen buckets of each key with both kinds of demand, and the one that wins."""
     extract = read_extract(spark, data_dir, *DEMAND_TABLES)
     return overlay(
         production_cells(extract.reservations, as_of), sales_cells(open_sales(extract), as_of)

@@ -83,7 +83,10 @@ def _revisions(feed: DataFrame) -> DataFrame:
 def balance_feed_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse the feed's raw lines into a typed table, and quarantine bad lines with a reason."""
+    """Store each feed line once: typed if it is valid, otherwise in quarantine with its fault.
+
+    The job fails unless the two tables together account for every distinct line that it read.
+    """
     return load_lines(
         read_table(spark, data_dir, "balance_feed"),
         Log(spark, output_dir, "feed_accepted"),
@@ -92,7 +95,7 @@ def balance_feed_load(
 
 
 def balance_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed's revised and new days into a stored copy of the daily balance.
+    """Apply the feed to a stored copy of the daily balance; each day's newest valid line wins.
 
     The first merge makes the copy from the extract. Later ones write only the days they revise,
     and skip a line if the stored day already comes from a higher ``line_id``.
@@ -113,7 +116,10 @@ def balance_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def balance_net_change(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Re-project only the series that the feed touches, and report the days that changed."""
+    """Show what a feed does to the projection, day by day, and flag the new shortages.
+
+    The stored projection is patched for the revised series only, and then equals a full rerun.
+    """
     extract = read_extract(spark, data_dir, "daily_balance", "balance_feed")
     table = KeyedTable(spark, output_dir, "running_balance", SERIES)
     old, revisions = side_by_side(

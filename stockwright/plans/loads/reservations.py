@@ -83,7 +83,7 @@ def versions(reservations: DataFrame, changes: DataFrame) -> DataFrame:
 def reservation_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring a stored copy of the reservations up to date from their change log."""
+    """Apply the change log to a stored copy of the reservations and return the current ones."""
     extract = read_extract(spark, data_dir, "reservations", "reservation_changes")
     table = KeyedTable(spark, output_dir, "reservations", RESERVATION)
     return merge_changes(table, extract.reservations, extract.reservation_changes)
@@ -92,7 +92,7 @@ def reservation_merge(
 def reservation_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish every version of every reservation with its validity, to reconstruct past plans."""
+    """Publish what each reservation looked like from when to when, rebuilt from the whole log."""
     extract = read_extract(spark, data_dir, "reservations", "reservation_changes")
     history = versions(extract.reservations, extract.reservation_changes)
     return Table(spark, output_dir, "reservation_history").publish(history)

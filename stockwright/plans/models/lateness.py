@@ -72,7 +72,7 @@ def fit_lateness(outcomes: DataFrame) -> PipelineModel:
 def late_delivery_risk(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn from past items how likely a first shipment is to be late, and score newer items.
+    """Fit and save the lateness model, and give each recent or coming item its chance of delay.
 
     Items due in the six months before this one, or later, are scored and never trained on.
     """

@@ -130,7 +130,7 @@ def _assembled(rows: DataFrame) -> DataFrame:
 def consumption_model(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Train one model of consumption across all series, and test it on the last six months.
+    """Fit and save the usage model, and set its predictions beside the last six months' actuals.
 
     It learns from the six months before those, so the held-out months have no influence on it.
     """

@@ -54,7 +54,7 @@ def segment_means(assigned: DataFrame) -> DataFrame:
 def consumption_segments(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Group materials with a similar seasonal pattern, so that they can share planning rules.
+    """Cluster regular series by when in the year they are used, into at most six segments.
 
     Publishes each segment's mean profile and size, and returns each series' distance from it.
     """

@@ -79,7 +79,7 @@ def size_and_interval(series: DataFrame) -> DataFrame:
 def consumption_variability(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Measure how steady each series' monthly consumption is, and suggest a safety stock."""
+    """Describe the swing in three years of usage, and the safety stock that 95% service needs."""
     extract = read_extract(spark, data_dir, "reservations", "material_sites")
     return with_safety_stock(variability(extract.reservations, as_of), extract.material_sites)
 
@@ -87,7 +87,7 @@ def consumption_variability(
 def consumption_smoothing(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Forecast this month's consumption of regularly used materials by exponential smoothing."""
+    """Predict this month's usage of regular materials, each with its best smoothing weight."""
     series = histories(read_table(spark, data_dir, "reservations"), as_of)
     return best_smoothing(series.where(f"active_months >= {REGULAR_MONTHS}"))
 
@@ -95,6 +95,6 @@ def consumption_smoothing(
 def intermittent_consumption(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Estimate a monthly rate for rarely used materials from the size and spacing of their use."""
+    """Give sporadically used materials a steady monthly usage, in spite of their empty months."""
     series = histories(read_table(spark, data_dir, "reservations"), as_of)
     return size_and_interval(series.where(f"active_months < {REGULAR_MONTHS}"))

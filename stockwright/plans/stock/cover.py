@@ -102,18 +102,18 @@ def slow_moving_stock(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 
 
 def days_of_supply(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Tell for every projected day how many further days its stock lasts if nothing arrives."""
+    """Express each day's end balance as the number of coming days whose requirements it meets."""
     return cover_days(filled_days(read_table(spark, data_dir, "daily_balance"), as_of))
 
 
 def available_to_promise(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Tell how much more can be promised for each day without causing a shortage then or later."""
+    """Give sales the quantity that is free on each day, with all later needs already set aside."""
     return promisable(projection(read_table(spark, data_dir, "daily_balance"), as_of))
 
 
 def excess_stock(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Find stock that stays above safety stock on every projected day, and the money it ties up."""
+    """Show the part of each series' stock that is never touched, even at its low point, at cost."""
     extract = read_extract(spark, data_dir, "daily_balance", "material_sites")
     return above_safety_stock(projection(extract.daily_balance, as_of), extract.material_sites)

@@ -69,10 +69,10 @@ def transfers(outlooks: DataFrame) -> DataFrame:
 def weekly_network_balance(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Total supply, requirements and stock per material and week, and count short locations."""
+    """Give a company-wide weekly view of each material, counting the locations that go negative."""
     return weekly_totals(filled_days(read_table(spark, data_dir, "daily_balance"), as_of))
 
 
 def stock_transfers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Propose transfers from locations with stock to spare to locations that will run short."""
+    """Cover projected deficits from sister locations before buying: who sends how much to whom."""
     return transfers(outlook(projection(read_table(spark, data_dir, "daily_balance"), as_of)))

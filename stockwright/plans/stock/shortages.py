@@ -126,7 +126,7 @@ def delay_effects(days: DataFrame, delays: Sequence[int]) -> DataFrame:
 
 
 def shortage_episodes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """List each stretch of days in which a series is short, with its depth and whether it ends."""
+    """Give each projected shortage its dates, its low point, and whether stock comes back."""
     return episodes(projection(read_table(spark, data_dir, "daily_balance"), as_of))
 
 
@@ -137,7 +137,7 @@ def expedite_list(
     days_ahead: int = 30,
     top: int = 20,
 ) -> DataFrame:
-    """List each location's most costly shortages of the coming days, for buyers to chase."""
+    """Give each location's buyers a short worklist: near shortages, the most valuable first."""
     extract = read_extract(spark, data_dir, "daily_balance", "material_sites")
     near = extract.daily_balance.where(f"balance_date <= {day(as_of + timedelta(days_ahead))}")
     return costliest_shortages(projection(near, as_of), extract.material_sites, top)
@@ -146,7 +146,7 @@ def expedite_list(
 def shortage_history(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, replays: int = 15
 ) -> DataFrame:
-    """Replay the projection from each recent day's count, to see how the outlook has drifted."""
+    """Show how each series' low point and first shortage looked from each recent day's count."""
     daily_balance = read_table(spark, data_dir, "daily_balance")
     return replayed_outlooks(daily_balance, as_of - timedelta(replays - 1), as_of)
 
@@ -157,5 +157,8 @@ def late_supply_impact(
     as_of: date = DEFAULT_AS_OF,
     delays: Sequence[int] = (3, 7, 14),
 ) -> DataFrame:
-    """Show which series get more days of shortage if everything in transit arrives late."""
+    """Stress-test stock against transport delays, and list the series that would suffer.
+
+    Receipts that a delay pushes past the end of a series never arrive.
+    """
     return delay_effects(filled_days(read_table(spark, data_dir, "daily_balance"), as_of), delays)

@@ -58,7 +58,7 @@ def blocked_assemblies(shortages: DataFrame, links: DataFrame) -> DataFrame:
 def bom_demand_explosion(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Turn the monthly forecast into gross component demand at every depth, ignoring stock."""
+    """Multiply the forecast down the bill of materials by month, before stock or lead times."""
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "bom_links")
     monthly = positive_cells(extract, as_of).groupBy(MONTH).agg(*named(qty=total("qty")))
     direct, links = side_by_side(
@@ -70,7 +70,7 @@ def bom_demand_explosion(
 def shortage_where_used(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Trace projected component shortages up to every assembly that they can stop."""
+    """Show which assemblies a location cannot build for want of a part, and from when."""
     extract = read_extract(spark, data_dir, "daily_balance", "bom_links")
     short = outlook(projection(extract.daily_balance, as_of).where("end_balance < 0"))
     shortages, links = side_by_side(

@@ -51,10 +51,10 @@ def positions(links: DataFrame) -> DataFrame:
 
 
 def bom_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find materials that contain themselves, which would make a demand explosion endless."""
+    """List the loops in the bill of materials for repair; other jobs ignore links within one."""
     return cycle_groups(valid_links(read_table(spark, data_dir, "bom_links")))
 
 
 def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each material its planning level, so that parents are planned before components."""
+    """Place each material in the structure: its depth, its height, and its end products."""
     return positions(acyclic_links(read_table(spark, data_dir, "bom_links")))

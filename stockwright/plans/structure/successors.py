@@ -43,7 +43,7 @@ def _doubled(chains: DataFrame) -> DataFrame:
 
 
 def successor_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow discontinued materials to their final replacement, with the open demand to move."""
+    """Name the material that finally replaces each phased-out one, and what is still reserved."""
     extract = read_extract(spark, data_dir, "material_sites", "reservations")
     lines = outstanding_lines(extract.reservations)
     demand = lines.groupBy(SERIES).agg(*named(open_qty=total("open_qty")))

@@ -146,12 +146,15 @@ def sales_order_promises(
 def reservation_pegging(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Assign stock and receipts to open reservations, earliest need first, and show how late."""
+    """Tie each open reservation to the stock or receipts that will serve it, first due first.
+
+    Only series that have a daily balance are covered. ``days_late`` says how long a part waits.
+    """
     extract = read_extract(spark, data_dir, "reservations", "daily_balance")
     return pegs(extract.reservations, extract.daily_balance, as_of)
 
 
 def order_readiness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Tell for each production or planned order whether and when its components will be there."""
+    """Show the shop floor which orders can start, which will wait, and which lack material."""
     extract = read_extract(spark, data_dir, "reservations", "daily_balance")
     return readiness(extract.reservations, extract.daily_balance, as_of)

@@ -62,7 +62,7 @@ def receipt_reschedules(
 def replenishment_plan(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Propose the orders that keep each series at its safety stock, given lots and lead times.
+    """Work out when to order how much, so that no day of a series ends below its safety stock.
 
     An order that should already have been released is marked overdue but keeps its due date.
     """

@@ -94,7 +94,7 @@ def dated_orders(
 def multilevel_netting(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Work out what must be made or bought, using stock at each level before going down."""
+    """Derive net requirements for the whole horizon, from end products down to raw materials."""
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "daily_balance", "bom_links")
     stock = counted_stock(extract.daily_balance, as_of)
     return net_requirements(positive_cells(extract, as_of), stock, extract.bom_links)
@@ -103,7 +103,7 @@ def multilevel_netting(
 def time_phased_material_plan(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Plan dated, lot-sized orders for every level, each release becoming component demand.
+    """Run material requirements planning: what to make or buy, how much and when, at all levels.
 
     Demand is the open reservations and the open order book, not the balance's own requirements.
     """

@@ -60,5 +60,5 @@ def stream_change_activity(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Monitor per UTC hour and location how many changes come in, and to how many reservations."""
+    """Stream the change log into hourly counts per location, a gauge of how nervous the plan is."""
     return ActivityStream(spark, output_dir).replay(data_dir, batches)

@@ -68,6 +68,6 @@ def stream_line_of_balance(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep projected stock current while raw revisions of daily figures arrive as a stream."""
+    """Stream the extract's feed lines into a stored projection, and return it."""
     job = BalanceStream(spark, output_dir, read_table(spark, data_dir, "daily_balance"), as_of)
     return job.replay(data_dir, batches)

@@ -83,5 +83,5 @@ def stream_unmatched_deliveries(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Watch the delivery streams for items whose header was not posted within a day of them."""
+    """Stream delivery items and headers, and return the items with no header within 24 hours."""
     return UnmatchedStream(spark, output_dir).replay(data_dir, batches)

@@ -78,6 +78,6 @@ def stream_demand_forecast(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep the forecast current while schedule lines and delivery items arrive as streams."""
+    """Stream the extract's schedule lines and deliveries into a forecast, and return it."""
     job = ForecastStream(spark, output_dir, read_extract(spark, data_dir, *STATIC), as_of)
     return job.replay(data_dir, batches)

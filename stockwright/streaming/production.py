@@ -86,6 +86,6 @@ def stream_production_demand(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep monthly production demand current as changes add, move, close or delete reservations."""
+    """Stream the change log into open lines and quantity per demand key and bucket."""
     job = ProductionStream(spark, output_dir, read_table(spark, data_dir, "reservations"), as_of)
     return job.replay(data_dir, batches)

@@ -54,6 +54,6 @@ def stream_reschedule_alerts(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Alert planners when a change pulls a requirement forward by a week or more."""
+    """Stream the change log into alerts for material that is needed at least seven days sooner."""
     job = RescheduleStream(spark, output_dir, read_table(spark, data_dir, "reservations"))
     return job.replay(data_dir, batches)
