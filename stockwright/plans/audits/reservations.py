@@ -106,7 +106,7 @@ def duplicate_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reservation_exclusions(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Account for every reservation: included in the forecast's scope, or which rule kept it out."""
+    """Account for every reservation: within the forecast's scope, or which rule kept it out."""
     return exclusion_counts(read_table(spark, data_dir, "reservations"), as_of)
 
 

@@ -122,7 +122,7 @@ def shortage_chances(walks: DataFrame, material_sites: DataFrame) -> DataFrame:
 def shortage_probability(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, days_ahead: int = 30
 ) -> DataFrame:
-    """Put odds on each series going short in the coming days, even where its projection does not."""
+    """Put odds on each series going short in the coming days, even if its projection does not."""
     extract = read_extract(spark, data_dir, "daily_balance", "reservations", "material_sites")
     near = extract.daily_balance.where(f"balance_date <= {day(as_of + timedelta(days_ahead))}")
     walks = learned_walks(

@@ -1,13 +1,14 @@
 """Which supply covers which demand, and what that means for production and sales orders."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import named
 from stockwright.functions.demand import ORDER_KIND, ORDER_NO
-from stockwright.functions.horizon import day
+from stockwright.functions.horizon import BUCKETS, day
 from stockwright.functions.keys import ITEM, RESERVATION, SERIES, SERIES_DAY, complete
 from stockwright.functions.quantities import at_least_zero, qty
 from stockwright.functions.stock import SO_FAR, SUPPLY
@@ -16,8 +17,12 @@ from stockwright.operators.joins import lookup, pile
 from stockwright.operators.order_book import order_book
 from stockwright.operators.ordered import in_order, running_sum
 from stockwright.operators.production import outstanding_lines
+from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
+from stockwright.sources.workspace import stage
 
+# One lot per day of the horizon at most, and one for what nothing covers.
+MAX_LOTS = 31 * len(BUCKETS) + 1
 # The day on which one of the ``covered_lines`` gets the last of its supply; null if it never does.
 COMPLETE_DATE = "element_at(lots, -1).supply_date"
 
@@ -25,8 +30,7 @@ COMPLETE_DATE = "element_at(lots, -1).supply_date"
 def supply_lots(daily_balance: DataFrame, as_of: date) -> DataFrame:
     """Per series, its days of positive supply as ``lots``, laid end to end in date order.
 
-    A last lot without a date or an end stands for what nothing covers. The horizon bounds the
-    array at one lot per day.
+    A last lot without a date or an end stands for what nothing covers.
     """
     supply = qty(f"{SUPPLY} + IF(balance_date = {day(as_of)}, opening_actual, 0)")
     low = qty("supplied - supply")
@@ -49,19 +53,34 @@ def covered_lines(lines: DataFrame, ids: list[str], lots: DataFrame) -> DataFram
     that comes too late. A line therefore takes the stretch from ``queue_start`` to ``queue_end``
     of its series' supply. A hot series' queue is summed in parts and joined in parts.
     """
-    queued = in_order(
-        lines.where(complete([*SERIES, "required_date"])),
-        SERIES,
-        ["required_date", *ids],
-        queued=running_sum("open_qty"),
-    ).selectExpr(
+    dated = lines.where(complete([*SERIES, "required_date"]))
+    queue, lots = side_by_side(
+        lines.sparkSession,
+        partial(in_order, dated, SERIES, ["required_date", *ids], queued=running_sum("open_qty")),
+        partial(stage, lots),
+    )
+    queued = queue.selectExpr(
         *lines.columns,
         f"{qty('queued - open_qty')} AS queue_start",
         f"{qty('queued')} AS queue_end",
     )
-    overlapping = "filter(lots, lot -> lot.low < queue_end AND nvl(lot.high > queue_start, true))"
-    supplied = lookup(queued, lots, SERIES, "inner")
-    return supplied.selectExpr("* EXCEPT (lots)", f"{overlapping} AS lots")
+    first, last = _lot_search("<= queue_start", "first_lot"), _lot_search("< queue_end", "last_lot")
+    return (
+        lookup(queued, lots, SERIES, "inner")
+        .selectExpr("*", *first, *last)
+        .selectExpr(*queued.columns, "slice(lots, first_lot, last_lot - first_lot + 1) AS lots")
+    )
+
+
+def _lot_search(test: str, name: str) -> list[str]:
+    """A binary search, as a chain of columns, for the last of the ``lots`` whose start passes."""
+    found, steps = "0", []
+    for bit in reversed(range(MAX_LOTS.bit_length())):
+        passes = f"get(lots, {found} + {2**bit - 1}).low {test}"
+        column = f"{name}_{bit}" if bit else name
+        steps.append(f"{found} + IF({passes}, {2**bit}, 0) AS {column}")
+        found = column
+    return steps
 
 
 def pegs(reservations: DataFrame, daily_balance: DataFrame, as_of: date) -> DataFrame:

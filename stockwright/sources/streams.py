@@ -9,6 +9,9 @@ from stockwright.sources.schemas import SCHEMAS, check_schema
 from stockwright.sources.tables import Table
 from stockwright.sources.workspace import matching_paths
 
+# A replayed batch is spread over files of about this size, so that several cores can read it.
+ROWS_PER_TASK = 50_000
+
 
 def follow(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -34,7 +37,9 @@ def replay(
     folder, files = table_path(data_dir, table), len(rows.inputFiles())
     portions = Table(spark, output_dir, f"replayed/{table}")
     if files < max(batches, 2) and not portions.exists():
-        per_file = math.ceil(rows.count() / batches)
+        per_batch = rows.count() / batches
+        tasks = min(1 + per_batch // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+        per_file = math.ceil(per_batch / tasks)
         portions.publish_files(rows.write.format("parquet").option("maxRecordsPerFile", per_file))
     if portions.exists():
         folder = portions.current()[0].path

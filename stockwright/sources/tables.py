@@ -167,7 +167,8 @@ class KeyedTable(Table):
 def _patched(base: DataFrame | None, patches: DataFrame) -> DataFrame:
     """For every key, the rows of the last write that mentions it."""
     key = patches.schema["_present"].metadata["key"]
-    patches = patches.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _version")
+    number = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '_', 1))"
+    patches = patches.selectExpr("*", f"{number} AS _version")
     latest = patches.groupBy(key).agg(*named(_version="max(_version)"))
     rows = lookup(patches.where("_present"), latest, [*key, "_version"], "semi", nulls_match=True)
     rows = rows.drop("_present", "_version")

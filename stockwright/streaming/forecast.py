@@ -6,8 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
+from stockwright.functions import named
 from stockwright.functions.horizon import in_horizon
 from stockwright.functions.keys import DEMAND_KEY, ITEM
+from stockwright.functions.quantities import qty
 from stockwright.operators import sales
 from stockwright.operators.forecast import forecast_for, skeleton
 from stockwright.operators.joins import having, in_range_of, lookup, pile
@@ -51,7 +53,12 @@ class ForecastStream(StreamJob):
             *ITEM, "schedule_date", "scheduled_qty"
         )
         shipped = sales.counted_per_header(batch, in_range_of(headers, batch, "delivery_id"))
-        new = self.movements.append(having(pile([scheduled, shipped]), counted, ITEM), label)
+        reduced = (
+            pile([scheduled, shipped])
+            .groupBy(scheduled.columns)
+            .agg(*named(delivered_qty=qty("sum(delivered_qty)")))
+        )
+        new = self.movements.append(having(reduced, counted, ITEM), label)
         keys = having(counted, new, ITEM).selectExpr(*DEMAND_KEY).distinct()
         items = lookup(counted, keys, DEMAND_KEY, "semi")
         self.forecast.replace(forecast_for(keys, self._sales_of(items), self.as_of), label=label)

@@ -1,5 +1,6 @@
 """Building small input tables. A row is a dict, and a column that it leaves out is null."""
 
+import calendar
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -20,6 +21,12 @@ def on(offset: int) -> date:
     return AS_OF + timedelta(offset)
 
 
+def shifted(day: date, months: int) -> date:
+    """The same day so many months later, cut to the length of that month."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def reservation(material, required, withdrawn, required_date, **other) -> dict:
     """A reservation that is open unless ``other`` says otherwise."""
     return {

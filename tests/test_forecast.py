@@ -1,6 +1,5 @@
 """The forecast's rules on cases worked out by hand, and the jobs that store it."""
 
-import calendar
 import csv
 from collections import defaultdict
 from datetime import date, datetime, timezone
@@ -17,7 +16,7 @@ from stockwright.plans.forecast.backfill import snapshot
 from stockwright.plans.forecast.publish import run_forecast
 from stockwright.sources.extract import DEMAND_TABLES, read_extract
 from stockwright.sources.tables import Table
-from tests.builders import AS_OF, numbered, reservation, rows_of, stored_rows
+from tests.builders import AS_OF, numbered, reservation, rows_of, shifted, stored_rows
 from tests.comparison import assert_matches, bag, physical_plan, tuples
 
 WORKED_EXAMPLE = {
@@ -134,11 +133,6 @@ def test_an_empty_result_replaces_the_stored_forecast(spark, extract_of, empty_d
     assert Table(spark, output_dir, "demand_forecast").read().isEmpty()
 
 
-def shifted(day: date, months: int) -> date:
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
-
-
 def brute_force_forecast(data_dir: str, as_of: date) -> list[tuple]:
     tables = {name: stored_rows(data_dir, name) for name in DEMAND_TABLES}
 
