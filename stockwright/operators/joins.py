@@ -36,18 +36,14 @@ def lookup(
     return joined if how in ("semi", "anti") else joined.drop("_their_route", *theirs.values())
 
 
-def having(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], *, nulls_match: bool = False
-) -> DataFrame:
+def having(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Either side may repeat a key any number of times."""
-    return lookup(rows, other.selectExpr(*on).distinct(), on, "semi", nulls_match=nulls_match)
+    return lookup(rows, other.selectExpr(*on).distinct(), on, "semi")
 
 
-def lacking(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], *, nulls_match: bool = False
-) -> DataFrame:
-    """The rows whose key does not occur in ``other``."""
-    return lookup(rows, other.selectExpr(*on).distinct(), on, "anti", nulls_match=nulls_match)
+def lacking(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``, or holds a null."""
+    return lookup(rows, other.selectExpr(*on).distinct(), on, "anti")
 
 
 def pile(frames: Iterable[DataFrame]) -> DataFrame:

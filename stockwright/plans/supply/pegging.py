@@ -59,16 +59,15 @@ def covered_lines(lines: DataFrame, ids: list[str], lots: DataFrame) -> DataFram
         partial(in_order, dated, SERIES, ["required_date", *ids], queued=running_sum("open_qty")),
         partial(stage, lots),
     )
-    queued = queue.selectExpr(
-        *lines.columns,
-        f"{qty('queued - open_qty')} AS queue_start",
-        f"{qty('queued')} AS queue_end",
-    )
+    # All places beyond the last supply are alike, so even a huge queue fits the quantity type.
+    start = qty("least(queued - open_qty, element_at(lots, -1).low)")
     first, last = _lot_search("<= queue_start", "first_lot"), _lot_search("< queue_end", "last_lot")
+    drawn_on = "slice(lots, first_lot, last_lot - first_lot + 1)"
     return (
-        lookup(queued, lots, SERIES, "inner")
+        lookup(queue, lots, SERIES, "inner")
+        .select("*", *named(queue_start=start, queue_end=qty("queue_start + open_qty")))
         .selectExpr("*", *first, *last)
-        .selectExpr(*queued.columns, "slice(lots, first_lot, last_lot - first_lot + 1) AS lots")
+        .selectExpr(*lines.columns, "queue_start", "queue_end", f"{drawn_on} AS lots")
     )
 
 

@@ -67,7 +67,7 @@ def test_null_keys_match_only_on_request(spark):
     rows = spark.sql("VALUES (1), (1), (2), (NULL) AS t(key)")
     other = rows.where("NOT key <=> 2")
     assert bag(having(rows, other, ["key"])) == {(1,): 2}
-    assert bag(having(rows, other, ["key"], nulls_match=True)) == {(1,): 2, (None,): 1}
+    assert bag(lookup(rows, other, ["key"], "semi", nulls_match=True)) == {(1,): 2, (None,): 1}
     assert bag(lacking(rows, other, ["key"])) == {(2,): 1, (None,): 1}
 
 
