@@ -22,7 +22,7 @@ CLUSTER_LIKE = {
 
 # On tiny inputs the time goes into compiling code and clearing memory pages, not into the rows.
 MANY_TINY_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
