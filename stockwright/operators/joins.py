@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def lookup(
@@ -22,18 +23,38 @@ def lookup(
     partitioning. A ``table`` that was just aggregated by the join key fails that test, and the
     whole key lands in one task. Joining on the key's hash as well gives the join a shuffle of
     its own, so that the split applies. Spark still broadcasts a side that it measures as small.
+
+    Equal numbers of different types hash differently, so such keys are widened to a common type
+    first. Keys whose types differ in any other way raise a ``TypeError``.
     """
+    prefix = "_their_"
+    while any(column.lower().startswith(prefix) for column in rows.columns):
+        prefix += "_"
     # With the join type in the hash, a filter by a key and a lookup by it also shuffle apart.
-    route = f"hash({', '.join(on)}, '{how}')"
-    theirs = {key: f"_their_{key}" for key in on}
+    route = f"hash({', '.join(_comparable(rows, table, key) for key in on)}, '{how}')"
+    theirs = {key: prefix + key for key in on}
     others = [column for column in table.columns if column not in theirs]
     renamed = table.selectExpr(
-        f"{route} AS _their_route", *(f"{key} AS {name}" for key, name in theirs.items()), *others
+        f"{route} AS {prefix}", *(f"{key} AS {name}" for key, name in theirs.items()), *others
     )
     equals = "<=>" if nulls_match else "="
     tests = [f"{key} {equals} {name}" for key, name in theirs.items()]
-    joined = rows.join(renamed, F.expr(" AND ".join([f"{route} = _their_route", *tests])), how)
-    return joined if how in ("semi", "anti") else joined.drop("_their_route", *theirs.values())
+    joined = rows.join(renamed, F.expr(" AND ".join([f"{route} = {prefix}", *tests])), how)
+    return joined if how in ("semi", "anti") else joined.drop(prefix, *theirs.values())
+
+
+def _comparable(rows: DataFrame, table: DataFrame, key: str) -> str:
+    """An expression for the key that has the same type on both sides."""
+    ours, theirs = (
+        next(field.dataType for field in side.schema if field.name.lower() == key.lower())
+        for side in (rows, table)
+    )
+    if ours.simpleString() == theirs.simpleString():
+        return key
+    if not (isinstance(ours, NumericType) and isinstance(theirs, NumericType)):
+        raise TypeError(f"Cannot join {key}: {ours.simpleString()} and {theirs.simpleString()}")
+    [(_, wider)] = rows.select(key).union(table.select(key)).dtypes
+    return f"CAST({key} AS {wider})"
 
 
 def having(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
