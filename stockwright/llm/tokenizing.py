@@ -51,8 +51,10 @@ class Encoder:
         self._settings = json.dumps(settings)
         self._word_by_word = word_by_word
         self._known: dict[str, bytes] = {}
+        specials = [each["content"] for each in settings["added_tokens"]]
+        self._starts_word = ~(_MAYBE_BLANK | _byte_set(bytes(s.encode()[0] for s in specials)))
         # How far ahead the text can decide a split: a special token, or a contraction.
-        self.reach = 4 + max((len(each["content"]) for each in settings["added_tokens"]), default=0)
+        self.reach = 4 + max(map(len, specials), default=0)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -64,7 +66,7 @@ class Encoder:
         """Each text's ids as one binary value, in ``ID_TYPE``."""
         if not self._word_by_word:
             return pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
-        words = _cut_into_words(texts)
+        words = _cut_into_words(texts, self._starts_word)
         coded = words.values.dictionary_encode()
         ids = self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         per_word = pa.array(ids, pa.large_binary()).take(coded.indices)
@@ -91,13 +93,13 @@ class Encoder:
         ]
 
 
-def _cut_into_words(texts: pa.Array) -> pa.LargeListArray:
+def _cut_into_words(texts: pa.Array, starts_word: np.ndarray) -> pa.LargeListArray:
     """Each text as pieces that join up to it again. The bytes are not copied."""
     data, bounds = utf8_bytes(texts)
     at = np.flatnonzero(data[1:-1] <= ord(".")) + 1
     before, here, after = data[at - 1], data[at], data[at + 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[at] = _BLANK[here] & ~_MAYBE_BLANK[after] | _STOP[here] & _LETTER[before]
+    is_cut[at] = _BLANK[here] & starts_word[after] | _STOP[here] & _LETTER[before]
     # What follows a text's last byte belongs to the next text and proves nothing.
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
