@@ -1,6 +1,5 @@
 """Working folders on the storage that all executors share."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,15 +14,17 @@ _staged: ContextVar[list[str]] = ContextVar("staged")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset, and then works in its warehouse folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwright-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work"
 
 
 def fresh_folder(spark: SparkSession) -> str:
@@ -38,15 +39,16 @@ def fresh_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint
     it also gives the optimizer the true size, where estimates would compound through a loop.
+    A later filter on the ``partition_by`` columns, which come last, opens only their own files.
     """
     spark = rows.sparkSession
     folder = fresh_scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -74,6 +76,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty marker file."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
