@@ -1,8 +1,12 @@
--- uses: open_reservations
-WITH pairs AS (
+-- uses: dated_demand, bom_chains
+WITH own AS (
+    SELECT location, material, open_qty FROM dated_demand WHERE material <> ''
+    UNION ALL
+    SELECT DISTINCT location, material, 0 FROM daily_balance WHERE balance_date >= DATE '2024-01-15'
+), pairs AS (
     SELECT location, material, sum(open_qty)::DECIMAL(18,3) AS open_qty
-    FROM open_reservations o
-    WHERE o.open_qty > 0 AND location IS NOT NULL AND material <> ''
+    FROM (FROM own UNION ALL SELECT location, below, 0 FROM own JOIN bom_chains ON above = material)
+    WHERE location IS NOT NULL AND material IS NOT NULL
     GROUP BY ALL
 ), known AS (
     SELECT * FROM pairs JOIN material_sites USING (location, material)

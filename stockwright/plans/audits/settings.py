@@ -1,13 +1,21 @@
 """Audit of the planning settings."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import named
 from stockwright.functions.keys import IS_PLANNABLE, SERIES
 from stockwright.functions.quantities import total
-from stockwright.operators.joins import lookup
-from stockwright.operators.production import outstanding_lines
-from stockwright.sources.extract import read_extract
+from stockwright.operators.balance import rows_from
+from stockwright.operators.joins import lookup, pile
+from stockwright.operators.order_book import demand_lines
+from stockwright.operators.structure import acyclic_links, to_components, waves
+from stockwright.session import side_by_side
+from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
+from stockwright.sources.workspace import stage
 
 GAPS = {
     "misspelled": "has_site IS NULL AND has_lookalike",
@@ -18,21 +26,33 @@ GAPS = {
 }
 
 
-def settings_gaps(lines: DataFrame, material_sites: DataFrame) -> DataFrame:
-    """One row per location, material and gap, with the open quantity of ``lines`` that it affects.
+def planned_pairs(extract: Extract, as_of: date) -> DataFrame:
+    """Every location and material that a plan can order, with its own ``open_qty`` or 0.
+
+    Those are the pairs that are reserved, sold or have a daily balance, and their components at
+    any depth.
+    """
+    series = rows_from(extract.daily_balance, as_of).selectExpr(*SERIES)
+    own = pile([demand_lines(extract).where(IS_PLANNABLE), series]).groupBy(SERIES)
+    own, links = side_by_side(
+        series.sparkSession,
+        partial(stage, own.agg(*named(open_qty=total("open_qty")))),
+        partial(acyclic_links, extract.bom_links),
+    )
+    below = waves(own.select(SERIES), lambda up: to_components(up, links).select(SERIES).distinct())
+    return pile([own, below]).groupBy(SERIES).agg(*named(open_qty=total("open_qty")))
+
+
+def settings_gaps(pairs: DataFrame, material_sites: DataFrame) -> DataFrame:
+    """One row for each gap of the ``planned_pairs``, with the open quantity that it affects.
 
     A pair without settings is misspelled if one with settings differs only in case or padding.
     A safety stock of 0 is a decision, whereas a lead time or cost of 0 counts as missing.
     """
     plain = [f"upper(trim({column})) AS plain_{column}" for column in SERIES]
     lookalikes = material_sites.selectExpr(*plain, "true AS has_lookalike").distinct()
-    pairs = (
-        lines.where(IS_PLANNABLE)
-        .groupBy(SERIES)
-        .agg(*named(open_qty=total("open_qty")))
-        .join(material_sites.selectExpr("*", "true AS has_site"), SERIES, "left")
-        .selectExpr("*", *plain)
-    )
+    sites = material_sites.selectExpr("*", "true AS has_site")
+    pairs = pairs.join(sites, SERIES, "left").selectExpr("*", *plain)
     verdicts = ", ".join(f"'{gap}', {test}" for gap, test in GAPS.items())
     return (
         lookup(pairs, lookalikes, ["plain_location", "plain_material"])
@@ -42,7 +62,10 @@ def settings_gaps(lines: DataFrame, material_sites: DataFrame) -> DataFrame:
     )
 
 
-def planning_settings_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def planning_settings_gaps(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Find materials in demand whose settings are missing, which the plans silently take as 0."""
-    extract = read_extract(spark, data_dir, "reservations", "material_sites")
-    return settings_gaps(outstanding_lines(extract.reservations), extract.material_sites)
+    tables = (*DEMAND_TABLES, "daily_balance", "bom_links", "material_sites")
+    extract = read_extract(spark, data_dir, *tables)
+    return settings_gaps(planned_pairs(extract, as_of), extract.material_sites)

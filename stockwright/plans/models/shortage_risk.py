@@ -124,9 +124,9 @@ def shortage_probability(
 ) -> DataFrame:
     """Put odds on each series going short in the coming days, even if its projection does not."""
     extract = read_extract(spark, data_dir, "daily_balance", "reservations", "material_sites")
-    near = extract.daily_balance.where(f"balance_date <= {day(as_of + timedelta(days_ahead))}")
+    is_near = f"balance_date <= {day(as_of + timedelta(days_ahead))}"
     walks = learned_walks(
-        filled_days(near, as_of),
+        filled_days(extract.daily_balance, as_of).where(is_near),
         count_differences(extract.daily_balance, as_of),
         variability(extract.reservations, as_of),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import named
-from stockwright.functions.horizon import bucket_start
+from stockwright.functions.horizon import day
 from stockwright.functions.keys import SERIES, SERIES_DAY
 from stockwright.functions.quantities import at_least_zero, money, qty, total
 from stockwright.functions.stock import ALL_DAYS, BACKWARDS, FROM_HERE_ON, REQUIREMENT, SO_FAR
@@ -17,7 +17,6 @@ from stockwright.operators.balance import (
     outlook,
     projection,
 )
-from stockwright.operators.consumption import HISTORY_MONTHS, monthly_consumption
 from stockwright.sources.extract import read_extract, read_table
 
 
@@ -69,13 +68,21 @@ def above_safety_stock(projected: DataFrame, material_sites: DataFrame) -> DataF
 
 
 def outlasting_a_year(
-    stock: DataFrame, monthly: DataFrame, material_sites: DataFrame, as_of: date
+    stock: DataFrame, reservations: DataFrame, material_sites: DataFrame, as_of: date
 ) -> DataFrame:
-    """Series whose ``counted_stock`` exceeds the last twelve of their ``monthly_consumption``."""
-    used = monthly.groupBy(SERIES).agg(
-        *named(
-            yearly_qty=total(f"IF(month >= {HISTORY_MONTHS - 12}, qty, NULL)"),
-            last_used_month=bucket_start(f"max(month) - {HISTORY_MONTHS}", as_of),
+    """Series whose ``counted_stock`` exceeds what was withdrawn in the year up to ``as_of``.
+
+    A withdrawal is dated by its required date. The last use may lie any time back.
+    """
+    this_year = f"required_date > add_months({day(as_of)}, -12)"
+    used = (
+        reservations.where(f"withdrawn_qty > 0 AND required_date <= {day(as_of)}")
+        .groupBy(SERIES)
+        .agg(
+            *named(
+                yearly_qty=total(f"IF({this_year}, withdrawn_qty, NULL)"),
+                last_used_date="max(required_date)",
+            )
         )
     )
     return (
@@ -87,7 +94,7 @@ def outlasting_a_year(
             *SERIES,
             "stock_qty",
             "yearly_qty",
-            "last_used_month",
+            "last_used_date",
             f"{money('(stock_qty - yearly_qty) * unit_cost')} AS surplus_value",
         )
     )
@@ -97,8 +104,7 @@ def slow_moving_stock(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     """Find stock beyond a year's consumption in production, with its last use and its value."""
     extract = read_extract(spark, data_dir, "daily_balance", "reservations", "material_sites")
     stock = counted_stock(extract.daily_balance, as_of)
-    monthly = monthly_consumption(extract.reservations, as_of)
-    return outlasting_a_year(stock, monthly, extract.material_sites, as_of)
+    return outlasting_a_year(stock, extract.reservations, extract.material_sites, as_of)
 
 
 def days_of_supply(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

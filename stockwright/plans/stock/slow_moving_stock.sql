@@ -1,13 +1,13 @@
 -- uses: counted_stock
 WITH used AS (
-    SELECT location, material, date_trunc('month', max(required_date))::DATE AS last_used_month,
-           sum(withdrawn_qty) FILTER (year(required_date) = 2023) AS consumed
+    SELECT location, material, max(required_date) AS last_used_date,
+           sum(withdrawn_qty) FILTER (required_date >= DATE '2023-01-16') AS consumed
     FROM reservations
-    WHERE material <> '' AND withdrawn_qty > 0 AND year(required_date) BETWEEN 2021 AND 2023
+    WHERE withdrawn_qty > 0 AND required_date <= DATE '2024-01-15'
     GROUP BY location, material
 )
 SELECT location, material, counted AS stock_qty, coalesce(consumed, 0)::DECIMAL(18,3) AS yearly_qty,
-       last_used_month,
+       last_used_date,
        ((counted - yearly_qty)::DECIMAL(26,3) * unit_cost)::DECIMAL(38,5) AS surplus_value
 FROM counted_stock
 LEFT JOIN used USING (location, material)

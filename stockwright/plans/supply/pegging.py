@@ -13,7 +13,7 @@ from stockwright.functions.keys import ITEM, RESERVATION, SERIES, SERIES_DAY, co
 from stockwright.functions.quantities import at_least_zero, qty
 from stockwright.functions.stock import SO_FAR, SUPPLY
 from stockwright.operators.balance import merged_days
-from stockwright.operators.joins import lookup, pile
+from stockwright.operators.joins import lacking, lookup, pile
 from stockwright.operators.order_book import order_book
 from stockwright.operators.ordered import in_order, running_sum
 from stockwright.operators.production import outstanding_lines
@@ -131,26 +131,33 @@ def promises(extract: Extract, as_of: date) -> DataFrame:
     """The day on which each order book line can ship in full, or null if supply runs out first.
 
     Sales lines share one queue with the reservations, and go first among lines of the same day.
+    ``status`` is on_time, late, short, or untracked where no daily balance tells of any supply.
     """
-    sales = order_book(extract).selectExpr(
-        *ITEM, *SERIES, "schedule_date AS required_date", "open_qty"
+    sales = stage(
+        order_book(extract).selectExpr(*ITEM, *SERIES, "schedule_date AS required_date", "open_qty")
     )
     production = outstanding_lines(extract.reservations).selectExpr(
         *RESERVATION, *SERIES, "required_date", "open_qty"
     )
     lots = supply_lots(extract.daily_balance, as_of)
-    return (
+    tracked = (
         covered_lines(pile([sales, production]), [*RESERVATION, *ITEM], lots)
         .where("order_id IS NOT NULL")
-        .selectExpr("*", f"{COMPLETE_DATE} AS complete_date")
-        .selectExpr(
-            *ITEM,
-            "required_date AS schedule_date",
-            *SERIES,
-            "open_qty",
-            "IF(complete_date < required_date, required_date, complete_date) AS promised_date",
-            "datediff(promised_date, required_date) AS days_late",
-        )
+        .selectExpr(*sales.columns, f"{COMPLETE_DATE} AS complete_date", "true AS tracked")
+    )
+    return pile([tracked, lacking(sales, lots, SERIES)]).selectExpr(
+        *ITEM,
+        "required_date AS schedule_date",
+        *SERIES,
+        "open_qty",
+        "IF(complete_date < required_date, required_date, complete_date) AS promised_date",
+        "datediff(promised_date, required_date) AS days_late",
+        """CASE
+            WHEN days_late = 0 THEN 'on_time'
+            WHEN days_late > 0 THEN 'late'
+            WHEN tracked THEN 'short'
+            ELSE 'untracked'
+        END AS status""",
     )
 
 

@@ -50,7 +50,8 @@ def dated_orders(
     A location and material starts from its counted stock and expected receipts, or from nothing
     at its first requirement. An order needs its components on its release date. Anything that
     would fall before the planning date is needed on that date. ``sourcing`` is 'make' for a
-    material that has components and 'buy' for the others.
+    material that has components and 'buy' for the others. Demand without a date, or due after
+    the forecast's horizon, is not planned.
     """
 
     def plan(rows: DataFrame) -> DataFrame:

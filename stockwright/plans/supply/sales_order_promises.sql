@@ -18,7 +18,9 @@ WITH supply AS (
 )
 SELECT order_id, item_no, schedule_date, location, material, open_qty,
        min(greatest(balance_date, schedule_date)) FILTER (supplied >= asked) AS promised_date,
-       (promised_date - schedule_date)::INT AS days_late
-FROM queue JOIN supply USING (location, material)
+       (promised_date - schedule_date)::INT AS days_late,
+       CASE WHEN count(supplied) = 0 THEN 'untracked' WHEN promised_date IS NULL THEN 'short'
+            WHEN days_late > 0 THEN 'late' ELSE 'on_time' END AS status
+FROM queue LEFT JOIN supply USING (location, material)
 WHERE reservation_id IS NULL
 GROUP BY order_id, item_no, schedule_date, location, material, open_qty
