@@ -2,22 +2,20 @@
 
 A source must count once however many paths it has, so the walk has to remember its sources. If
 many of them meet in one sub-assembly that has many components, that would pair every source with
-every component. The busiest such hubs therefore absorb the sources that enter them and walk on in
-their place. Sources that enter the same set of hubs reach the same materials through them, and
-are added up once, as a class. Results are exact whichever materials are taken as hubs.
+every component. Every such hub therefore absorbs the sources that enter it and walks on in their
+place. Sources that enter the same hubs are added up once, as a class, and materials behind the
+same hubs share one total. Results are exact whichever materials are taken as hubs.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockwright.functions import named
 from stockwright.operators.joins import lookup, pile
 from stockwright.operators.structure import to_components, waves
+from stockwright.sources.workspace import stage
 
-# Each hub is one bit of a mask, so there are fewer than 2^MAX_HUBS classes.
-MAX_HUBS = 8
 # A material is worth treating as a hub from this many pairs of incoming and outgoing links.
 MIN_HUB_PAIRS = 1000
 
@@ -26,15 +24,15 @@ class Reach:
     """A finished walk from the distinct ``sources``, a frame of materials, down acyclic links."""
 
     def __init__(self, sources: DataFrame, links: DataFrame):
-        self._links = _with_hub_bits(links)
-        seed = sources.selectExpr("material", "int(NULL) AS hub", "material AS source")
+        self._links = _with_hubs(links)
+        seed = sources.selectExpr("material", "string(NULL) AS hub", "material AS source")
         self._walk = waves(seed, self._advance)
 
     def _advance(self, front: DataFrame) -> DataFrame:
         """A row names its ``source`` until it enters a hub, and that first ``hub`` from then on."""
         return (
             to_components(front, self._links)
-            .selectExpr("material", "coalesce(hub, hub_bit) AS hub", "source")
+            .selectExpr("material", "nvl(hub, IF(enters_hub, material, NULL)) AS hub", "source")
             .selectExpr("material", "hub", "IF(hub IS NULL, source, NULL) AS source")
             .distinct()
         )
@@ -50,41 +48,45 @@ class Reach:
         and must also work on its own results, as sum and min do.
         """
         unabsorbed = self._walk.where("hub IS NULL")
-        entered = (
-            to_components(unabsorbed, self._links.where("hub_bit IS NOT NULL"))
-            .groupBy("source")
-            .agg(*named(entered="bit_or(hub_bit)"))
+        entries = to_components(unabsorbed, self._links.where("enters_hub"))
+        source_classes, entered = _classes(
+            entries.selectExpr("source", "material AS hub"), "source", "entered"
         )
-        behind = (
-            self._walk.where("hub IS NOT NULL")
-            .groupBy("material")
-            .agg(*named(behind="bit_or(hub)"))
+        material_classes, behind = _classes(
+            self._walk.where("hub IS NOT NULL").selectExpr("material", "hub"), "material", "behind"
         )
-        shares_hub = "coalesce(entered & behind, 0) <> 0"
+        meeting = lookup(entered, behind, ["hub"], "inner").select("entered", "behind").distinct()
 
+        # A source that also reaches a material through a hub is counted there, with its class.
         pairs = unabsorbed.where("wave > 0").selectExpr("source", "material").distinct()
-        marked = lookup(lookup(pairs, entered, ["source"]), behind, ["material"])
-        singly = lookup(marked.where(f"NOT {shares_hub}"), facts, ["source"], "inner")
-
-        classes = facts.join(entered, "source").groupBy(*by, "entered").agg(*named(**merges))
-        served = (
-            behind.withColumn("classes", entered.selectExpr("collect_set(entered)").scalar())
-            .selectExpr("material", "behind", "explode(classes) AS entered")
-            .where(shares_hub)
-        )
-        together = lookup(served, classes, ["entered"], "inner")
+        marked = lookup(lookup(pairs, source_classes, ["source"]), material_classes, ["material"])
+        apart = lookup(marked, meeting, ["entered", "behind"], "anti")
+        singly = lookup(apart, facts, ["source"], "inner")
+
+        given = facts.join(source_classes, "source").groupBy(*by, "entered").agg(*named(**merges))
+        received = lookup(meeting, given, ["entered"], "inner").groupBy(*by, "behind")
+        together = lookup(material_classes, received.agg(*named(**merges)), ["behind"], "inner")
         return pile([singly, together]).groupBy(*by, "material").agg(*named(**merges))
 
 
-def _with_hub_bits(links: DataFrame) -> DataFrame:
-    """Add the ``hub_bit`` of each link's component, null if that is no hub."""
+def _classes(memberships: DataFrame, member: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Each member's class, and each class's hubs. Members with the same hubs form a class.
+
+    A class is named by a 128-bit digest of its hubs, so no member's hubs are ever gathered.
+    """
+    memberships = stage(memberships.distinct())
+    digest = "concat_ws(':', bit_xor(xxhash64(1, hub)), bit_xor(xxhash64(2, hub)))"
+    classes = memberships.groupBy(member).agg(*named(**{name: digest}))
+    return classes, lookup(memberships, classes, [member], "inner").select(name, "hub").distinct()
+
+
+def _with_hubs(links: DataFrame) -> DataFrame:
+    """Mark the links whose component is a hub."""
     hubs = (
         links.selectExpr("stack(2, parent, true, component, false) AS (material, leaves)")
         .groupBy("material")
         .agg(*named(pairs="double(count_if(leaves)) * count_if(NOT leaves)"))
         .where(f"pairs >= {MIN_HUB_PAIRS}")
-        .orderBy(F.desc("pairs"), "material")
-        .take(MAX_HUBS)
+        .selectExpr("material AS component", "true AS enters_hub")
     )
-    bits = [F.when(F.col("component") == hub.material, 1 << at) for at, hub in enumerate(hubs)]
-    return links.withColumn("hub_bit", F.coalesce(*bits, F.expr("int(NULL)")))
+    return stage(lookup(links, hubs, ["component"]))

@@ -12,7 +12,6 @@ from stockwright.functions.quantities import total
 from stockwright.operators.cycles import STEPS_PER_PASS, mutual_groups
 from stockwright.operators.joins import lookup, pile
 from stockwright.session import side_by_side
-from stockwright.sources.tables import Log
 from stockwright.sources.workspace import fresh_scratch_folder, stage
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -93,18 +92,18 @@ def plan_by_level(
     it into further rows like ``own``.
 
     Each material is planned once: an assembly in the turn of its level, and all the others
-    together at the end. A turn shuffles only its own rows and links.
+    together at the end. Rows and links are stored by turn, so a turn reads only its own.
     """
     spark = own.sparkSession
     own, (links, levels) = side_by_side(spark, partial(stage, own), partial(_levelled, bom_links))
     turns = levels.where("has_components").selectExpr("material", "level AS turn")
     own, routes, (turn_count,) = side_by_side(
         spark,
-        partial(stage, lookup(own, turns, ["material"])),
-        partial(stage, _routes(links, turns)),
+        partial(stage, lookup(own, turns, ["material"]), "turn"),
+        partial(stage, _routes(links, turns), "parent_turn"),
         turns.selectExpr("coalesce(max(turn) + 1, 0)").first,
     )
-    log = Log(spark, fresh_scratch_folder(spark), "assembly_plans")
+    folder = fresh_scratch_folder(spark)
     sent: list[DataFrame] = []
 
     def planned(is_due: str) -> DataFrame:
@@ -112,10 +111,12 @@ def plan_by_level(
         return plan(pile([own.where(is_due), *passed]))
 
     for turn in range(turn_count):
-        log.append(to_components(planned(f"turn = {turn}"), routes.where(f"parent_turn = {turn}")))
-        sent = [log.read()]
+        moved = to_components(planned(f"turn = {turn}"), routes.where(f"parent_turn = {turn}"))
+        moved.drop("parent_turn").write.parquet(f"{folder}/parent_turn={turn}", partitionBy="turn")
+        sent = [spark.read.schema(moved.schema).parquet(folder)]
     others = planned("turn IS NULL")
-    assemblies = [rows.where("qty_per IS NULL").selectExpr(*others.columns) for rows in sent]
+    to_itself = "turn IS NULL AND qty_per IS NULL"
+    assemblies = [rows.where(to_itself).selectExpr(*others.columns) for rows in sent]
     return LevelPlan(pile([others, *assemblies]), levels)
 
 
