@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from stockwright.functions import named
 from stockwright.operators.joins import in_range_of, lookup, pile
+from stockwright.sources.clustering import SLOT, WRITE_OPTIONS, clustered
 from stockwright.sources.workspace import fresh_folder, matching_paths
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,17 @@ class Version(NamedTuple):
 
 
 class Table:
-    """A stored table. Without an ``output_dir`` it lives under ``spark.checkpoint.dir``."""
+    """A stored table. Without an ``output_dir`` it lives under ``spark.checkpoint.dir``.
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
+    With ``cluster_by``, its files are laid out so that ``read`` can pick out a few of those keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None, name: str, cluster_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = f"{output_dir or fresh_folder(spark)}/{name}"
+        self.cluster_by = cluster_by
         self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[Version]:
@@ -58,9 +65,13 @@ class Table:
         """Whether any write has finished."""
         return bool(self.versions())
 
+    def last_labelled(self) -> Version | None:
+        """The latest write that has a label."""
+        return next((version for version in self.versions()[::-1] if version.label), None)
+
     def last_label(self) -> str | None:
         """The label of the latest write that has one."""
-        return next((version.label for version in self.versions()[::-1] if version.label), None)
+        return version.label if (version := self.last_labelled()) else None
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open."""
@@ -74,13 +85,16 @@ class Table:
             raise FileNotFoundError(f"Nothing has been published in {self.folder}")
         return versions[_last_full(versions) :]
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not change the returned frame."""
+    def read(self, slots: str = "true") -> DataFrame:
+        """The table as it stands now; later writes do not change the returned frame.
+
+        Given the ``clustering.slots_of`` some keys, most rows of other keys are not even read.
+        """
         versions = self.current()
         plain = [version for version in versions if version.kind != PATCH]
         patches = [version for version in versions if version.kind == PATCH]
-        rows = self._scan(plain) if plain else None
-        return _patched(rows, self._scan(patches)) if patches else rows
+        rows = self._scan(plain, slots) if plain else None
+        return _patched(rows, self._scan(patches, slots)) if patches else rows
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the whole table, even by no rows, and return it as written."""
@@ -106,7 +120,9 @@ class Table:
         return self._write(build(), kind, label, versions)
 
     def _write(self, rows: DataFrame, kind: str, label: str, earlier: list[Version]) -> DataFrame:
-        version = self._save(rows.write.format("parquet"), kind, label, earlier)
+        options = WRITE_OPTIONS if self.cluster_by else {}
+        rows = clustered(rows, self.cluster_by) if self.cluster_by else rows
+        version = self._save(rows.write.format("parquet").options(**options), kind, label, earlier)
         self._schemas[version.path] = rows.schema
         return self._scan([version])
 
@@ -120,9 +136,10 @@ class Table:
         log.info("Wrote %s", path)
         return Version(number, kind, label, path)
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
+    def _scan(self, versions: list[Version], slots: str = "true") -> DataFrame:
         paths = [version.path for version in versions]
-        return self.spark.read.load(paths, "parquet", self._schemas.get(paths[-1]))
+        rows = self.spark.read.load(paths, "parquet", self._schemas.get(paths[-1]))
+        return rows.where(slots).drop(SLOT) if SLOT in rows.columns else rows
 
 
 class Log(Table):
@@ -145,8 +162,15 @@ class KeyedTable(Table):
     A key may have several rows, and null keys equal each other.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, name: str, key: Sequence[str]):
-        super().__init__(spark, output_dir, name)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None,
+        name: str,
+        key: Sequence[str],
+        cluster_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, output_dir, name, cluster_by)
         self.key = list(key)
 
     def replace(

@@ -1,9 +1,11 @@
 """How much the production plan is being changed, per hour and location."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.functions import named
 from stockwright.operators.changes import IS_DELETE, IS_INSERT
+from stockwright.session import STATE_ON_DISK, unless_set
 from stockwright.sources.tables import KeyedTable
 from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
@@ -45,6 +47,11 @@ class ActivityStream(StreamJob):
             )
         )
 
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with the marks on disk, as they only grow, unless the session has its own store."""
+        with unless_set(self.spark, STATE_ON_DISK):
+            return super().start(*streams, interval=interval)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         # Written even when the batch is replayed: the rows are totals, so a repeat is harmless,
         # and Spark commits its state only if the batch is actually computed.

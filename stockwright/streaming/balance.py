@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions.keys import SERIES
-from stockwright.operators.balance import projection
+from stockwright.operators.balance import projection, rows_from
 from stockwright.operators.feed import (
+    FIELDS,
     accepted_lines,
     latest_revisions,
     parse_lines,
@@ -17,8 +18,9 @@ from stockwright.operators.feed import (
 )
 from stockwright.operators.joins import lookup
 from stockwright.session import side_by_side
+from stockwright.sources.clustering import slots_of
 from stockwright.sources.extract import read_table
-from stockwright.sources.tables import KeyedTable, Log
+from stockwright.sources.tables import KeyedTable, Log, Table
 from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 
@@ -37,11 +39,14 @@ class BalanceStream(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self.as_of = as_of
-        self.daily_balance = daily_balance
-        self.accepted = Log(spark, self.folder, "feed_accepted")
+        self.days = Table(spark, self.folder, "extracted_days", cluster_by=SERIES)
+        self.accepted = Log(spark, self.folder, "feed_accepted", cluster_by=SERIES)
         self.quarantine = Log(spark, self.folder, "feed_quarantine")
         self.projection = KeyedTable(spark, self.folder, "running_balance", SERIES)
-        self.initial_rows = {self.projection: projection(daily_balance, as_of)}
+        self.initial_rows = {
+            self.days: rows_from(daily_balance, as_of).selectExpr(*FIELDS),
+            self.projection: projection(daily_balance, as_of),
+        }
 
     def apply(self, batch: DataFrame, label: str) -> None:
         parsed = parse_lines(batch)
@@ -53,8 +58,9 @@ class BalanceStream(StreamJob):
 
     def _reproject(self, lines: DataFrame, label: str) -> None:
         touched = self.accepted.append(lines, label).selectExpr(*SERIES).distinct()
-        revisions = latest_revisions(lookup(self.accepted.read(), touched, SERIES, "semi"))
-        rows = revised_projection(self.daily_balance, revisions, touched, self.as_of)
+        slots = slots_of(touched, SERIES)
+        revisions = latest_revisions(lookup(self.accepted.read(slots), touched, SERIES, "semi"))
+        rows = revised_projection(self.days.read(slots), revisions, touched, self.as_of)
         self.projection.replace(rows, touched, label)
 
     def result(self) -> DataFrame:

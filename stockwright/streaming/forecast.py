@@ -1,32 +1,37 @@
 """The forecast, kept current from streams of schedule lines and delivery items."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF
 from stockwright.functions import named
-from stockwright.functions.horizon import in_horizon
-from stockwright.functions.keys import DEMAND_KEY, ITEM
-from stockwright.functions.quantities import qty
+from stockwright.functions.keys import CELL, DEMAND_KEY, ITEM
+from stockwright.functions.quantities import qty, total
 from stockwright.operators import sales
-from stockwright.operators.forecast import forecast_for, skeleton
-from stockwright.operators.joins import having, in_range_of, lookup, pile
+from stockwright.operators.forecast import pivot_horizon, skeleton
+from stockwright.operators.joins import having, lookup, pile
 from stockwright.operators.production import forecast_keys
+from stockwright.operators.updates import clamp_negative
+from stockwright.sources.clustering import slots_of
 from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
 from stockwright.sources.tables import KeyedTable, Log, Table
 from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 STREAMED = ("schedule_lines", "delivery_items")
 STATIC = [table for table in DEMAND_TABLES if table not in STREAMED]
+DELIVERY = ["delivery_id"]
+# The items of a cell that share a delivered total, which the cell nets once.
+NETTING_GROUP = [*CELL, "delivered_qty"]
 
 
 class ForecastStream(StreamJob):
-    """Logs the lines and deliveries of the items that count, and recomputes the keys they touch.
+    """Logs the lines and deliveries of the items that count, and moves their cells by differences.
 
-    Cells rest on distinct quantities and distinct delivered totals, so they cannot be kept by
-    adding differences. The forecast starts with every key at zero.
+    A batch sums up only its own items, as they were before it and as they are now. A cell nets
+    each distinct delivered total once, so a second log counts the items that share a total, and
+    the cell changes when that count leaves or reaches zero. A hot key's other items are never
+    read. The forecast starts with every key at zero.
     """
 
     name = "stream_demand_forecast"
@@ -35,9 +40,11 @@ class ForecastStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None, static: Extract, as_of: date):
         super().__init__(spark, output_dir)
         self.as_of = as_of
-        self.counted_items = Table(spark, self.folder, "counted_items")
-        self.header_counts = Table(spark, self.folder, "header_counts")
-        self.movements = Log(spark, self.folder, "movements")
+        self.counted_items = Table(spark, self.folder, "counted_items", cluster_by=ITEM)
+        self.header_counts = Table(spark, self.folder, "header_counts", cluster_by=DELIVERY)
+        self.movements = Log(spark, self.folder, "movements", cluster_by=ITEM)
+        self.group_changes = Log(spark, self.folder, "group_changes", cluster_by=NETTING_GROUP)
+        self.cells = KeyedTable(spark, self.folder, "signed_cells", DEMAND_KEY, DEMAND_KEY)
         self.forecast = KeyedTable(spark, self.folder, "demand_forecast", DEMAND_KEY)
         keys = forecast_keys(static.reservations, as_of)
         unfinished = lookup(static.sales_items, sales.unfinished_items(static), ITEM, "semi")
@@ -48,36 +55,78 @@ class ForecastStream(StreamJob):
         }
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        counted, headers = self._static
-        scheduled = batch.where(in_horizon("schedule_date", self.as_of)).selectExpr(
-            *ITEM, "schedule_date", "scheduled_qty"
-        )
-        shipped = sales.counted_per_header(batch, in_range_of(headers, batch, "delivery_id"))
-        reduced = (
-            pile([scheduled, shipped])
+        slots = slots_of(batch, ITEM)
+        counted = self.counted_items.read(slots)
+        new = self.movements.append(having(self._reduced(batch, label), counted, ITEM), label)
+        known = having(self.movements.read(slots), new, ITEM)
+        changes = self.group_changes.append(_group_changes(known, counted, label), label)
+        parts = [self._cell_changes(changes, label)]
+        if self.cells.exists():
+            nearby = self.cells.read(slots_of(changes, DEMAND_KEY))
+            parts.append(having(nearby, changes, DEMAND_KEY))
+        cells = pile(parts).groupBy(CELL).agg(*named(qty=total("qty")))
+        cells = self.cells.replace(cells, label=label)
+        self.forecast.replace(pivot_horizon(clamp_negative(cells, "qty")), label=label)
+
+    def _reduced(self, batch: DataFrame, label: str) -> DataFrame:
+        """Per item, the batch's distinct quantities of each bucket, and what it delivered."""
+        scheduled = sales.bucketed(batch.where("scheduled_qty IS NOT NULL"), self.as_of)
+        scheduled = scheduled.selectExpr(*ITEM, "bucket", "scheduled_qty")
+        headers = self.header_counts.read(slots_of(batch, DELIVERY))
+        return (
+            pile([scheduled, sales.counted_per_header(batch, headers)])
             .groupBy(scheduled.columns)
             .agg(*named(delivered_qty=qty("sum(delivered_qty)")))
+            .selectExpr("*", f"'{label}' AS batch")
+        )
+
+    def _cell_changes(self, changes: DataFrame, label: str) -> DataFrame:
+        """What each changed netting group adds to its cell."""
+        logged = self.group_changes.read(slots_of(changes, NETTING_GROUP))
+        return (
+            lookup(logged, changes, NETTING_GROUP, "semi")
+            .groupBy(NETTING_GROUP)
+            .agg(
+                *named(
+                    scheduled=total(f"IF(batch = '{label}', scheduled_qty, NULL)"),
+                    nets_now="int(sum(items) > 0)",
+                    netted_before=f"int(sum(IF(batch = '{label}', 0, items)) > 0)",
+                )
+            )
+            .selectExpr(*CELL, "scheduled - delivered_qty * (nets_now - netted_before) AS qty")
         )
-        new = self.movements.append(having(reduced, counted, ITEM), label)
-        keys = having(counted, new, ITEM).selectExpr(*DEMAND_KEY).distinct()
-        items = lookup(counted, keys, DEMAND_KEY, "semi")
-        self.forecast.replace(forecast_for(keys, self._sales_of(items), self.as_of), label=label)
-
-    @cached_property
-    def _static(self) -> tuple[DataFrame, DataFrame]:
-        return self.counted_items.read(), self.header_counts.read()
-
-    def _sales_of(self, items: DataFrame) -> sales.OpenSales:
-        """All that has been logged for the items, as the forecast takes it."""
-        known = having(self.movements.read(), items, ITEM)
-        delivered = sales.delivered_totals(known.where("delivered_qty IS NOT NULL"))
-        lines = lookup(known.drop("delivered_qty"), delivered, ITEM).fillna(0, "delivered_qty")
-        return sales.OpenSales(items, lines)
 
     def result(self) -> DataFrame:
         return self.forecast.read()
 
 
+def _group_changes(known: DataFrame, item_keys: DataFrame, label: str) -> DataFrame:
+    """The items and scheduled quantity that each netting group gains through a batch.
+
+    ``known`` holds all movements of the batch's items. They count once as they are, and once
+    with the opposite sign without those of the batch.
+    """
+    signs = f"explode(IF(batch = '{label}', array(1), array(1, -1))) AS sign"
+    months = (
+        known.selectExpr("*", signs)
+        .groupBy(*ITEM, "sign", "bucket")
+        .agg(*named(scheduled_qty=total("DISTINCT scheduled_qty"), shipped="sum(delivered_qty)"))
+        .selectExpr(
+            "*",
+            f"{qty('coalesce(sum(shipped) OVER (PARTITION BY order_id, item_no, sign), 0)')}"
+            " AS delivered_qty",
+        )
+        .where("bucket IS NOT NULL")
+    )
+    return (
+        lookup(item_keys, months, ITEM, "inner")
+        .groupBy(NETTING_GROUP)
+        .agg(*named(items="sum(sign)", scheduled_qty=total("sign * scheduled_qty")))
+        .where("items <> 0 OR scheduled_qty <> 0")
+        .selectExpr("*", f"'{label}' AS batch")
+    )
+
+
 def stream_demand_forecast(
     spark: SparkSession,
     data_dir: str,

@@ -47,7 +47,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Without an ``interval``, stop once the input is used up."""
-        self._initialise()
+        self.initialise()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.events(*streams)
@@ -73,10 +73,11 @@ class StreamJob(ABC):
             partial(replay, self.spark, data_dir, table, self.folder, batches)
             for table in self.inputs
         ]
-        _, *streams = side_by_side(self.spark, self._initialise, *reads)
+        _, *streams = side_by_side(self.spark, self.initialise, *reads)
         return self.catch_up(*streams)
 
-    def _initialise(self) -> None:
+    def initialise(self) -> None:
+        """Store the ``initial_rows`` of the tables that do not exist yet."""
         missing = [(table, rows) for table, rows in self.initial_rows.items() if not table.exists()]
         side_by_side(self.spark, *(partial(table.publish, rows) for table, rows in missing))
 

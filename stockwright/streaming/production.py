@@ -11,9 +11,10 @@ from stockwright.functions.horizon import in_horizon, month_bucket
 from stockwright.functions.keys import CELL, DEMAND_KEY, RESERVATION
 from stockwright.functions.quantities import total
 from stockwright.operators.changes import IS_DELETE
-from stockwright.operators.joins import having, in_range_of, lookup, pile
+from stockwright.operators.joins import having, lookup, pile
+from stockwright.sources.clustering import slots_of
 from stockwright.sources.extract import read_table
-from stockwright.sources.tables import KeyedTable, Log
+from stockwright.sources.tables import KeyedTable, Log, Table
 from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 
@@ -36,11 +37,12 @@ class ProductionStream(StreamJob):
         counts = f"{IS_OPEN} AND {in_horizon('required_date', as_of)}"
         line = f"struct({cell}, {OPEN_QTY} AS qty)"
         self.changed_line = f"IF({counts} AND NOT {IS_DELETE}, {line}, NULL)"
-        self.extracted = reservations.where(counts).selectExpr("reservation_id", f"{line} AS line")
-        self.ledger = Log(spark, self.folder, "ledger")
-        self.demand = KeyedTable(spark, self.folder, "production_demand", CELL)
-        opening = _totals(self.extracted.selectExpr("line.*", "1L AS line_count"))
-        self.initial_rows = {self.demand: opening}
+        lines = reservations.where(counts).selectExpr("reservation_id", f"{line} AS line")
+        self.extracted = Table(spark, self.folder, "extracted_lines", cluster_by=RESERVATION)
+        self.ledger = Log(spark, self.folder, "ledger", cluster_by=RESERVATION)
+        self.demand = KeyedTable(spark, self.folder, "production_demand", CELL, cluster_by=CELL)
+        opening = _totals(lines.selectExpr("line.*", "1L AS line_count"))
+        self.initial_rows = {self.extracted: lines, self.demand: opening}
 
     def apply(self, batch: DataFrame, label: str) -> None:
         entries = self.ledger.append(self._newest(batch), label)
@@ -51,7 +53,8 @@ class ProductionStream(StreamJob):
             .selectExpr(*CELL, "line_count", "qty * line_count AS qty")
         )
         touched = moves.selectExpr(*CELL).distinct()
-        stored = lookup(self.demand.read(), touched, CELL, "semi", nulls_match=True)
+        nearby = self.demand.read(slots_of(touched, CELL))
+        stored = lookup(nearby, touched, CELL, "semi", nulls_match=True)
         self.demand.replace(_totals(pile([stored, moves])).where("line_count > 0"), touched, label)
 
     def _newest(self, batch: DataFrame) -> DataFrame:
@@ -59,8 +62,8 @@ class ProductionStream(StreamJob):
         offered = batch.selectExpr(
             "reservation_id", "change_id", f"{self.changed_line} AS line", "true AS is_new"
         )
-        applied = [self.ledger.read()] if self.ledger.exists() else []
-        known = in_range_of(pile([self.extracted, *applied]), batch, "reservation_id")
+        slots = slots_of(batch, RESERVATION)
+        known = pile(table.read(slots) for table in (self.extracted, self.ledger) if table.exists())
         # The extract's own row has no change id and so sorts before every change.
         last = "max(struct(change_id, line))"
         return (

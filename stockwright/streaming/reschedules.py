@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.keys import RESERVATION, SERIES
 from stockwright.operators.changes import IS_DELETE
-from stockwright.operators.joins import in_range_of, lookup, pile
+from stockwright.operators.joins import lookup, pile
 from stockwright.operators.ordered import in_order, previous
+from stockwright.sources.clustering import slots_of
 from stockwright.sources.extract import read_table
-from stockwright.sources.tables import KeyedTable, Log
+from stockwright.sources.tables import KeyedTable, Log, Table
 from stockwright.streaming.job import DEFAULT_BATCHES, StreamJob
 
 ALERT_DAYS = 7
@@ -26,15 +27,18 @@ class RescheduleStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None, reservations: DataFrame):
         super().__init__(spark, output_dir)
-        self.extracted = reservations.selectExpr(*RESERVATION, "required_date AS new_date")
-        self.log = Log(spark, self.folder, "dated_changes")
+        self.extracted = Table(spark, self.folder, "extracted_dates", cluster_by=RESERVATION)
+        self.log = Log(spark, self.folder, "dated_changes", cluster_by=RESERVATION)
         self.alerts = KeyedTable(spark, self.folder, "alerts", RESERVATION)
+        dates = reservations.selectExpr(*RESERVATION, "required_date AS new_date")
+        self.initial_rows = {self.extracted: dates}
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # A delete has no date, so it neither raises an alert nor lets the next change raise one.
         dated = batch.selectExpr(*CHANGE, f"IF({IS_DELETE}, NULL, required_date) AS new_date")
         touched = self.log.append(dated, label).selectExpr(*RESERVATION).distinct()
-        known = in_range_of(pile([self.log.read(), self.extracted]), batch, "reservation_id")
+        slots = slots_of(touched, RESERVATION)
+        known = pile([self.log.read(slots), self.extracted.read(slots)])
         states = lookup(known, touched, RESERVATION, "semi")
         alerts = (
             in_order(states.distinct(), RESERVATION, ["change_id"], old_date=previous("new_date"))

@@ -58,9 +58,10 @@ def test_restarts_do_not_change_the_result(spark, messy_dir, tmp_path, monkeypat
         raise RuntimeError("killed")
 
     def die_after_the_second_batch(table, *args, **kwargs):
-        replace(table, *args, **kwargs)
+        written = replace(table, *args, **kwargs)
         if sum(version.kind == "patch" for version in table.versions()) == 2:
             raise RuntimeError("killed")
+        return written
 
     for third, fault in enumerate([die_before_the_last_write, die_after_the_second_batch]):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
@@ -86,6 +87,7 @@ def test_a_table_of_many_files_is_replayed_in_place_in_utc_hours(spark, messy_di
         activity = stream_change_activity(spark, str(tmp_path), str(output))
     assert_matches(activity, messy_dir, "stream_change_activity")
     assert not list(output.glob("*/replayed"))
+    assert "RocksDB" in (output / "stream_change_activity/progress/offsets/0").read_text()
 
 
 def test_a_running_job_withdraws_an_item_when_its_header_comes(spark, tmp_path):
