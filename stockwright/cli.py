@@ -48,6 +48,10 @@ def _parser() -> argparse.ArgumentParser:
 
     nightly = commands.add_parser("nightly", help="publish the forecast and the balance")
     nightly.set_defaults(action=_nightly)
+    nightly.add_argument("--rerun", action="store_true", help="rebuild a date that is published")
+    nightly.add_argument(
+        "--erp-layout", action="store_true", help="use the planning system's own table layout"
+    )
     backfill = commands.add_parser("backfill", help="store forecast snapshots for several dates")
     backfill.set_defaults(action=_backfill)
     backfill.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="DATE")
@@ -65,7 +69,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    totals = run_nightly(spark, arguments.data, arguments.output, arguments.as_of)
+    totals = run_nightly(
+        spark,
+        arguments.data,
+        arguments.output,
+        arguments.as_of,
+        rerun=arguments.rerun,
+        erp_layout=arguments.erp_layout,
+    )
     return totals.orderBy("table_name", "location")
 
 

@@ -1,5 +1,6 @@
 """The nightly run: forecast and balance for one planning date, with control totals."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +13,62 @@ from stockwright.operators.balance import roll_forward
 from stockwright.operators.forecast import build_forecast, stamped
 from stockwright.plans.balance.publish import BALANCE_TABLE
 from stockwright.plans.forecast.publish import FORECAST_TABLE
-from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract
+from stockwright.sources.erp import ERP_MONTHS, erp_balance, erp_forecast, read_erp
+from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract, table_path
+from stockwright.sources.handover import FixedFolder
 from stockwright.sources.tables import Table
-from stockwright.sources.workspace import fresh_folder
+from stockwright.sources.workspace import fresh_folder, matching_paths, touch
 
 INPUTS = (*DEMAND_TABLES, "daily_balance")
+# The subfolder in which other systems find the latest run's tables.
+CURRENT = "current"
+# Each table's name in the planning system, and how it gets that system's column names.
+ERP_OUTPUTS = {FORECAST_TABLE: ("DEMAND_FORECAST", erp_forecast), BALANCE_TABLE: ("LOB", erp_balance)}
+_LABEL_PREFIX = "nightly-"
 
 
-def publish_forecast_once(extract: Extract, output_dir: str, as_of: date) -> DataFrame:
-    """The planning date's forecast as stored, computed only if it has not been published yet."""
-    table = Table(extract.reservations.sparkSession, output_dir, FORECAST_TABLE)
-    return table.publish_once(str(as_of), lambda: stamped(build_forecast(extract, as_of), now()))
+class Night:
+    """One run for a planning date: its latest, which may be unfinished, or a new one.
 
+    A run labels its writes with its own number. Publishing a table and recording that its job
+    has finished are therefore one step, and no other run's or job's write is taken for its own.
+    """
+
+    def __init__(
+        self, extract: Extract, output_dir: str, as_of: date, rerun: bool = False, erp_layout: bool = False
+    ):
+        self.extract, self.output_dir, self.as_of = extract, output_dir, as_of
+        self.spark, self.erp_layout = extract.reservations.sparkSession, erp_layout
+        started = f"{output_dir}/nightly_runs/{as_of}/run-"
+        number = len(matching_paths(self.spark, f"{started}*"))
+        if rerun or not number:
+            number += 1
+            touch(self.spark, f"{started}{number}")
+        self.label = f"{_LABEL_PREFIX}{number}-{as_of}"
+
+    def forecast(self) -> DataFrame:
+        """The run's forecast as stored, computed only if it has not been published yet."""
+        return self._publish(
+            FORECAST_TABLE, lambda: stamped(build_forecast(self.extract, self.as_of), now())
+        )
 
-def publish_balance_once(extract: Extract, output_dir: str, as_of: date) -> DataFrame:
-    """The planning date's balance as stored, computed only if it has not been published yet."""
-    table = Table(extract.daily_balance.sparkSession, output_dir, BALANCE_TABLE)
-    return table.publish_once(str(as_of), lambda: roll_forward(extract.daily_balance, as_of))
+    def balance(self) -> DataFrame:
+        """The run's balance as stored, computed only if it has not been published yet."""
+        return self._publish(
+            BALANCE_TABLE, lambda: roll_forward(self.extract.daily_balance, self.as_of)
+        )
+
+    def _publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = Table(self.spark, self.output_dir, name)
+        rows = table.publish_once(self.label, build)
+        runs = [each.label for each in table.versions() if each.label.startswith(_LABEL_PREFIX)]
+        if runs[-1] != self.label:
+            return rows
+        name, rename = ERP_OUTPUTS[name] if self.erp_layout else (name, lambda same: same)
+        folder = FixedFolder(self.spark, f"{self.output_dir}/{CURRENT}", name)
+        if not folder.holds(self.label):
+            folder.replace(rename(rows).write.format("parquet"), self.label)
+        return self.spark.read.parquet(folder.path).toDF(*rows.columns)
 
 
 def control_totals(forecast: DataFrame, daily_balance: DataFrame, as_of: date) -> DataFrame:
@@ -51,20 +91,52 @@ def control_totals(forecast: DataFrame, daily_balance: DataFrame, as_of: date) -
     return demand.unionByName(stock)
 
 
+def column_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rows, nulls and sum per location of each computed column handed to the planning system."""
+
+    def per_column(table: str, columns: list[str]) -> DataFrame:
+        name, _ = ERP_OUTPUTS[table]
+        values = ", ".join(f"'{column}', `{column}`" for column in columns)
+        return (
+            spark.read.parquet(f"{output_dir}/{CURRENT}/{name}")
+            .selectExpr("LOCATION AS location", f"stack({len(columns)}, {values}) AS (column_name, qty)")
+            .groupBy("column_name", "location")
+            .agg(*named(row_count="count(*)", null_count="count_if(qty IS NULL)", total_qty=total("qty")))
+            .selectExpr(f"'{name}' AS table_name", "*")
+        )
+
+    demand = per_column(FORECAST_TABLE, list(ERP_MONTHS.values()))
+    return demand.unionByName(per_column(BALANCE_TABLE, ["z_START", "z_END"]))
+
+
+def publish_night(
+    extract: Extract, output_dir: str, as_of: date, rerun: bool = False, erp_layout: bool = False
+) -> DataFrame:
+    """Publish both tables from any extract, and return the control totals of what was written."""
+    night = Night(extract, output_dir, as_of, rerun, erp_layout)
+    return control_totals(night.forecast(), night.balance(), as_of)
+
+
 def run_nightly(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    rerun: bool = False,
+    erp_layout: bool = False,
 ) -> DataFrame:
     """Publish both tables for a planning date, today by default, and return control totals.
 
-    All inputs are checked before anything is written. Each publication is labelled with the
-    planning date, so publishing a table and recording that its job has finished are one step,
-    and a restart does only what is missing.
+    All inputs are checked before anything is written. A restart does only what the date's latest
+    run has left undone, whereas ``rerun`` starts a new run that replaces both tables. Other
+    systems read them as plain Parquet from ``<output_dir>/current/<table>``. With ``erp_layout``,
+    the inputs and those two copies have the planning system's table and column names.
     """
-    as_of = as_of or today(spark)
-    extract = read_extract(spark, data_dir, *INPUTS)
-    forecast = publish_forecast_once(extract, output_dir, as_of)
-    daily_balance = publish_balance_once(extract, output_dir, as_of)
-    return control_totals(forecast, daily_balance, as_of)
+    if erp_layout:
+        extract = read_erp(lambda name: spark.read.parquet(table_path(data_dir, name)), exact_types=True)
+    else:
+        extract = read_extract(spark, data_dir, *INPUTS)
+    return publish_night(extract, output_dir, as_of or today(spark), rerun, erp_layout)
 
 
 def planning_run(
@@ -75,5 +147,5 @@ def planning_run(
     The restart publishes only the balance, and its totals equal those of an unbroken run.
     """
     output_dir = output_dir or fresh_folder(spark)
-    publish_forecast_once(read_extract(spark, data_dir, *INPUTS), output_dir, as_of)
+    Night(read_extract(spark, data_dir, *INPUTS), output_dir, as_of).forecast()
     return run_nightly(spark, data_dir, output_dir, as_of)

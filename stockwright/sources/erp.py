@@ -58,32 +58,44 @@ ERP_TABLES = {
         {
             "location": "LOCATION",
             "material": "MATERIAL",
-            "balance_date": "Z_DATE",
+            "balance_date": "z_DATE",
             "opening_actual": "START_ACTUAL",
             "in_transit": "IN_TRANSIT",
             "forecasted": "FORECASTED",
             "requirement_a": "REQUIREMENT_A",
             "requirement_b": "REQUIREMENT_B",
-            "start_balance": "Z_START",
-            "end_balance": "Z_END",
+            "start_balance": "z_START",
+            "end_balance": "z_END",
         },
     ),
 }
 
+# The forecast's month columns as the planning system's reports know them.
+ERP_MONTHS = {
+    column: f"{CURRENT_MONTH_LABEL}+{bucket}" if bucket else CURRENT_MONTH_LABEL
+    for bucket, column in enumerate(MONTH_COLUMNS)
+}
+
 
-def read_erp(open_table: Callable[[str], DataFrame]) -> Extract:
+def read_erp(open_table: Callable[[str], DataFrame], exact_types: bool = False) -> Extract:
     """The inputs of the forecast and the balance, renamed and cast to the declared types.
 
     ``open_table`` gives a table by its name in the planning system, for example
-    ``lambda name: spark.table(f"erp.{name}")``.
+    ``lambda name: spark.table(f"erp.{name}")``. A missing column raises ``SchemaError``, and with
+    ``exact_types`` so does one that would need a cast.
     """
     tables = {}
     for table, (source, columns) in ERP_TABLES.items():
         rows = open_table(source)
-        types = {name.upper(): kind for name, kind in rows.dtypes}
-        if missing := [theirs for theirs in columns.values() if theirs not in types]:
+        stored = {name.upper(): kind for name, kind in rows.dtypes}
+        if missing := [name for name in columns.values() if name.upper() not in stored]:
             raise SchemaError(f"Table {source} lacks {', '.join(missing)}")
-        casts = [_cast(name, types[name], SCHEMAS[table][ours]) for ours, name in columns.items()]
+        casts = []
+        for ours, name in columns.items():
+            field, found = SCHEMAS[table][ours], stored[name.upper()]
+            if exact_types and found != (declared := field.dataType.simpleString()):
+                raise SchemaError(f"Table {source}: {name} is {found}, not {declared}")
+            casts.append(_cast(name, found, field))
         tables[table] = rows.selectExpr(*casts)
     return Extract(**tables)
 
@@ -97,11 +109,7 @@ def _cast(column: str, stored_type: str, field: StructField) -> str:
 
 def erp_forecast(forecast: DataFrame) -> DataFrame:
     """The published forecast under the column names that the planning system's reports read."""
-    months = {
-        column: f"{CURRENT_MONTH_LABEL}+{bucket}" if bucket else CURRENT_MONTH_LABEL
-        for bucket, column in enumerate(MONTH_COLUMNS)
-    }
-    names = {**months, "loaded_at": "TIMESTAMP"}
+    names = {**ERP_MONTHS, "loaded_at": "TIMESTAMP"}
     return forecast.toDF(*(names.get(column, column.upper()) for column in forecast.columns))
 
 

@@ -33,7 +33,7 @@ def test_raw_tables_give_the_same_results(raw_tables, messy_dir):
     names = erp_forecast(stamped(forecast, now())).columns
     assert names[:5] == ["LOCATION", "MATERIAL", "DEMAND_TYPE", "Current_Month", "Current_Month+1"]
     assert names[-2:] == ["Current_Month+18", "TIMESTAMP"]
-    assert erp_balance(extract.daily_balance).columns[-2:] == ["Z_START", "Z_END"]
+    assert erp_balance(extract.daily_balance).columns[-2:] == ["z_START", "z_END"]
 
 
 def test_a_missing_field_is_named(raw_tables):

@@ -8,12 +8,16 @@ from pyspark.errors import PySparkException
 
 from stockwright.catalog import all_queries
 from stockwright.cli import main
+from stockwright.plans.forecast import demand_forecast_incremental
 from stockwright.plans.nightly import run_nightly
+from stockwright.sources import handover
+from stockwright.sources.erp import ERP_MONTHS, ERP_TABLES
 from stockwright.sources.extract import table_path
 from stockwright.sources.schemas import SchemaError
 from stockwright.sources.tables import Table
 from tests.builders import AS_OF, arrow_table, balance, numbered, on, reservation
-from tests.comparison import tuples
+from tests.comparison import assert_matches, tuples
+from tests.messy import messy_tables
 
 NIGHTLY_TABLES = ["demand_forecast", "daily_balance"]
 RESERVATIONS = numbered([reservation("A", 5, 0, AS_OF)])
@@ -40,6 +44,71 @@ def test_a_restart_does_only_the_unfinished_job(spark, extract_of, output_dir):
     assert publications(spark, output_dir) == [2, 2]
 
 
+def handed_over(output_dir):
+    """How many rows a reader without Spark finds under each fixed name."""
+    return [pq.read_table(f"{output_dir}/current/{name}").num_rows for name in NIGHTLY_TABLES]
+
+
+def test_a_stopped_rerun_is_finished_by_a_restart(spark, extract_of, empty_dir, output_dir):
+    first = extract_of(reservations=RESERVATIONS, daily_balance=DAYS)
+    run_nightly(spark, first, output_dir, AS_OF)
+    run_nightly(spark, empty_dir, output_dir, AS_OF)
+    assert handed_over(output_dir) == [1, 4]
+
+    broken = extract_of(daily_balance=[*DAYS, balance("A", 0, 11)])
+    with pytest.raises(SystemExit, match="Conflicting"):
+        main(["nightly", "--data", broken, "--output", output_dir, f"--as-of={AS_OF}", "--rerun"])
+    assert handed_over(output_dir) == [0, 4]
+
+    run_nightly(spark, extract_of(daily_balance=DAYS[:2]), output_dir, AS_OF)
+    assert handed_over(output_dir) == [0, 2] and publications(spark, output_dir) == [2, 2]
+
+
+def test_a_failed_swap_leaves_the_old_files(spark, output_dir, monkeypatch):
+    def move_only_old_files(spark, source, target, move=handover.move):
+        if "_incoming" in source:
+            raise OSError("lost the connection")
+        move(spark, source, target)
+
+    folder = handover.FixedFolder(spark, output_dir, "numbers")
+    folder.replace(spark.range(3).write, "old")
+    monkeypatch.setattr(handover, "move", move_only_old_files)
+    with pytest.raises(OSError, match="lost"):
+        folder.replace(spark.range(5).write, "new")
+    assert folder.holds("old") and pq.read_table(folder.path).num_rows == 3
+
+
+def test_another_jobs_forecast_is_not_taken_for_the_nightly_one(spark, extract_of, output_dir):
+    data_dir = extract_of(**messy_tables(seed=1) | {"daily_balance": DAYS})
+    demand_forecast_incremental(spark, data_dir, output_dir=output_dir)
+    assert_matches(run_nightly(spark, data_dir, output_dir, AS_OF), data_dir, "planning_run")
+    stored = Table(spark, output_dir, "demand_forecast").read()
+    assert_matches(stored.drop("loaded_at"), data_dir, "forecast_months")
+
+
+def test_a_night_in_the_planning_systems_layout(spark, tmp_path, output_dir):
+    def store(table, rows, **renamed):
+        name, columns = ERP_TABLES[table]
+        stored = arrow_table(table, rows).select(list(columns))
+        pq.write_table(stored.rename_columns(columns | renamed), table_path(str(tmp_path), name))
+
+    for table in ERP_TABLES:
+        store(table, RESERVATIONS if table == "reservations" else [])
+    store("daily_balance", DAYS, material="z_END", end_balance="MATERIAL")
+    command = ["nightly", f"--data={tmp_path}", f"--output={output_dir}", f"--as-of={AS_OF}"]
+    with pytest.raises(SystemExit, match="LOB: MATERIAL is decimal"):
+        main([*command, "--erp-layout"])
+    assert not Path(output_dir).exists()
+
+    store("daily_balance", DAYS)
+    main([*command, "--erp-layout"])
+    forecast = pq.read_table(f"{output_dir}/current/DEMAND_FORECAST")
+    key = ["LOCATION", "MATERIAL", "DEMAND_TYPE"]
+    assert forecast.column_names == [*key, *ERP_MONTHS.values(), "TIMESTAMP"]
+    days = pq.read_table(f"{output_dir}/current/LOB").sort_by("z_DATE")
+    assert days["z_END"].to_pylist() == [-1, 10, 15, None] and days.num_columns == 10
+
+
 def test_nothing_is_written_if_any_schema_is_wrong(spark, extract_of, output_dir):
     data_dir = extract_of(reservations=RESERVATIONS)
     faulty = arrow_table("daily_balance", DAYS).drop_columns("forecasted")
