@@ -11,7 +11,7 @@ from stockwright.functions.quantities import QTY
 from stockwright.operators.forecast import build_forecast, unpivot_horizon
 from stockwright.sources.delimited import delimited_writer, read_delimited
 from stockwright.sources.extract import DEMAND_TABLES, read_extract
-from stockwright.sources.tables import Table
+from stockwright.sources.handover import FixedFolder
 
 EXPORT_SCHEMA = (
     "location STRING, material STRING, demand_type STRING,"
@@ -19,7 +19,7 @@ EXPORT_SCHEMA = (
 )
 
 
-def write_export(forecast: DataFrame, table: Table, as_of: date) -> str:
+def write_export(forecast: DataFrame, folder: FixedFolder, as_of: date) -> None:
     """Replace the export by one line per key and month, in a folder ``month=yyyy-MM`` each."""
     lines = unpivot_horizon(forecast).selectExpr(
         *DEMAND_KEY,
@@ -28,12 +28,12 @@ def write_export(forecast: DataFrame, table: Table, as_of: date) -> str:
         "qty",
         "left(string(month_start), 7) AS month",
     )
-    return table.publish_files(delimited_writer(lines).partitionBy("month"))
+    folder.replace(delimited_writer(lines).partitionBy("month"))
 
 
-def read_export(table: Table) -> DataFrame:
+def read_export(folder: FixedFolder) -> DataFrame:
     """The lines of the current export."""
-    return read_delimited(table.spark, table.current()[0].path, EXPORT_SCHEMA).drop("month")
+    return read_delimited(folder.spark, folder.path, EXPORT_SCHEMA).drop("month")
 
 
 def forecast_export(
@@ -41,8 +41,10 @@ def forecast_export(
 ) -> DataFrame:
     """Write the forecast as CSV in long form for downstream systems, and return what they get.
 
-    The result is read back from the files, so it shows that nothing was lost in them.
+    The files replace those of any earlier export in ``<output_dir>/forecast_export``. The result
+    is read back from them, so it shows that nothing was lost on the way.
     """
-    table = Table(spark, output_dir, "forecast_export")
-    write_export(build_forecast(read_extract(spark, data_dir, *DEMAND_TABLES), as_of), table, as_of)
-    return read_export(table)
+    folder = FixedFolder(spark, output_dir, "forecast_export")
+    forecast = build_forecast(read_extract(spark, data_dir, *DEMAND_TABLES), as_of)
+    write_export(forecast, folder, as_of)
+    return read_export(folder)

@@ -118,15 +118,20 @@ def balance_net_change(
 ) -> DataFrame:
     """Show what a feed does to the projection, day by day, and flag the new shortages.
 
-    The stored projection is patched for the revised series only, and then equals a full rerun.
+    The planning date's projection is stored once and then patched for the revised series only.
+    The revisions are logged beside it, so after any number of feeds it equals a full rerun.
     """
     extract = read_extract(spark, data_dir, "daily_balance", "balance_feed")
     table = KeyedTable(spark, output_dir, "running_balance", SERIES)
-    old, revisions = side_by_side(
-        spark,
-        partial(table.publish, projection(extract.daily_balance, as_of)),
-        partial(_revisions, extract.balance_feed),
-    )
-    touched = revisions.selectExpr(*SERIES).distinct()
+
+    def stored() -> DataFrame:
+        if table.last_label() == str(as_of):
+            return table.read()
+        return table.publish(projection(extract.daily_balance, as_of), label=str(as_of))
+
+    old, fresh = side_by_side(spark, stored, partial(_revisions, extract.balance_feed))
+    log = Log(spark, table.folder, f"revisions/{table.last_labelled().number}")
+    touched = log.append(fresh).selectExpr(*SERIES).distinct()
+    revisions = latest_revisions(lookup(log.read(), touched, SERIES, "semi"))
     new = revised_projection(extract.daily_balance, revisions, touched, as_of)
     return changed_days(lookup(old, touched, SERIES, "semi"), table.replace(new, touched))

@@ -2,10 +2,13 @@
 
 import csv
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from stockwright.clock import now, today
 from stockwright.functions.horizon import MONTH_COLUMNS
 from stockwright.functions.keys import DEMAND_KEY
@@ -240,7 +243,7 @@ def test_export_round_trip_loses_nothing(spark, extract_of, output_dir):
     exported = forecast.forecast_export(spark, data_dir, output_dir=output_dir)
     assert bag(exported.select(DEMAND_KEY)) == dict.fromkeys(keys, len(MONTH_COLUMNS))
 
-    folder = Path(Table(spark, output_dir, "forecast_export").current()[0].path)
+    folder = Path(output_dir, "forecast_export")
     assert len(list(folder.glob("month=*"))) == len(MONTH_COLUMNS)
     parsed = []
     for path in folder.glob("month=2024-02/*.csv"):
@@ -251,8 +254,27 @@ def test_export_round_trip_loses_nothing(spark, extract_of, output_dir):
 
 
 def test_export_replaces_the_earlier_one(spark, extract_of, empty_dir, output_dir):
-    forecast.forecast_export(spark, extract_of(**WORKED_EXAMPLE), output_dir=output_dir)
-    assert forecast.forecast_export(spark, empty_dir, output_dir=output_dir).isEmpty()
+    def lines_after(data_dir):
+        exported = forecast.forecast_export(spark, data_dir, output_dir=output_dir)
+        files = Path(output_dir, "forecast_export").rglob("*.csv")
+        return exported.count(), sum(len(path.read_text().splitlines()[1:]) for path in files)
+
+    data_dir = extract_of(**WORKED_EXAMPLE)
+    assert lines_after(data_dir) == lines_after(data_dir) == (4 * 19, 4 * 19)
+    assert lines_after(empty_dir) == (0, 0)
+
+
+def test_item_numbers_may_be_wider_in_one_table_but_not_text(spark, messy_dir):
+    extract = read_extract(spark, messy_dir, *DEMAND_TABLES)
+
+    def with_item_numbers(kind):
+        lines = extract.schedule_lines
+        retyped = lines.withColumn("item_no", lines["item_no"].cast(kind))
+        return build_forecast(replace(extract, schedule_lines=retyped), AS_OF)
+
+    assert_matches(with_item_numbers("bigint"), messy_dir, "forecast_months")
+    with pytest.raises(TypeError, match="item_no: string and int"):
+        with_item_numbers("string")
 
 
 def test_spread_keeps_a_month_that_has_no_working_day_left(spark, extract_of):

@@ -97,6 +97,24 @@ def test_the_patched_projection_equals_a_full_one(spark, messy_dir, output_dir):
     assert_matches(stored, messy_dir, "revised_running_balance")
 
 
+def test_later_feeds_keep_the_earlier_revisions(spark, extract_of, output_dir):
+    days = [balance(material, offset, opening=1) for material in "AB" for offset in (0, 1)]
+
+    def changes_after(lines):
+        feed = [{"line_id": number, "raw_line": f"P1;{line};0;0;0"} for number, line in lines.items()]
+        data_dir = extract_of(balance_feed=feed, daily_balance=days)
+        changed = loads.balance_net_change(spark, data_dir, output_dir=output_dir)
+        return sorted(tuples(changed.select("material", "old_end", "new_end")))
+
+    assert changes_after({5: "A;20240115;50;0"}) == [("A", 1, 50)] * 2
+    second = {4: "A;20240115;7;0", 6: "A;20240116;0;3", 7: "B;20240116;0;1"}
+    assert changes_after(second) == [("A", 50, 53), ("B", 1, 2)]
+    table = Table(spark, output_dir, "running_balance")
+    stored = table.read().select("material", "end_balance")
+    assert sorted(tuples(stored)) == [("A", 50), ("A", 53), ("B", 1), ("B", 2)]
+    assert [version.kind for version in table.versions()] == ["full", "patch", "patch"]
+
+
 def test_the_log_may_be_merged_in_any_order_and_twice(spark, messy_dir, output_dir):
     log = stored_rows(messy_dir, "reservation_changes")
     random.Random(3).shuffle(log)
