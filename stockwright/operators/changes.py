@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stockwright.functions import named
+from stockwright.operators.joins import lacking, pile
 from stockwright.sources.schemas import RESERVATION_COLUMNS
 
 IS_INSERT = "op = 'I'"
@@ -17,3 +18,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
         .agg(*named(latest=f"max_by({change}, change_id)"))
         .selectExpr("reservation_id", "latest.*")
     )
+
+
+def with_changes(reservations: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reservations as the whole log leaves them."""
+    changed = latest_changes(changes).where("NOT removed").drop("change_id", "removed")
+    return pile([lacking(reservations, changes, ["reservation_id"]), changed])

@@ -31,7 +31,7 @@ def single_value(
     """Add the one value of ``column`` that ``source`` holds for each row's key, null if none.
 
     Source rows that agree count once. If they differ and a row reads them, the job fails and
-    names the key; with ``strict`` off, the value is null instead.
+    names the key; with ``strict`` off, the value is null and an added column ``conflict`` true.
     """
     values = (
         source.where(complete(on))
@@ -40,8 +40,11 @@ def single_value(
     )
     key = ", ".join(f"string({name})" for name in on)
     failure = f"raise_error(concat('Conflicting values for ', concat_ws(', ', {key})))"
-    value = f"IF(_disputed, {failure}, _value)" if strict else "_value"
-    return lookup(rows, values, on).selectExpr(*rows.columns, f"{value} AS {column}")
+    if strict:
+        added = [f"IF(_disputed, {failure}, _value) AS {column}"]
+    else:
+        added = [f"_value AS {column}", "_disputed IS TRUE AS conflict"]
+    return lookup(rows, values, on).selectExpr(*rows.columns, *added)
 
 
 def update_from_lookup(
@@ -56,11 +59,14 @@ def update_from_lookup(
 ) -> DataFrame:
     """Where the condition holds, set ``column`` to its ``single_value`` in ``source``.
 
-    A row without a match gets ``default``; it does not keep what was stored.
+    A row without a match gets ``default``; it does not keep what was stored. With ``strict`` off,
+    so does a row whose sources differ, and ``conflict`` tells the two apart.
     """
     found = single_value(
         rows, source.selectExpr(*on, f"{column} AS _found"), on, "_found", strict=strict
     )
+    if not strict:
+        found = found.withColumn("conflict", F.expr(f"conflict AND ({condition}) IS TRUE"))
     return update_where(found, condition, **{column: f"coalesce(_found, {default})"}).drop("_found")
 
 

@@ -55,7 +55,8 @@ def prior_day_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def restarted_days(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show the whole table with each later day's start taken from the stored day before.
 
-    The start becomes null where that day is missing or its rows conflict.
+    The start becomes null where that day is missing, and also where its rows differ, which
+    ``conflict`` marks. The balance job fails on such a day.
     """
     rows = read_table(spark, data_dir, "daily_balance")
     starts = _ends_for_next_day(rows).withColumnRenamed("end_balance", "start_balance")

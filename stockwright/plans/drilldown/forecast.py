@@ -1,18 +1,22 @@
 """The forecast's cells on their way from the two kinds of demand to the published layout."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.clock import DEFAULT_AS_OF, start_of
-from stockwright.functions.horizon import BUCKETS, bucket_label, day
-from stockwright.functions.keys import CELL, DEMAND_KEY
-from stockwright.operators.forecast import pivot_horizon, skeleton, stamped
-from stockwright.operators.production import forecast_keys
+from stockwright.functions import named
+from stockwright.functions.demand import makes_key
+from stockwright.functions.horizon import BUCKETS, bucket_label, bucket_start, day
+from stockwright.functions.keys import CELL, DEMAND_KEY, complete
+from stockwright.functions.quantities import total
+from stockwright.operators.forecast import pivot_horizon, skeleton, stamped, unpivot_horizon
+from stockwright.operators.production import forecast_keys, open_lines, production_cells
 from stockwright.operators.sales import open_sales, sales_cells
 from stockwright.operators.updates import clamp_negative
 from stockwright.plans.forecast import steps
-from stockwright.sources.extract import DEMAND_TABLES, read_extract
+from stockwright.sources.extract import DEMAND_TABLES, Extract, read_extract, read_table
 from stockwright.sources.tables import Table
 
 
@@ -52,43 +56,51 @@ def _every_cell(keys: DataFrame, cells: DataFrame, buckets: range) -> DataFrame:
     return wanted.join(cells, CELL, "left").selectExpr(*CELL, "coalesce(qty, 0) AS qty")
 
 
-def _production(spark: SparkSession, data_dir: str, as_of: date, buckets: range) -> DataFrame:
-    keys = steps.demand_keys(spark, data_dir, as_of)
-    return _every_cell(keys, steps.production_demand(spark, data_dir, as_of), buckets)
-
-
-def _sales(spark: SparkSession, data_dir: str, as_of: date, buckets: range) -> DataFrame:
-    extract = read_extract(spark, data_dir, *DEMAND_TABLES)
-    keys = forecast_keys(extract.reservations, as_of)
-    return _every_cell(keys, sales_cells(open_sales(extract), as_of), buckets)
+def _sales(extract: Extract, as_of: date, buckets: range) -> DataFrame:
+    """Every key's sales demand in the buckets, from the schedule lines of just those months."""
+    lines = extract.schedule_lines.where(f"schedule_date < {bucket_start(buckets.stop, as_of)}")
+    if buckets.start:
+        lines = lines.where(f"schedule_date >= {bucket_start(buckets.start, as_of)}")
+    cells = sales_cells(open_sales(replace(extract, schedule_lines=lines)), as_of)
+    return _every_cell(forecast_keys(extract.reservations, as_of), cells, buckets)
 
 
 def production_demand_current(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Give every forecast key's production demand up to this month's end, backlog included."""
-    return _production(spark, data_dir, as_of, BUCKETS[:1]).drop("bucket")
+    # A later line is read only because it can make the key. It shares the key's one row.
+    counts = f"bucket = 0 AND {complete(DEMAND_KEY)}"
+    return (
+        open_lines(read_table(spark, data_dir, "reservations"), as_of)
+        .where(f"required_date < {bucket_start(1, as_of)} OR {makes_key(as_of)}")
+        .groupBy(DEMAND_KEY)
+        .agg(*named(qty=total(f"IF({counts}, open_qty, 0)"), covered=f"any({makes_key(as_of)})"))
+        .where("covered")
+        .drop("covered")
+    )
 
 
 def production_demand_future(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Give every forecast key's production demand in each of the next 18 months."""
-    return _production(spark, data_dir, as_of, BUCKETS[1:])
+    cells = production_cells(read_table(spark, data_dir, "reservations"), as_of)
+    return unpivot_horizon(pivot_horizon(cells)).where("bucket > 0")
 
 
 def sales_demand_current(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Give every forecast key's sales demand up to this month's end, backlog included."""
-    return _sales(spark, data_dir, as_of, BUCKETS[:1]).drop("bucket")
+    return _sales(read_extract(spark, data_dir, *DEMAND_TABLES), as_of, BUCKETS[:1]).drop("bucket")
 
 
 def sales_demand_future(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Give every forecast key's sales demand in each of the next 18 months."""
-    return _sales(spark, data_dir, as_of, BUCKETS[1:])
+    return _sales(read_extract(spark, data_dir, *DEMAND_TABLES), as_of, BUCKETS[1:])
 
 
 def floored_demand(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

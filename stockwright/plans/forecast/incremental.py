@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.clock import DEFAULT_AS_OF, now
 from stockwright.functions import named
 from stockwright.functions.horizon import MONTH_COLUMNS
-from stockwright.functions.keys import DEMAND_KEY, ITEM
-from stockwright.operators.changes import latest_changes
+from stockwright.functions.keys import DEMAND_KEY, ITEM, RESERVATION
+from stockwright.operators.changes import with_changes
 from stockwright.operators.forecast import build_forecast, forecast_for, stamped
-from stockwright.operators.joins import having, lacking, lookup, pile
+from stockwright.operators.joins import having, lookup, pile
 from stockwright.operators.production import forecast_keys
 from stockwright.operators.sales import open_sales
 from stockwright.plans.forecast.publish import FORECAST_TABLE
@@ -50,41 +50,64 @@ def update_forecast(
 def _suspect_keys(
     stored: DataFrame, extract: Extract, new_deliveries: DataFrame, as_of: date
 ) -> DataFrame:
-    """Keys that reservations add or remove, and stored keys that a new delivery nets."""
+    """Keys that reservations add or remove, and stored keys that a new delivery nets.
+
+    Only a key that a changed reservation has made, before or after a change, can come or go.
+    """
     changes = extract.reservation_changes
-    reservations = pile(
-        [
-            lacking(extract.reservations, changes, ["reservation_id"]),
-            latest_changes(changes).where("NOT removed"),
-        ]
+    changed = pile([having(extract.reservations, changes, RESERVATION), changes])
+    touched = stage(
+        _origins(
+            changed=forecast_keys(changed, as_of),
+            delivered=having(extract.sales_items, new_deliveries, ITEM),
+        )
     )
-    origins = {
-        "stored": stored,
-        "covered": forecast_keys(reservations, as_of),
-        "delivered": having(extract.sales_items, new_deliveries, ITEM),
-    }
+    in_doubt = touched.where("changed")
+    reservations = with_changes(extract.reservations, changes)
+    backing = lookup(reservations, in_doubt, DEMAND_KEY, "semi", nulls_match=True)
     return (
-        pile(keys.selectExpr(*DEMAND_KEY, f"true AS {name}") for name, keys in origins.items())
-        .groupBy(DEMAND_KEY)
-        .agg(*named(**{name: f"count({name}) > 0" for name in origins}))
+        _origins(
+            changed=in_doubt,
+            delivered=touched.where("delivered"),
+            stored=lookup(stored, touched, DEMAND_KEY, "semi", nulls_match=True),
+            backed=forecast_keys(backing, as_of),
+        )
+        .selectExpr("*", "IF(changed, backed, stored) AS covered")
         .where("stored <> covered OR (covered AND delivered)")
     )
 
 
+def _origins(**sources: DataFrame) -> DataFrame:
+    """Every demand key of the sources, with a flag per source for whether it occurs there."""
+    return (
+        pile(keys.selectExpr(*DEMAND_KEY, f"true AS {name}") for name, keys in sources.items())
+        .groupBy(DEMAND_KEY)
+        .agg(*named(**{name: f"count({name}) > 0" for name in sources}))
+    )
+
+
 def _changed_rows(
     stored: DataFrame, suspects: DataFrame, extract: Extract, as_of: date
 ) -> DataFrame:
-    """Recompute the suspects from their own items alone, and keep those that differ."""
+    """Recompute the suspects from their own items alone, and keep those that differ.
+
+    The items and their deliveries are stored first. Spark then knows their size, and if they are
+    few it filters every large table by them before anything is shuffled.
+    """
     keys = suspects.where("covered").selectExpr(*DEMAND_KEY)
-    items = lookup(extract.sales_items, keys, DEMAND_KEY, "semi")
-    narrowed = replace(
-        extract,
+    items = stage(lookup(extract.sales_items, keys, DEMAND_KEY, "semi"))
+    shipped = stage(having(extract.delivery_items, items, ITEM))
+    narrowed = Extract(
+        sales_orders=having(extract.sales_orders, items, ["order_id"]),
         sales_items=items,
         sales_item_status=having(extract.sales_item_status, items, ITEM),
-        delivery_items=having(extract.delivery_items, items, ITEM),
+        schedule_lines=having(extract.schedule_lines, items, ITEM),
+        delivery_items=shipped,
+        deliveries=having(extract.deliveries, shipped, ["delivery_id"]),
     )
     fresh = forecast_for(keys, open_sales(narrowed), as_of)
-    old = stored.selectExpr(*DEMAND_KEY, f"{CELLS} AS old_cells")
+    old = lookup(stored, keys, DEMAND_KEY, "semi", nulls_match=True)
+    old = old.selectExpr(*DEMAND_KEY, f"{CELLS} AS old_cells")
     written = (
         lookup(fresh, old, DEMAND_KEY, nulls_match=True)
         .where(f"NOT old_cells <=> {CELLS}")
@@ -110,8 +133,9 @@ def demand_forecast_incremental(
     extract = read_extract(spark, data_dir, *DEMAND_TABLES, "reservation_changes")
     is_new = f"posted_at >= TIMESTAMP '{as_of - timedelta(days_behind)} 00:00:00Z'"
     table = KeyedTable(spark, output_dir, FORECAST_TABLE, DEMAND_KEY)
-    if table.last_label() != str(as_of):
+    if not (table.last_label() or "").endswith(str(as_of)):
         known = extract.delivery_items.where(f"posted_at IS NULL OR NOT {is_new}")
         old = build_forecast(replace(extract, delivery_items=known), as_of)
         table.publish(stamped(old, now()), label=str(as_of))
-    return update_forecast(table, extract, extract.delivery_items.where(is_new), as_of, now())
+    new_deliveries = stage(extract.delivery_items.where(is_new).selectExpr(*ITEM))
+    return update_forecast(table, extract, new_deliveries, as_of, now())

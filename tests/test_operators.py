@@ -99,12 +99,14 @@ def test_an_update_from_a_lookup(spark):
 
     def updated(*condition, **options):
         result = update_from_lookup(rows, source, ["key"], "value", *condition, **options)
-        return dict(tuples(result))
+        return dict(tuples(result.select("key", "value")))
 
     assert updated("key <> 'disputed'") == {"agreed": 1, "absent": None, "disputed": 0}
     assert updated(strict=False, default="9") == {"agreed": 1, "absent": 9, "disputed": 9}
     with pytest.raises(PySparkException, match="Conflicting values for disputed"):
         updated()
+    flagged = update_from_lookup(rows, source, ["key"], "value", strict=False)
+    assert tuples(flagged.where("conflict")) == [("disputed", None, True)]
 
 
 def test_clamping_keeps_nulls(spark):
