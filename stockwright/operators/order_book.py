@@ -6,7 +6,7 @@ from stockwright.functions import named
 from stockwright.functions.keys import DEMAND_KEY, ITEM, SERIES
 from stockwright.functions.quantities import at_least_zero, qty, total
 from stockwright.operators.production import outstanding_lines
-from stockwright.operators.sales import counted_once, items_with_header, lines_to_deliver
+from stockwright.operators.sales import counted_once, items_with_header, lines_to_deliver, sole_keys
 from stockwright.sources.extract import Extract
 
 # Aggregates that total ``demand_lines`` separately for each source.
@@ -22,14 +22,7 @@ def order_book(extract: Extract) -> DataFrame:
     An item listed under several demand keys is left out, since its quantity cannot be placed.
     Excess deliveries never pass to another item.
     """
-    key = f"struct({', '.join(DEMAND_KEY)})"
-    placed = (
-        items_with_header(extract)
-        .groupBy(ITEM)
-        .agg(*named(lowest=f"min({key})", highest=f"max({key})"))
-        .where("lowest = highest")
-        .selectExpr(*ITEM, "lowest.*")
-    )
+    placed = sole_keys(items_with_header(extract))
     dates = (
         lines_to_deliver(extract, counted_once(extract.delivery_items, extract.deliveries))
         .where("scheduled_qty > 0 AND schedule_date IS NOT NULL")

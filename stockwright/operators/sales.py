@@ -45,6 +45,17 @@ def item_keys(sales_items: DataFrame) -> DataFrame:
     return sales_items.where(complete(ITEM)).selectExpr(*ITEM, *DEMAND_KEY).distinct()
 
 
+def sole_keys(sales_items: DataFrame) -> DataFrame:
+    """The demand key of each item that is listed under exactly one."""
+    key = f"struct({', '.join(DEMAND_KEY)})"
+    return (
+        sales_items.groupBy(ITEM)
+        .agg(*named(lowest=f"min({key})", highest=f"max({key})"))
+        .where("lowest = highest")
+        .selectExpr(*ITEM, "lowest.*")
+    )
+
+
 def header_counts(deliveries: DataFrame) -> DataFrame:
     """The number of ``headers`` per delivery."""
     return deliveries.groupBy("delivery_id").agg(*named(headers="count(*)"))

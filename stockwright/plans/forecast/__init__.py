@@ -1,5 +1,6 @@
 """The demand forecast: publishing it, keeping it current, and the steps it is made of."""
 
+from stockwright.plans.forecast.accuracy import forecast_accuracy
 from stockwright.plans.forecast.backfill import forecast_backfill
 from stockwright.plans.forecast.drift import forecast_drift
 from stockwright.plans.forecast.export import forecast_export
@@ -20,6 +21,7 @@ __all__ = [
     "demand_forecast",
     "demand_forecast_incremental",
     "demand_keys",
+    "forecast_accuracy",
     "forecast_backfill",
     "forecast_drift",
     "forecast_export",

@@ -5,6 +5,7 @@ from stockwright.plans.supply.pegging import (
     reservation_pegging,
     sales_order_promises,
 )
+from stockwright.plans.supply.policy_replay import stock_policy_replay
 from stockwright.plans.supply.replenishment import receipt_reschedules, replenishment_plan
 from stockwright.plans.supply.requirements import multilevel_netting, time_phased_material_plan
 
@@ -15,5 +16,6 @@ __all__ = [
     "replenishment_plan",
     "reservation_pegging",
     "sales_order_promises",
+    "stock_policy_replay",
     "time_phased_material_plan",
 ]

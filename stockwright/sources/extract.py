@@ -30,6 +30,7 @@ class Extract:
     balance_feed: DataFrame | None = None
     material_sites: DataFrame | None = None
     bom_links: DataFrame | None = None
+    sales_deltas: DataFrame | None = None
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -87,6 +87,25 @@ SCHEMAS = {
         description=TEXT,
     ),
     "bom_links": _schema(parent_material=TEXT, component_material=TEXT, qty_per=QUANTITY),
+    "sales_deltas": _schema(
+        extract_date=DATE,
+        table_name=TEXT,
+        order_id=TEXT,
+        customer_id=ID,
+        order_date=DATE,
+        ship_mode=TEXT,
+        item_no=INT,
+        location=TEXT,
+        material=TEXT,
+        demand_type=TEXT,
+        status=TEXT,
+        schedule_date=DATE,
+        scheduled_qty=QUANTITY,
+        delivery_id=TEXT,
+        delivered_qty=QUANTITY,
+        posted_at=INSTANT,
+        shipped_date=DATE,
+    ),
 }
 
 

@@ -7,6 +7,7 @@ more frequent here than in real data. The feed's broken lines are deliberate.
 import random
 from datetime import datetime, timedelta, timezone
 
+from stockwright.sources.extract import SALES_TABLES
 from tests.builders import balance, change, numbered, on, rows_of
 
 LOCATIONS = ["P1", "P1", "P2", "p2", "Ü3", ""]
@@ -141,7 +142,7 @@ class Messy(random.Random):
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all tables."""
     make = Messy(seed)
 
     def many(count, row):
@@ -161,6 +162,15 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     def delivery_item():
         return {**make.delivery(), **make.item(), "delivered_qty": make.pick(QUANTITIES)}
 
+    def delta():
+        return {
+            **order() | make.key() | delivery_item() | schedule_line(),
+            "extract_date": make.choice(["2024-01-18", "2024-02-01", "2024-03-01", "2024-04-01"]),
+            "table_name": make.choice([*SALES_TABLES, "reservations", "Deliveries"]),
+            "status": make.pick(statuses),
+            "shipped_date": make.day(),
+        }
+
     past = [{**make.reservation(), "required_date": on(-age)} for age in range(366, 1100)]
     reservations = numbered(many(800, make.reservation) + past)
     cycles = [(*ends, 1) for ends in ("CC", "DE", "EF", "FD", "IJ", "JI")]
@@ -179,4 +189,5 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "balance_feed": make.repeated(feed),
         "material_sites": make.material_sites(),
         "bom_links": many(45, make.link) + rows_of("bom_links", *cycles),
+        "sales_deltas": many(500, delta),
     }
