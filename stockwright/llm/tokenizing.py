@@ -51,6 +51,12 @@ class Encoder:
         self._settings = json.dumps(settings)
         self._word_by_word = word_by_word
         self._known: dict[str, bytes] = {}
+        plain_specials = (
+            (each["content"], each["id"])
+            for each in settings["added_tokens"]
+            if not (each["lstrip"] or each["rstrip"] or each["single_word"] or each["normalized"])
+        )
+        self._separator = next(plain_specials, None)
         specials = [each["content"] for each in settings["added_tokens"]]
         self._starts_word = ~(_MAYBE_BLANK | _byte_set(bytes(s.encode()[0] for s in specials)))
         # How far ahead the text can decide a split: a special token, or a contraction.
@@ -76,13 +82,27 @@ class Encoder:
     def _recall(self, words: list[str]) -> list[bytes]:
         ids = list(map(self._known.get, words))
         missing = [at for at, found in enumerate(ids) if found is None]
-        for at, fresh in zip(missing, self._encode_each([words[at] for at in missing])):
+        for at, fresh in zip(missing, self._encode_together([words[at] for at in missing])):
             ids[at] = fresh
             # Frequent words turn up early, so a full cache simply stops growing.
             if len(self._known) < MAX_CACHED_WORDS and len(words[at]) <= MAX_CACHED_WORD_CHARS:
                 self._known[words[at]] = fresh
         return ids
 
+    def _encode_together(self, words: list[str], step: int = 256) -> list[bytes]:
+        """Encode many words as one text, parted by a special token, to save the cost per text."""
+        if self._separator is None or not words:
+            return self._encode_each(words)
+        mark, mark_id = self._separator
+        texts = [mark.join(words[at : at + step]) + mark for at in range(0, len(words), step)]
+        joined = b"".join(self._encode_each(texts, step=1))
+        marks = np.flatnonzero(np.frombuffer(joined, ID_TYPE) == mark_id) * ID_TYPE.itemsize
+        if len(marks) != len(words):
+            # Some word holds the special token itself.
+            return self._encode_each(words)
+        starts = [0, *(marks + ID_TYPE.itemsize).tolist()]
+        return [joined[start:stop] for start, stop in zip(starts, marks.tolist())]
+
     def _encode_each(self, texts: list[str], step: int = 256) -> list[bytes]:
         return [
             np.array(encoding.ids, ID_TYPE).tobytes()
