@@ -223,7 +223,8 @@ def _term_spans(
 
 def _rewrite(holders: DataFrame, spans: DataFrame) -> DataFrame:
     """Replace the spans. The text is cut as bytes, where finding an offset costs nothing."""
-    in_order = Window.partitionBy("row").orderBy("start", F.desc("end"), F.col("kind") == TERM, "kind")
+    is_term = F.col("kind") == TERM
+    in_order = Window.partitionBy("row").orderBy("start", F.desc("end"), is_term, "kind")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     per_row = (
         spans.select(
@@ -231,18 +232,19 @@ def _rewrite(holders: DataFrame, spans: DataFrame) -> DataFrame:
             F.coalesce(F.max("byte_end").over(earlier), F.lit(0)).alias("covered"),
             "*",
         )
-        .where((F.col("kind") != TERM) | (F.col("byte_end") > F.col("covered")))
+        .where(~is_term | (F.col("byte_end") > F.col("covered")))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("edits"))
     )
 
     def edited(raw: Column) -> Column:
         def between(start: Column, stop: Column) -> Column:
-            return F.substring(raw, (start + 1).cast("int"), (stop - start).cast("int")).cast("string")
+            piece = F.substring(raw, (start + 1).cast("int"), (stop - start).cast("int"))
+            return piece.cast("string")
 
         def up_to(edit: Column) -> Column:
-            kept = between(edit["covered"], edit["byte_start"])
-            return F.when(edit["byte_start"] >= edit["covered"], F.concat(kept, edit["replacement"]))
+            done, start = edit["covered"], edit["byte_start"]
+            return F.when(start >= done, F.concat(between(done, start), edit["replacement"]))
 
         rest = between(F.array_max("edits.byte_end"), F.length(raw))
         return F.concat(F.array_join(F.transform("edits", up_to), ""), rest)

@@ -92,7 +92,9 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and give the place of every piece."""
     return sequence_layout(read_corpus(spark, data_dir), tokenizer_dir)
 

@@ -153,7 +153,9 @@ def _quoted_parents(messages: DataFrame) -> DataFrame:
     return (
         votes.groupBy("node")
         .agg(F.max(strength).alias("best"), F.sum("traced").alias("n_traced"))
-        .selectExpr("node", "best.source", "best.source_turn", "-best.outer AS quote_level", "n_traced")
+        .selectExpr(
+            "node", "best.source", "best.source_turn", "-best.outer AS quote_level", "n_traced"
+        )
     )
 
 

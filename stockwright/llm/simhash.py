@@ -134,7 +134,9 @@ def link_fingerprints(nodes: DataFrame, radius: int, block_size: int = BLOCK_SIZ
             "pmod(xxhash64(fingerprint, bucket), blocks) AS own",
             "explode_outer(sequence(0, blocks - 1)) AS other",
         )
-        .selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "fingerprint")
+        .selectExpr(
+            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "fingerprint"
+        )
     )
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

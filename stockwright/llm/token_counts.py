@@ -46,7 +46,9 @@ def count_tokens(
     def count_whole(texts: pa.Array) -> list[pa.Array]:
         return [pc.divide(pc.binary_length(shipped.value.encode(texts)), ID_TYPE.itemsize)]
 
-    short = with_text_columns(texts.where(fits), ["doc_id", "n_bytes"], "n_tokens long", count_whole)
+    short = with_text_columns(
+        texts.where(fits), ["doc_id", "n_bytes"], "n_tokens long", count_whole
+    )
     counted = [short.withColumn("n_chunks", F.lit(1).cast("long"))]
     pending = long = stage(texts.where(~fits).withColumn("row", F.monotonically_increasing_id()))
     while not pending.isEmpty():

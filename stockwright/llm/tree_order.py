@@ -30,11 +30,16 @@ def depth_first(forest: DataFrame) -> DataFrame:
         )
         pending = stage(
             pending.join(earlier, "back").selectExpr(
-                "event", "further AS back", "entered + more AS entered", "descent + deeper AS descent"
+                "event",
+                "further AS back",
+                "entered + more AS entered",
+                "descent + deeper AS descent",
             )
         )
     entries = pile(done).where("event % 2 = 0")
-    return entries.selectExpr("event DIV 2 AS node", "entered - 1 AS position", "descent - 1 AS depth")
+    return entries.selectExpr(
+        "event DIV 2 AS node", "entered - 1 AS position", "descent - 1 AS depth"
+    )
 
 
 def _events(forest: DataFrame) -> DataFrame:

@@ -36,7 +36,10 @@ def stripped_plainly(rows: list[tuple], max_ratio: float, min_pages: int) -> lis
 def test_a_line_is_judged_by_its_share_of_its_own_host(spark):
     rows = [(n, "shop", f"Menu\nitem {n}\n\n" + "Sale\n" * (n < 2) + " Menu\r") for n in range(4)]
     rows += [(10 + n, "blog", f"post {n}" + "\nMenu" * (n < 2)) for n in range(5)]
-    result = {row.doc_id: row[2:] for row in strip_boilerplate(pages(spark, rows), "source", 0.5, 2).collect()}
+    result = {
+        row.doc_id: row[2:]
+        for row in strip_boilerplate(pages(spark, rows), "source", 0.5, 2).collect()
+    }
     assert result[0] == ("item 0\n\nSale", 2)
     assert result[10] == ("post 0\nMenu", 0)
     found = boilerplate_lines(pages(spark, rows), "source", 0.5, 2)
@@ -47,7 +50,11 @@ def test_odd_pages_match_plain_counting(spark, spread_out):
     draw = random.Random(4)
     lines = ["menu", " menu\t", "Menu", "", " ", "©😀", "footer\r", *map(str, range(25))]
     rows = [
-        (n % 150 or None, draw.choice(["a", "a", "b", "", None]), "\n".join(draw.choices(lines, k=n % 7)))
+        (
+            n % 150 or None,
+            draw.choice(["a", "a", "b", "", None]),
+            "\n".join(draw.choices(lines, k=n % 7)),
+        )
         for n in range(200)
     ]
     rows += [(1, "a", None), (2, None, None), *[(3, "c", "copied\npage")] * 20]

@@ -1,6 +1,7 @@
 """Leak search against exact algebra, a plain subsequence and planted, made-up benchmark items."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def test_common_wording_matches_the_textbook_recurrence():
     shares, runs = common_wording(passages, passages.astype("f4"), stretches)
     for passage, stretch, share, run in zip(passages, stretches, shares, runs):
         best, streak = np.zeros((10, 15)), np.zeros((10, 15))
-        for (i, one), (j, other) in ((a, b) for a in enumerate(passage) for b in enumerate(stretch)):
+        for (i, one), (j, other) in product(enumerate(passage), enumerate(stretch)):
             diagonal = best[i, j] + one * (one == other)
             best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], diagonal)
             streak[i + 1, j + 1] = (streak[i, j] + 1) * (one == other)

@@ -52,7 +52,9 @@ def test_pieces_are_placed_longest_first_and_ties_by_id(spark):
     rows = [(1, 0, 3), (2, 0, 6), (3, 0, 4), (4, 0, 6), (5, 0, 1)]
     pieces = frame(spark, rows, doc_id="int64", start="int64", length="int64")
     placed = pack_pieces(with_clashing_columns(pieces), capacity=10).orderBy("doc_id")
-    assert tuples(placed.select("sequence_id", "offset")) == [(1, 6), (0, 0), (0, 6), (1, 0), (1, 9)]
+    assert tuples(
+        placed.select("sequence_id", "offset")
+    ) == [(1, 6), (0, 0), (0, 6), (1, 0), (1, 9)]
 
 
 def test_sequences_give_back_every_document(spark, spread_out, encoder):

@@ -43,7 +43,11 @@ def plain_components(rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = plain_groups({value for _, value in prints})
     return [
-        (n, value, min((m for m, v in prints if v in groups[value] and m is not None), default=None))
+        (
+            n,
+            value,
+            min((m for m, v in prints if v in groups[value] and m is not None), default=None),
+        )
         for n, value in prints
     ]
 
@@ -56,7 +60,9 @@ def edited_copies() -> list[tuple]:
 
 @pytest.mark.parametrize("radius", range(5))
 def test_some_mask_avoids_any_bits_within_the_radius(radius):
-    flips = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], radius)], "u8")
+    flips = np.array(
+        [sum(bits) for bits in combinations([1 << n for n in range(64)], radius)], "u8"
+    )
     masks = np.array(covering_masks(radius)).view(np.uint64)
     assert np.any([flips & mask == 0 for mask in masks], axis=0).all()
     assert np.bitwise_count(masks).min() >= 32
@@ -87,7 +93,9 @@ def test_long_chains_and_wide_stars_are_joined(spark):
     edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     edges += [(5000, leaf) for leaf in range(1000, 3000)]
     roots = dict(tuples(component_roots(frame(spark, edges, high="int64", low="int64"))))
-    assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(
+        [*range(1001, 3000), 5000], 1000
+    )
 
 
 def test_groups_match_all_pairs(spark):

@@ -14,7 +14,9 @@ from tests.comparison import bag
 from tests.llm.corpora import ODD_DOCS, documents, prose, stored_rows, with_clashing_columns
 
 VOCABULARIES = [COUNTING_VOCABULARY, PACKING_VOCABULARY]
-BITS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u1680\u2003\u2028\u3000\ufeff\x00.,'!7aZé\u0301Σİ中😀", " ", " "]
+BITS = [
+    *" \t\n\r\x0b\x0c\x1c\x85\xa0\u1680\u2003\u2028\u3000\ufeff\x00.,'!7aZé\u0301Σİ中😀", " ", " "
+]
 BITS += ["word", "'ll", "'s", "<|endoftext|>", "<|startoftext|>", "<|endof", "\n\n", "..."]
 
 
@@ -24,7 +26,9 @@ def awkward_text(seed: int, bits: int) -> str:
 
 def whole_ids(vocabulary: str, texts: list[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(str(tokenizer_file(vocabulary)))
-    encodings = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
+    encodings = tokenizer.encode_batch_fast(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encodings]
 
 
@@ -53,7 +57,9 @@ def test_spliced_counts_equal_whole_counts(spark, vocabulary):
 def test_overlaps_widen_only_where_alignment_fails(spark):
     texts = ["word " * 2000, "word " * 1000 + "x" * 300 + " word" * 940, "ab" * 1500]
     encoder = Encoder(tokenizer_file(COUNTING_VOCABULARY))
-    counts = sorted(count_tokens(documents(spark, list(enumerate(texts))), encoder, 100, 50).collect())
+    counts = sorted(
+        count_tokens(documents(spark, list(enumerate(texts))), encoder, 100, 50).collect()
+    )
     assert [row.n_tokens for row in counts] == list(map(len, whole_ids(COUNTING_VOCABULARY, texts)))
     assert [row.n_chunks for row in counts] == [100, 24, 1]
     assert count_tokens(documents(spark, []), encoder).isEmpty()
