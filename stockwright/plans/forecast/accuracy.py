@@ -26,7 +26,7 @@ def daily_shipments(extract: Extract, since: date, until: date) -> DataFrame:
         f"shipped_date >= {day(since)} AND shipped_date < {day(until)}"
     )
     return (
-        lookup(shipped.select(*ITEM, "shipped_date", "delivered_qty"), sole_keys(extract.sales_items), ITEM, "inner")
+        lookup(shipped, sole_keys(extract.sales_items), ITEM, "inner")
         .groupBy(*DEMAND_KEY, "shipped_date")
         .agg(*named(delivered_qty=total("delivered_qty")))
     )

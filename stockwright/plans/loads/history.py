@@ -41,7 +41,7 @@ QUARANTINE = "quarantine"
 
 def valid_on(when: str) -> str:
     """True for the ``ExtractHistory.versions`` that the extract of this day holds."""
-    return f"(valid_from IS NULL OR valid_from <= {when}) AND (valid_to IS NULL OR {when} < valid_to)"
+    return f"({when} < valid_from OR {when} >= valid_to) IS NOT TRUE"
 
 
 class ExtractHistory:

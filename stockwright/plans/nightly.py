@@ -23,7 +23,9 @@ INPUTS = (*DEMAND_TABLES, "daily_balance")
 # The subfolder in which other systems find the latest run's tables.
 CURRENT = "current"
 # Each table's name in the planning system, and how it gets that system's column names.
-ERP_OUTPUTS = {FORECAST_TABLE: ("DEMAND_FORECAST", erp_forecast), BALANCE_TABLE: ("LOB", erp_balance)}
+ERP_OUTPUTS = {
+    FORECAST_TABLE: ("DEMAND_FORECAST", erp_forecast), BALANCE_TABLE: ("LOB", erp_balance)
+}
 _LABEL_PREFIX = "nightly-"
 
 
@@ -35,7 +37,12 @@ class Night:
     """
 
     def __init__(
-        self, extract: Extract, output_dir: str, as_of: date, rerun: bool = False, erp_layout: bool = False
+        self,
+        extract: Extract,
+        output_dir: str,
+        as_of: date,
+        rerun: bool = False,
+        erp_layout: bool = False,
     ):
         self.extract, self.output_dir, self.as_of = extract, output_dir, as_of
         self.spark, self.erp_layout = extract.reservations.sparkSession, erp_layout
@@ -99,9 +106,15 @@ def column_totals(spark: SparkSession, output_dir: str) -> DataFrame:
         values = ", ".join(f"'{column}', `{column}`" for column in columns)
         return (
             spark.read.parquet(f"{output_dir}/{CURRENT}/{name}")
-            .selectExpr("LOCATION AS location", f"stack({len(columns)}, {values}) AS (column_name, qty)")
+            .selectExpr(
+                "LOCATION AS location", f"stack({len(columns)}, {values}) AS (column_name, qty)"
+            )
             .groupBy("column_name", "location")
-            .agg(*named(row_count="count(*)", null_count="count_if(qty IS NULL)", total_qty=total("qty")))
+            .agg(
+                *named(
+                    row_count="count(*)", null_count="count_if(qty IS NULL)", total_qty=total("qty")
+                )
+            )
             .selectExpr(f"'{name}' AS table_name", "*")
         )
 
@@ -133,7 +146,9 @@ def run_nightly(
     the inputs and those two copies have the planning system's table and column names.
     """
     if erp_layout:
-        extract = read_erp(lambda name: spark.read.parquet(table_path(data_dir, name)), exact_types=True)
+        extract = read_erp(
+            lambda name: spark.read.parquet(table_path(data_dir, name)), exact_types=True
+        )
     else:
         extract = read_extract(spark, data_dir, *INPUTS)
     return publish_night(extract, output_dir, as_of or today(spark), rerun, erp_layout)

@@ -111,6 +111,6 @@ def _replay(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 def stock_policy_replay(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run last year's consumption against today's settings: demand served, orders and stock held."""
+    """Run last year's consumption against today's settings: service, orders and stock held."""
     extract = read_extract(spark, data_dir, "reservations", "material_sites")
     return replayed_year(extract.reservations, extract.material_sites, as_of.year - 1)

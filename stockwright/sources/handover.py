@@ -27,7 +27,8 @@ class FixedFolder:
     def replace(self, writer: DataFrameWriter, label: str = "") -> None:
         """Put what the writer writes, even nothing, in place of the current files."""
         attempt = f"{self.name}/{uuid4().hex}"
-        incoming, retired = (f"{self.parent}/{side}/{attempt}" for side in ("_incoming", "_retired"))
+        incoming = f"{self.parent}/_incoming/{attempt}"
+        retired = f"{self.parent}/_retired/{attempt}"
         writer.save(incoming)
         if label:
             touch(self.spark, f"{incoming}/_LABEL_{label}")

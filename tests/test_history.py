@@ -34,7 +34,9 @@ def table_on(data_dir: str, table: str, day: date) -> list[dict]:
     for row in stored_rows(data_dir, table):
         rows[key(row)].append(row)
     if table == "reservations":
-        for row in sorted(stored_rows(data_dir, "reservation_changes"), key=lambda r: r["change_id"]):
+        for row in sorted(
+            stored_rows(data_dir, "reservation_changes"), key=lambda r: r["change_id"]
+        ):
             if row["changed_at"].date() < day:
                 rows[key(row)] = [row | {"revised": True}] * (row["op"] != "D")
     else:
@@ -77,7 +79,9 @@ def test_accuracy_matches_brute_force(spark, messy_dir, extract_of):
     last = {table: table_on(messy_dir, table, EXTRACT_DATES[-1]) for table in KEYS}
     keys, shipped = defaultdict(set), defaultdict(list)
     for row in last["sales_items"]:
-        keys[row["order_id"], row["item_no"]].add((row["location"], row["material"], row["demand_type"]))
+        keys[row["order_id"], row["item_no"]].add(
+            (row["location"], row["material"], row["demand_type"])
+        )
     for row in last["deliveries"]:
         if row["delivery_id"] is not None and row["shipped_date"]:
             shipped[row["delivery_id"]].append(row["shipped_date"])
@@ -88,17 +92,23 @@ def test_accuracy_matches_brute_force(spark, messy_dir, extract_of):
         cells = {row[1:4]: row[4:] for row in brute_force_forecast(then, day)}
         actuals = Counter()
         for row in last["delivery_items"]:
-            item, when = (row["order_id"], row["item_no"]), min(shipped[row["delivery_id"]], default=date.min)
+            item = row["order_id"], row["item_no"]
+            when = min(shipped[row["delivery_id"]], default=date.min)
             if None not in item and len(keys[item]) == 1 and day <= when < EXTRACT_DATES[-1]:
                 actuals[*keys[item], when.month - day.month] += row["delivered_qty"] or 0
-        for key, bucket in {(key, at) for key in cells for at in range(4 - day.month)} | set(actuals):
+        planned = {(key, at) for key in cells for at in range(4 - day.month)}
+        for key, bucket in planned | set(actuals):
             cell, actual = cells.get(key, [0] * 3)[bucket], actuals[key, bucket]
             if None not in key and (cell or actual):
-                for at, value in enumerate((cell, actual, abs(cell - actual), actual * (key not in cells))):
+                for at, value in enumerate(
+                    (cell, actual, abs(cell - actual), actual * (key not in cells))
+                ):
                     expected[day, bucket, key[0]][at] += value
 
     found = tuples(forecast_accuracy(spark, messy_dir))
-    assert bag([row[:-1] for row in found]) == bag([(*key, *sums) for key, sums in expected.items()])
+    assert bag([row[:-1] for row in found]) == bag(
+        [(*key, *sums) for key, sums in expected.items()]
+    )
     for *_, actual, error, _, share in found:
         assert share == (pytest.approx(float(error / actual)) if actual > 0 else None)
 
@@ -123,7 +133,9 @@ def test_the_policy_replay_matches_a_plain_loop(spark, messy_dir):
     for site in stored_rows(messy_dir, "material_sites"):
         series = site["location"], site["material"]
         needs = [used[series][date(2023, 1, 1) + timedelta(at)] for at in range(365)]
-        lead, safety, lot = (max(site[name] or 0, 0) for name in ("lead_time_days", "safety_stock", "min_lot_qty"))
+        lead, safety, lot = (
+            max(site[name] or 0, 0) for name in ("lead_time_days", "safety_stock", "min_lot_qty")
+        )
         before = sum(amount for day, amount in used[series].items() if day.year == 2022)
         point = safety + Decimal(math.ceil(lead * before * 1000 / 365)) / 1000
         stock, orders, served, ends = point + lot, [], 0, []
@@ -136,5 +148,7 @@ def test_the_policy_replay_matches_a_plain_loop(spark, messy_dir):
             ends.append(stock)
         mean = pytest.approx(float(sum(max(end, 0) for end in ends)) / 365)
         if any(needs):
-            expected[series] = (point, sum(needs), served, len(orders), sum(end < 0 for end in ends), mean)
+            expected[series] = (
+                point, sum(needs), served, len(orders), sum(end < 0 for end in ends), mean
+            )
     assert {row[:2]: row[2:] for row in tuples(stock_policy_replay(spark, messy_dir))} == expected

@@ -101,7 +101,9 @@ def test_later_feeds_keep_the_earlier_revisions(spark, extract_of, output_dir):
     days = [balance(material, offset, opening=1) for material in "AB" for offset in (0, 1)]
 
     def changes_after(lines):
-        feed = [{"line_id": number, "raw_line": f"P1;{line};0;0;0"} for number, line in lines.items()]
+        feed = [
+            {"line_id": number, "raw_line": f"P1;{line};0;0;0"} for number, line in lines.items()
+        ]
         data_dir = extract_of(balance_feed=feed, daily_balance=days)
         changed = loads.balance_net_change(spark, data_dir, output_dir=output_dir)
         return sorted(tuples(changed.select("material", "old_end", "new_end")))

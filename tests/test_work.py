@@ -56,10 +56,11 @@ def test_a_small_change_shuffles_far_less_than_a_rebuild(spark, extract, tmp_pat
         table.publish(stamped(build_forecast(extract, AS_OF), now()))
     changes = stage(extract.reservation_changes.limit(50))
     ordinary = extract.sales_items.where("material > 'M000000100'")
-    delivered = stage(extract.delivery_items.join(ordinary, ["order_id", "item_no"], "semi").limit(20))
-    later = replace(
-        extract, reservation_changes=changes, delivery_items=pile([extract.delivery_items, delivered])
+    delivered = stage(
+        extract.delivery_items.join(ordinary, ["order_id", "item_no"], "semi").limit(20)
     )
+    all_delivered = pile([extract.delivery_items, delivered])
+    later = replace(extract, reservation_changes=changes, delivery_items=all_delivered)
     with counted_rows(spark, tmp_path) as update:
         update_forecast(table, later, delivered, AS_OF, now())
     assert update["shuffled"] < 0.1 * rebuild["shuffled"]

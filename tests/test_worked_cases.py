@@ -70,7 +70,9 @@ def test_settings_are_checked_for_every_pair_that_a_plan_uses(spark, extract_of)
         reservations=numbered([reservation("ok ", 3, 1, None), reservation(None, 3, 1, None)]),
         daily_balance=[balance("stocked", 0), balance("gone", -1)],
         bom_links=rows_of("bom_links", ("sold", "OK", 1), ("OK", "part", 2), ("idle", "spare", 1)),
-        material_sites=[site("OK", **complete), site("stocked", **complete | {"lead_time_days": 0})],
+        material_sites=[
+            site("OK", **complete), site("stocked", **complete | {"lead_time_days": 0})
+        ],
     )
     assert sorted(tuples(audits.planning_settings_gaps(spark, data_dir).drop("location"))) == [
         ("ok ", "misspelled", 2),
@@ -114,7 +116,9 @@ def test_netting_uses_stock_once_and_rounds_each_share_half_up(spark, extract_of
 def test_lead_times_follow_the_slowest_chain(spark, extract_of):
     days = {"A": 1, "B": 4, "C": 4, "D": None}
     sites = [site(material, lead_time_days=own) for material, own in days.items()]
-    found = structure.cumulative_lead_time(spark, extract_of(bom_links=DIAMOND, material_sites=sites))
+    found = structure.cumulative_lead_time(
+        spark, extract_of(bom_links=DIAMOND, material_sites=sites)
+    )
     assert dict(tuples(found.select("material", "cumulative_days"))) == dict(A=5, B=4, C=4, D=0)
 
 
@@ -122,7 +126,9 @@ def test_replenishment_orders_only_below_safety_stock(spark, extract_of):
     needs = [0, 5, 1, 9, 30]
     days = [balance("A", at, opening=10, need=need) for at, need in enumerate(needs)]
     sites = [site("A", safety_stock=5, min_lot_qty=10, lead_time_days=4), site("B")]
-    data_dir = extract_of(daily_balance=[*days, balance("B", 0, None, need=2)], material_sites=sites)
+    data_dir = extract_of(
+        daily_balance=[*days, balance("B", 0, None, need=2)], material_sites=sites
+    )
     assert sorted(tuples(supply.replenishment_plan(spark, data_dir).drop("location"))) == [
         ("A", on(2), 10, 14, on(-2), True),
         ("A", on(4), 30, 5, on(0), False),
@@ -185,7 +191,9 @@ def test_deliveries_fill_the_oldest_dates_once(spark, extract_of):
         delivery_items=rows_of("delivery_items", *((d, "1", 10, amount) for d, amount in shipped)),
         deliveries=rows_of("deliveries", ("D",), ("D",)),
     )
-    found = demand.open_order_book(spark, data_dir).select("schedule_date", "scheduled_qty", "open_qty")
+    found = demand.open_order_book(spark, data_dir).select(
+        "schedule_date", "scheduled_qty", "open_qty"
+    )
     assert sorted(tuples(found)) == [(on(1), 8, 5), (on(2), 6, 6)]
 
 
@@ -193,13 +201,17 @@ def test_duplicates_point_at_the_first_posting(spark, extract_of):
     line, closed = reservation("A", 5, 1, None), reservation("A", 5, 5, None)
     rows = numbered([line, line, line | {"required_qty": 5.001}, line, closed, closed])
     found = audits.duplicate_reservations(spark, extract_of(reservations=rows))
-    assert bag(found.select("reservation_id", "original_id", "open_qty")) == bag([(2, 1, 4), (4, 1, 4)])
+    assert bag(
+        found.select("reservation_id", "original_id", "open_qty")
+    ) == bag([(2, 1, 4), (4, 1, 4)])
 
 
 def test_an_outlier_lies_more_than_twenty_spreads_above_the_lower_median(spark, extract_of):
     # Five lines each of 8, 10, 12 and 14 have the lower median 10 and the median distance 2.
     past = [8, 10, 12, 14] * 5
-    history = [reservation(m, q, q, on(-1)) for m, own in (("A", past), ("B", past[1:])) for q in own]
+    history = [
+        reservation(m, q, q, on(-1)) for m, own in (("A", past), ("B", past[1:])) for q in own
+    ]
     new = [("A", 51), ("A", 50), ("A", None), ("B", 999)]
     rows = numbered([*(reservation(material, q, 0, None) for material, q in new), *history])
     found = audits.reservation_outliers(spark, extract_of(reservations=rows))

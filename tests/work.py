@@ -40,4 +40,6 @@ def counted_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     for line in (folder / name).read_text().splitlines():
         if line.startswith('{"Event":"SparkListenerTaskEnd"'):
             task = json.loads(line).get("Task Metrics")
-            totals.update({key: task[group][count] for key, (group, count) in METRICS.items() if task})
+            totals.update(
+                {key: task[group][count] for key, (group, count) in METRICS.items() if task}
+            )
