@@ -150,20 +150,27 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(
-        starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW)))
-    )
+    def window_at(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        # Most texts repeat nothing, which a hash set shows faster than the sort.
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        placed = F.transform(
-            windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))
-        )
-        return F.when(repeats, bind(F.sort_array(placed), _words_in_equal_neighbours)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
+    covered = bind(F.sort_array(windows), _words_in_equal_neighbours)
+    # Most texts repeat nothing, which hashes prove far faster than spelling the windows out.
+    may_repeat = F.size(F.array_distinct(_run_hashes(words, REPEAT_WINDOW))) < F.size(words)
+    return F.when((F.size(words) > REPEAT_WINDOW) & may_repeat, covered).otherwise(0)
+
+
+def _run_hashes(words: Column, length: int) -> Column:
+    """A hash of the ``length`` words from each word on, for a length that is a power of two."""
+    if length == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def doubled(halves: Column) -> Column:
+        second_halves = F.slice(halves, length // 2 + 1, F.size(halves))
+        return F.zip_with(halves, second_halves, lambda first, second: F.xxhash64(first, second))
 
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, covered)).otherwise(0)
+    return bind(_run_hashes(words, length // 2), doubled)
 
 
 def _words_in_equal_neighbours(ranked: Column) -> Column:
