@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -50,6 +51,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             **MANY_TINY_JOBS,
         }
