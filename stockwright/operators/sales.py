@@ -141,7 +141,8 @@ def item_months(sales: OpenSales, as_of: date) -> DataFrame:
             *named(gross_qty=total("scheduled_qty"), scheduled_qty=total("DISTINCT scheduled_qty"))
         )
     )
-    return lookup(sales.item_keys.where(complete(DEMAND_KEY)), months, ITEM, "inner")
+    # An item has at most one row per bucket here, so a hot item is no longer hot.
+    return sales.item_keys.where(complete(DEMAND_KEY)).join(months, ITEM)
 
 
 def sales_cells(sales: OpenSales, as_of: date) -> DataFrame:
