@@ -2,9 +2,14 @@
 
 A walk around a tree enters and leaves every node once. Each of those events knows the one before
 it, and pointer jumping sums along that list in a logarithmic number of passes. No two events
-have the same predecessor, so no join key is hot.
+have the same predecessor, so no join key is hot. Jumps between nearby numbers are made inside
+tasks first, which finishes nearly all trees if their nodes are numbered consecutively.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +17,8 @@ from stockwright.operators.joins import pile
 from stockwright.operators.ordered import in_order, previous
 from stockwright.sources.workspace import stage
 
+EVENTS_PER_BLOCK = 4096
+
 
 def depth_first(forest: DataFrame) -> DataFrame:
     """Per ``node``: its ``position`` in its tree and its ``depth``, both 0 at the root.
@@ -19,7 +26,10 @@ def depth_first(forest: DataFrame) -> DataFrame:
     ``forest`` has non-negative whole numbers ``node`` and ``parent``, which is null for a root.
     A node comes before its descendants, and siblings go by number.
     """
-    done, pending = [], stage(_events(forest))
+    events = _events(forest)
+    blocks = events.repartition(F.expr(f"event DIV {EVENTS_PER_BLOCK}"))
+    begun = blocks.sortWithinPartitions("event").mapInArrow(_jump_within_batches, events.schema)
+    done, pending = [], stage(begun)
     while True:
         done.append(pending.where("back IS NULL"))
         pending = pending.where("back IS NOT NULL")
@@ -42,6 +52,19 @@ def depth_first(forest: DataFrame) -> DataFrame:
     )
 
 
+def _jump_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow ``back`` in batches sorted by event, until it ends or leaves the batch."""
+    for batch in batches:
+        event, back, entered, descent = (np.array(c.fill_null(-1)) for c in batch.columns)
+        while len(own := np.flatnonzero(np.isin(back, event))):
+            target = np.searchsorted(event, back[own])
+            entered[own] += entered[target]
+            descent[own] += descent[target]
+            back[own] = back[target]
+        columns = [event, pa.array(back, mask=back < 0), entered, descent]
+        yield pa.record_batch(columns, names=batch.schema.names)
+
+
 def _events(forest: DataFrame) -> DataFrame:
     """Event 2n enters node n and 2n + 1 leaves it; ``back`` is the event just before."""
     children = forest.where("parent IS NOT NULL").select("node", "parent")

@@ -10,6 +10,7 @@ from stockwright.llm.queries import threaded_conversations
 from stockwright.llm.quotations import quote_levels, thread_messages, transcripts
 from stockwright.sources.workspace import stage
 from tests.comparison import bag, tuples
+from tests.conftest import settings
 from tests.llm.corpora import frame, prose, stored_rows, with_clashing_columns
 
 
@@ -83,7 +84,8 @@ def test_a_large_random_tree_is_recovered(spark, spread_out):
         for reply in replies[turn]:
             yield from walk(reply, depth + 1)
 
-    threaded = thread_messages(messages(spark, rows)).orderBy("position")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        threaded = thread_messages(messages(spark, rows)).orderBy("position")
     assert tuples(threaded.select("turn", "text", "parent_turn", "depth")) == list(walk(0, 0))
 
 
