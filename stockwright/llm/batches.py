@@ -15,11 +15,13 @@ from stockwright.llm.columns import exactly, text_or_empty
 SLICE_BYTES = 2 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds one text plus at most ``SLICE_BYTES``."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice holds one text plus at most ``slice_bytes``."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -29,6 +31,7 @@ def with_text_columns(
     keep: Sequence[str],
     added: str,
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of every row, then the columns that ``compute`` makes of its text.
 
@@ -40,7 +43,7 @@ def with_text_columns(
     schema = StructType([*carried, *fresh])
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text.name):
+        for part in slices(batches, text.name, slice_bytes):
             *kept, texts = part.columns
             yield pa.record_batch([*kept, *compute(texts)], names=schema.names)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.batches import slices, with_text_columns
+from stockwright.llm.unit_index import MISSING, UnitIndex
 from stockwright.operators.joins import lookup, pile
 from stockwright.sources.workspace import stage
 
@@ -24,6 +25,8 @@ Splitter = Callable[[pa.Array], pa.ListArray]
 
 MAX_PENDING_COUNTS = 600_000
 MAX_BROADCAST_UNIT_BYTES = 64
+# Looking units up takes some 30 bytes of working arrays per byte of text.
+LOOKUP_SLICE_BYTES = 512 << 10
 
 
 class Valuation(NamedTuple):
@@ -37,6 +40,24 @@ class Valuation(NamedTuple):
         return [name for name in self.table.columns if name not in ("unit", "occurrences")]
 
 
+class KnownUnits:
+    """Some rows of a valuation's table, the most frequent first, ready to be searched in tasks."""
+
+    def __init__(self, rows: pa.Table):
+        units, *values = (column.combine_chunks() for column in rows.columns)
+        self._index = UnitIndex(units)
+        # A missing unit reads the last value.
+        self._values = [np.append(value.to_numpy(), 0.0) for value in values]
+
+    def sum_over(self, units: pa.ListArray) -> list:
+        """Per list: the sum of each value over its known units, then the other units."""
+        offsets, flat = units.offsets.to_numpy(), units.flatten()
+        places = self._index.find(flat)
+        sums = [np.add.reduceat(value.take(places), offsets[:-1]) for value in self._values]
+        rare = np.flatnonzero(places == MISSING)
+        return [*sums, pa.ListArray.from_arrays(np.searchsorted(rare, offsets), flat.take(rare))]
+
+
 def count_units(docs: DataFrame, split: Splitter, unit_type: str) -> DataFrame:
     """Per ``unit``: its ``occurrences`` in all texts, and those ``learned`` where ``learn``."""
 
@@ -48,6 +69,8 @@ def count_units(docs: DataFrame, split: Splitter, unit_type: str) -> DataFrame:
                     pending.append(_tally(split(texts).flatten(), learn))
             if sum(map(len, pending)) > MAX_PENDING_COUNTS:
                 pending = [_merge(pending)]
+                # Arrow would keep the freed hash table for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
                 if len(pending[0]) > MAX_PENDING_COUNTS * 2 // 3:
                     yield from pending.pop().to_batches()
         if pending:
@@ -95,9 +118,9 @@ def sum_values(docs: DataFrame, valuations: list[Valuation], broadcast_units: in
         layout.append(f"rare_{number} array<{dict(each.table.dtypes)['unit']}>")
 
     def look_up(texts: pa.Array) -> list:
-        return [part for split, table in frequent for part in _sum_known(split(texts), table.value)]
+        return [part for split, known in frequent for part in known.value.sum_over(split(texts))]
 
-    begun = with_text_columns(docs, ["doc_id"], ", ".join(layout), look_up)
+    begun = with_text_columns(docs, ["doc_id"], ", ".join(layout), look_up, LOOKUP_SLICE_BYTES)
     begun = stage(begun.withColumn("row", F.monotonically_increasing_id()))
     values = [value for each in valuations for value in each.values]
     parts = [begun.select("row", "doc_id", *values)]
@@ -108,7 +131,7 @@ def sum_values(docs: DataFrame, valuations: list[Valuation], broadcast_units: in
     return pile(parts).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
 
 
-def _most_frequent(valuation: Valuation, limit: int) -> pa.Table:
+def _most_frequent(valuation: Valuation, limit: int) -> KnownUnits:
     """As many whole frequency bands of short units as fit into ``limit`` rows."""
     short = valuation.table.where(
         F.octet_length(F.col("unit").cast("string")) <= MAX_BROADCAST_UNIT_BYTES
@@ -117,16 +140,5 @@ def _most_frequent(valuation: Valuation, limit: int) -> pa.Table:
     bands = sorted(short.groupBy(band).count().collect(), reverse=True)
     totals = accumulate(size for _, size in bands)
     fitting = [number for (number, _), total in zip(bands, totals) if total <= limit]
-    return short.where(band.isin(fitting)).select("unit", *valuation.values).toArrow()
-
-
-def _sum_known(units: pa.ListArray, known: pa.Table) -> list:
-    """Per list: the sum of each value over its known units, then the units that are not known."""
-    offsets, flat = units.offsets.to_numpy(), units.flatten()
-    rows = pc.index_in(flat, known["unit"].cast(flat.type)).fill_null(len(known)).to_numpy()
-    sums = [
-        np.add.reduceat(np.append(value.to_numpy(), 0.0)[rows], offsets[:-1])
-        for value in known.columns[1:]
-    ]
-    unknown = np.flatnonzero(rows == len(known))
-    return [*sums, pa.ListArray.from_arrays(np.searchsorted(unknown, offsets), flat.take(unknown))]
+    rows = short.where(band.isin(fitting)).toArrow().sort_by([("occurrences", "descending")])
+    return KnownUnits(rows.select(["unit", *valuation.values]))
