@@ -14,6 +14,7 @@ from stockwright.clock import today
 from stockwright.plans.forecast import forecast_backfill
 from stockwright.plans.loads.feed import ControlTotalError
 from stockwright.plans.nightly import run_nightly
+from stockwright.plans.structure import publish_structure
 from stockwright.session import open_session
 from stockwright.sources.schemas import SchemaError
 from stockwright.sources.tables import Table
@@ -56,11 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     backfill.set_defaults(action=_backfill)
     backfill.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="DATE")
     backfill.add_argument("--rerun", action="store_true", help="replace existing snapshots")
+    structure = commands.add_parser("structure", help="publish the cleaned bill of materials")
+    structure.set_defaults(action=_structure)
     run = commands.add_parser("run", help="run one query")
     run.set_defaults(action=_run)
     run.add_argument("query", choices=sorted(all_queries()), metavar="QUERY")
+    run.add_argument("--structure", help="folder in which the bill of materials was published")
 
-    for command in (nightly, backfill, run):
+    for command in (nightly, backfill, structure, run):
         command.add_argument("--data", required=True, help="folder of the planning extract")
         command.add_argument("--output", required=command is not run, help="folder for results")
     for command in (nightly, run):
@@ -87,11 +91,20 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return history.groupBy("planning_date").count().orderBy("planning_date")
 
 
+def _structure(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    links = publish_structure(spark, arguments.data, arguments.output)
+    return links.groupBy("parent_level").count().orderBy("parent_level")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """A job stores its own tables in the output folder; a report is stored under its name."""
     query = all_queries()[arguments.query]
     accepted = inspect.signature(query).parameters
-    offered = {"as_of": arguments.as_of or today(spark), "output_dir": arguments.output}
+    offered = {
+        "as_of": arguments.as_of or today(spark),
+        "output_dir": arguments.output,
+        "structure_dir": arguments.structure,
+    }
     options = {name: value for name, value in offered.items() if name in accepted}
     result = query(spark, arguments.data, **options)
     if arguments.output and "output_dir" not in accepted:

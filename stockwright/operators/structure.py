@@ -1,8 +1,8 @@
 """The product structure, and walking it to any depth."""
 
 from collections.abc import Callable
-from functools import partial
-from typing import NamedTuple
+from functools import cache, partial
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -75,6 +75,24 @@ def planning_levels(links: DataFrame) -> DataFrame:
     return walked.groupBy("material").agg(*named(level="max(wave)", has_components="min(wave) = 0"))
 
 
+class ProductStructure(Protocol):
+    """A bill of materials as walks need it."""
+
+    def links(self) -> DataFrame:
+        """Its ``acyclic_links``."""
+
+    def levels(self) -> DataFrame:
+        """The ``planning_levels`` of those links."""
+
+
+class DerivedStructure:
+    """The ``ProductStructure`` of raw links. Each part is worked out once, on first use."""
+
+    def __init__(self, bom_links: DataFrame):
+        self.links = cache(partial(acyclic_links, bom_links))
+        self.levels = cache(lambda: stage(planning_levels(self.links())))
+
+
 class LevelPlan(NamedTuple):
     """The result of ``plan_by_level``, and the ``planning_levels`` that it followed."""
 
@@ -83,7 +101,7 @@ class LevelPlan(NamedTuple):
 
 
 def plan_by_level(
-    own: DataFrame, bom_links: DataFrame, plan: Transform, pass_down: Transform
+    own: DataFrame, structure: ProductStructure, plan: Transform, pass_down: Transform
 ) -> LevelPlan:
     """Plan parents before their components, for plans that cannot be split into parts and added.
 
@@ -95,12 +113,12 @@ def plan_by_level(
     together at the end. Rows and links are stored by turn, so a turn reads only its own.
     """
     spark = own.sparkSession
-    own, (links, levels) = side_by_side(spark, partial(stage, own), partial(_levelled, bom_links))
+    own, levels = side_by_side(spark, partial(stage, own), structure.levels)
     turns = levels.where("has_components").selectExpr("material", "level AS turn")
     own, routes, (turn_count,) = side_by_side(
         spark,
         partial(stage, lookup(own, turns, ["material"]), "turn"),
-        partial(stage, _routes(links, turns), "parent_turn"),
+        partial(stage, _routes(structure.links(), turns), "parent_turn"),
         turns.selectExpr("coalesce(max(turn) + 1, 0)").first,
     )
     folder = fresh_scratch_folder(spark)
@@ -130,8 +148,3 @@ def _routes(links: DataFrame, turns: DataFrame) -> DataFrame:
     components = turns.withColumnRenamed("material", "component")
     downwards = lookup(lookup(links, parents, ["parent"]), components, ["component"])
     return pile([downwards, parents.selectExpr("*", "parent AS component")])
-
-
-def _levelled(bom_links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    links = acyclic_links(bom_links)
-    return links, stage(planning_levels(links))

@@ -13,7 +13,8 @@ from stockwright.operators.balance import outlook, projection
 from stockwright.operators.forecast import positive_cells
 from stockwright.operators.joins import pile
 from stockwright.operators.reach import Reach
-from stockwright.operators.structure import acyclic_links, to_components, upside_down, waves
+from stockwright.operators.structure import to_components, upside_down, waves
+from stockwright.plans.structure.stored import open_structure
 from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, read_extract
 from stockwright.sources.workspace import stage
@@ -56,24 +57,28 @@ def blocked_assemblies(shortages: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def bom_demand_explosion(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    structure_dir: str | None = None,
 ) -> DataFrame:
     """Multiply the forecast down the bill of materials by month, before stock or lead times."""
-    extract = read_extract(spark, data_dir, *DEMAND_TABLES, "bom_links")
+    extract = read_extract(spark, data_dir, *DEMAND_TABLES)
+    structure = open_structure(spark, data_dir, structure_dir)
     monthly = positive_cells(extract, as_of).groupBy(MONTH).agg(*named(qty=total("qty")))
-    direct, links = side_by_side(
-        spark, partial(stage, monthly), partial(acyclic_links, extract.bom_links)
-    )
+    direct, links = side_by_side(spark, partial(stage, monthly), structure.links)
     return exploded_demand(direct, links)
 
 
 def shortage_where_used(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    structure_dir: str | None = None,
 ) -> DataFrame:
     """Show which assemblies a location cannot build for want of a part, and from when."""
-    extract = read_extract(spark, data_dir, "daily_balance", "bom_links")
+    extract = read_extract(spark, data_dir, "daily_balance")
+    structure = open_structure(spark, data_dir, structure_dir)
     short = outlook(projection(extract.daily_balance, as_of).where("end_balance < 0"))
-    shortages, links = side_by_side(
-        spark, partial(stage, short), partial(acyclic_links, extract.bom_links)
-    )
+    shortages, links = side_by_side(spark, partial(stage, short), structure.links)
     return blocked_assemblies(shortages, links)

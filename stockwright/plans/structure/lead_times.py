@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions import named
 from stockwright.functions.keys import SERIES
 from stockwright.functions.quantities import at_least_zero
-from stockwright.operators.structure import acyclic_links, to_components, upside_down, waves
-from stockwright.sources.extract import read_extract
+from stockwright.operators.structure import to_components, upside_down, waves
+from stockwright.plans.structure.stored import open_structure
+from stockwright.sources.extract import read_table
 
 
 def longest_paths(material_sites: DataFrame, links: DataFrame) -> DataFrame:
@@ -26,7 +27,9 @@ def longest_paths(material_sites: DataFrame, links: DataFrame) -> DataFrame:
     return own.join(paths.groupBy(SERIES).agg(*named(cumulative_days="max(days)")), SERIES)
 
 
-def cumulative_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_lead_time(
+    spark: SparkSession, data_dir: str, structure_dir: str | None = None
+) -> DataFrame:
     """Add up lead times along each material's slowest chain: the notice needed without stock."""
-    extract = read_extract(spark, data_dir, "material_sites", "bom_links")
-    return longest_paths(extract.material_sites, acyclic_links(extract.bom_links))
+    sites = read_table(spark, data_dir, "material_sites")
+    return longest_paths(sites, open_structure(spark, data_dir, structure_dir).links())

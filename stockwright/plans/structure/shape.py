@@ -8,7 +8,8 @@ from stockwright.functions import named
 from stockwright.operators.cycles import mutual_groups
 from stockwright.operators.joins import lookup, pile
 from stockwright.operators.reach import Reach
-from stockwright.operators.structure import acyclic_links, planning_levels, upside_down, valid_links
+from stockwright.operators.structure import planning_levels, upside_down, valid_links
+from stockwright.plans.structure.stored import open_structure
 from stockwright.session import side_by_side
 from stockwright.sources.extract import read_table
 
@@ -55,6 +56,6 @@ def bom_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle_groups(valid_links(read_table(spark, data_dir, "bom_links")))
 
 
-def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def bom_levels(spark: SparkSession, data_dir: str, structure_dir: str | None = None) -> DataFrame:
     """Place each material in the structure: its depth, its height, and its end products."""
-    return positions(acyclic_links(read_table(spark, data_dir, "bom_links")))
+    return positions(open_structure(spark, data_dir, structure_dir).links())

@@ -15,11 +15,12 @@ from stockwright.operators.forecast import positive_cells
 from stockwright.operators.joins import lookup, pile
 from stockwright.operators.lot_sizing import planned_orders
 from stockwright.operators.order_book import demand_lines
-from stockwright.operators.structure import plan_by_level
+from stockwright.operators.structure import ProductStructure, plan_by_level
+from stockwright.plans.structure.stored import open_structure
 from stockwright.sources.extract import DEMAND_TABLES, read_extract
 
 
-def net_requirements(cells: DataFrame, stock: DataFrame, bom_links: DataFrame) -> DataFrame:
+def net_requirements(cells: DataFrame, stock: DataFrame, structure: ProductStructure) -> DataFrame:
     """Gross and net requirement per location and material over the whole horizon.
 
     Stock is used once, however many parents ask for it, and only the net is passed down. Each
@@ -39,11 +40,15 @@ def net_requirements(cells: DataFrame, stock: DataFrame, bom_links: DataFrame) -
         return uses.where("net_qty > 0").selectExpr(*SERIES, f"{share} AS need")
 
     own = pile([cells.selectExpr(*SERIES, f"{wide_qty('qty')} AS need"), stock])
-    return plan_by_level(own, bom_links, net, pass_down).planned
+    return plan_by_level(own, structure, net, pass_down).planned
 
 
 def dated_orders(
-    days: DataFrame, lines: DataFrame, material_sites: DataFrame, bom_links: DataFrame, as_of: date
+    days: DataFrame,
+    lines: DataFrame,
+    material_sites: DataFrame,
+    structure: ProductStructure,
+    as_of: date,
 ) -> DataFrame:
     """Lot-sized orders for every level, from the supply in ``days`` and the demand in ``lines``.
 
@@ -79,7 +84,7 @@ def dated_orders(
             demand.selectExpr(*SERIES, *requirement("due_date", "open_qty")),
         ]
     )
-    orders, levels = plan_by_level(own.where(IS_PLANNABLE), bom_links, plan, pass_down)
+    orders, levels = plan_by_level(own.where(IS_PLANNABLE), structure, plan, pass_down)
     return lookup(orders, levels, ["material"]).selectExpr(
         *SERIES,
         "coalesce(level, 0) AS level",
@@ -93,23 +98,30 @@ def dated_orders(
 
 
 def multilevel_netting(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    structure_dir: str | None = None,
 ) -> DataFrame:
     """Derive net requirements for the whole horizon, from end products down to raw materials."""
-    extract = read_extract(spark, data_dir, *DEMAND_TABLES, "daily_balance", "bom_links")
+    extract = read_extract(spark, data_dir, *DEMAND_TABLES, "daily_balance")
+    structure = open_structure(spark, data_dir, structure_dir)
     stock = counted_stock(extract.daily_balance, as_of)
-    return net_requirements(positive_cells(extract, as_of), stock, extract.bom_links)
+    return net_requirements(positive_cells(extract, as_of), stock, structure)
 
 
 def time_phased_material_plan(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    structure_dir: str | None = None,
 ) -> DataFrame:
     """Run material requirements planning: what to make or buy, how much and when, at all levels.
 
     Demand is the open reservations and the open order book, not the balance's own requirements.
     """
-    tables = (*DEMAND_TABLES, "daily_balance", "material_sites", "bom_links")
-    extract = read_extract(spark, data_dir, *tables)
+    extract = read_extract(spark, data_dir, *DEMAND_TABLES, "daily_balance", "material_sites")
+    structure = open_structure(spark, data_dir, structure_dir)
     days = filled_days(extract.daily_balance, as_of)
     lines = demand_lines(extract)
-    return dated_orders(days, lines, extract.material_sites, extract.bom_links, as_of)
+    return dated_orders(days, lines, extract.material_sites, structure, as_of)
