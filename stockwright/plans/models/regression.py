@@ -24,18 +24,31 @@ from stockwright.sources.workspace import stage
 
 MONTHS_AHEAD = 6
 LOOK_BACK = 24
+# Records begin with the first month that has this share of the busiest month's active series.
+MIN_RECORDED_SHARE = 0.1
 WAVE_MONTHS = {"yearly": 12, "quarterly": 3}
 # The features, each with the weight it has when there is no data: next year repeats the last.
 PRIOR = {"last_year": 1.0, "year_before": 0.0, "noise": 0.0, "yearly": 0.0, "quarterly": 0.0}
 
 
-def examples(monthly: DataFrame, origin: int) -> DataFrame:
+def start_of_records(monthly: DataFrame) -> int:
+    """The month from which the extract holds consumption, stray old lines aside."""
+    active = monthly.groupBy("month").count()
+    busiest = active.selectExpr("max(count)").scalar()
+    recorded = active.where(active["count"] >= MIN_RECORDED_SHARE * busiest)
+    return recorded.selectExpr("coalesce(min(month), 0)").first()[0]
+
+
+def examples(monthly: DataFrame, origin: int, start: int = 0) -> DataFrame:
     """Features and ``actual_qty`` for the six months from ``origin`` of each series used before it.
 
-    Features see only the months before the origin.
+    Features see only the months before the origin. Those before ``start`` are unknown rather than
+    empty: counting them as 0 would make a short history look like growth.
     """
+    recorded = min(max(origin - start, 1), LOOK_BACK)
+    whole_years = recorded // 12 * 12 or recorded
 
-    def mean(value: str, since: int = LOOK_BACK, until: int = 0) -> str:
+    def mean(value: str, since: int = whole_years, until: int = 0) -> str:
         within = f"month >= {origin - since} AND month < {origin - until}"
         return f"sum(IF({within}, {value}, 0)) / {since - until}"
 
@@ -63,25 +76,22 @@ def examples(monthly: DataFrame, origin: int) -> DataFrame:
         .agg(
             *named(
                 first_month="min(month)",
-                last_year=mean("double(qty)", since=12),
-                year_before=mean("double(qty)", until=12),
+                last_year=mean("double(qty)", since=min(recorded, 12)),
+                year_before=mean("double(qty)", since=recorded, until=12 if recorded > 12 else 0),
+                level=mean("double(qty)"),
                 mean_square=mean("pow(qty, 2)"),
                 actuals=f"map_from_entries({ahead})",
                 **amplitudes,
             )
         )
         .where(f"first_month < {origin}")
-        .selectExpr(
-            "*",
-            "(last_year + year_before) / 2 AS level",
-            f"sqrt({at_least_zero(f'mean_square - ({explained})')}) AS noise",
-        )
+        .selectExpr("*", f"sqrt({at_least_zero(f'mean_square - ({explained})')}) AS noise")
         .selectExpr("*", f"explode(sequence({origin}, {origin + MONTHS_AHEAD - 1})) AS month")
         .selectExpr(
             *SERIES,
             "month",
             "coalesce(actuals[month], 0) AS actual_qty",
-            "noise + level / 10 AS scale",
+            "noise + (last_year + year_before) / 20 AS scale",
             "last_year",
             "year_before",
             "noise",
@@ -96,7 +106,8 @@ def fit_consumption(training: DataFrame) -> LinearRegressionModel:
     The first fit weights each series by its scale, so that the largest do not drown the others.
     The second weights each example by its error in the first, which moves predictions from the
     mean towards the median. Each fit is one pass over the data. One unit example per feature
-    states the prior, which keeps the fit solvable when there is little or no history.
+    states the prior, which keeps the fit solvable when there is little or no history. A series
+    without recorded use has only zeros for features, and teaches nothing.
     """
     columns = ", ".join(["actual_qty", "scale", *PRIOR])
     prior_rows = ", ".join(
@@ -104,7 +115,7 @@ def fit_consumption(training: DataFrame) -> LinearRegressionModel:
         for name, weight in PRIOR.items()
     )
     prior = training.sparkSession.sql(f"VALUES {prior_rows} AS prior({columns})")
-    rows = _assembled(pile([stage(training), prior]))
+    rows = _assembled(pile([stage(training.where("scale > 0")), prior]))
     regression = LinearRegression(
         labelCol="actual_qty", weightCol="weight", fitIntercept=False, solver="normal"
     )
@@ -136,6 +147,8 @@ def consumption_model(
     """
     monthly = stage(monthly_consumption(read_table(spark, data_dir, "reservations"), as_of))
     held_out = HISTORY_MONTHS - MONTHS_AHEAD
-    training = examples(monthly.where(f"month < {held_out}"), held_out - MONTHS_AHEAD)
+    known = monthly.where(f"month < {held_out}")
+    start = start_of_records(known)
+    training = examples(known, held_out - MONTHS_AHEAD, start)
     model = store_model(spark, fit_consumption(training), output_dir, "consumption_model")
-    return predict_consumption(model, examples(monthly, held_out), as_of)
+    return predict_consumption(model, examples(monthly, held_out, start), as_of)

@@ -14,7 +14,7 @@ from stockwright.plans.models.lateness import item_outcomes
 from stockwright.plans.models.shortage_risk import chance_by_day
 from stockwright.sources.extract import SALES_TABLES, read_extract
 from stockwright.sources.tables import Table
-from tests.builders import AS_OF, balance, numbered, reservation, rows_of, stored_rows
+from tests.builders import AS_OF, balance, numbered, reservation, rows_of, shifted, stored_rows
 from tests.comparison import tuples
 
 
@@ -102,6 +102,27 @@ def test_the_consumption_model_beats_last_years_mean(spark, large_sample_dir, ou
     assert list(Path(output_dir).glob("consumption_model/*/metadata"))
 
 
+def test_the_consumption_model_also_wins_from_an_earlier_origin(spark, large_sample_dir):
+    rows = sorted(tuples(models.consumption_model(spark, large_sample_dir, date(2023, 7, 15))))
+    series = sorted(item for item in consumption(large_sample_dir).items() if item[1][:24].any())
+    months = np.array([values for _, values in series])
+    held_out = [date(2023, month, 1) for month in range(1, 7)]
+    by_cell = {row[:3]: row[4] for row in rows}
+    predicted = np.array([[by_cell[*key, month] for month in held_out] for key, _ in series])
+    actual, yardstick = months[:, 24:30], months[:, 12:24].mean(axis=1, keepdims=True)
+    assert 0.7 <= predicted.sum() / actual.sum() <= 1.3
+    assert np.abs(actual - predicted).sum() / np.abs(actual - yardstick).sum() <= 0.95
+
+
+def test_a_short_history_is_not_taken_for_growth(spark, extract_of):
+    months = [shifted(date(2022, 7, 1), month) for month in range(18)]
+    steady = [reservation(f"M{n}", 100, 100, month) for n in range(20) for month in months]
+    stray = reservation("M0", 100, 100, date(2021, 2, 1))
+    data_dir = extract_of(reservations=numbered([*steady, stray]))
+    rows = tuples(models.consumption_model(spark, data_dir))
+    assert [row[4] for row in rows] == pytest.approx([100] * 120, rel=0.01)
+
+
 def test_held_out_months_do_not_influence_predictions(spark, messy_dir, extract_of):
     rows = stored_rows(messy_dir, "reservations")
     earlier = [row for row in rows if (row["required_date"] or date.min) < date(2023, 7, 1)]
