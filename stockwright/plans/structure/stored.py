@@ -16,7 +16,7 @@ def publish_structure(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 
     Links and levels share one table, so a reader never gets them from different runs.
     """
-    structure = open_structure(spark, data_dir)
+    structure = open_structure(spark, data_dir, structure_dir=None)
     parents = structure.levels().selectExpr("material AS parent", "level AS parent_level")
     levelled = lookup(structure.links(), parents, ["parent"])
     return Table(spark, output_dir, STRUCTURE_TABLE).publish(levelled)
@@ -41,7 +41,7 @@ class StoredStructure:
 
 
 def open_structure(
-    spark: SparkSession, data_dir: str, structure_dir: str | None = None
+    spark: SparkSession, data_dir: str, structure_dir: str | None
 ) -> ProductStructure:
     """The structure published in ``structure_dir``, or else that of the extract's ``bom_links``."""
     if structure_dir:
