@@ -1,23 +1,22 @@
 """Comparing Spark results with DuckDB's, as bags of rows."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from stockwright.sources.extract import table_path
-from stockwright.sources.schemas import SCHEMAS
 from stockwright.statements import statement
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the tables of an extract."""
+    """Run SQL in DuckDB over the tables of a folder, each a view under its name."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
