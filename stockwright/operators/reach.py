@@ -2,9 +2,10 @@
 
 A source must count once however many paths it has, so the walk has to remember its sources. If
 many of them meet in one sub-assembly that has many components, that would pair every source with
-every component. Every such hub therefore absorbs the sources that enter it and walks on in their
-place. Sources that enter the same hubs are added up once, as a class, and materials behind the
-same hubs share one total. Results are exact whichever materials are taken as hubs.
+every component. Every such hub therefore absorbs the sources and the other hubs that enter it, and
+walks on in their place. Sources that enter the same hubs are added up once, as a class, which then
+travels from hub to hub only. Materials right behind the same hubs share one total. Results are
+exact whichever materials are taken as hubs.
 """
 
 from collections.abc import Sequence
@@ -29,10 +30,10 @@ class Reach:
         self._walk = waves(seed, self._advance)
 
     def _advance(self, front: DataFrame) -> DataFrame:
-        """A row names its ``source`` until it enters a hub, and that first ``hub`` from then on."""
+        """A row names its ``source`` until it enters a hub, and its latest ``hub`` from then on."""
         return (
             to_components(front, self._links)
-            .selectExpr("material", "nvl(hub, IF(enters_hub, material, NULL)) AS hub", "source")
+            .selectExpr("material", "IF(enters_hub, material, hub) AS hub", "source")
             .selectExpr("material", "hub", "IF(hub IS NULL, source, NULL) AS source")
             .distinct()
         )
@@ -47,18 +48,17 @@ class Reach:
         ``facts`` has few rows per ``source``. Each merge aggregates the column of its own name
         and must also work on its own results, as sum and min do.
         """
-        unabsorbed = self._walk.where("hub IS NULL")
-        entries = to_components(unabsorbed, self._links.where("enters_hub"))
-        source_classes, entered = _classes(
-            entries.selectExpr("source", "material AS hub"), "source", "entered"
-        )
-        material_classes, behind = _classes(
-            self._walk.where("hub IS NOT NULL").selectExpr("material", "hub"), "material", "behind"
-        )
-        meeting = lookup(entered, behind, ["hub"], "inner").select("entered", "behind").distinct()
+        arrivals = to_components(self._walk, self._links.where("enters_hub"))
+        entries = stage(arrivals.select("source", "hub", "material").distinct())
+        first_hubs = entries.where("hub IS NULL").selectExpr("source", "material AS hub")
+        source_classes, entered = _classes(first_hubs, "source", "entered")
+        absorbed = stage(self._walk.where("hub IS NOT NULL").select("material", "hub").distinct())
+        material_classes, behind = _classes(absorbed, "material", "behind")
+        passed = _through_hubs(entered, entries.where("hub IS NOT NULL"))
+        meeting = lookup(passed, behind, ["hub"], "inner").select("entered", "behind").distinct()
 
         # A source that also reaches a material through a hub is counted there, with its class.
-        pairs = unabsorbed.where("wave > 0").selectExpr("source", "material").distinct()
+        pairs = self._walk.where("hub IS NULL AND wave > 0").select("source", "material").distinct()
         marked = lookup(lookup(pairs, source_classes, ["source"]), material_classes, ["material"])
         apart = lookup(marked, meeting, ["entered", "behind"], "anti")
         singly = lookup(apart, facts, ["source"], "inner")
@@ -69,12 +69,22 @@ class Reach:
         return pile([singly, together]).groupBy(*by, "material").agg(*named(**merges))
 
 
+def _through_hubs(entered: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each class with every ``hub`` that it passes, given the ``entries`` of hubs into hubs."""
+    if entries.isEmpty():
+        return entered
+    links = entries.selectExpr("hub AS parent", "material AS component")
+    seed = entered.selectExpr("entered", "hub AS material")
+    walk = waves(seed, lambda front: to_components(front, links).distinct())
+    return walk.selectExpr("entered", "material AS hub").distinct()
+
+
 def _classes(memberships: DataFrame, member: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Each member's class, and each class's hubs. Members with the same hubs form a class.
 
-    A class is named by a 128-bit digest of its hubs, so no member's hubs are ever gathered.
+    ``memberships`` must be distinct. A class is named by a 128-bit digest of its hubs, so no
+    member's hubs are ever gathered.
     """
-    memberships = stage(memberships.distinct())
     digest = "concat_ws(':', bit_xor(xxhash64(1, hub)), bit_xor(xxhash64(2, hub)))"
     classes = memberships.groupBy(member).agg(*named(**{name: digest}))
     return classes, lookup(memberships, classes, [member], "inner").select(name, "hub").distinct()

@@ -78,6 +78,28 @@ def test_any_number_of_shared_assemblies_makes_no_pairs(spark, tmp_path, hubs):
     assert work["written"] < 6 * links.count() and work["shuffled"] < 40 * links.count()
 
 
+def test_assemblies_that_share_a_further_assembly_make_no_pairs(spark, tmp_path):
+    hubs, size, hub = 100, 40, "concat('hub', id % 100)"
+    tiers = f"concat('top', id), {hub}, {hub}, concat('own', id), 'core', concat('low', id)"
+    links = pile(
+        [
+            spark.range(hubs * size).selectExpr(f"stack(3, {tiers}) AS (parent, component)"),
+            spark.range(hubs).selectExpr(f"{hub} AS parent", "'core' AS component"),
+        ]
+    )
+    with counted_rows(spark, tmp_path) as work:
+        found = bag(positions(links).drop("material"))
+    tops = hubs * size
+    assert found == {
+        (0, 3, 1): tops,
+        (1, 2, size): hubs,
+        (2, 0, size): tops,
+        (2, 1, tops): 1,
+        (3, 0, tops): tops,
+    }
+    assert work["written"] < 6 * links.count() and work["shuffled"] < 40 * links.count()
+
+
 def test_single_months_are_read_once_and_no_further_than_needed(spark, sample_dir):
     for query in (drilldown.production_demand_current, drilldown.production_demand_future):
         assert physical_plan(query(spark, sample_dir)).count("FileScan") == 1
