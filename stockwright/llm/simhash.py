@@ -108,9 +108,11 @@ def drop_near_duplicates(
     boxed = docs.select(
         "doc_id", F.xxhash64(text_or_empty()).alias("digest"), F.struct("*").alias("original")
     )
-    kept = lookup(boxed, firsts, key, "semi", nulls_match=True)
-    if not firsts.where("repeats > 1").isEmpty():
-        kept = kept.dropDuplicates(key)
+    kept = lookup(boxed, firsts.where("repeats = 1"), key, "semi", nulls_match=True)
+    # Choosing among equal rows shuffles their texts, so only those rows take part in it.
+    if not (repeated := firsts.where("repeats > 1")).isEmpty():
+        equal_rows = lookup(boxed, repeated, key, "semi", nulls_match=True)
+        kept = kept.unionByName(equal_rows.dropDuplicates(key))
     return kept.select("original.*")
 
 

@@ -16,9 +16,11 @@ from stockwright.llm.simhash import (
     link_fingerprints,
     near_duplicate_groups,
 )
+from stockwright.sources.workspace import stage
 from tests.comparison import bag, tuples
 from tests.conftest import settings
 from tests.llm.corpora import ODD_DOCS, documents, frame, prose, stored_rows, with_clashing_columns
+from tests.work import counted_rows
 
 ALL_BITS = 2**64 - 1
 
@@ -115,6 +117,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_one_repeated_row_does_not_shuffle_the_other_texts(spark, tmp_path):
+    rows = [(n, prose(n, 30)) for n in [*range(200), 0]]
+    kept = drop_near_duplicates(stage(documents(spark, rows)))
+    with counted_rows(spark, tmp_path) as work:
+        assert bag(kept) == bag(rows[:-1])
+    assert work["shuffled"] <= 2
+
+
 def test_groups_of_stored_documents(spark, sample_dir):
     expected = plain_components(stored_rows(sample_dir, "documents", "doc_id", "text"))
     in_hex = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected]
