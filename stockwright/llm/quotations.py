@@ -19,6 +19,12 @@ from stockwright.sources.workspace import stage
 QUOTE_MARKS = re.compile(r" {0,3}(?:>[ \t]*)+")
 # "... wrote:" in English, German, French and Spanish.
 ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb\b[^:]{0,80}|a écrit|escribió) ?:\s*$")
+# The line below which mail programs append the earlier message without marks, in those languages.
+ORIGINAL_BELOW = re.compile(
+    r"--+ ?(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original) ?--",
+    re.IGNORECASE,
+)
+HEADER_FIELD = re.compile(r"[\w-]+\s?:(?:\s|$)")
 CODE_FENCE = "```"
 SENTENCE_END = re.compile(r"[.!?] |[。！？]")
 
@@ -28,16 +34,13 @@ _PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "digest": pa.int64(), "char
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """Each line's depth of quotation, and the line without its ``>`` marks.
 
-    A line such as "Kim wrote:" that introduces a deeper quotation is left out. Marks inside a
-    fenced code block are code.
+    What follows an "Original Message" line is one level deeper, even without marks. That line
+    and the mail header below it are left out, as is a line such as "Kim wrote:" that introduces
+    a deeper quotation. Inside a fenced code block, all of these are code.
     """
     lines: list[tuple[int, str]] = []
-    in_code, last_filled = False, None
-    for line in text.split("\n"):
-        marks = None if in_code else QUOTE_MARKS.match(line)
-        level, content = (marks[0].count(">"), line[marks.end() :]) if marks else (0, line)
-        if line.lstrip().startswith(CODE_FENCE) and line.count(CODE_FENCE) == 1:
-            in_code = not in_code
+    last_filled = None
+    for level, content in _levelled_lines(text):
         if content.strip():
             if last_filled is not None:
                 outer, introduction = lines[last_filled]
@@ -48,6 +51,26 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return lines
 
 
+def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
+    # The marks before each "Original Message" line whose message has not ended yet.
+    appended: list[int] = []
+    in_code = in_header = False
+    for line in text.split("\n"):
+        found = None if in_code else QUOTE_MARKS.match(line)
+        marks, content = (found[0].count(">"), line[found.end() :]) if found else (0, line)
+        if line.count(CODE_FENCE) == 1 and line.lstrip().startswith(CODE_FENCE):
+            in_code = not in_code
+        while appended and appended[-1] > marks:
+            appended.pop()
+            in_header = False
+        if not in_code and ORIGINAL_BELOW.match(content):
+            appended.append(marks)
+            in_header = True
+        elif not (in_header and HEADER_FIELD.match(content)):
+            in_header = False
+            yield marks + len(appended), content
+
+
 def _passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
     """Level, digest and length of each sentence, ignoring case, spacing and final punctuation.
 

@@ -13,6 +13,8 @@ from tests.comparison import bag, tuples
 from tests.conftest import settings
 from tests.llm.corpora import frame, prose, stored_rows, with_clashing_columns
 
+APPENDED = "-----Original Message-----\r\nFrom: Kim\r\nSubject:"
+
 
 def messages(spark, rows):
     return frame(spark, rows, conv_id="int64", turn="int64", role="string", text="string")
@@ -25,6 +27,10 @@ def messages(spark, rows):
         ("On Monday, Kim wrote:\n\n> Am 3. Mai schrieb Lee:\n> > a", [(2, "a")]),
         ("Kim wrote:\na poem", [(0, "Kim wrote:"), (0, "a poem")]),
         ("```\n>>> 1\n```\n> a", [(0, "```"), (0, ">>> 1"), (0, "```"), (1, "a")]),
+        (f"a\n{APPENDED}\nb\n> c\n{APPENDED}\nd", [(0, "a"), (1, "b"), (2, "c"), (2, "d")]),
+        (f"{APPENDED}\n\nNote: a", [(1, ""), (1, "Note: a")]),
+        ("> a\n> --Mensaje original--\n> De: Kim\n> b\nPS: c", [(1, "a"), (2, "b"), (0, "PS: c")]),
+        ("```\n--Original Message--\na", [(0, "```"), (0, "--Original Message--"), (0, "a")]),
     ],
 )
 def test_quote_levels(text, lines):
@@ -89,6 +95,16 @@ def test_a_large_random_tree_is_recovered(spark, spread_out):
     assert tuples(threaded.select("turn", "text", "parent_turn", "depth")) == list(walk(0, 0))
 
 
+def test_a_reply_above_the_appended_original_is_linked_to_it(spark):
+    texts = ["Shall we walk?", "Who has the key?", f"Gladly.\n{APPENDED}\n\nShall we walk?"]
+    threaded = thread_messages(messages(spark, [(1, n, "user", t) for n, t in enumerate(texts)]))
+    assert tuples(threaded.orderBy("position").select("text", "parent_turn", "quote_level")) == [
+        ("Shall we walk?", None, None),
+        ("Who has the key?", 0, None),
+        ("Gladly.", 0, 1),
+    ]
+
+
 def test_an_empty_table(spark):
     assert thread_messages(messages(spark, [])).isEmpty()
 
