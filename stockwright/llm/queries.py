@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.boilerplate import strip_boilerplate
 from stockwright.llm.decontamination import find_leaks
-from stockwright.llm.packing import cut_pieces, pack_pieces
+from stockwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from stockwright.llm.personal_data import DETECTORS, TERM, sanitise
 from stockwright.llm.ppm import score_documents
 from stockwright.llm.quality import COUNTS, assess_quality
@@ -17,7 +17,7 @@ from stockwright.llm.url_filter import judge_urls
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 TOKEN_LIMIT = 1024
-END_ID = 2
+END_ID, PAD_ID = 2, 0
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
@@ -84,11 +84,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    encoder = Encoder(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir), word_by_word=True)
+    return cut_pieces(docs, encoder, END_ID)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded token ids of the sequences that ``sequence_layout`` plans, one row for each."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir)), PAD_ID)
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Place the documents' pieces in training sequences, with a checksum in place of their ids."""
-    encoder = Encoder(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir), word_by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    pieces = cut_pieces(docs, encoder, END_ID)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 

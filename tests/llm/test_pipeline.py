@@ -1,11 +1,13 @@
 """The corpus pipeline on a made-up corpus in which each stage has something to remove."""
 
+import zlib
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
-from stockwright.llm.queries import read_corpus
+from corpus_pipeline import STAGES, publish, run
+from stockwright.llm.queries import read_corpus, sequence_layout
 from stockwright.sources.workspace import stage
 from tests.comparison import bag
 from tests.llm.corpora import ODD_DOCS, prose, with_clashing_columns
@@ -60,3 +62,27 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, apply, rows_left):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path, [])).isEmpty()
+
+
+def test_publishing_resumes_after_a_stop_and_notices_new_input(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [(n, prose(n % 5, 700), "site") for n in range(6)] + [(9, "too short", "site")]
+    folder, output_dir = write_corpus(tmp_path, rows), str(tmp_path / "output")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("corpus_pipeline.drop_leaks", stop)
+        publish(spark, folder, output_dir)
+    monkeypatch.setattr("corpus_pipeline.keep_quality", stop)
+    *filtered, sequences = (table.read() for table in publish(spark, folder, output_dir).values())
+    assert [docs.count() for docs in filtered] == [6, 6, 5, 5]
+
+    ids = {row.sequence_id: row.ids for row in sequences.collect()}
+    pieces = sequence_layout(filtered[-1]).collect()
+    assert {piece.sequence_id for piece in pieces} == ids.keys() != set()
+    for piece in pieces:
+        stored = ids[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(stored) == piece.ids_crc32
+
+    with pytest.raises(InterruptedError):
+        publish(spark, write_corpus(tmp_path, rows[1:]), output_dir)
