@@ -81,14 +81,13 @@ class Policy(NamedTuple):
     """What to protect, and how much a term may disclose of it.
 
     ``max_disclosure`` is a share of the entity's information content; at 1 the term implies the
-    entity. Term and entity co-occur in a document when at most ``context_words`` lie between,
+    entity. Term and entity co-occur in every document that holds both, however far apart,
     and an estimate needs ``min_texts`` different texts in which they do. ``generalise`` maps a
     lower-case term to a broader one.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
-    context_words: int = 10
     min_texts: int = 2
     generalise: Generaliser = masked_ending
 
@@ -101,20 +100,23 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     still does. Documents without entities stay as they are and are never shuffled.
 
     Spans are ordered by start and count code points, end exclusive. Entities of different kinds
-    may overlap; all are listed, and the first one's replacement covers them. A null text becomes
-    empty. Repeated rows each count as a document and are each returned.
+    may overlap; all are listed, and the first one's replacement covers them. A disclosing term
+    that runs into an entity becomes ``[TERM]``. A null text becomes empty. Repeated rows each
+    count as a document and are each returned.
     """
     texts = docs.select("doc_id", text_or_empty())
     has_entity = reduce(or_, map(_occurs, policy.detectors))
-    holders = stage(texts.where(has_entity).withColumn("row", F.monotonically_increasing_id()))
+    labels = {"row": F.monotonically_increasing_id(), "digest": F.xxhash64("text")}
+    holders = stage(texts.where(has_entity).withColumns(labels))
     mentions = stage(
-        _locate(holders, policy.detectors, policy.context_words).withColumn(
+        _locate(holders, policy.detectors).withColumn(
             "entity", F.concat_ws(":", "kind", F.lower("value"))
         )
     )
-    disclosing = stage(_disclosing_terms(texts, mentions, policy))
+    holdings = stage(_holdings(mentions))
+    disclosing = stage(_disclosing_terms(texts, holders, holdings, policy))
     spans = mentions.select(*_PLACE, _placeholder().alias("replacement")).unionByName(
-        _term_spans(holders, mentions, disclosing, policy)
+        _term_spans(holders, holdings, disclosing, policy)
     )
     untouched = texts.where(~has_entity).withColumn("spans", F.array().cast(SPANS_TYPE))
     return _rewrite(holders, spans).unionByName(untouched)
@@ -134,16 +136,14 @@ def _occurs(detector: Detector) -> Column:
     return F.coalesce(F.exists(values, lambda value: detector.passes(value)), F.lit(False))
 
 
-def _locate(docs: DataFrame, detectors: Sequence[Detector], context_words: int) -> DataFrame:
-    """One row per match: its place, its ``value``, its ``context`` and its text's ``digest``.
+def _locate(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """One row per match: its place and its ``value``.
 
     Offsets are running sums of the lengths of matches and gaps, so a text is walked only once.
     """
 
     def matches(detector: Detector) -> Column:
         def describe(gaps: Column, value: Column, at: Column) -> Column:
-            before = F.substring_index(gaps[at], " ", -context_words - 1)
-            after = F.substring_index(gaps[at + 1], " ", context_words + 1)
             return F.struct(
                 F.lit(detector.kind).alias("kind"),
                 at.alias("nth"),
@@ -151,7 +151,6 @@ def _locate(docs: DataFrame, detectors: Sequence[Detector], context_words: int)
                 detector.passes(value).alias("passes"),
                 (F.length(gaps[at]) + F.length(value)).alias("chars"),
                 (F.octet_length(gaps[at]) + F.octet_length(value)).alias("bytes"),
-                F.concat_ws(" ", before, after).alias("context"),
             )
 
         text = _searched(detector)
@@ -165,13 +164,12 @@ def _locate(docs: DataFrame, detectors: Sequence[Detector], context_words: int)
         Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        docs.withColumn("digest", F.xxhash64("text"))
-        .select("row", "digest", F.inline_outer(F.concat(*map(matches, detectors))))
+        docs.select("row", F.inline_outer(F.concat(*map(matches, detectors))))
         .withColumns({"end": F.sum("chars").over(so_far), "byte_end": F.sum("bytes").over(so_far)})
         .where("passes")
         .withColumn("start", F.col("end") - F.length("value"))
         .withColumn("byte_start", F.col("byte_end") - F.octet_length("value"))
-        .select(*_PLACE, "value", "context", "digest")
+        .select(*_PLACE, "value")
     )
 
 
@@ -182,41 +180,67 @@ def _forms(column: str, generalise: Generaliser) -> Column:
     return F.explode_outer(forms).alias("form")
 
 
-def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``form`` whose disclosure exceeds the policy's limit."""
-    with_form = (
+def _holdings(mentions: DataFrame) -> DataFrame:
+    """The distinct pairs of ``row`` and ``entity``, and the number of rows ``with_entity``.
+
+    Entities of the very same rows are disclosed by the same terms, so one stands for them all.
+    A long list of addresses is thus paired with its terms once, not once per address.
+    """
+    held = mentions.select("row", "entity").distinct()
+    holder_sets = held.groupBy("entity").agg(
+        F.count("*").alias("with_entity"),
+        F.struct(F.min("row"), F.bit_xor(F.xxhash64("row"))).alias("rows"),
+    )
+    delegates = holder_sets.groupBy("with_entity", "rows").agg(F.min("entity").alias("entity"))
+    return lookup(held, delegates.drop("rows"), ["entity"], "inner")
+
+
+def _disclosing_terms(
+    texts: DataFrame, holders: DataFrame, holdings: DataFrame, policy: Policy
+) -> DataFrame:
+    """The pairs of ``entity`` and ``form`` whose disclosure exceeds the policy's limit.
+
+    A form that would stay within the limit even if every holder of the entity had it is dropped
+    before the pairs are counted, which changes no result.
+    """
+    total, with_entity = texts.count(), F.col("with_entity")
+    commonest = F.lit(holdings.agg(F.max(with_entity)).first()[0] or 1)
+
+    def too_telling(with_both: Column, with_entity: Column) -> Column:
+        information = F.log(total / with_entity)
+        mutual_information = F.log(with_both / F.col("with_form")) + information
+        return mutual_information > policy.max_disclosure * information
+
+    rare_enough = (
         texts.select(_forms("text", policy.generalise))
         .groupBy("form")
         .agg(F.count("*").alias("with_form"))
+        .where(too_telling(commonest, commonest))
     )
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    with_both = (
-        mentions.select("entity", "row", "digest", _forms("context", policy.generalise))
-        .groupBy("entity", "form")
-        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("digest").alias("texts"))
+    forms = holders.select("row", "digest", _forms("text", policy.generalise))
+    counts = (
+        lookup(lookup(forms, rare_enough, ["form"], "inner"), holdings, ["row"], "inner")
+        .where(too_telling(with_entity, with_entity))
+        .groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    counts = lookup(with_both, with_entity, ["entity"], "inner")
-    counts = lookup(counts, with_form, ["form"], "inner")
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("with_form")) + information
-    too_telling = mutual_information > policy.max_disclosure * information
-    return counts.where(too_telling).select("entity", "form")
+    return counts.where(too_telling(F.col("with_both"), with_entity)).select("entity", "form")
 
 
 def _term_spans(
-    holders: DataFrame, mentions: DataFrame, disclosing: DataFrame, policy: Policy
+    holders: DataFrame, holdings: DataFrame, disclosing: DataFrame, policy: Policy
 ) -> DataFrame:
     """Every occurrence of a term that discloses an entity of its own document."""
-    exposed = stage(having(holders, having(mentions, disclosing, ["entity"]), ["row"]))
+    exposed = stage(having(holders, having(holdings, disclosing, ["entity"]), ["row"]))
     forms = exposed.select("row", _forms("text", policy.generalise))
-    telling = having(lookup(forms, disclosing, ["form"], "inner"), mentions, ["row", "entity"])
+    telling = having(lookup(forms, disclosing, ["form"], "inner"), holdings, ["row", "entity"])
     risky = telling.select("row", "form").distinct()
     also_risky = risky.select("row", F.col("form").alias("general"), F.lit(True).alias("unsafe"))
     remedies = risky.withColumn("general", policy.generalise(F.col("form"))).join(
         also_risky, ["row", "general"], "left"
     )
-    terms = _locate(exposed, [Detector(TERM, TERM_PATTERN)], 0).withColumn("form", F.lower("value"))
+    terms = _locate(exposed, [Detector(TERM, TERM_PATTERN)]).withColumn("form", F.lower("value"))
     replacement = F.coalesce(F.when(F.isnull("unsafe"), F.col("general")), _placeholder())
     return terms.join(remedies, ["row", "form"]).select(*_PLACE, replacement.alias("replacement"))
 
@@ -226,11 +250,16 @@ def _rewrite(holders: DataFrame, spans: DataFrame) -> DataFrame:
     is_term = F.col("kind") == TERM
     in_order = Window.partitionBy("row").orderBy("start", F.desc("end"), is_term, "kind")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # The general form of a term that runs into an entity could show part of that entity.
+    runs_on = is_term & (F.lead("start").over(in_order) < F.col("end"))
+    entities_end = F.max(F.when(~is_term, F.col("end"))).over(earlier)
     per_row = (
         spans.select(
             F.row_number().over(in_order).alias("nth"),
             F.coalesce(F.max("byte_end").over(earlier), F.lit(0)).alias("covered"),
-            "*",
+            (F.col("start") >= F.coalesce(entities_end, F.lit(0))).alias("shown"),
+            F.when(runs_on, _placeholder()).otherwise(F.col("replacement")).alias("replacement"),
+            *_PLACE,
         )
         .where(~is_term | (F.col("byte_end") > F.col("covered")))
         .groupBy("row")
@@ -243,8 +272,8 @@ def _rewrite(holders: DataFrame, spans: DataFrame) -> DataFrame:
             return piece.cast("string")
 
         def up_to(edit: Column) -> Column:
-            done, start = edit["covered"], edit["byte_start"]
-            return F.when(start >= done, F.concat(between(done, start), edit["replacement"]))
+            gap = between(edit["covered"], F.greatest(edit["covered"], edit["byte_start"]))
+            return F.when(edit["shown"], F.concat(gap, edit["replacement"]))
 
         rest = between(F.array_max("edits.byte_end"), F.length(raw))
         return F.concat(F.array_join(F.transform("edits", up_to), ""), rest)

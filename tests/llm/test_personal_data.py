@@ -77,6 +77,22 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert all((result[n].text, result[n].spans) == (text, []) for n, text in [rows[2], *rows[4:]])
 
 
+def test_a_term_discloses_an_entity_from_any_distance(spark):
+    body = " the" * 40
+    rows = [(n, f"Zanzibar{body} {n} kim@clinic.example") for n in range(3)]
+    rows += [(n, f"Quixote 12 the 4111111111111111 the {n}") for n in range(3, 6)]
+    rows += [(n, f"the {n % 6}") for n in range(6, 60)]
+    texts = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
+    assert all(texts[n] == f"[TERM]{body} {n} [EMAIL]" for n in range(3))
+    assert all(texts[n] == f"[TERM] [TERM] the [CARD] the {n}" for n in range(3, 6))
+
+
+def test_a_term_that_runs_into_an_entity_shows_none_of_it(spark):
+    rows = [(1, "the x4111111111111111"), (2, "x4111111111111111 the")] + [(9, "the x41")] * 30
+    texts = {row.text for row in sanitise(documents(spark, rows)).collect()}
+    assert texts == {"the [TERM][CARD]", "[TERM][CARD] the", "the x41"}
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     rows = [(n, "zanzibar kim@clinic.example") for n in range(3)] + [(9, "other")] * 30
     texts = {row.text for row in sanitise(documents(spark, rows)).collect()}
