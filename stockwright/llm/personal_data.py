@@ -81,14 +81,14 @@ class Policy(NamedTuple):
     """What to protect, and how much a term may disclose of it.
 
     ``max_disclosure`` is a share of the entity's information content; at 1 the term implies the
-    entity. Term and entity co-occur in every document that holds both, however far apart,
-    and an estimate needs ``min_texts`` different texts in which they do. ``generalise`` maps a
-    lower-case term to a broader one.
+    entity. Term and entity co-occur in every document that holds both, however far apart. If
+    they meet in only one distinct text, that may be chance, so the estimate is smoothed: the
+    term counts as if that text also occurred without the entity. ``generalise`` maps a lower-case
+    term to a broader one.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
-    min_texts: int = 2
     generalise: Generaliser = masked_ending
 
 
@@ -203,29 +203,30 @@ def _disclosing_terms(
     A form that would stay within the limit even if every holder of the entity had it is dropped
     before the pairs are counted, which changes no result.
     """
-    total, with_entity = texts.count(), F.col("with_entity")
+    with_both, with_form, with_entity = map(F.col, ["with_both", "with_form", "with_entity"])
+    total = texts.count()
     commonest = F.lit(holdings.agg(F.max(with_entity)).first()[0] or 1)
 
-    def too_telling(with_both: Column, with_entity: Column) -> Column:
+    def too_telling(with_both: Column, with_form: Column, with_entity: Column) -> Column:
         information = F.log(total / with_entity)
-        mutual_information = F.log(with_both / F.col("with_form")) + information
+        mutual_information = F.log(with_both / with_form) + information
         return mutual_information > policy.max_disclosure * information
 
     rare_enough = (
         texts.select(_forms("text", policy.generalise))
         .groupBy("form")
         .agg(F.count("*").alias("with_form"))
-        .where(too_telling(commonest, commonest))
+        .where(too_telling(commonest, with_form, commonest))
     )
     forms = holders.select("row", "digest", _forms("text", policy.generalise))
     counts = (
         lookup(lookup(forms, rare_enough, ["form"], "inner"), holdings, ["row"], "inner")
-        .where(too_telling(with_entity, with_entity))
+        .where(too_telling(with_entity, with_form, with_entity))
         .groupBy("entity", "form", "with_entity", "with_form")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.count("*").alias("with_both"), (F.min("digest") == F.max("digest")).alias("lone"))
     )
-    return counts.where(too_telling(F.col("with_both"), with_entity)).select("entity", "form")
+    smoothed = with_form + F.when(F.col("lone"), with_both).otherwise(0)
+    return counts.where(too_telling(with_both, smoothed, with_entity)).select("entity", "form")
 
 
 def _term_spans(

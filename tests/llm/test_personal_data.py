@@ -73,7 +73,8 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert result[1].text == "The [TERM] car* [EMAIL] plays obo* and tuba once"
     assert result[1].spans[0] == ("term", 4, 12, "[TERM]")
     assert result[2].text == "[EMAIL]: obo*, tuba, car*, [TERM]" + " the" * 30 + " [TERM]!"
-    assert result[4].text == "the tuba of [EMAIL]"
+    # Only this text has "of" or its address. Smoothed, that discloses 1 - log 2 / log 40 = 0.81.
+    assert result[4].text == "the tuba [TERM] [EMAIL]"
     assert all((result[n].text, result[n].spans) == (text, []) for n, text in [rows[2], *rows[4:]])
 
 
@@ -93,6 +94,14 @@ def test_a_term_that_runs_into_an_entity_shows_none_of_it(spark):
     assert texts == {"the [TERM][CARD]", "[TERM][CARD] the", "the x41"}
 
 
+def test_an_entity_of_one_text_is_judged_too(spark):
+    # Smoothed, a term of n documents discloses 1 - log(n + 1) / log 200 of the address:
+    # 0.87 for "zanzibar" (n = 1), 0.79 for "tuba" (n = 2).
+    rows = [(1, "the tuba Zanzibar kim@clinic.example"), (2, "tuba")] + [(9, "the")] * 198
+    texts = {row.text for row in sanitise(documents(spark, rows)).collect()}
+    assert texts == {"the tuba [TERM] [EMAIL]", "tuba", "the"}
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     rows = [(n, "zanzibar kim@clinic.example") for n in range(3)] + [(9, "other")] * 30
     texts = {row.text for row in sanitise(documents(spark, rows)).collect()}
