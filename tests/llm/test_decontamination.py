@@ -89,6 +89,38 @@ def test_copies_and_rewordings_are_found_as_by_brute_force(spark, rank):
     assert len(found.keys() & every_pair.keys()) >= 0.95 * len(every_pair) > 50
 
 
+def test_leaks_at_the_thresholds_are_found_as_by_brute_force(spark, record_property):
+    draw = random.Random(3)
+    listed = [(n, prose(2000 + n, 32 + n % 40), f"answer{n} " * (1 + n % 10)) for n in range(150)]
+
+    def excerpt(text: str, length: int) -> str:
+        first = draw.randint(0, len(text.split()) - length)
+        return " ".join(text.split()[first : first + length])
+
+    def reworded(text: str, kept_words: int) -> str:
+        kept = draw.sample(range(32), kept_words)
+        return " ".join(text.split()[at] if at in kept else "other" for at in range(32))
+
+    planted = {
+        "runs": [excerpt(text, length) for length in range(13, 17) for _, text, _ in listed],
+        "answers": [f"{reworded(text, 14)} {prose(n, 90)} {answer}" for n, text, answer in listed],
+        "shares": [reworded(text, kept) for kept in (19, 20, 21) for _, text, _ in listed],
+    }
+    cases = [(kind, text) for kind, texts in planted.items() for text in texts]
+    docs = documents(spark, [(n, embedded(text, n)) for n, (_, text) in enumerate(cases)])
+    items = frame(spark, listed, item_id="int64", text="string", answer="string")
+    found = leaked_items(docs, items)
+    every_pair = leaked_items(docs, items, Criteria(min_cosine=-np.inf, rank=1))
+    hits = {kind: [] for kind in planted}
+    for n, leaked in every_pair.items():
+        hits[cases[n][0]].append(found.get(n) == leaked)
+    record_property("recall", {kind: (sum(each), len(each)) for kind, each in hits.items()})
+    assert found.keys() <= every_pair.keys()
+    assert sum(hits["runs"]) == len(planted["runs"])
+    assert sum(hits["answers"]) == len(hits["answers"]) > 50
+    assert sum(hits["shares"]) >= 0.95 * len(hits["shares"]) > 150
+
+
 def test_answers_and_runs_back_weaker_matches(spark):
     question = [f"q{n}" for n in range(30)]
     half = " ".join(word if at % 2 else "other" for at, word in enumerate(question))
@@ -104,6 +136,8 @@ def test_answers_and_runs_back_weaker_matches(spark):
     listed = [(7, " ".join(question), "forty two"), (8, "Yes indeed", None), (9, None, None)]
     items = frame(spark, listed, item_id="int64", text="string", answer="string")
     assert leaked_items(documents(spark, rows), items) == {1: [7], 4: [7]}
+    whatever_the_cosine = leaked_items(documents(spark, rows), items, Criteria(min_cosine=np.inf))
+    assert whatever_the_cosine == {1: [7], 4: [7]}
 
 
 def test_odd_rows_hot_items_and_several_shards(spark, spread_out):
