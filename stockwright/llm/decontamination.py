@@ -3,7 +3,7 @@
 Every passage of every document is folded into a latent space and compared by cosine with the
 benchmark's passages. Unbroken runs and answers make leaks of passages with a low cosine, so they
 are looked up exactly as well. A candidate counts only if the wording bears it out. The corpus is
-read three times and never shuffled.
+read four times and never shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -61,9 +61,9 @@ class Criteria(NamedTuple):
     reaches ``min_cosine``.
 
     Items under ``min_item_words`` cannot be told from ordinary text and match nothing. The space
-    has ``rank`` dimensions and is fitted on the items and about ``fit_documents`` documents;
-    weights and search cover all documents. Items are broadcast in shards of ``shard_bytes`` plus
-    one item, and each further shard takes another pass.
+    has ``rank`` dimensions and is fitted on every passage of the items and the documents. Items
+    are broadcast in shards of ``shard_bytes`` plus one item, and each further shard takes another
+    fit and another search.
     """
 
     min_cosine: float = 0.35
@@ -73,7 +73,6 @@ class Criteria(NamedTuple):
     min_run_words: int = 13
     min_item_words: int = 5
     rank: int = 256
-    fit_documents: int = 500
     shard_bytes: int = 1 << 20
 
 
@@ -101,15 +100,16 @@ def _with_leaks(
 ) -> DataFrame:
     items = _sharded(benchmark, criteria.shard_bytes)
     shards = sorted(shard for (shard,) in items.select("shard").distinct().collect())
-    weights, total = term_weights(docs)
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), max(total, 1)) < criteria.fit_documents
-    sample = stage(docs.where(drawn).select(text_or_empty()).distinct())
+    weights, _ = term_weights(docs)
+    corpus = docs.select(text_or_empty())
+    corpus_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     judged = docs.withColumn(name, F.array().cast(LEAKS_TYPE))
     more = spare_name(judged, "more_leaks")
     for shard in shards:
         last = shard == shards[-1]
-        matcher = _Matcher(items.where(F.col("shard") == shard), sample, weights, criteria)
+        sought = items.where(F.col("shard") == shard)
+        matcher = _Matcher(sought, corpus, corpus_bytes, weights, criteria)
         shipped = docs.sparkSession.sparkContext.broadcast(matcher)
         found = with_text_columns(
             judged,
@@ -139,7 +139,12 @@ class _Matcher:
     """One shard of the benchmark, ready to be sought in texts."""
 
     def __init__(
-        self, items: DataFrame, sample: DataFrame, weights: np.ndarray, criteria: Criteria
+        self,
+        items: DataFrame,
+        corpus: DataFrame,
+        corpus_bytes: int,
+        weights: np.ndarray,
+        criteria: Criteria,
     ):
         listed = items.select("item_id", "text", "answer").toArrow()
         self.criteria = criteria
@@ -160,14 +165,13 @@ class _Matcher:
         self.runs = _index_runs(self.passages, criteria.min_run_words)
         self.answer_endings = _index_endings([self.answers[item] for item in self.item_of])
 
-        # The sample as a whole weighs no more than the items, or it would crowd them out.
+        # The corpus as a whole weighs no more than the items, or it would crowd them out.
         item_bytes = pc.sum(pc.binary_length(listed["text"])).as_py()
-        sample_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        emphasis = min(1.0, item_bytes / sample_bytes) ** 0.5
+        emphasis = min(1.0, item_bytes / corpus_bytes) ** 0.5
         fit_on = items.select("text", F.lit(1.0).alias("emphasis")).union(
-            sample.select("text", F.lit(emphasis))
+            corpus.select("text", F.lit(emphasis))
         )
-        self.index = build_index(self.passages, fit_on, weights, criteria.rank)
+        self.index = build_index(self.passages, fit_on, weights, criteria.rank, corpus_bytes)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         criteria, words = self.criteria, read_words(texts)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from stockwright.llm.batches import offsets_of, slices
 from stockwright.llm.passages import STRIDE, TERMS, Words, read_words, terms_of
 from stockwright.llm.svd import randomised_svd
-from stockwright.sources.workspace import stage
 
 _PASSAGES_AT_ONCE = 256
+# Each task of the decomposition stores a table of fixed size, so it is given this much text.
+_TEXT_BYTES_PER_TASK = 128 << 20
 
 
 class LatentIndex(NamedTuple):
@@ -51,17 +52,20 @@ class LatentIndex(NamedTuple):
 
 
 def build_index(
-    sought: np.ndarray, fit_on: DataFrame, weights: np.ndarray, rank: int
+    sought: np.ndarray, fit_on: DataFrame, weights: np.ndarray, rank: int, text_bytes: int = 0
 ) -> LatentIndex:
     """Index the ``sought`` rows of word hashes in the space of the passages of ``fit_on``.
 
     ``fit_on`` has a ``text`` and the ``emphasis`` by which its unit-length TF-IDF passages are
     multiplied. The matrix has a column for each term of the sought passages, as no other can
     match. A norm counts a word's repeats as separate terms, so they cannot drown its neighbours.
+    ``text_bytes`` is the rough size of ``fit_on``, and decides only the number of tasks.
     """
     spark = fit_on.sparkSession
     terms = terms_of(sought)
     vocabulary = np.union1d(terms, [0])
+    # The decomposition is fastest on the first columns, so the commonest terms get those.
+    vocabulary = vocabulary[np.argsort(weights[vocabulary], kind="stable")]
     columns = np.zeros(TERMS, np.int32)
     columns[vocabulary] = np.arange(len(vocabulary))
     tables = spark.sparkContext.broadcast((weights, columns))
@@ -70,10 +74,10 @@ def build_index(
         for rows in slices(batches):
             yield _tf_idf_rows(rows, *tables.value)
 
-    matrix = fit_on.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-        matrix_rows, "columns array<int>, values array<float>"
+    tasks = max(spark.sparkContext.defaultParallelism, text_bytes // _TEXT_BYTES_PER_TASK)
+    _, directions = randomised_svd(
+        fit_on.coalesce(tasks), len(vocabulary), rank, to_rows=matrix_rows
     )
-    _, directions = randomised_svd(stage(matrix), len(vocabulary), rank)
     term_vectors = np.ascontiguousarray(directions * weights[vocabulary, None])
     norms = np.linalg.norm(weights[terms], axis=1)
     vectors = sum(term_vectors[nth_words] for nth_words in columns[terms].T)

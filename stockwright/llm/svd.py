@@ -1,49 +1,133 @@
 """Randomised singular value decomposition of a tall sparse matrix (Halko et al. 2011).
 
-The rows stay distributed. Only matrices of columns × (rank + oversampling) are broadcast and
-summed, whatever the number of rows.
+The rows stay distributed and are read once. Only matrices of columns × (rank + oversampling) are
+broadcast and summed, whatever the number of rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from stockwright.llm.batches import offsets_of
+from stockwright.sources.workspace import stage
 
 OVERSAMPLING = 10
 _ROWS_AT_ONCE = 256
 _STRIPS = 16
+# A table of all pairs of so many columns takes 64 MB in each task.
+_PAIRED_COLUMNS = 4096
+# A summand of AᵀA: a row of A, or a block of sums by pair of columns, from column ``start`` on.
+_SUMMAND = pa.schema(
+    {
+        "columns": pa.list_(pa.int32()),
+        "values": pa.list_(pa.float32()),
+        "start": pa.int32(),
+        "block": pa.binary(),
+    }
+)
+
+ToRows = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def randomised_svd(
-    rows: DataFrame, width: int, rank: int, power_iterations: int = 1, seed: int = 0
+    rows: DataFrame,
+    width: int,
+    rank: int,
+    power_iterations: int = 1,
+    seed: int = 0,
+    to_rows: ToRows = iter,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The greatest singular values, and their right singular vectors as ``width`` × ``rank``.
 
     A row has equally long arrays ``columns`` (int) and ``values`` (float); a repeated column is
-    summed. The rows are read ``power_iterations + 1`` times, so they should be stored. A matrix
-    narrower than ``rank`` gives ``width`` vectors.
+    summed. Input of another form comes with ``to_rows``, which turns its batches into such rows
+    inside the tasks. A matrix narrower than ``rank`` gives ``width`` vectors.
     """
+    summands = stage(_summands(rows, to_rows, min(width, _PAIRED_COLUMNS)))
     shape = width, min(width, rank + OVERSAMPLING)
     image = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(power_iterations + 1):
         basis = np.linalg.qr(image).Q
-        image = _gram_times(rows, basis)
+        image = _gram_times(summands, basis)
     squares, rotation = np.linalg.eigh(basis.T @ image)
     greatest = np.argsort(-squares)[:rank]
     return np.sqrt(squares[greatest].clip(0)), basis @ rotation[:, greatest]
 
 
-def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """AᵀA × basis. Each task sums over its rows, and strips of those sums are added apart."""
-    shipped = rows.sparkSession.sparkContext.broadcast(basis)
+def _summands(rows: DataFrame, to_rows: ToRows, paired: int) -> DataFrame:
+    """AᵀA as a sum of few parts.
+
+    A short row has far fewer pairs of entries than products with a basis. Each task therefore adds
+    up its rows within the first ``paired`` columns by pair, and hands on only the others.
+    """
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(_triangle(paired))
+        for batch in to_rows(batches):
+            if (wide := _reaching(batch, paired)).any():
+                batch, others = batch.filter(~wide), batch.filter(wide)
+                yield _summand(len(others), columns=others["columns"], values=others["values"])
+            _add_pairs(pairs, batch)
+        for start in range(0, paired, _ROWS_AT_ONCE):
+            stop = min(start + _ROWS_AT_ONCE, paired)
+            block = np.zeros((stop - start, stop), np.float32)
+            block[np.tri(*block.shape, start, bool)] = pairs[_triangle(start) : _triangle(stop)]
+            yield _summand(1, start=[start], block=[block.tobytes()])
+
+    return rows.mapInArrow(summarise, from_arrow_schema(_SUMMAND))
+
+
+def _summand(count: int, **given: pa.Array | list) -> pa.RecordBatch:
+    fields = {name: given.get(name, pa.nulls(count)) for name in _SUMMAND.names}
+    return pa.record_batch(fields).cast(_SUMMAND)
+
+
+def _triangle(side: int | np.ndarray) -> int | np.ndarray:
+    return side * (side + 1) // 2
+
+
+def _reaching(rows: pa.RecordBatch, column: int) -> np.ndarray:
+    """Whether each row has an entry in this column or a later one."""
+    offsets = offsets_of(rows["columns"].value_lengths().to_numpy())
+    entries = np.flatnonzero(rows["columns"].flatten().to_numpy() >= column)
+    return np.diff(np.searchsorted(entries, offsets)) > 0
+
+
+def _add_pairs(pairs: np.ndarray, rows: pa.RecordBatch) -> None:
+    """Add rows of A to the lower triangle L, laid out row by row, for which AᵀA = L + Lᵀ."""
+    lengths = rows["columns"].value_lengths().to_numpy()
+    starts = offsets_of(lengths)[:-1]
+    all_columns, all_values = (rows[name].flatten().to_numpy() for name in ("columns", "values"))
+    for length in np.unique(lengths):
+        first = starts[lengths == length, None]
+        at = np.ascontiguousarray((first + np.argsort(all_columns[first + np.arange(length)])).T)
+        columns, values = all_columns[at].astype(np.int64), all_values[at].astype(np.float64)
+        for nth, (offset, value) in enumerate(zip(_triangle(columns), values), 1):
+            products = values[:nth] * value
+            products[-1] /= 2
+            np.add.at(pairs, (columns[:nth] + offset).ravel(), products.ravel())
+
+
+def _gram_times(summands: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """AᵀA × basis. Each task sums over its parts, and strips of those sums are added apart."""
+    shipped = summands.sparkSession.sparkContext.broadcast(basis)
     layout = "strip long, cells binary"
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(shipped.value)
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                used, dense = _densify(batch.slice(start, _ROWS_AT_ONCE))
+            for summed in batch.filter(batch["block"].is_valid()).to_pylist():
+                start = summed["start"]
+                stop = min(start + _ROWS_AT_ONCE, len(total), _PAIRED_COLUMNS)
+                block = np.frombuffer(summed["block"], np.float32).reshape(-1, stop)
+                total[start:stop] += block @ shipped.value[:stop]
+                total[:stop] += block.T @ shipped.value[start:stop]
+            rows = batch.filter(batch["block"].is_null())
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                used, dense = _densify(rows.slice(start, _ROWS_AT_ONCE))
                 total[used] += dense.T @ (dense @ shipped.value[used])
         cells = [strip.tobytes() for strip in np.array_split(total, _STRIPS)]
         yield pa.record_batch({"strip": range(_STRIPS), "cells": cells})
@@ -56,7 +140,7 @@ def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         cells = total.astype(np.float32).tobytes()
         yield pa.record_batch({"strip": batch["strip"][:1], "cells": [cells]})
 
-    partial_sums = rows.select("columns", "values").mapInArrow(multiply, layout)
+    partial_sums = summands.mapInArrow(multiply, layout)
     strips = partial_sums.groupBy("strip").applyInArrow(add, layout).toArrow().sort_by("strip")
     shipped.destroy()
     cells = b"".join(strips["cells"].to_pylist()) or bytes(basis.nbytes)

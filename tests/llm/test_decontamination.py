@@ -58,6 +58,40 @@ def test_the_svd_finds_the_leading_directions(spark):
     assert np.abs(exact.Vh[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-2)
 
 
+def test_the_svd_is_exact_on_short_rows_in_early_and_late_columns(spark):
+    draw, width = np.random.default_rng(4), 6000
+    used = np.array([0, 1, 255, 256, 700, 4095, 4096, 5999], np.int32)
+    columns = [draw.choice(used, n % 7) for n in range(900)]
+    entries = [draw.normal(size=len(row)).astype("f4") for row in columns]
+    matrix = np.array([np.bincount(*row, width)[used] for row in zip(columns, entries)])
+    rows = spark.createDataFrame(pa.table({"columns": columns, "values": entries}))
+    values, vectors = randomised_svd(rows.repartition(3), width, len(used))
+    exact = np.linalg.svd(matrix, full_matrices=False)
+    assert values == pytest.approx(exact.S, rel=1e-4)
+    assert np.abs(exact.Vh @ vectors[used]) == pytest.approx(np.eye(len(used)), abs=1e-3)
+
+
+def test_the_space_is_fitted_on_every_passage_of_every_document(spark, monkeypatch):
+    def recorded(*args, **options):
+        fits.append(randomised_svd(*args, **options))
+        return fits[-1]
+
+    draw, fits, vocabulary = random.Random(5), [], [f"w{n}" for n in range(12)]
+    texts = [" ".join(draw.choices([*vocabulary, "other"], k=n % 70)) for n in range(2000)]
+    docs, item = documents(spark, list(enumerate(texts))), " ".join(vocabulary)
+    monkeypatch.setattr("stockwright.llm.latent_index.randomised_svd", recorded)
+    find_leaks(docs, benchmark(spark, [(1, item)]))
+
+    words, (weights, _) = read_words(pa.array([item, *texts])), term_weights(docs)
+    text, starts = words.passages()
+    terms, sought = terms_of(words.rows(starts)), terms_of(words.of_text(0))
+    matrix = (terms[:, :, None] == sought).sum(axis=1) * weights[sought]
+    matrix /= np.linalg.norm(weights[terms], axis=1)[:, None]
+    matrix[text > 0] *= (len(item) / sum(map(len, texts))) ** 0.5
+    [(values, _)] = fits
+    assert values[: len(sought)] == pytest.approx(np.linalg.svdvals(matrix), rel=1e-4)
+
+
 def test_common_wording_matches_the_textbook_recurrence():
     draw = np.random.default_rng(2)
     passages, stretches = draw.integers(1, 5, (50, 9)), draw.integers(0, 5, (50, 14))
