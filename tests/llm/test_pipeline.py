@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, publish, run
+from corpus_pipeline import STAGES, publish, remove_benchmark_leaks, run
+from stockwright.llm.latent_index import build_index
 from stockwright.llm.queries import read_corpus, sequence_layout
 from stockwright.sources.workspace import stage
 from tests.comparison import bag
@@ -60,6 +61,19 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, apply, rows_left):
     assert result.columns == docs.columns or apply is STAGES[-1][1]
 
 
+def test_decontamination_learns_from_all_its_documents(spark, tmp_path, monkeypatch):
+    def recorded(sought, fit_on, *others):
+        fitted.extend(row.text for row in fit_on.collect())
+        return build_index(sought, fit_on, *others)
+
+    fitted, texts = [], [f"{prose(0, 20)} {ITEM}", *(prose(n, 20) for n in range(1000, 2500))]
+    folder = write_corpus(tmp_path, [(n, text, None) for n, text in enumerate(texts)])
+    monkeypatch.setattr("stockwright.llm.decontamination.build_index", recorded)
+    kept = remove_benchmark_leaks(spark, read_corpus(spark, folder), folder)
+    assert bag(fitted) == bag([ITEM, *texts])
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, len(texts)))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path, [])).isEmpty()
 
