@@ -1,24 +1,27 @@
 """Holding past forecasts against what was then shipped."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions import named
+from stockwright.functions.demand import IS_OPEN, IS_UNFINISHED, makes_key
 from stockwright.functions.horizon import bucket_start, day, in_horizon, month_bucket
-from stockwright.functions.keys import CELL, DEMAND_KEY, ITEM, complete
+from stockwright.functions.keys import CELL, DEMAND_KEY, ITEM, RESERVATION, complete
 from stockwright.functions.quantities import total
 from stockwright.operators.forecast import build_forecast, unpivot_horizon
-from stockwright.operators.joins import lookup, pile
+from stockwright.operators.joins import having, lookup, pile
 from stockwright.operators.sales import shipments, sole_keys
-from stockwright.plans.loads.history import EXTRACT_DATES, load_history, valid_on
+from stockwright.plans.loads.history import EXTRACT_DATES, ExtractHistory, load_history, valid_on
 from stockwright.session import side_by_side
-from stockwright.sources.extract import DEMAND_TABLES, Extract
+from stockwright.sources.extract import Extract
 from stockwright.sources.workspace import stage
 
+# Rows with their ``valid_from`` and ``valid_to``, by table.
+Versions = dict[str, DataFrame]
+
 
 def daily_shipments(extract: Extract, since: date, until: date) -> DataFrame:
     """``delivered_qty`` per demand key and ``shipped_date``, of the items that have one key."""
@@ -65,6 +68,57 @@ def forecast_errors(forecast: DataFrame, shipped: DataFrame, as_of: date, until:
     )
 
 
+def _relevant_versions(
+    history: ExtractHistory, judged: Sequence[date], until: date
+) -> tuple[Versions, Versions]:
+    """The stored rows that can bear on the ``judged`` forecasts, and those for their shipments.
+
+    Every forecast joins all its tables anew. They are therefore cut down once, to the items that
+    were ever unfinished and due before ``until``, and the reservations that can make a key.
+    """
+
+    def stored(table: str, among: DataFrame | None = None, where: str = "true") -> DataFrame:
+        unused = [*RESERVATION, "line_text", "posted_at", "customer_id", "order_date", "ship_mode"]
+        rows = stage(history.versions(table, among).where(where).drop(*unused))
+        # A broadcast would take the table through the driver once for every planning date.
+        return rows if table == "reservations" else rows.hint("merge")
+
+    makes_any_key = " OR ".join(map(makes_key, judged))
+    reservations, statuses, headers = side_by_side(
+        history.spark,
+        partial(stored, "reservations", where=f"{IS_OPEN} AND ({makes_any_key})"),
+        partial(stored, "sales_item_status", where=IS_UNFINISHED),
+        partial(stored, "deliveries"),
+    )
+    recent = headers.where(f"shipped_date >= {day(min(judged))} AND shipped_date < {day(until)}")
+    lines, shipped = side_by_side(
+        history.spark,
+        partial(stored, "schedule_lines", statuses.select(ITEM), f"schedule_date < {day(until)}"),
+        partial(stored, "delivery_items", recent.select("delivery_id")),
+    )
+    orders, items, delivered = side_by_side(
+        history.spark,
+        partial(stored, "sales_orders", lines.select("order_id")),
+        partial(stored, "sales_items", pile([lines, shipped]).select(ITEM)),
+        partial(stored, "delivery_items", lines.select(ITEM)),
+    )
+    for_forecasts = {
+        "reservations": reservations,
+        "sales_orders": orders,
+        "sales_items": items,
+        "sales_item_status": statuses,
+        "schedule_lines": lines,
+        "delivery_items": delivered,
+        "deliveries": stage(having(headers.drop("shipped_date"), delivered, ["delivery_id"])),
+    }
+    return for_forecasts, {"sales_items": items, "delivery_items": shipped, "deliveries": headers}
+
+
+def _extract_on(versions: Versions, planning_date: date) -> Extract:
+    holds, period = valid_on(day(planning_date)), ("valid_from", "valid_to")
+    return Extract(**{table: rows.where(holds).drop(*period) for table, rows in versions.items()})
+
+
 def forecast_accuracy(
     spark: SparkSession,
     data_dir: str,
@@ -77,21 +131,14 @@ def forecast_accuracy(
     was shipped, so the months that had ended by then are judged.
     """
     history = load_history(spark, data_dir, output_dir)
-    versions = side_by_side(spark, *(partial(stage, history.versions(t)) for t in DEMAND_TABLES))
-
-    def extract_on(planning_date: date) -> Extract:
-        holds = valid_on(day(planning_date))
-        tables = (rows.where(holds).drop("valid_from", "valid_to") for rows in versions)
-        return Extract(**dict(zip(DEMAND_TABLES, tables)))
-
     first, last = min(planning_dates), max(planning_dates)
     until = last.replace(day=1)
-    shipped = stage(daily_shipments(extract_on(last), first, until))
+    judged = [as_of for as_of in planning_dates if as_of < until or as_of == first]
+    for_forecasts, for_shipments = _relevant_versions(history, judged, until)
+    shipped = stage(daily_shipments(_extract_on(for_shipments, last), first, until))
 
     def errors_of(as_of: date) -> DataFrame:
-        extract = extract_on(as_of)
-        judged_lines = extract.schedule_lines.where(f"schedule_date < {day(until)}")
-        forecast = build_forecast(replace(extract, schedule_lines=judged_lines), as_of)
+        forecast = build_forecast(_extract_on(for_forecasts, as_of), as_of)
         return forecast_errors(forecast, shipped, as_of, until)
 
-    return pile(errors_of(as_of) for as_of in planning_dates if as_of < until or as_of == first)
+    return pile(map(errors_of, judged))

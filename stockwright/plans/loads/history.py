@@ -12,7 +12,7 @@ from stockwright.functions.horizon import day
 from stockwright.functions.keys import ITEM, RESERVATION, complete
 from stockwright.functions.quantities import qty, total
 from stockwright.operators.changes import IS_DELETE
-from stockwright.operators.joins import lacking, lookup, pile
+from stockwright.operators.joins import having, lacking, lookup, pile
 from stockwright.session import side_by_side
 from stockwright.sources.extract import DEMAND_TABLES, SALES_TABLES, Extract, read_extract
 from stockwright.sources.schemas import RESERVATION_COLUMNS, SCHEMAS
@@ -80,17 +80,28 @@ class ExtractHistory:
         """The delta rows that name no sales table or have a null in their key."""
         return self._revising(QUARANTINE).select(SCHEMAS["sales_deltas"].names)
 
-    def versions(self, table: str) -> DataFrame:
+    def versions(self, table: str, among: DataFrame | None = None) -> DataFrame:
         """Every row that a table ever had, from ``valid_from`` until before ``valid_to``.
 
         ``valid_from`` is null for rows of the first extract, and ``valid_to`` for current ones.
+        ``among`` has some of the table's columns, and keeps just the rows whose values it lists;
+        nulls match nothing. That costs less than filtering the result.
         """
         key, later = KEYS[table], self._later_rows(table)
+        rows = pile([self._first[table].read(), later.where("NOT removed")])
+        revised = later.selectExpr(*key, "struct(rank, valid_from) AS turn")
         # One entry per key and day, so the calendar bounds the set.
-        turns = later.groupBy(key).agg(*named(turns="collect_set(struct(rank, valid_from))"))
+        entries = named(turns="collect_set(turn)")
+        if among is not None and among.columns == key:
+            marked = pile([revised, among.selectExpr("*", "true AS wanted")]).groupBy(key)
+            turns = marked.agg(*entries, *named(wanted="bool_or(wanted)")).where("wanted")
+            # Unhinted, an inner join may broadcast the whole table, which Parquet packs small.
+            rows = lookup(rows, turns.hint("merge"), key, "inner")
+        else:
+            rows = rows if among is None else having(rows, among, among.columns)
+            rows = lookup(rows, revised.groupBy(key).agg(*entries), key)
         outranking = "filter(turns, turn -> rank IS NULL OR turn.rank > rank)"
-        rows = pile([self._first[table].read(), later.where("NOT removed")])
-        return lookup(rows, turns, key).selectExpr(
+        return rows.selectExpr(
             *SCHEMAS[table].names, "valid_from", f"array_min({outranking}.valid_from) AS valid_to"
         )
 

@@ -19,9 +19,10 @@ from stockwright.plans.loads.history import (
 from stockwright.plans.supply import stock_policy_replay
 from stockwright.sources.extract import SALES_TABLES, read_extract
 from stockwright.sources.schemas import SCHEMAS
-from tests.builders import numbered, reservation, stored_rows
+from tests.builders import numbered, reservation, rows_of, stored_rows
 from tests.comparison import bag, tuples
 from tests.test_forecast import brute_force_forecast
+from tests.work import counted_rows
 
 
 def table_on(data_dir: str, table: str, day: date) -> list[dict]:
@@ -113,6 +114,28 @@ def test_accuracy_matches_brute_force(spark, messy_dir, extract_of):
         assert share == (pytest.approx(float(error / actual)) if actual > 0 else None)
 
 
+def test_finished_items_are_not_shuffled_for_each_forecast(spark, extract_of, tmp_path, spread_out):
+    finished = [(f"S{n}", "C", "2023-05-02") for n in range(2000)]
+    orders = [*finished, ("OPEN", "B", "2024-03-05")]
+    tables = {
+        "sales_orders": [(name,) for name, _, _ in orders],
+        "sales_items": [(name, 10, "P1", "A", "T") for name, _, _ in orders],
+        "sales_item_status": [(name, 10, status) for name, status, _ in orders],
+        "schedule_lines": [(name, 10, due, 9) for name, _, due in orders],
+        "delivery_items": [(name, name, 10, 4) for name, _, _ in orders],
+        "deliveries": [(name, due) for name, _, due in orders],
+    }
+    data_dir = extract_of(
+        reservations=numbered([reservation("A", 9, 0, "2024-02-01")]),
+        **{table: rows_of(table, *rows) for table, rows in tables.items()},
+    )
+    with counted_rows(spark, tmp_path) as work:
+        found = bag(forecast_accuracy(spark, data_dir))
+    expected = [(day, 3 - day.month, "P1", 5, 4, 1, 0, 0.25) for day in EXTRACT_DATES[:-1]]
+    assert found == bag(expected)
+    assert work["shuffled"] < 2 * len(tables) * len(orders)
+
+
 def test_a_worked_year_of_the_stock_policy(spark, extract_of):
     uses = [("2022-06-01", 100), ("2023-01-01", 5), ("2023-01-02", 4), ("2023-12-31", 1)]
     reservations = numbered([reservation("A", 9, amount, day) for day, amount in uses])
