@@ -1,6 +1,6 @@
 """Daily stock arithmetic, and windows along the days of a series.
 
-The windows are meant for frames that hold one row per series and day, where the calendar
+Most windows are meant for frames that hold one row per series and day, where the calendar
 bounds a partition however many raw rows the series has.
 """
 
@@ -24,6 +24,9 @@ ALL_DAYS = f"OVER ({_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOW
 # Ordered backwards because Spark evaluates a shrinking frame in quadratic time.
 BACKWARDS = f"OVER ({_DAYS} DESC)"
 FROM_HERE_ON = f"OVER ({_DAYS} DESC ROWS UNBOUNDED PRECEDING)"
+# These two allow a day to repeat.
+ROWS_OF_DAY = f"OVER ({_DAYS} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+ROWS_BEFORE_DAY = f"OVER ({_DAYS} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def step(as_of: date) -> str:

@@ -2,11 +2,13 @@
 
 The day-to-day recurrence is a running sum. Rows are first reduced to one per series and day,
 so a window never holds more than a calendar's worth of rows, however often a day repeats.
+Only series that are known to have at most ``MAX_SERIES_ROWS`` are ever sorted unreduced.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockwright.functions import named
 from stockwright.functions.horizon import day, in_horizon
@@ -18,6 +20,8 @@ from stockwright.functions.stock import (
     FIGURES,
     FLOWS,
     NET,
+    ROWS_BEFORE_DAY,
+    ROWS_OF_DAY,
     SO_FAR,
     days_since,
     step,
@@ -27,6 +31,9 @@ from stockwright.operators.updates import update_where
 
 CONFLICT_MESSAGE = "Conflicting end balances for location %s, material %s on %s"
 
+# A series with more rows than this is spread over several tasks.
+MAX_SERIES_ROWS = 20_000
+
 # Aggregates that sum up the projected days of a series.
 OUTLOOK = {
     "projected_days": "int(count(*))",
@@ -74,6 +81,19 @@ def close_later_days(daily_balance: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def split_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the series that one task can take, and those of the others.
+
+    Nulls in the key count as equal. At most one key per ``MAX_SERIES_ROWS`` rows is broadcast.
+    """
+    sizes = rows.groupBy(SERIES).agg(*named(row_count="count(*)"))
+    crowded = F.broadcast(sizes.where(f"row_count > {MAX_SERIES_ROWS}").select(SERIES))
+    return (
+        lookup(rows, crowded, SERIES, "anti", nulls_match=True),
+        lookup(rows, crowded, SERIES, "semi", nulls_match=True),
+    )
+
+
 def roll_forward(daily_balance: DataFrame, as_of: date) -> DataFrame:
     """Every input row, with new balances from the planning date on.
 
@@ -83,33 +103,61 @@ def roll_forward(daily_balance: DataFrame, as_of: date) -> DataFrame:
     """
     later = f"balance_date > {day(as_of)}"
     settled = daily_balance.where(f"NOT {later} OR balance_date IS NULL")
-    carried = lookup(
-        daily_balance.where(later).drop("start_balance"),
-        _start_balances(daily_balance, as_of),
-        SERIES_DAY,
-    )
+    ahead = daily_balance.where(f"balance_date >= {day(as_of)}").drop("start_balance")
+    ordinary, crowded = split_crowded(ahead)
+    spread = lookup(crowded, _start_balances(crowded, as_of), SERIES_DAY)
+    carried = _with_start_balances(ordinary, as_of).unionByName(spread).where(later)
     return close_planning_day(settled, as_of).unionByName(close_later_days(carried, as_of))
 
 
-def _start_balances(daily_balance: DataFrame, as_of: date) -> DataFrame:
+def _start_balance(as_of: date) -> str:
     """The start of each day is the sum of the earlier steps, provided that none is missing."""
     yesterday = "date_sub(balance_date, 1)"
     message = f"format_string('{CONFLICT_MESSAGE}', location, material, string({yesterday}))"
+    unsound_days = f"{days_since(as_of)} - _sound_days"
+    return f"""CASE
+        WHEN {unsound_days} = 0 THEN {qty("_carried")}
+        WHEN {unsound_days} = 1 AND _disputed_day = {yesterday} THEN raise_error({message})
+    END AS start_balance"""
+
+
+def _start_balances(daily_balance: DataFrame, as_of: date) -> DataFrame:
+    """One start per series and day, for series of any size."""
     return (
         day_steps(daily_balance, as_of)
         .selectExpr(
             *SERIES_DAY,
-            f"sum(step) {EARLIER_DAYS} AS carried",
-            f"{days_since(as_of)} - count(step) {EARLIER_DAYS} AS unsound_days",
-            f"lag(IF(disputed, balance_date, NULL)) {BY_DAY} AS disputed_day",
-        )
-        .selectExpr(
-            *SERIES_DAY,
-            f"""CASE
-                WHEN unsound_days = 0 THEN {qty("carried")}
-                WHEN unsound_days = 1 AND disputed_day = {yesterday} THEN raise_error({message})
-            END AS start_balance""",
+            f"sum(step) {EARLIER_DAYS} AS _carried",
+            f"count(step) {EARLIER_DAYS} AS _sound_days",
+            f"lag(IF(disputed, balance_date, NULL)) {BY_DAY} AS _disputed_day",
         )
+        .selectExpr(*SERIES_DAY, _start_balance(as_of))
+    )
+
+
+def _with_start_balances(rows: DataFrame, as_of: date) -> DataFrame:
+    """The rows with their starts, in one shuffle. The first row of a day carries its step."""
+    agrees = "_steps = _rows AND _lowest = _highest"
+    day_step = f"IF(_opens_day AND {agrees}, _step, NULL)"
+    of_day = {
+        "_rows": f"count(*) {ROWS_OF_DAY}",
+        "_steps": f"count(_step) {ROWS_OF_DAY}",
+        "_lowest": f"min(_step) {ROWS_OF_DAY}",
+        "_highest": f"max(_step) {ROWS_OF_DAY}",
+        "_opens_day": f"NOT balance_date <=> lag(balance_date) {BY_DAY}",
+    }
+    disputed_day = f"IF(_steps > 0 AND NOT ({agrees}), balance_date, NULL)"
+    before_day = {
+        "_carried": f"sum({day_step}) {ROWS_BEFORE_DAY}",
+        "_sound_days": f"count({day_step}) {ROWS_BEFORE_DAY}",
+        "_disputed_day": f"max({disputed_day}) {ROWS_BEFORE_DAY}",
+    }
+    return (
+        rows.selectExpr("*", f"IF({complete(SERIES)}, {step(as_of)}, NULL) AS _step")
+        .select("*", *named(**of_day))
+        .select("*", *named(**before_day))
+        .selectExpr("*", _start_balance(as_of))
+        .drop("_step", *of_day, *before_day)
     )
 
 

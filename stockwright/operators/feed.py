@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from stockwright.functions import named
 from stockwright.functions.keys import SERIES, SERIES_DAY
 from stockwright.functions.quantities import QTY
-from stockwright.functions.stock import FIGURES
-from stockwright.operators.balance import projection
-from stockwright.operators.joins import lookup, pile
+from stockwright.functions.stock import FIGURES, ROWS_OF_DAY
+from stockwright.operators.balance import projection, split_crowded
+from stockwright.operators.joins import having, lookup, pile
 
 # Layout of a line: these fields, separated by semicolons, without quoting.
 FIELDS = [*SERIES_DAY, *FIGURES]
@@ -87,6 +87,22 @@ def revise(daily_balance: DataFrame, revisions: DataFrame) -> DataFrame:
     return pile([lookup(daily_balance, revisions, SERIES_DAY, "anti"), revisions])
 
 
+def revise_stored_days(daily_balance: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Like ``revise``, but a revision of a day that is not stored is left out.
+
+    ``revisions`` hold no null in their key. They are read three times, so they should be stored.
+    """
+    ordinary, crowded = split_crowded(daily_balance)
+    both = [ordinary.selectExpr("*", "true AS _old"), revisions.selectExpr("*", "false AS _old")]
+    revised = (
+        pile(both)
+        .selectExpr("*", f"min(_old) {ROWS_OF_DAY} <> max(_old) {ROWS_OF_DAY} AS _replaced")
+        .where("_old <> _replaced")
+        .drop("_old", "_replaced")
+    )
+    return pile([revised, revise(crowded, having(revisions, crowded, SERIES_DAY))])
+
+
 def revised_projection(
     daily_balance: DataFrame, revisions: DataFrame, touched: DataFrame, as_of: date
 ) -> DataFrame:

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from stockwright.clock import today
-from stockwright.operators.balance import roll_forward
+from stockwright.operators.balance import MAX_SERIES_ROWS, roll_forward
+from stockwright.operators.feed import FIELDS, revise_stored_days
 from stockwright.plans.balance import future_dates, line_of_balance
 from stockwright.plans.balance.publish import run_balance
 from stockwright.sources.tables import Table
 from tests.builders import AS_OF, balance, frame, on
 from tests.comparison import bag, tuples
+from tests.work import counted_rows
 
 # Each row with the start and end that it must get.
 WORKED_EXAMPLE = [
@@ -91,6 +93,38 @@ def test_random_series_match_a_day_by_day_calculation(spark, spread_out):
     assert bag(result.select(BALANCES)) == bag(expected)
 
 
+def test_each_day_is_shuffled_once(spark, extract_of, tmp_path, spread_out):
+    rows = [balance(f"M{number}", offset, 5, 1) for number in range(20) for offset in range(100)]
+    data_dir = extract_of(daily_balance=rows)
+    with counted_rows(spark, tmp_path) as work:
+        ends = bag(line_of_balance(spark, data_dir).select("end_balance"))
+    assert ends == {(6 + offset,): 20 for offset in range(100)}
+    assert work["shuffled"] < 1.1 * len(rows)
+
+
+@pytest.mark.parametrize("most_rows", [0, 2])
+def test_crowded_series_get_the_same_balances_and_conflicts(spark, monkeypatch, most_rows):
+    monkeypatch.setattr("stockwright.operators.balance.MAX_SERIES_ROWS", most_rows)
+    result = roll_forward(frame(spark, "daily_balance", ROWS), AS_OF)
+    expected = [(row["material"], row["balance_date"], *both) for row, *both in WORKED_EXAMPLE]
+    assert bag(result.select(BALANCES)) == bag(expected)
+    rivals = [balance("G", 0, 10), balance("G", 0, 11), balance("G", 1)]
+    with pytest.raises(PySparkException, match="location P1, material G on 2024-01-15"):
+        roll_forward(frame(spark, "daily_balance", rivals), AS_OF).collect()
+
+
+@pytest.mark.parametrize("most_rows", [2, MAX_SERIES_ROWS])
+def test_only_stored_days_are_revised(spark, monkeypatch, most_rows):
+    monkeypatch.setattr("stockwright.operators.balance.MAX_SERIES_ROWS", most_rows)
+    kept = [balance("A", 0), balance("A", None), balance("B", 0), *[balance(None, 1)] * 2]
+    replaced = [balance("A", 1, 3), balance("A", 1, 4), balance("B", 1)]
+    revised = [balance(name, 1, 7, start_balance=None, end_balance=None) for name in "AB"]
+    unknown = [balance("A", 2), balance("B", 2), balance("C", 1)]
+    revisions = frame(spark, "daily_balance", revised + unknown).select(FIELDS)
+    result = revise_stored_days(frame(spark, "daily_balance", kept + replaced), revisions)
+    assert bag(result) == bag(frame(spark, "daily_balance", kept + revised))
+
+
 def test_the_planning_date_defaults_to_today(spark, extract_of, output_dir):
     data_dir = extract_of(daily_balance=[balance("A", 0, 4, 3, balance_date=today(spark))])
     assert tuples(run_balance(spark, data_dir, output_dir).select("end_balance")) == [(7,)]
