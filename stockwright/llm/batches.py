@@ -1,20 +1,31 @@
 """Running vectorised Python over texts, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockwright.llm.columns import exactly, text_or_empty
+from stockwright.session import unless_set
 
 # Working arrays are many times the size of their text, and Spark's batches reach 64 MB.
 SLICE_BYTES = 2 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run inside a block send Python about ``SLICE_BYTES`` at a time.
+
+    A task holds its batch several times over, outside the JVM's heap and in its Python worker,
+    and both keep much of that memory afterwards. A limit that the session sets itself stays.
+    """
+    return unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -24,6 +35,9 @@ def slices(
         cuts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # Workers are reused, and would carry what this task has freed into every later stage.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def with_text_columns(

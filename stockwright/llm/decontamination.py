@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.batches import with_text_columns
+from stockwright.llm.batches import small_batches, with_text_columns
 from stockwright.llm.columns import exactly, spare_name, text_or_empty
 from stockwright.llm.latent_index import build_index
 from stockwright.llm.passages import (
@@ -100,25 +100,26 @@ def _with_leaks(
 ) -> DataFrame:
     items = _sharded(benchmark, criteria.shard_bytes)
     shards = sorted(shard for (shard,) in items.select("shard").distinct().collect())
-    weights, _ = term_weights(docs)
     corpus = docs.select(text_or_empty())
     corpus_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     judged = docs.withColumn(name, F.array().cast(LEAKS_TYPE))
     more = spare_name(judged, "more_leaks")
-    for shard in shards:
-        last = shard == shards[-1]
-        sought = items.where(F.col("shard") == shard)
-        matcher = _Matcher(sought, corpus, corpus_bytes, weights, criteria)
-        shipped = docs.sparkSession.sparkContext.broadcast(matcher)
-        found = with_text_columns(
-            judged,
-            [*keep, name] if last else judged.columns,
-            f"{more} {LEAKS_TYPE}",
-            lambda texts, shipped=shipped: [shipped.value.leaks(texts)],
-        )
-        found = found.withColumn(name, F.sort_array(F.concat(name, more), asc=False)).drop(more)
-        judged = found if last else stage(found)
+    with small_batches(docs.sparkSession):
+        weights, _ = term_weights(docs)
+        for shard in shards:
+            sought = items.where(F.col("shard") == shard)
+            matcher = _Matcher(sought, corpus, corpus_bytes, weights, criteria)
+            shipped = docs.sparkSession.sparkContext.broadcast(matcher)
+            found = with_text_columns(
+                judged,
+                [*keep, name] if shard == shards[-1] else judged.columns,
+                f"{more} {LEAKS_TYPE}",
+                lambda texts, shipped=shipped: [shipped.value.leaks(texts)],
+            )
+            found = found.withColumn(name, F.sort_array(F.concat(name, more), asc=False)).drop(more)
+            # The last search is staged too, or it would run after this block in large batches.
+            judged = stage(found)
     return judged.select(*map(exactly, keep), name)
 
 

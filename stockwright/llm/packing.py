@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockwright.llm.batches import enumerate_runs, numbered_columns, slices
+from stockwright.llm.batches import enumerate_runs, numbered_columns, slices, small_batches
 from stockwright.llm.columns import text_or_empty
 from stockwright.llm.tokenizing import ID_TYPE, Encoder
 from stockwright.sources.workspace import stage
@@ -92,7 +92,9 @@ def pack_pieces(
     packed one Arrow batch at a time. Sequence ids are unique but not consecutive. Other columns
     are carried along, and those of the added names are replaced.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
+    # The texts are encoded here. Packing stays outside, as it wants a whole group in one batch.
+    with small_batches(pieces.sparkSession):
+        pieces = stage(pieces.drop("sequence_id", "offset"))
     groups = max(1, math.ceil(pieces.count() / group_size))
     doc_id, start, length = (f"c{pieces.columns.index(name)}" for name in PIECE_COLUMNS)
     longest_first = [(length, "descending"), (doc_id, "ascending"), (start, "ascending")]

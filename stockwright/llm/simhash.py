@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from stockwright.llm.batches import with_text_columns
+from stockwright.llm.batches import small_batches, with_text_columns
 from stockwright.llm.columns import text_or_empty
 from stockwright.llm.components import component_roots
 from stockwright.operators.joins import lookup
@@ -78,7 +78,9 @@ def near_duplicate_groups(
         return [pa.array([fingerprint(text, shingle_words) for text in raw], pa.int64())]
 
     texts = docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("digest"))
-    prints = stage(with_text_columns(texts, ["doc_id", "digest"], "fingerprint long", fingerprints))
+    hashed = with_text_columns(texts, ["doc_id", "digest"], "fingerprint long", fingerprints)
+    with small_batches(docs.sparkSession):
+        prints = stage(hashed)
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
     # Copies become one node here, before anything is multiplied by the number of masks.
     nodes = stage(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))

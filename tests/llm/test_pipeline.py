@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from corpus_pipeline import STAGES, publish, remove_benchmark_leaks, run
+from stockwright.llm.batches import SLICE_BYTES
 from stockwright.llm.latent_index import build_index
 from stockwright.llm.queries import read_corpus, sequence_layout
 from stockwright.sources.workspace import stage
-from tests.comparison import bag
+from tests.comparison import bag, physical_plan
 from tests.llm.corpora import ODD_DOCS, prose, with_clashing_columns
 
 LAYOUT = pa.schema(
@@ -74,6 +75,42 @@ def test_decontamination_learns_from_all_its_documents(spark, tmp_path, monkeypa
     assert sorted(row.doc_id for row in kept.collect()) == list(range(1, len(texts)))
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "benchmark_decontamination", "packing"])
+def test_all_text_reaches_python_in_small_batches(spark, tmp_path, monkeypatch, name):
+    def weighed(batch):
+        received.add(batch.nbytes)
+        oversized.add(batch.nbytes > 1.1 * SLICE_BYTES)
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    texts = [f"{prose(n, 50)} " * 60 for n in range(300)]
+    folder = write_corpus(tmp_path, [(n, text, None) for n, text in enumerate(texts)])
+    docs, settings = read_corpus(spark, folder), spark.conf.getAll
+    received, oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_in_arrow = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    result = dict(STAGES)[name](spark, docs, folder)
+    assert {row.doc_id for row in result.collect()} == set(range(len(texts)))
+    assert received.value >= sum(map(len, texts)) > 2 * SLICE_BYTES
+    assert oversized.value == 0
+    assert spark.conf.getAll == settings
+
+
+def test_decontamination_searches_without_a_shuffle(spark, tmp_path, monkeypatch):
+    def recorded(rows):
+        if "doc_id" in rows.columns:
+            plans.append(physical_plan(rows))
+        return stage(rows)
+
+    plans, folder = [], write_corpus(tmp_path, [(1, ITEM, None), (2, FOOTER, None)])
+    monkeypatch.setattr("stockwright.llm.decontamination.stage", recorded)
+    kept = recorded(remove_benchmark_leaks(spark, read_corpus(spark, folder), folder))
+    assert [row.doc_id for row in kept.collect()] == [2]
+    assert "MapInArrow" in plans[0] and not any("Exchange" in plan for plan in plans)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path, [])).isEmpty()
 
